@@ -1,0 +1,118 @@
+"""Each streaming job run over the stored tables of a data folder, returning its final state.
+
+The tables are delivered in the order of their ids, which is the order in which rows arrived.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelval.models.linear import LinearModel
+from parcelval.plans.inputs import BranchOffices
+from parcelval.plans.market import Market
+from parcelval.sources.publication import Publication
+from parcelval.sources.sinks import PublishedTable
+from parcelval.sources.tables import read_districts, read_listings, read_table
+from parcelval.sources.workspace import scratch
+from parcelval.streaming import branches, listings, requests
+from parcelval.streaming.replay import replay
+
+
+def _replay_requests(spark: SparkSession, data_dir: str, job, *models) -> DataFrame:
+    log, districts = read_table(spark, data_dir, "quote_requests"), read_districts(spark, data_dir)
+    out = scratch(spark)
+    replay(log, F.col("request_id"), lambda stream: job(stream, districts, *models, out))
+    return PublishedTable(out).read()
+
+
+def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price requests as they arrive, each once, with the saved model that it asks for."""
+    models = Market.open(spark, data_dir).models
+    return _replay_requests(spark, data_dir, requests.answer_requests, models)
+
+
+def stream_recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each session's eight newest linear quotes up to date as requests arrive."""
+    linear = Market.open(spark, data_dir).linear
+    return _replay_requests(spark, data_dir, requests.keep_histories, linear).drop("ts")
+
+
+def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each session's last quote per model up to date as requests arrive."""
+    models = Market.open(spark, data_dir).models
+    return _replay_requests(spark, data_dir, requests.keep_last_quotes, models).drop("outcome")
+
+
+def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by the hour how many arriving requests go to each model and how many fail each rule."""
+    return _replay_requests(spark, data_dir, requests.count_outcomes)
+
+
+def stream_listing_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and check listings as they arrive; returns accepted and quarantined ones together."""
+    raw, out = read_listings(spark, data_dir), scratch(spark)
+    replay(raw, F.col("listing_id"), lambda stream: listings.take_in(stream, out))
+    accepted, quarantined = PublishedTable(out / "accepted").read(), PublishedTable(out / "quarantine").read()
+    return accepted.union(quarantined.select(*accepted.columns))
+
+
+def stream_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the district report exact as listings arrive and the outlier bounds move."""
+    districts, out = read_districts(spark, data_dir), scratch(spark)
+    replay(
+        read_listings(spark, data_dir),
+        F.col("listing_id"),
+        lambda stream: listings.keep_district_report(stream, districts, out),
+    )
+    return PublishedTable(out / "report").read()
+
+
+def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit and republish the primary model whenever listings arrive; returns the last one."""
+    raw, out = read_listings(spark, data_dir), scratch(spark)
+    replay(raw, F.col("listing_id"), lambda stream: listings.keep_linear_model(stream, out))
+    model = LinearModel.load(Publication(out / "model").current())
+    return model.terms(spark).withColumn("train_count", F.lit(model.train_count).cast("long"))
+
+
+def stream_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the primary model's error on arriving listings by month and district, to see it drift."""
+    market = Market.open(spark, data_dir)
+    fixed = read_districts(spark, data_dir), market.linear, market.trim
+    out = scratch(spark)
+    replay(
+        market.raw,
+        F.col("listing_id"),
+        lambda stream: listings.watch_model_errors(stream, *fixed, out),
+    )
+    return PublishedTable(out).read()
+
+
+def stream_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow file checks as they arrive, keeping which file each source's model stands on."""
+    usable, out = BranchOffices(spark, data_dir).cleaned.usable(), scratch(spark)
+    checks = read_table(spark, data_dir, "source_checks")
+    replay(checks, F.col("check_id"), lambda stream: branches.follow_checks(stream, usable, out))
+    return PublishedTable(out / "sources").read()
+
+
+def stream_quotes_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole branch service: price requests while changed files are refitted and swapped in.
+
+    Requests and checks are delivered together by the clock, so no check is late and the quotes are
+    those of ``quotes_with_model_in_force``.
+    """
+    asked, checks = (read_table(spark, data_dir, x) for x in ("quote_requests", "source_checks"))
+    districts, out = read_districts(spark, data_dir), scratch(spark)
+
+    def service(events: DataFrame):
+        return branches.serve_branches(
+            events.where("request_id IS NOT NULL").select(*asked.columns),
+            events.where("check_id IS NOT NULL").select(*checks.columns),
+            lambda: read_table(spark, data_dir, "listing_files"),
+            districts,
+            out,
+        )
+
+    second = F.expr("CAST(coalesce(ts, checked_at) - TIMESTAMP_NTZ '1970-01-01' AS bigint)")
+    replay(asked.unionByName(checks, allowMissingColumns=True), second, service)
+    return PublishedTable(out / "quotes").read()

@@ -1,0 +1 @@
+SELECT request_id, district, district_label FROM checked_requests

@@ -1,0 +1 @@
+SELECT * FROM coerce_numeric WHERE COLUMNS(*) IS NOT NULL

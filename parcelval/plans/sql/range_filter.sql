@@ -1,0 +1 @@
+SELECT * FROM drop_incomplete WHERE $is_in_range

@@ -1,0 +1,42 @@
+"""Running a streaming job over a stored table, to backfill it or to try it on past traffic."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from parcelval.sources.workspace import scratch
+
+DELIVERIES = 3
+
+
+def replay(
+    rows: DataFrame,
+    arrival: Column,
+    job: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Feed ``rows`` to a running ``job`` in several deliveries, and stop it after the last.
+
+    The range of the number ``arrival`` is cut into equal parts. Each part is a folder that moves
+    into the job's inbox as a whole and becomes one batch, however many files it has.
+    """
+    spark = rows.sparkSession
+    waiting, inbox = scratch(spark), scratch(spark)
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), F.lit(deliveries))
+    numbered = rows.withColumn("delivery", F.least(delivery, F.lit(deliveries)))
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
+
+    inbox.make_folder()
+    stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    query = job(stream).start()
+    try:
+        for number in range(1, deliveries + 1):
+            folder = waiting / f"delivery={number}"
+            if folder.exists() and not folder.move_to(inbox / str(number)):
+                raise OSError(f"Cannot move {folder.path} into {inbox.path}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
