@@ -34,8 +34,10 @@ _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 def parse_number(text: Column) -> Column:
     """The finite double that a plain decimal such as ``" +1.2e2"`` spells; otherwise null."""
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # Between a leading 1 to 9 and a last digit the cast is strict, so most cells skip the pattern.
+    ordinary = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    number = F.when(ordinary | text.rlike(_DECIMAL), text).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def null_if_missing(text: Column) -> Column:

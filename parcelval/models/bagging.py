@@ -13,19 +13,20 @@ the same to the last bit under any partitioning and after any retry, which MLlib
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.models.forest import Forest, cell_number
+from parcelval.models.forest import Forest, with_cell
 from parcelval.models.trees import Trees, choose_thresholds, grow
 from parcelval.operators.quantiles import histograms
-from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
+from parcelval.schema import MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
 
 _ROWS_PER_TASK = 5_000_000
@@ -34,7 +35,7 @@ _CELLS_PER_MESSAGE = 1_000
 _TALLIES_PER_TASK = 8_000_000
 _TALLIES_AT_ONCE = 100_000
 
-_TALLY_DDL = "block int, cells binary, counts binary, sums binary"
+_TALLY_DDL = "block int, tally binary"
 _NODE_DDL = "tree long, node long, feature long, cut long, count long, mean double"
 
 
@@ -56,8 +57,9 @@ def fit_forest(train: DataFrame, settings: Settings = DEFAULTS, id_column: str =
     lowest, highest = float(labels.low[0]), float(labels.high[-1])
     step = (highest - lowest or 1.0) / 2 ** min(52, 61 - labels.total.bit_length())
     nodes = (
-        train.select(
-            cell_number(FEATURES, thresholds).alias("cell"),
+        with_cell(train, thresholds)
+        .select(
+            "cell",
             F.xxhash64(F.lit(settings.seed), F.col(id_column).cast("long")).alias("luck"),
             F.rint((F.col(UNIT_PRICE) - lowest) / step).cast("long").alias("label"),
         )
@@ -96,17 +98,19 @@ class _Tally:
         if len(parts) == 1:
             return parts[0]
         ordered = sorted(parts, key=lambda part: (part.cells[0], part.cells[-1]))
-        fields = zip(*(vars(part).values() for part in ordered), strict=True)
-        return cls.of_sorted(*(np.concatenate(arrays, axis=-1) for arrays in fields))
+        columns = zip(*(vars(part).values() for part in ordered), strict=True)
+        return cls.of_sorted(*(np.concatenate(arrays, axis=-1) for arrays in columns))
 
     def to_message(self, block: int) -> pa.RecordBatch:
-        arrays = {name: [values.astype(np.int64).tobytes()] for name, values in vars(self).items()}
-        return pa.record_batch({"block": pa.array([block], pa.int32()), **arrays})
+        packed = io.BytesIO()
+        for values in vars(self).values():
+            np.save(packed, values.astype(np.min_scalar_type(values.max())))
+        return pa.record_batch({"block": pa.array([block], pa.int32()), "tally": [packed.getvalue()]})
 
     @classmethod
-    def from_message(cls, message: dict) -> _Tally:
-        cells, counts, sums = (np.frombuffer(message[x], np.int64) for x in ("cells", "counts", "sums"))
-        return cls(cells, counts.reshape(-1, len(cells)), sums.reshape(-1, len(cells)))
+    def from_message(cls, tally: bytes) -> _Tally:
+        packed = io.BytesIO(tally)
+        return cls(*(np.load(packed).astype(np.int64) for _ in fields(cls)))
 
 
 @dataclass(frozen=True)
@@ -139,7 +143,7 @@ class _Bagging:
     def grow_block(self, messages: pa.Table) -> pa.Table:
         """Grow the trees of one block from all its tallies, and list their nodes."""
         numbers = self.blocks[messages["block"][0].as_py()]
-        tally = _Tally.merged([_Tally.from_message(message) for message in messages.to_pylist()])
+        tally = _Tally.merged([_Tally.from_message(x.as_py()) for x in messages["tally"]])
         bins = np.array(np.unravel_index(tally.cells, self.shape), np.int16)
         limits = self.settings.max_depth, self.settings.min_leaf_rows
         at_once = max(1, _TALLIES_AT_ONCE // len(tally.cells))

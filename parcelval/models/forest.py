@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.models.trees import LEAF, Trees
@@ -25,24 +26,24 @@ from parcelval.sources.location import Location
 _THRESHOLDS, _NODES, _PRICES = "thresholds.json", "nodes.parquet", "prices.parquet"
 _NODE_DDL = "tree int, node int, feature string, threshold double, row_count long, mean_label double"
 # One row per combination of all bins but the last feature's, with a price for each of those.
-_PRICE_DDL = "forest_cell int, forest_prices array<double>"
-
-
-def cell_number(features: Sequence[str], thresholds: Sequence[Sequence[float]]) -> Column:
-    """The row-major number of a plot's combination of bins."""
-    number = "0"
-    for name, values in zip(features, thresholds, strict=True):
-        number = f"({number}) * {len(values) + 1} + {_bin_search(name, values)}"
-    return F.expr(number)
-
-
-def _bin_search(name: str, thresholds: Sequence[float], first_bin: int = 0) -> str:
-    if not len(thresholds):
-        return str(first_bin)
-    middle = len(thresholds) // 2
-    lower = _bin_search(name, thresholds[:middle], first_bin)
-    upper = _bin_search(name, thresholds[middle + 1 :], first_bin + middle + 1)
-    return f"IF({name} <= {float(thresholds[middle])!r}D, {lower}, {upper})"
+_PRICE_DDL = "row long, prices array<double>"
+
+
+def with_cell(plots: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``cell``, the row-major number of a plot's combination of bins; null if a feature is."""
+    # Bucketizer wants three edges at least, and puts a value on an edge into the upper bin.
+    edges = {
+        name: [-np.inf, *np.nextafter(values, np.inf).tolist(), np.inf]
+        for name, values in zip(FEATURES, thresholds, strict=True)
+        if len(values)
+    }
+    bins, number = [f"{name}_bin" for name in edges], "0"
+    for column, values in zip(bins, edges.values(), strict=True):
+        number = f"({number}) * {len(values) - 1} + int({column})"
+    if edges:
+        binning = Bucketizer(inputCols=[*edges], outputCols=bins, splitsArray=[*edges.values()])
+        plots = binning.transform(plots)
+    return plots.withColumn("cell", F.expr(number)).drop(*bins)
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,7 @@ class Forest:
     def _prices(self) -> pa.Table:
         grid = self.trees.grid([len(values) + 1 for values in self.thresholds])
         prices = pa.FixedSizeListArray.from_arrays(grid.ravel(), grid.shape[-1])
-        cells = np.arange(len(prices), dtype=np.int32)
-        return pa.table({"forest_cell": cells, "forest_prices": prices})
+        return pa.table({"row": np.arange(len(prices)), "prices": prices})
 
 
 @dataclass(frozen=True)
@@ -111,14 +111,12 @@ class ForestModel:
 
     def transform(self, plots: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the mean prediction of the trees as column ``name``; null if a feature is null."""
-        complete = F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))
-        cell = F.when(complete, cell_number(FEATURES[:-1], self.thresholds[:-1]))
-        last_bin = cell_number(FEATURES[-1:], self.thresholds[-1:])
-        prices = self._read(_PRICES, _PRICE_DDL)
+        per_row = len(self.thresholds[-1]) + 1
+        cells = with_cell(plots, self.thresholds).withColumn("row", F.expr(f"cell div {per_row}"))
         return (
-            lookup(plots.withColumn("forest_cell", cell), prices, "forest_cell")
-            .withColumn(name, F.get("forest_prices", last_bin))
-            .drop(*prices.columns)
+            lookup(cells, self._read(_PRICES, _PRICE_DDL), "row")
+            .withColumn(name, F.expr(f"prices[cell % {per_row}]"))
+            .drop("cell", "row", "prices")
         )
 
     def nodes(self) -> DataFrame:

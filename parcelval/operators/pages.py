@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.functions.url_query import has_no_parameters, parameter
-from parcelval.operators.requests import FORM_DEFAULTS, accepted, check_forms, fill_form
+from parcelval.operators.requests import (
+    FORM_DEFAULTS,
+    accepted,
+    check_forms,
+    fill_form,
+    without_copies,
+)
 from parcelval.operators.sessions import saved_last_quotes
 from parcelval.operators.timeline import Timeline
 from parcelval.schema import FOREST, FORM_FIELDS, LINEAR
@@ -35,7 +41,7 @@ def page_requests(hits: DataFrame, districts: DataFrame, model: str | None = Non
         asks |= (F.col("url_path") == path) & (parameter(query, flag) == "1")
     fields = [parameter(query, name).alias(name) for name in FORM_FIELDS]
     forms = _form_page_hits(hits).where(asks).select(*_HIT_COLUMNS, *fields)
-    return check_forms(fill_form(forms).dropDuplicates(["hit_id"]), districts)
+    return check_forms(without_copies(fill_form(forms), "hit_id"), districts)
 
 
 def plain_views(hits: DataFrame) -> DataFrame:

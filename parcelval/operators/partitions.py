@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark reports the largest long for a frame of whose size it knows nothing.
 _UNKNOWN_SIZE = 2**60
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,3 +30,9 @@ def tasks_for(table: DataFrame, bytes_per_task: int) -> int:
     if math.isinf(size):
         return task_count(spark)
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / bytes_per_task))
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a stored table that is too small for its scan to be divided among all cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if stored_bytes(table) < cores * _SMALLEST_SPLIT else table

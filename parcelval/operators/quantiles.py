@@ -33,6 +33,9 @@ class Span:
     count: int
 
 
+_SpansByRank = dict[tuple[str, int], Span]
+
+
 @dataclass(frozen=True)
 class Histogram:
     """Smallest value, largest value and row count of each occupied bucket, in ascending order."""
@@ -84,15 +87,14 @@ def exact_quantiles(
         name: [Fraction(str(p)) * (coarse[name].total - 1) for p in wanted]
         for name, wanted in fractions.items()
     }
-    spans = {
+    buckets = {
         (name, rank): coarse[name].span_at(rank)
         for name in fractions
         if coarse[name].total
         for position in positions[name]
         for rank in (math.floor(position), math.ceil(position))
     }
-    while wide := {key: span for key, span in spans.items() if span.low < span.high}:
-        spans |= _narrow(rows, wide, weight)
+    spans = _single_values(rows, buckets, weight)
 
     def quantile(name: str, position: Fraction) -> Quantile:
         total = coarse[name].total
@@ -104,6 +106,12 @@ def exact_quantiles(
     return {name: [quantile(name, position) for position in positions[name]] for name in fractions}
 
 
+def value_at_rank(rows: DataFrame, column: str, rank: int) -> Span:
+    """The rows that share the value at the zero-based ``rank`` of a column's sorted values."""
+    (coarse,) = histograms(rows, [column])
+    return _single_values(rows, {(column, rank): coarse.span_at(rank)}, None)[column, rank]
+
+
 def estimated_percentiles(
     rows: DataFrame, column: str, percents: Sequence[int], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -124,9 +132,13 @@ def _interpolate(lower: Span, upper: Span, share: Fraction, total: int) -> Quant
     return Quantile(value, total, below, total - not_above)
 
 
-def _narrow(
-    rows: DataFrame, spans: Mapping[tuple[str, int], Span], weight: str | None
-) -> dict[tuple[str, int], Span]:
+def _single_values(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansByRank:
+    while wide := {key: span for key, span in spans.items() if span.low < span.high}:
+        spans = spans | _narrow(rows, wide, weight)
+    return spans
+
+
+def _narrow(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansByRank:
     """One pass that finds, for each column and rank, a smaller span inside the given one."""
     intervals = list(dict.fromkeys((name, span) for (name, _), span in spans.items()))
     values = [F.col(name) for name, _ in intervals]

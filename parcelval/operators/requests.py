@@ -19,12 +19,8 @@ def fill_form(forms: DataFrame) -> DataFrame:
 
     A field that was sent empty takes no default.
     """
-    fields = {
-        name: F.when(F.isnull(name), FORM_DEFAULTS[name]).otherwise(parse_number(F.col(name)))
-        for name in SIZES
-    }
-    fields["district"] = F.coalesce("district", F.lit(FORM_DEFAULTS["district"]))
-    return forms.withColumns(fields)
+    filled = forms.fillna({name: str(default) for name, default in FORM_DEFAULTS.items()})
+    return filled.withColumns({name: parse_number(F.col(name)) for name in SIZES})
 
 
 def choose_model(requests: DataFrame) -> DataFrame:
@@ -56,13 +52,21 @@ def check_forms(forms: DataFrame, districts: DataFrame) -> DataFrame:
     return encode_district(forms, districts).withColumn("error", error)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows with the same key are known to be equal throughout."""
+    if rows.isStreaming:
+        return rows.dropDuplicates([key])
+    # Grouping by the text columns too changes nothing, but lets Spark hash instead of sort.
+    return rows.dropDuplicates([key, *(name for name, kind in rows.dtypes if kind == "string")])
+
+
 def validate(requests: DataFrame, districts: DataFrame, once: bool = True) -> DataFrame:
     """Fill, encode and check raw requests, keeping one row of those delivered several times.
 
     A caller to whom copies make no difference can pass ``once=False`` and save that shuffle.
     """
     forms = choose_model(fill_form(requests))
-    return check_forms(forms.dropDuplicates(["request_id"]) if once else forms, districts)
+    return check_forms(without_copies(forms, "request_id") if once else forms, districts)
 
 
 def accepted(validated: DataFrame, model: str | None = None) -> DataFrame:

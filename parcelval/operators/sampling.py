@@ -4,6 +4,8 @@ A seeded digest of each row's id stands in for a shuffle, so the outcome depends
 order of the input nor on how it is partitioned, and a retried task decides the same way.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelval.errors import TooFewRows
+from parcelval.operators.quantiles import value_at_rank
 from parcelval.settings import DEFAULTS, Settings
 
-# Each pass counts the keys under three more hexadecimal digits: 4,096 counts.
-_DIGITS_PER_PASS = 3
-_SORTABLE_ROWS = 50_000
+# 28 bits: of a trillion listings, about 4,000 have the same prefix.
+_PREFIX_DIGITS = 7
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -24,52 +27,53 @@ def shuffle_key(purpose: str, seed: int, id_column: str = "listing_id") -> Colum
     return F.md5(F.concat(F.lit(f"{purpose}:{seed}:"), F.col(id_column).cast("string")))
 
 
-def with_split_key(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``split_key``. Split order is ascending ``split_key``, ties by ``listing_id``."""
-    return listings.withColumn("split_key", shuffle_key("split", settings.seed))
-
-
-@dataclass(frozen=True)
-class HoldoutCut:
-    """The last test row in split order."""
-
-    split_key: str
-    listing_id: int
-
-    def is_test(self) -> Column:
-        """Whether a row comes at or before the cut."""
-        cut = F.struct(F.lit(self.split_key), F.lit(self.listing_id).cast("long"))
-        return F.struct("split_key", F.col("listing_id").cast("long")) <= cut
+def with_split_prefix(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``split_prefix``, the start of the split key as an integer.
 
+    Stored with the rows, it decides the side of nearly all of them without another digest.
+    """
+    digits = F.substring(shuffle_key("split", settings.seed), 1, _PREFIX_DIGITS)
+    return listings.withColumn("split_prefix", F.conv(digits, 16, 10).cast("int"))
 
-def find_holdout_cut(keyed: DataFrame, row_count: int, settings: Settings = DEFAULTS) -> HoldoutCut:
-    """The cut that holds out exactly the test share, rounded down, of ``row_count`` keyed rows.
 
-    No global sort is needed: counts per key prefix lead to a group of keys that holds the cut and
-    is small enough to order. Digests are uniform, so each pass shrinks the group 4,096-fold.
-    """
-    wanted = math.floor(row_count * settings.test_share)
-    if not wanted:
-        return HoldoutCut("", 0)
-    prefix, size = "", row_count
-    group = keyed = keyed.select("split_key", "listing_id")
-    while size > _SORTABLE_ROWS:
-        longer = F.substring("split_key", 1, len(prefix) + _DIGITS_PER_PASS)
-        counts = sorted(group.groupBy(longer).count().collect())
-        if counts[0][0] == prefix:
-            raise ValueError("listing_id must be unique, but one id fills a whole key range")
-        prefix, size, wanted = _locate(counts, wanted)
-        group = keyed.where(F.col("split_key").startswith(prefix))
-    return HoldoutCut(*group.orderBy("split_key", "listing_id").offset(wanted - 1).first())
-
-
-def _locate(counts: Sequence[tuple[str, int]], rank: int) -> tuple[str, int, int]:
-    """The prefix that holds the one-based ``rank``, its row count, and the rank within it."""
-    for prefix, count in counts:
-        if rank <= count:
-            return prefix, count, rank
-        rank -= count
-    raise ValueError("There are fewer rows than were announced")
+@dataclass(frozen=True)
+class Holdout:
+    """The first ``test_count`` rows in split order: by ``split_key``, then by ``listing_id``."""
+
+    seed: int
+    test_count: int
+    last_key: str
+    last_id: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, row_count: int, settings: Settings = DEFAULTS) -> Holdout:
+        """Hold out exactly the test share, rounded down, of ``row_count`` rows with a prefix.
+
+        Nothing is sorted but the few rows that have the same prefix as the last test row.
+        """
+        test_count = math.floor(row_count * settings.test_share)
+        if not test_count:
+            raise TooFewRows(row_count, math.ceil(1 / settings.test_share))
+        ties = value_at_rank(rows, "split_prefix", test_count - 1)
+        last = (
+            rows.where(F.col("split_prefix") == int(ties.low))
+            .select(shuffle_key("split", settings.seed).alias("split_key"), "listing_id")
+            .orderBy("split_key", "listing_id")
+            .offset(test_count - 1 - ties.below)
+            .first()
+        )
+        return cls(settings.seed, test_count, *last)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``split_key`` and ``is_test`` to rows with a prefix."""
+        key, prefix = shuffle_key("split", self.seed), F.col("split_prefix")
+        last_prefix = int(self.last_key[:_PREFIX_DIGITS], 16)
+        is_test = (
+            F.when(prefix != last_prefix, prefix < last_prefix)
+            .when(key != self.last_key, key < self.last_key)
+            .otherwise(F.col("listing_id") <= self.last_id)
+        )
+        return rows.withColumns({"split_key": key, "is_test": is_test})
 
 
 def is_stable_test(settings: Settings = DEFAULTS) -> Column:

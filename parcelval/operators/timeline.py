@@ -1,13 +1,17 @@
 """Carrying values forward in time per key, when one key may hold a large part of all rows.
 
-A window per key would send a robot's whole session to one task. Here all rows, in the order of key
-and time, are cut into slices of about equal size. A window works within each slice, and only the
-last value of each slice has to be handed on to the following ones. Putting two tables into one
-timeline and carrying one's rows to the other's is an as-of join.
+A window per key would send a robot's whole session to one task. Here a sample finds such keys and
+cuts their rows, in time order, into slices of about equal size, even if they all have the same
+time. A window works within each slice, and only the last value of each slice has to be handed on
+to the following ones. Where no key is that large, this is a plain window.
+
+Putting two tables into one timeline and carrying the rows of one to the other is an as-of join.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,8 +21,11 @@ from pyspark.sql.types import ArrayType
 
 from parcelval.operators.partitions import task_count
 
+# A key with no more rows than this is not worth cutting.
+UNCUT_ROWS = 20_000
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 20
+_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -34,16 +41,19 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Slice ``rows``, which are read several times. Nulls come first in every column.
 
-        The borders come from a sample. They decide how evenly tasks are loaded and nothing else.
+        A row's slice is the number of borders at or before it, found by binary search. So it
+        follows from the row alone, and the sample decides nothing but how evenly tasks are loaded.
         """
-        place = F.struct(*keys, *order)
-        borders, count = _borders(rows.select(place.alias("place")))
-        sliced = rows.withColumn("slice", F.lit(0))
-        for bit in reversed(range(count.bit_length())):
+        rows = rows.withColumns({"place": F.struct(*keys, *order), "slice": F.lit(0)})
+        borders = _borders_in_large_keys(rows.select("place"), keys)
+        # As JSON the borders become a single constant, whatever their number and types.
+        array_type = ArrayType(rows.schema["place"].dataType)
+        constant = F.from_json(F.lit(json.dumps(borders)), array_type, _TO_THE_MICROSECOND)
+        for bit in reversed(range(len(borders).bit_length())):
             further = F.col("slice") + 2**bit
-            passed = F.try_element_at(borders, further) <= place
-            sliced = sliced.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-        return cls(sliced, tuple(keys), tuple(order), count + 1)
+            passed = F.try_element_at(constant, further) <= F.col("place")
+            rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
+        return cls(rows.drop("place"), tuple(keys), tuple(order), len(borders) + 1)
 
     def with_column(self, name: str, value: Column) -> Timeline:
         """Add a column that follows from each row alone."""
@@ -56,13 +66,11 @@ class Timeline:
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        inherited = F.when(F.col("handed.key") == F.struct(*self.keys), F.col("handed.value"))
-        rows = (
-            self.rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
-            .join(F.broadcast(self._handed_on(value)), "slice", "left")
-            .withColumn(name, F.coalesce(name, inherited))
-            .drop("handed")
-        )
+        rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
+        if self.slices > 1:
+            inherited = F.when(F.col("handed.key") == F.struct(*self.keys), F.col("handed.value"))
+            rows = rows.join(F.broadcast(self._handed_on(value)), "slice", "left")
+            rows = rows.withColumn(name, F.coalesce(name, inherited)).drop("handed")
         return replace(self, rows=rows)
 
     def _handed_on(self, value: Column) -> DataFrame:
@@ -80,15 +88,19 @@ class Timeline:
         )
 
 
-def _borders(places: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of evenly spaced places, and its length: a few for each task."""
+def _borders_in_large_keys(places: DataFrame, keys: Sequence[str]) -> list[dict]:
+    """Of evenly spaced places, a few for each task, those inside keys that span several of them."""
+    total = places.count()
+    if total <= UNCUT_ROWS:
+        return []
     probes = task_count(places.sparkSession) * _SLICES_PER_TASK * _PROBES_PER_SLICE
-    sample = places.sample(min(1.0, probes / max(places.count(), 1)), seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, i: (i + 1) % _PROBES_PER_SLICE == 0
-    )
-    # As JSON the array becomes a single literal, whatever its length and the types in it.
-    to_the_microsecond = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, count = sample.agg(F.to_json(spaced, to_the_microsecond), F.size(spaced)).first()
-    array_type = ArrayType(places.schema["place"].dataType)
-    return F.from_json(F.lit(text), array_type, to_the_microsecond), count
+    in_order = F.sort_array(F.collect_list("place"))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % _PROBES_PER_SLICE == 0)
+    sample = places.sample(min(1.0, probes / total), seed=0)
+    candidates = json.loads(sample.agg(F.to_json(spaced, _TO_THE_MICROSECOND)).first()[0])
+
+    by_key = defaultdict(list)
+    for place in candidates:
+        by_key[tuple(place.get(key) for key in keys)].append(place)
+    enough = max(2, len(candidates) * UNCUT_ROWS / total)
+    return [place for own in by_key.values() if len(own) >= enough for place in own]

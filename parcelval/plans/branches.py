@@ -8,6 +8,7 @@ from parcelval.models.linear_groups import coefficient_columns, joined_predictio
 from parcelval.operators import refresh_rule, statistics
 from parcelval.operators.evaluation import best_model, total_price_metrics
 from parcelval.operators.joins import lookup
+from parcelval.operators.partitions import on_all_cores
 from parcelval.operators.requests import accepted
 from parcelval.plans.inputs import BranchOffices, validated_requests
 from parcelval.schema import LINEAR
@@ -19,7 +20,7 @@ from parcelval.sources.workspace import materialize, output_folder
 
 def file_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each delivered CSV file whether it is ``ok``, lacks columns or is malformed."""
-    return check_files(read_table(spark, data_dir, "listing_files"))
+    return check_files(on_all_cores(read_table(spark, data_dir, "listing_files")))
 
 
 def ingest_listing_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def ingest_listing_files(spark: SparkSession, data_dir: str, out: str | None = N
     """
     folder = output_folder(spark, out)
     listings, verdicts = Table(folder / "listings"), Table(folder / "files")
-    files = read_table(spark, data_dir, "listing_files")
+    files = on_all_cores(read_table(spark, data_dir, "listing_files"))
     if batch := verdicts.version():
         files = files.join(verdicts.read(), "file_id", "anti")
     listings.append(file_listings(files), batch)

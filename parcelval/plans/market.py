@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import cached_property
@@ -62,7 +61,7 @@ class Market:
         rows = rows.select([x for x in (*CLEAN_COLUMNS, *_OPTIONAL_COLUMNS) if x in rows.columns])
         if "listing_id" not in rows.columns:
             rows = sampling.with_content_ids(rows)
-        rows = write_rows(rows, folder / "in_range")
+        rows = write_rows(sampling.with_split_prefix(rows, self.settings), folder / "in_range")
         trim = cleaning.exact_trim(rows, self.settings)
         (folder / "cleaning.json").write_json({"columns": rows.schema.toDDL(), "trim": asdict(trim)})
 
@@ -89,21 +88,23 @@ class Market:
         cleaning.require_rows(self.trim.kept, self.settings)
         return self.in_range.where(self.trim.keeps())
 
-    @property
-    def train_count(self) -> int:
-        return self.trim.kept - math.floor(self.trim.kept * self.settings.test_share)
+    def _write_holdout(self, folder: Location) -> None:
+        holdout = sampling.Holdout.find(self.clean, self.trim.kept, self.settings)
+        (folder / "holdout.json").write_json(asdict(holdout))
+
+    @cached_property
+    def _holdout(self) -> sampling.Holdout:
+        folder = self._saved("holdout").current_or_publish(self._write_holdout)
+        return sampling.Holdout(**(folder / "holdout.json").read_json())
 
     @cached_property
     def split(self) -> DataFrame:
         """The clean listings with ``split_key`` and ``is_test``."""
-        keyed = sampling.with_split_key(self.clean, self.settings)
+        return self._holdout.mark(self.clean)
 
-        def write_cut(folder: Location) -> None:
-            cut = sampling.find_holdout_cut(keyed, self.trim.kept, self.settings)
-            (folder / "cut.json").write_json(asdict(cut))
-
-        saved = self._saved("holdout").current_or_publish(write_cut) / "cut.json"
-        return keyed.withColumn("is_test", sampling.HoldoutCut(**saved.read_json()).is_test())
+    @property
+    def train_count(self) -> int:
+        return self.trim.kept - self._holdout.test_count
 
     @property
     def train(self) -> DataFrame:

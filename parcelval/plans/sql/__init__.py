@@ -1,33 +1,46 @@
 """What the jobs compute, stated a second time as plain DuckDB SQL over the input tables.
 
 The statements take the direct way, with global sorts and step-by-step recursion, and serve to
-check the jobs on small data. A file may select from the result of another by that file's name.
-``$name`` pastes in a file that works on a relation of the statement around it.
+check the jobs on small data. There is one folder for each module of jobs. A file may select from
+the result of any other by that file's name, and ``$name`` pastes in one of the ``fragments``.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PASTE = re.compile(r"\$(\w+)")
 _SOURCE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def statement(name: str) -> str:
-    """The SQL of ``name.sql``, with all results that it builds on as common table expressions."""
-    sources = {
+@cache
+def _texts() -> dict[str, str]:
+    folders = [entry for entry in files(__name__).iterdir() if entry.is_dir()]
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
+        for folder in folders
+        for file in folder.iterdir()
         if file.name.endswith(".sql")
     }
-    steps: dict[str, str] = {}
 
-    def expanded(step: str) -> str:
-        return _PASTE.sub(lambda match: expanded(match[1]), sources[step])
+
+def _with_fragments(name: str) -> str:
+    return _PASTE.sub(lambda match: _with_fragments(match[1]), _texts()[name])
+
+
+def statement_names() -> set[str]:
+    """The names of all SQL files."""
+    return set(_texts())
+
+
+def statement(name: str) -> str:
+    """The SQL of ``name.sql``, with all results that it builds on as common table expressions."""
+    steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = expanded(step)
+        text = _with_fragments(step)
         for needed in _SOURCE_NAME.findall(text):
-            if needed in sources and needed not in steps:
+            if needed in _texts() and needed not in steps:
                 add(needed)
         steps[step] = f"{step} AS MATERIALIZED (\n{text})"
 

@@ -37,13 +37,9 @@ def file_records(files: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select(*per_file, "places", F.posexplode(records).alias("row_no", "record"))
         .withColumn("fields", fields)
-        .withColumn(
-            "cells",
-            F.transform("places", lambda place: null_if_missing(unquote(F.get("fields", place)))),
-        )
-        .selectExpr(
-            *per_file, "row_no", *[f"cells[{index}] AS {name}" for index, name in enumerate(CELLS)]
-        )
+        .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(CELLS)})
+        .withColumns({name: unquote(F.col(name)) for name in CELLS})
+        .select(*per_file, "row_no", *[null_if_missing(F.col(name)).alias(name) for name in CELLS])
     )
 
 

@@ -81,13 +81,12 @@ def keep_linear_model(
         so_far = plots.read()
         trim = cleaning.exact_trim(so_far, settings)
         if _enough(trim, settings):
-            keyed = sampling.with_split_key(so_far.where(trim.keeps()), settings)
-            cut = sampling.find_holdout_cut(keyed, trim.kept, settings)
-            model = SplitMoments.of(keyed.withColumn("is_test", cut.is_test())).fit(settings)
-            Publication(out / "model").publish(model.save)
+            clean = so_far.where(trim.keeps())
+            split = sampling.Holdout.find(clean, trim.kept, settings).mark(clean)
+            Publication(out / "model").publish(SplitMoments.of(split).fit(settings).save)
 
-    in_range = cleaning.in_range_listings(listings, settings)
-    return for_each_batch(in_range.select("listing_id", *MEASURES), out, refit)
+    in_range = cleaning.in_range_listings(listings, settings).select("listing_id", *MEASURES)
+    return for_each_batch(sampling.with_split_prefix(in_range, settings), out, refit)
 
 
 def _enough(trim: cleaning.Trim, settings: Settings) -> bool:
