@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options for CSV and JSON, which would otherwise cut times off at the millisecond.
+TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def hour_start(name: str) -> Column:
     """Start of the clock hour. ``date_trunc`` would pass through the session's time zone."""

@@ -77,7 +77,7 @@ def with_test_metrics(
 ) -> DataFrame:
     """Add ``test_count`` and total-price errors to each of the stored ``models``.
 
-    A model is judged on the ``test`` rows that have its key; without any its errors are null.
+    A model is tested on the ``test`` rows that have its key; without any its errors are null.
     """
     errors = (
         lookup(test.select(key, *features, UNIT_PRICE), models, key, "inner")

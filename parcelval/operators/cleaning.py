@@ -10,7 +10,6 @@ Four rules apply, in this order:
 The first three look at one row at a time and also work on streams.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,10 +17,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.errors import MissingColumns, TooFewRows
+from parcelval.errors import TooFewRows
 from parcelval.functions.cells import null_if_missing, parse_number
 from parcelval.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
-from parcelval.schema import NUMBERS, REQUIRED_COLUMNS, UNIT_PRICE
+from parcelval.schema import NUMBERS, REQUIRED_COLUMNS, UNIT_PRICE, require_columns
 from parcelval.settings import DEFAULTS, Settings
 
 # For each rule, why it drops a listing and what the listings that pass it are called.
@@ -46,13 +45,6 @@ class Trim:
         return F.col(UNIT_PRICE).between(F.lit(self.low), F.lit(self.high))
 
 
-def require_columns(columns: Iterable[str], source: str = "the listings") -> None:
-    """Raise ``MissingColumns``, naming all of them, unless every required column is there."""
-    present = set(columns)
-    if absent := [name for name in REQUIRED_COLUMNS if name not in present]:
-        raise MissingColumns(absent, source)
-
-
 def require_rows(count: int, settings: Settings = DEFAULTS) -> None:
     """Raise ``TooFewRows`` unless ``count`` clean listings are enough to train on."""
     if count < settings.min_rows:

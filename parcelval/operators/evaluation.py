@@ -1,6 +1,6 @@
-"""Judging models on held-out listings.
+"""Evaluating models on held-out listings.
 
-Models predict a unit price but are judged on what a buyer pays: unit price times area, on both
+Models predict a unit price but are measured on what a buyer pays: unit price times area, on both
 sides. The listed total plays no part, and predictions are not floored as quotes are.
 """
 

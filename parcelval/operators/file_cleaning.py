@@ -39,7 +39,7 @@ class CleanedFiles:
     @classmethod
     def write(cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> CleanedFiles:
         """Clean ``files`` into a new folder, in one pass over their text."""
-        _outcomes_and_plots(files, settings).write.partitionBy("kind").parquet(folder.path)
+        outcomes_and_plots(files, settings).write.partitionBy("kind").parquet(folder.path)
         return cls(folder)
 
     def outcomes(self) -> DataFrame:
@@ -63,7 +63,8 @@ class CleanedFiles:
         return rows.where(F.col("kind") == kind).drop("kind")
 
 
-def _outcomes_and_plots(files: DataFrame, settings: Settings) -> DataFrame:
+def outcomes_and_plots(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of both tables of ``CleanedFiles``, told apart by their ``kind``."""
     records = file_records(files.repartition(tasks_for(files, _BYTES_PER_TASK), "file_id"))
     is_outcome = F.col("row_no") == HEADER_ROW
     in_range = cleaning.is_land(records) & cleaning.is_complete() & cleaning.is_in_range(settings)

@@ -61,7 +61,8 @@ def district_report(figures: DataFrame, districts: DataFrame) -> DataFrame:
         districts.join(figures, "district", "left")
         .fillna(0, list(DISTRICT_FIGURES))
         .select("district_code", "district", "label", *DISTRICT_FIGURES)
-        .orderBy("district_code")
+        .repartition(1)
+        .sortWithinPartitions("district_code")
     )
 
 

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from parcelval.functions.periods import TO_THE_MICROSECOND
 from parcelval.operators.partitions import task_count
 
 # A key with no more rows than this is not worth cutting.
 UNCUT_ROWS = 20_000
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 20
-_TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Timeline:
         borders = _borders_in_large_keys(rows.select("place"), keys)
         # As JSON the borders become a single constant, whatever their number and types.
         array_type = ArrayType(rows.schema["place"].dataType)
-        constant = F.from_json(F.lit(json.dumps(borders)), array_type, _TO_THE_MICROSECOND)
+        constant = F.from_json(F.lit(json.dumps(borders)), array_type, TO_THE_MICROSECOND)
         for bit in reversed(range(len(borders).bit_length())):
             further = F.col("slice") + 2**bit
             passed = F.try_element_at(constant, further) <= F.col("place")
@@ -97,7 +97,7 @@ def _borders_in_large_keys(places: DataFrame, keys: Sequence[str]) -> list[dict]
     in_order = F.sort_array(F.collect_list("place"))
     spaced = F.filter(in_order, lambda _, index: (index + 1) % _PROBES_PER_SLICE == 0)
     sample = places.sample(min(1.0, probes / total), seed=0)
-    candidates = json.loads(sample.agg(F.to_json(spaced, _TO_THE_MICROSECOND)).first()[0])
+    candidates = json.loads(sample.agg(F.to_json(spaced, TO_THE_MICROSECOND)).first()[0])
 
     by_key = defaultdict(list)
     for place in candidates:

@@ -101,8 +101,8 @@ def district_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     plots = in_known_districts(market.split, read_districts(spark, data_dir))
     models = fit_each(plots.where("NOT is_test"), "district", SIZES)
     models = materialize(models.where(F.col("train_count") >= market.settings.min_rows))
-    judged = with_test_metrics(models, plots.where("is_test"), "district", SIZES)
-    return judged.select("district", *_COUNTS, *coefficient_columns(SIZES), *_ERRORS)
+    tested = with_test_metrics(models, plots.where("is_test"), "district", SIZES)
+    return tested.select("district", *_COUNTS, *coefficient_columns(SIZES), *_ERRORS)
 
 
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:

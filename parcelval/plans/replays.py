@@ -3,21 +3,27 @@
 The tables are delivered in the order of their ids, which is the order in which rows arrived.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from parcelval.models.linear import LinearModel
 from parcelval.plans.inputs import BranchOffices
 from parcelval.plans.market import Market
+from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable
-from parcelval.sources.tables import read_districts, read_listings, read_table
+from parcelval.sources.tables import read_districts, read_table
 from parcelval.sources.workspace import scratch
 from parcelval.streaming import branches, listings, requests
 from parcelval.streaming.replay import replay
 
+_Job = Callable[..., DataStreamWriter]
+
 
-def _replay_requests(spark: SparkSession, data_dir: str, job, *models) -> DataFrame:
+def _replay_requests(spark: SparkSession, data_dir: str, job: _Job, *models) -> DataFrame:
     log, districts = read_table(spark, data_dir, "quote_requests"), read_districts(spark, data_dir)
     out = scratch(spark)
     replay(log, F.col("request_id"), lambda stream: job(stream, districts, *models, out))
@@ -47,43 +53,39 @@ def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_requests(spark, data_dir, requests.count_outcomes)
 
 
+def _replay_listings(spark: SparkSession, data_dir: str, job: _Job, *inputs) -> Location:
+    raw = read_table(spark, data_dir, "listings").drop("ward", "seller_id", "description")
+    out = scratch(spark)
+    replay(raw, F.col("listing_id"), lambda stream: job(stream, *inputs, out))
+    return out
+
+
 def stream_listing_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and check listings as they arrive; returns accepted and quarantined ones together."""
-    raw, out = read_listings(spark, data_dir), scratch(spark)
-    replay(raw, F.col("listing_id"), lambda stream: listings.take_in(stream, out))
-    accepted, quarantined = PublishedTable(out / "accepted").read(), PublishedTable(out / "quarantine").read()
-    return accepted.union(quarantined.select(*accepted.columns))
+    out = _replay_listings(spark, data_dir, listings.take_in)
+    passed, held = (PublishedTable(out / name).read() for name in ("accepted", "quarantine"))
+    return passed.union(held.select(*passed.columns))
 
 
 def stream_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the district report exact as listings arrive and the outlier bounds move."""
-    districts, out = read_districts(spark, data_dir), scratch(spark)
-    replay(
-        read_listings(spark, data_dir),
-        F.col("listing_id"),
-        lambda stream: listings.keep_district_report(stream, districts, out),
-    )
+    districts = read_districts(spark, data_dir)
+    out = _replay_listings(spark, data_dir, listings.keep_district_report, districts)
     return PublishedTable(out / "report").read()
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and republish the primary model whenever listings arrive; returns the last one."""
-    raw, out = read_listings(spark, data_dir), scratch(spark)
-    replay(raw, F.col("listing_id"), lambda stream: listings.keep_linear_model(stream, out))
+    out = _replay_listings(spark, data_dir, listings.keep_linear_model)
     model = LinearModel.load(Publication(out / "model").current())
     return model.terms(spark).withColumn("train_count", F.lit(model.train_count).cast("long"))
 
 
 def stream_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the primary model's error on arriving listings by month and district, to see it drift."""
+    """Watch the primary model's error on arriving listings by month and district, to see drift."""
     market = Market.open(spark, data_dir)
     fixed = read_districts(spark, data_dir), market.linear, market.trim
-    out = scratch(spark)
-    replay(
-        market.raw,
-        F.col("listing_id"),
-        lambda stream: listings.watch_model_errors(stream, *fixed, out),
-    )
+    out = _replay_listings(spark, data_dir, listings.watch_model_errors, *fixed)
     return PublishedTable(out).read()
 
 
@@ -104,7 +106,7 @@ def stream_quotes_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     asked, checks = (read_table(spark, data_dir, x) for x in ("quote_requests", "source_checks"))
     districts, out = read_districts(spark, data_dir), scratch(spark)
 
-    def service(events: DataFrame):
+    def service(events: DataFrame) -> DataStreamWriter:
         return branches.serve_branches(
             events.where("request_id IS NOT NULL").select(*asked.columns),
             events.where("check_id IS NOT NULL").select(*checks.columns),

@@ -35,11 +35,8 @@ def merge_recent_quotes(spark: SparkSession, data_dir: str, out: str | None = No
     any new quote. Merging the same requests again changes nothing.
     """
     store = session_table(output_folder(spark, out))
-    history = _new_history(spark, data_dir)
-    if not store.version():
-        saved = sessions.saved_history(read_table(spark, data_dir, "saved_sessions"))
-        history = sessions.merge_history(saved, history)
-    store.merge(history, sessions.merge_history)
+    store.start_from(sessions.saved_history(read_table(spark, data_dir, "saved_sessions")))
+    store.merge(_new_history(spark, data_dir), sessions.merge_history)
     return store.read().drop("ts")
 
 
@@ -50,17 +47,17 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, out: str | None = N
     from a saved session, ``inserted`` or ``updated``. The same requests again change nothing.
     """
     store = session_table(output_folder(spark, out))
-    columns = [*sessions.LAST_QUOTE_KEY, "outcome", "request_id", "ts", *FORM_FIELDS]
-    columns += [UNIT_PRICE, TOTAL_PRICE]
-    quotes = latest_quote(spark, data_dir).withColumn("outcome", F.lit("inserted")).select(columns)
-    if not store.version():
-        saved = sessions.saved_last_quotes(read_table(spark, data_dir, "saved_sessions"))
-        saved = saved.withColumn("outcome", F.lit("kept")).select(columns)
-        quotes = sessions.merge_last_quotes(saved, quotes)
-    store.merge(quotes, sessions.merge_last_quotes)
+    saved = sessions.saved_last_quotes(read_table(spark, data_dir, "saved_sessions"))
+    store.start_from(_as_stored(saved, "kept"))
+    store.merge(_as_stored(latest_quote(spark, data_dir), "inserted"), sessions.merge_last_quotes)
     return store.read().drop("ts")
 
 
+def _as_stored(quotes: DataFrame, outcome: str) -> DataFrame:
+    details = ["request_id", "ts", *FORM_FIELDS, UNIT_PRICE, TOTAL_PRICE]
+    return quotes.select(*sessions.LAST_QUOTE_KEY, F.lit(outcome).alias("outcome"), *details)
+
+
 def restored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every plain page view, the earlier inputs that the page brings back from the session."""
     hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))

@@ -111,7 +111,7 @@ def district_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district name, listed totals against unit price times area, which models are judged on."""
+    """Per district name, listed totals against unit price times area, which evaluation uses."""
     listed, implied = F.col(TOTAL_PRICE), F.col(UNIT_PRICE) * F.col("area_m2")
     by_name = Market.open(spark, data_dir).clean.groupBy("district")
     return by_name.agg(

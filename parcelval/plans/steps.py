@@ -20,6 +20,7 @@ from parcelval.schema import (
     REQUIRED_COLUMNS,
     SIZES,
     UNIT_PRICE,
+    require_columns,
 )
 from parcelval.sources.tables import read_listings
 
@@ -27,7 +28,7 @@ from parcelval.sources.tables import read_listings
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells that cleaning needs. Fails, naming them all, if any such column is absent."""
     raw = read_listings(spark, data_dir)
-    cleaning.require_columns(raw.columns)
+    require_columns(raw.columns)
     return raw.select("listing_id", *REQUIRED_COLUMNS)
 
 

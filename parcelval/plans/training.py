@@ -1,4 +1,4 @@
-"""Jobs that split the clean listings, fit the two models and judge them."""
+"""Jobs that split the clean listings, fit the two models and evaluate them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,5 +1,9 @@
 """Column names shared by all jobs, and the layout of the input tables. Money is in million VND."""
 
+from collections.abc import Collection
+
+from parcelval.errors import MissingColumns
+
 SIZES = ("area_m2", "frontage_m", "road_width_m")
 UNIT_PRICE = "price_per_m2_million"
 TOTAL_PRICE = "price_million_vnd"
@@ -49,3 +53,9 @@ TABLES = {
         trial_id bigint, learning_rate double, epochs int, w_intercept double, w_area double,
         w_frontage double, w_road double, w_district double""",
 }
+
+
+def require_columns(columns: Collection[str], source: str = "the listings") -> None:
+    """Raise ``MissingColumns``, naming all of them, unless every required column is there."""
+    if absent := [name for name in REQUIRED_COLUMNS if name not in columns]:
+        raise MissingColumns(absent, source)

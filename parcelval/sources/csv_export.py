@@ -6,6 +6,7 @@ many files, as it does when Spark writes it.
 
 import csv
 import io
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,8 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelval.errors import MissingColumns
 from parcelval.functions.cells import null_if_missing
-from parcelval.operators.cleaning import require_columns
-from parcelval.schema import REQUIRED_COLUMNS
+from parcelval.functions.periods import TO_THE_MICROSECOND
+from parcelval.schema import REQUIRED_COLUMNS, require_columns
 from parcelval.sources.location import Location
 
 _TEXT_COLUMNS = ("property_type", *REQUIRED_COLUMNS, "ward", "description")
@@ -33,6 +34,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _HEADER_READERS = 32
 _USUAL_HEADER_BYTES = 1024
 
@@ -47,7 +49,8 @@ class _Layout:
 
 def write_listing_export(listings: DataFrame, target: Location) -> None:
     """Write a new folder of UTF-8 CSV files, each with a header; null is an empty field."""
-    listings.write.csv(target.path, lineSep="\n", emptyValue="", **_DIALECT)
+    writer = listings.write.options(**TO_THE_MICROSECOND)
+    writer.csv(target.path, lineSep="\n", emptyValue="", **_DIALECT)
 
 
 def read_listing_export(source: Location) -> DataFrame:
@@ -96,8 +99,9 @@ def _scan(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
     uses = Counter(name.lower() for name in layout.names)
     fields = [name if uses[name.lower()] == 1 else f"_c{i}" for i, name in enumerate(layout.names)]
     schema = StructType([StructField(field, StringType()) for field in fields])
+    literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     # Naming the line end keeps the reader from rewriting line breaks inside quoted cells.
-    cells = spark.read.csv(paths, schema, multiLine=True, lineSep=layout.line_end, **_DIALECT)
+    cells = spark.read.csv(literal, schema, multiLine=True, lineSep=layout.line_end, **_DIALECT)
     types = dict.fromkeys(_TEXT_COLUMNS, "string") | _TYPED_COLUMNS
     columns = [
         null_if_missing(cells[layout.names.index(name)]).try_cast(kind).alias(name)

@@ -39,6 +39,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """What lies directly in this folder."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
     def stamp(self) -> tuple[str, int, int]:
         """Full name, size and modification time."""
         status = self._files.getFileStatus(self._path)
@@ -74,3 +78,7 @@ class Location:
     def move_to(self, target: Location) -> bool:
         """Rename, unless ``target`` is taken. Tells whether the move happened."""
         return not target.exists() and self._files.rename(self._path, target._path)
+
+    def remove(self) -> None:
+        """Delete with all contents. Only for folders that the caller itself named and made."""
+        self._files.delete(self._path, True)

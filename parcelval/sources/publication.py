@@ -1,8 +1,8 @@
 """Publishing results so that readers see the old state or the new one, never a mix.
 
 Results are written to a folder of their own and become visible when a small numbered note that
-points to them is renamed into ``_versions``. Nothing is overwritten or deleted: a writer that
-stops leaves only an unlisted folder, and a reader of an older version can finish undisturbed.
+points to them is renamed into ``_versions``. Nothing is overwritten: a writer that stops leaves
+only an unlisted folder, and a reader of an older version can finish undisturbed.
 """
 
 from bisect import bisect_left
@@ -28,17 +28,24 @@ class Publication:
     def __init__(self, root: Location):
         self.root = root
 
-    def _note(self, number: int) -> Location:
+    def _note_file(self, number: int) -> Location:
         return self.root / "_versions" / f"{number:010d}.json"
 
+    def note(self, number: int) -> dict:
+        """What was noted with a version."""
+        return self._note_file(number).read_json() if number else {}
+
     def latest(self) -> Version:
         """The newest version, found by bisection so that long histories stay cheap."""
-        beyond = 1
-        while self._note(beyond).exists():
-            beyond *= 2
-        unchecked = range(beyond // 2 + 1, beyond)
-        number = beyond // 2 + bisect_left(unchecked, True, key=lambda n: not self._note(n).exists())
-        return Version(number, self._note(number).read_json() if number else {})
+
+        def is_free(number: int) -> bool:
+            return not self._note_file(number).exists()
+
+        taken, free = 0, 1
+        while not is_free(free):
+            taken, free = free, free * 2
+        number = taken + bisect_left(range(taken + 1, free), True, key=is_free)
+        return Version(number, self.note(number))
 
     def draft(self) -> Location:
         """An unused folder name, invisible to readers until a note points to it."""
@@ -48,7 +55,7 @@ class Publication:
         """Add a version. One that builds on ``after`` is refused if that is no longer the latest."""
         pending = self.root / "_versions" / f"pending-{uuid4().hex}"
         pending.write_json(note)
-        while not pending.move_to(target := self._note((after or self.latest()).number + 1)):
+        while not pending.move_to(target := self._note_file((after or self.latest()).number + 1)):
             if not target.exists():
                 raise OSError(f"Cannot create {target.path}")
             if after:

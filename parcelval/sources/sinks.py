@@ -1,23 +1,29 @@
 """Parquet tables that jobs and streams change in one step, so that a stop never leaves a mix."""
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from parcelval.errors import NothingPublished
 from parcelval.functions.periods import month_number
 from parcelval.sources.location import Location
-from parcelval.sources.publication import Publication
+from parcelval.sources.publication import Publication, Version
+from parcelval.sources.tables import small_table
+
+# How long readers have to finish with rows that a running writer has replaced.
+RETENTION_SECONDS = 6 * 3600
+_BATCHES_PER_NOTE = 500
 
 
 class PublishedTable:
-    """A table whose every version is a list of named Parquet folders."""
+    """A table whose every version is a list of Parquet folders, its parts."""
 
     def __init__(self, root: Location):
         self.root = root
         self._versions = Publication(root)
+        self._last_listed: dict[str, float] = {}
 
     def version(self) -> int:
         """How often the table has been changed; 0 if it does not exist yet."""
@@ -28,14 +34,27 @@ class PublishedTable:
         note = self._versions.latest().note
         if not note:
             raise NothingPublished(self.root.path)
-        return self._read(StructType.fromJson(note["schema"]), note["parts"].values())
+        notes = [*map(self._versions.note, note.get("continues", [])), note]
+        return self._read(note["columns"], (part for x in notes for part in x["parts"].values()))
 
-    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [(self.root / folder).path for folder in folders]
+    def _read(self, columns: str, parts: Iterable[str]) -> DataFrame:
+        paths = [(self.root / part).path for part in parts]
         if not paths:
-            return self.root.spark.createDataFrame([], schema).limit(0)
-        reader = self.root.spark.read.schema(schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+            return small_table(self.root.spark, [], columns)
+        return self.root.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+
+    def _expire(self, written: Iterable[str], listed: Iterable[str]) -> None:
+        """Remove parts that this very object wrote and that no version has listed for long.
+
+        This keeps a stream from filling the disk. What earlier runs wrote is never touched.
+        """
+        now = time.monotonic()
+        own = [*written, *(part for part in listed if part in self._last_listed)]
+        self._last_listed |= dict.fromkeys(own, now)
+        for part, last_listed in list(self._last_listed.items()):
+            if now - last_listed > RETENTION_SECONDS:
+                (self.root / part).remove()
+                del self._last_listed[part]
 
 
 class Table(PublishedTable):
@@ -43,18 +62,22 @@ class Table(PublishedTable):
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole table, noting ``facts`` with them, and return them, read back."""
-        folder = self._write(rows)
-        note = {"schema": rows.schema.jsonValue(), "parts": {"all": folder}}
-        self._versions.commit(note | facts)
-        return self._read(rows.schema, [folder])
+        columns, part = rows.schema.toDDL(), self._write(rows)
+        replaced = _parts(self._versions.latest())
+        self._versions.commit({"columns": columns, "parts": {"all": part}, **facts})
+        self._expire([part], replaced.values())
+        return self._read(columns, [part])
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a batch and return it, read back. A repeated batch number replaces the earlier try."""
+        """Add a batch and return it, read back. Repeating the last number replaces that batch."""
         before = self._versions.latest()
-        folder = self._write(rows)
-        parts = {**before.note.get("parts", {}), str(batch): folder}
-        self._versions.commit({"schema": rows.schema.jsonValue(), "parts": parts}, after=before)
-        return self._read(rows.schema, [folder])
+        parts, continues = _parts(before), before.note.get("continues", [])
+        if len(parts) >= _BATCHES_PER_NOTE and str(batch) not in parts:
+            parts, continues = {}, [*continues, before.number]
+        columns, part = rows.schema.toDDL(), self._write(rows)
+        note = {"columns": columns, "parts": {**parts, str(batch): part}, "continues": continues}
+        self._versions.commit(note, after=before)
+        return self._read(columns, [part])
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._versions.draft()
@@ -74,6 +97,12 @@ class KeyedTable(PublishedTable):
         super().__init__(root)
         self._block = block
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Create the table with these rows, unless it exists."""
+        before = self._versions.latest()
+        if not before.number:
+            self._put(rows, before, replacing=[])
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of the stored rows that have the same keys."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
@@ -81,30 +110,47 @@ class KeyedTable(PublishedTable):
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the buckets that ``rows`` fall in by ``combine(their stored rows, rows)``.
 
-        ``rows`` have the table's columns. Where nothing is stored they go in as they are.
+        ``rows`` have the table's columns. Into an empty table they go as they are.
         """
         before = self._versions.latest()
-        buckets = before.note.get("buckets", self.root.spark.sparkContext.defaultParallelism)
-        bucket = F.pmod(self._block, F.lit(buckets)).cast("string")
-        parts = dict(before.note.get("parts", {}))
-        folder = self._versions.draft()
+        if not (parts := _parts(before)):
+            self._put(rows, before, replacing=[])
+            return
         rows.persist()
         try:
-            touched = rows.agg(F.collect_set(bucket)).first()[0]
-            stored = [parts.pop(name) for name in touched if name in parts]
-            merged = combine(self._read(rows.schema, stored), rows) if stored else rows
-            merged = merged.select(*rows.columns, bucket.alias("bucket"))
-            merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder.path)
+            touched = parts.keys() & rows.agg(F.collect_set(self._bucket(before))).first()[0]
+            stored = self._read(before.note["columns"], (parts[bucket] for bucket in touched))
+            self._put(combine(stored, rows).select(*stored.columns), before, replacing=touched)
         finally:
             rows.unpersist()
-        written = {name: f"{folder.name}/bucket={name}" for name in touched}
-        parts |= {name: path for name, path in written.items() if (self.root / path).exists()}
-        note = {"schema": rows.schema.jsonValue(), "parts": parts, "buckets": buckets}
-        self._versions.commit(note, after=before)
+
+    def _bucket_count(self, before: Version) -> int:
+        return before.note.get("buckets", self.root.spark.sparkContext.defaultParallelism)
+
+    def _bucket(self, before: Version) -> Column:
+        return F.pmod(self._block, F.lit(self._bucket_count(before))).cast("string")
+
+    def _put(self, rows: DataFrame, before: Version, replacing: Iterable[str]) -> None:
+        folder = self._versions.draft()
+        bucketed = rows.withColumn("bucket", self._bucket(before)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(folder.path)
+        written = {
+            name.removeprefix("bucket="): f"{folder.name}/{name}"
+            for name in folder.names()
+            if name.startswith("bucket=")
+        }
+        kept = {bucket: part for bucket, part in _parts(before).items() if bucket not in replacing}
+        note = {"columns": rows.schema.toDDL(), "buckets": self._bucket_count(before)}
+        self._versions.commit({**note, "parts": kept | written}, after=before)
+        self._expire(written.values(), _parts(before).values())
+
+
+def _parts(version: Version) -> dict[str, str]:
+    return version.note.get("parts", {})
 
 
 def session_table(root: Location) -> KeyedTable:
-    """A table keyed by session. Sessions with neighbouring ids began together and change together."""
+    """A table keyed by session. Sessions with close ids began together and change together."""
     return KeyedTable(root, F.shiftright("session_id", 16))
 
 

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from parcelval.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
+
 
 def workspace(spark: SparkSession) -> Location:
     """This library's part of the folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -31,7 +36,22 @@ def _temporary_folder(spark: SparkSession) -> str:
 
 def scratch(spark: SparkSession) -> Location:
     """A folder name in the workspace that nothing else uses."""
-    return workspace(spark) / "runs" / uuid.uuid4().hex
+    folder = workspace(spark) / "runs" / uuid.uuid4().hex
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Its frames die with them."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, out: str | None) -> Location:

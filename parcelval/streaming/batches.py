@@ -7,13 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import KeyedTable
+from parcelval.sources.workspace import short_lived_scratch
 
 
 def for_each_batch(
     stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``handle`` with each batch and its number; after a stop the last call may be repeated."""
-    writer = stream.writeStream.foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            handle(batch, number)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy)
     return writer.option("checkpointLocation", (folder / "_checkpoint").path)
 
 

@@ -51,7 +51,7 @@ def keep_district_report(
     The trim bounds move, so earlier listings can enter or leave the report. Tallies per district
     and unit price in ``out/tallies`` allow for that exactly, without keeping the listings.
     """
-    tallies = Table(out / "tallies")
+    tallies, report = Table(out / "tallies"), Table(out / "report")
 
     def update(batch: DataFrame, number: int) -> None:
         tallies.append(statistics.price_tallies(batch), number)
@@ -59,7 +59,7 @@ def keep_district_report(
         trim = cleaning.exact_trim(so_far, settings, weight="listings")
         if _enough(trim, settings):
             figures = statistics.tallied_district_figures(so_far.where(trim.keeps()))
-            Table(out / "report").replace(statistics.district_report(figures, districts))
+            report.replace(statistics.district_report(figures, districts))
 
     in_range = cleaning.in_range_listings(listings, settings)
     return for_each_batch(in_range.select("district", "area_m2", UNIT_PRICE), out, update)

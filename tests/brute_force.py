@@ -1,5 +1,7 @@
 """The models computed the slow and obvious way, row by row."""
 
+from itertools import count, takewhile
+
 import numpy as np
 
 
@@ -41,7 +43,7 @@ def forest_predictions(x, y, x_new, depth: int = 6, trees: int = 400) -> np.ndar
 def walk_forest(nodes: dict[tuple[int, int], dict], plot: dict) -> float:
     """The mean over the trees of the leaf that a plot reaches; ``nodes`` are by tree and node."""
     leaves = []
-    for tree in range(max(nodes)[0] + 1):
+    for tree in takewhile(lambda tree: (tree, 1) in nodes, count()):
         node = nodes[tree, 1]
         while node["feature"]:
             node = nodes[tree, 2 * node["node"] + (plot[node["feature"]] > node["threshold"])]

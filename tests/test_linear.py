@@ -123,9 +123,9 @@ def test_models_of_groups_equal_models_fitted_alone(spark):
 
 def test_a_model_without_test_rows_has_no_errors(spark):
     rows = split_frame(spark, measures())
-    judged = by_key(with_test_metrics(fit_each(rows, "part"), rows.where("part > 0"), "part"), "part")
-    assert (judged[0]["test_count"], judged[0]["mae"], judged[0]["r2"]) == (0, None, None)
-    assert judged[1]["r2"] > 0.9
+    tested = by_key(with_test_metrics(fit_each(rows, "part"), rows.where("part > 0"), "part"), "part")
+    assert (tested[0]["test_count"], tested[0]["mae"], tested[0]["r2"]) == (0, None, None)
+    assert tested[1]["r2"] > 0.9
 
 
 @pytest.mark.parametrize(("epochs", "shown"), [(3000, range(0, 3000, 25)), (239, range(239)), (0, [])])
