@@ -11,6 +11,7 @@ from parcelval.plans.release import refresh
 from parcelval.session import start_session
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import PublishedTable, Table
+from parcelval.sources.workspace import STORE_SETTING
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder with listings.parquet and the other tables")
     run.add_argument("--out", help="folder to publish the result in")
+    run.add_argument("--store", help="folder in which runs share cleaned tables and saved models")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.set_defaults(command=_run)
 
@@ -57,6 +59,8 @@ def _list(_: argparse.Namespace) -> int:
 
 def _run(arguments: argparse.Namespace) -> int:
     spark, job = start_session(), jobs()[arguments.job]
+    if arguments.store:
+        spark.conf.set(STORE_SETTING, arguments.store)
     if "out" in inspect.signature(job).parameters:
         result = job(spark, arguments.data_dir, out=arguments.out)
     else:

@@ -14,7 +14,7 @@ from parcelval.sources.fingerprint import fingerprint
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_districts, read_table, table_location
-from parcelval.sources.workspace import workspace
+from parcelval.sources.workspace import store
 
 
 def validated_requests(spark: SparkSession, data_dir: str, once: bool = True) -> DataFrame:
@@ -31,7 +31,7 @@ class BranchOffices:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         version = fingerprint(table_location(spark, data_dir, "listing_files"), settings)
-        self._folder = workspace(spark) / "branch_offices" / version
+        self._folder = store(spark) / "branch_offices" / version
         self._spark, self._data_dir, self._settings = spark, data_dir, settings
 
     @cached_property

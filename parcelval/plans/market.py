@@ -19,7 +19,7 @@ from parcelval.sources.fingerprint import fingerprint
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
 from parcelval.sources.tables import read_listings, table_location
-from parcelval.sources.workspace import workspace, write_rows
+from parcelval.sources.workspace import store, write_rows
 
 CLEAN_COLUMNS = ("listing_id", "district", *NUMBERS)
 _OPTIONAL_COLUMNS = ("seller_id", "posted_at")
@@ -45,7 +45,7 @@ class Market:
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Market:
         """The market of a data folder. Any change to its listing files starts a new one."""
         version = fingerprint(table_location(spark, data_dir, "listings"), settings)
-        folder = workspace(spark) / "markets" / version
+        folder = store(spark) / "markets" / version
         return cls(lambda: read_listings(spark, data_dir), folder, settings)
 
     def _saved(self, name: str) -> Publication:

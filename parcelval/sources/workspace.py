@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate tables and saved models."""
+"""The shared folders in which jobs keep intermediate tables and saved models."""
 
 import atexit
 import shutil
@@ -13,14 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelval.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STORE_SETTING = "spark.parcelval.store"
 
 _short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
 
 
 def workspace(spark: SparkSession) -> Location:
-    """This library's part of the folder that the cluster names in ``spark.checkpoint.dir``."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared or _temporary_folder(spark)) / "parcelval"
+    """This application's part of the folder that the cluster names in ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    return Location(spark, shared or _temporary_folder(spark)) / "parcelval" / context.applicationId
+
+
+def store(spark: SparkSession) -> Location:
+    """Where cleaned tables and models are saved for other jobs to use.
+
+    Applications that name the same folder in ``spark.parcelval.store`` share them. Without that
+    setting they are shared by the jobs of one application.
+    """
+    named = spark.conf.get(STORE_SETTING, None)
+    return Location(spark, named) if named else workspace(spark) / "store"
 
 
 def _temporary_folder(spark: SparkSession) -> str:
@@ -36,7 +48,7 @@ def _temporary_folder(spark: SparkSession) -> str:
 
 def scratch(spark: SparkSession) -> Location:
     """A folder name in the workspace that nothing else uses."""
-    folder = workspace(spark) / "runs" / uuid.uuid4().hex
+    folder = workspace(spark) / "scratch" / uuid.uuid4().hex
     _short_lived.get([]).append(folder)
     return folder
 

@@ -2,6 +2,7 @@ import pytest
 
 from parcelval.catalog import jobs
 from parcelval.cli import main
+from parcelval.sources.workspace import STORE_SETTING
 from tests.building import listing, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -24,6 +25,13 @@ def test_a_result_is_published_and_can_be_shown(tmp_path, capsys, job):
     assert capsys.readouterr().out == printed
 
 
+def test_models_are_saved_in_the_named_store(tmp_path, set_option):
+    set_option(STORE_SETTING, "")
+    data = write_tables(tmp_path, listings=[listing(i) for i in range(21)])
+    assert main(["run", "linear_fit", data, "--store", str(tmp_path / "store")]) == 0
+    assert len(list((tmp_path / "store").rglob("linear.json"))) == 1
+
+
 def test_unusable_listings_are_explained_in_one_line(tmp_path, capsys):
-    assert main(["run", "linear_fit", write_tables(tmp_path, listings=[listing(1)] )]) == 1
+    assert main(["run", "linear_fit", write_tables(tmp_path, listings=[listing(1)])]) == 1
     assert "at least 20 are needed" in capsys.readouterr().err
