@@ -4,6 +4,8 @@ A column counts as constant when its minimum equals its maximum. Its variance wo
 merging partial aggregates can leave a speck of rounding noise where zero belongs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,21 @@ def line_fit(y: str, x: str) -> list[Column]:
         F.expr(f"IF({_varies(x)}, regr_{part}({y}, {x}), NULL)").alias(part)
         for part in ("slope", "intercept")
     ]
+
+
+def moments(columns: Sequence[str]) -> list[Column]:
+    """The row ``count``, and arrays of the columns' ``mean``, ``low`` and ``high``.
+
+    ``covariance`` holds their population covariances, row by row.
+    """
+    pairs = [sorted((first, second)) for first in columns for second in columns]
+    arrays = {
+        "mean": [f"avg({name})" for name in columns],
+        "covariance": [f"covar_pop({first}, {second})" for first, second in pairs],
+        "low": [f"min({name})" for name in columns],
+        "high": [f"max({name})" for name in columns],
+    }
+    return [
+        F.count("*").alias("count"),
+        *[F.expr(f"array({', '.join(terms)})").alias(name) for name, terms in arrays.items()],
+    ]

@@ -9,22 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from parcelval.functions import aggregates
 
 
 def aggregate_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row of moments per group, from one pass in which every task aggregates its own rows."""
-    pairs = [sorted((first, second)) for first in columns for second in columns]
-    arrays = {
-        "mean": [f"avg({name})" for name in columns],
-        "covariance": [f"covar_pop({first}, {second})" for first, second in pairs],
-        "low": [f"min({name})" for name in columns],
-        "high": [f"max({name})" for name in columns],
-    }
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("count"),
-        *[F.expr(f"array({', '.join(terms)})").alias(name) for name, terms in arrays.items()],
-    )
+    return rows.groupBy(*keys).agg(*aggregates.moments(columns))
 
 
 def outer(vectors: np.ndarray) -> np.ndarray:

@@ -30,6 +30,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return salted.join(table.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
 
 
+def fetch(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored ``table`` whose ``key`` is among the ``wanted`` ones.
+
+    The range of the wanted keys is pushed into the scan. Where keys are serial, as those of new
+    deliveries are, that skips most of the table, and all of it if nothing is wanted.
+    """
+    first, last = map(F.lit, wanted.agg(F.min(key), F.max(key)).first())
+    return lookup(table.where(F.col(key).between(first, last)), wanted, key, "semi")
+
+
 def in_known_districts(rows: DataFrame, districts: DataFrame) -> DataFrame:
     """The rows whose ``district`` is exactly a name in ``districts``."""
     return lookup(rows, districts, "district", "semi")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.functions.aggregates import correlation, line_fit
+from parcelval.functions.aggregates import correlation, line_fit, moments
 from parcelval.functions.prices import floor_at_zero
 from parcelval.functions.rounding import round_exact, round_mean
 from parcelval.operators.joins import lookup
@@ -83,15 +83,26 @@ def correlations(clean: DataFrame) -> DataFrame:
     ``y`` and ``x`` are the labels of ``row_measure`` and ``column_measure``. ``v`` has 3 decimals
     and is 0 where a measure is constant.
     """
-    pairs = [(row, column) for row in MEASURES for column in MEASURES]
-    cells = [
-        f"""struct({index + 1} AS position, '{row}' AS row_measure, '{column}' AS column_measure,
-            '{MEASURE_LABELS[column]}' AS x, '{MEASURE_LABELS[row]}' AS y, r[{index}] AS v)"""
-        for index, (row, column) in enumerate(pairs)
-    ]
+    width = len(MEASURES)
+    row, column = F.expr(f"int(cell div {width})"), F.col("cell") % width
+    names, labels = F.lit(list(MEASURES)), F.lit([MEASURE_LABELS[name] for name in MEASURES])
+
+    def deviation(index: Column) -> Column:
+        varies = F.get("low", index) < F.get("high", index)
+        return F.when(varies, F.sqrt(F.get("covariance", index * (width + 1))))
+
+    pearson = F.try_divide("shared", deviation(row) * deviation(column))
     return (
-        clean.agg(F.array(*[correlation(*pair) for pair in pairs]).alias("r"))
-        .selectExpr(f"inline(array({', '.join(cells)}))")
+        clean.agg(*moments(MEASURES))
+        .select("*", F.posexplode("covariance").alias("cell", "shared"))
+        .select(
+            (F.col("cell") + 1).alias("position"),
+            F.get(names, row).alias("row_measure"),
+            F.get(names, column).alias("column_measure"),
+            F.get(labels, column).alias("x"),
+            F.get(labels, row).alias("y"),
+            F.coalesce(pearson, F.lit(0.0)).alias("v"),
+        )
         .withColumn("v", round_exact("v", 3))
     )
 

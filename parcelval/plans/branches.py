@@ -7,7 +7,7 @@ from parcelval.models.forest_groups import predict_test_rows
 from parcelval.models.linear_groups import coefficient_columns, joined_prediction, with_test_metrics
 from parcelval.operators import refresh_rule, statistics
 from parcelval.operators.evaluation import best_model, total_price_metrics
-from parcelval.operators.joins import lookup
+from parcelval.operators.joins import fetch, lookup
 from parcelval.operators.partitions import on_all_cores
 from parcelval.operators.requests import accepted
 from parcelval.plans.inputs import BranchOffices, validated_requests
@@ -34,7 +34,8 @@ def ingest_listing_files(spark: SparkSession, data_dir: str, out: str | None = N
     listings, verdicts = Table(folder / "listings"), Table(folder / "files")
     files = on_all_cores(read_table(spark, data_dir, "listing_files"))
     if batch := verdicts.version():
-        files = files.join(verdicts.read(), "file_id", "anti")
+        unseen = files.select("file_id").join(verdicts.read(), "file_id", "anti")
+        files = fetch(files, materialize(unseen), "file_id")
     listings.append(file_listings(files), batch)
     verdicts.append(check_files(files), batch)
     return listings.read()

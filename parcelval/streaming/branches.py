@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelval.models.linear_groups import fit_each
 from parcelval.operators import refresh_rule
 from parcelval.operators.file_cleaning import CleanedFiles
-from parcelval.operators.joins import lookup
+from parcelval.operators.joins import fetch, lookup
 from parcelval.operators.requests import accepted, validate
 from parcelval.schema import FEATURES, LINEAR
 from parcelval.settings import DEFAULTS, Settings
@@ -78,7 +78,7 @@ def _fit_new_files(checks: DataFrame, files: DataFrame, fits: Table, settings: S
     unseen = checks.select("file_id").distinct()
     if batch := fits.version():
         unseen = unseen.join(fits.read(), "file_id", "anti")
-    new_files = lookup(files, unseen, "file_id", "semi")
+    new_files = fetch(files, unseen, "file_id")
     cleaned = CleanedFiles.write(new_files, scratch(fits.root.spark), settings)
     models = fit_each(cleaned.plots().where("NOT is_test"), "file_id", settings=settings)
     fits.append(cleaned.outcomes().select("file_id", "status").join(models, "file_id", "left"), batch)

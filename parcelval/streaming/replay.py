@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelval.sources.location import Location
 from parcelval.sources.workspace import scratch
 
 DELIVERIES = 3
@@ -24,11 +25,7 @@ def replay(
     """
     spark = rows.sparkSession
     waiting, inbox = scratch(spark), scratch(spark)
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), F.lit(deliveries))
-    numbered = rows.withColumn("delivery", F.least(delivery, F.lit(deliveries)))
-    numbered.write.partitionBy("delivery").parquet(waiting.path)
-
+    _write_deliveries(rows, arrival, deliveries, waiting)
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
     query = job(stream).start()
@@ -40,3 +37,14 @@ def replay(
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _write_deliveries(rows: DataFrame, arrival: Column, deliveries: int, folder: Location) -> None:
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        # One empty delivery lets the job create its tables.
+        rows.write.parquet((folder / "delivery=1").path)
+        return
+    part = F.width_bucket(arrival, F.lit(first), F.lit(last), F.lit(deliveries))
+    numbered = rows.withColumn("delivery", F.least(part, F.lit(deliveries)))
+    numbered.write.partitionBy("delivery").parquet(folder.path)
