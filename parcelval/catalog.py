@@ -11,11 +11,11 @@ from parcelval.plans import (
     experiments,
     listings,
     quotes,
-    replays,
     report,
     sessions,
     statistics,
     steps,
+    streams,
     training,
     valuation,
 )
@@ -31,7 +31,7 @@ JOB_MODULES = (
     valuation,
     demand,
     branches,
-    replays,
+    streams,
     steps,
 )
 

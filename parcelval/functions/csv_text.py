@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 # A quoted stretch begins a field, or follows another one directly where a quote is doubled.
-_QUOTED_STRETCH = r'(?<![^,\n"﻿])"[^"]*+"'
-_RECORD = rf'(?!\A﻿)(?:[^"\r\n]++|{_QUOTED_STRETCH}|"|\r(?!\n))++'
+_QUOTED_STRETCH = r'(?<![^,\n"\ufeff])"[^"]*+"'
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|{_QUOTED_STRETCH}|"|\r(?!\n))++'
 
 
 def csv_records(content: Column) -> Column:

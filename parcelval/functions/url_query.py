@@ -14,23 +14,25 @@ def form_decode(text: Column) -> Column:
 
 
 def parameter(query: Column, name: str) -> Column:
-    """The last value given for the ASCII word ``name``: empty without ``=``, null if it is absent."""
-    return F.when(query.contains("%"), _escaped_value(query, name)).otherwise(_plain_value(query, name))
+    """The last value of the ASCII word ``name``: empty without ``=``, null if it is absent."""
+    pieces = F.concat(F.lit("&"), query, F.lit("&"))
+    escaped = F.when(query.contains("%"), _escaped_value(pieces, name))
+    return escaped.otherwise(_plain_value(pieces, name))
 
 
-def _plain_value(query: Column, name: str) -> Column:
+def _plain_value(pieces: Column, name: str) -> Column:
     """In a query without escapes, searching for text is enough and is several times faster."""
     start = f"&{name}="
-    pieces = F.replace(F.concat(F.lit("&"), query, F.lit("&")), F.lit(f"&{name}&"), F.lit(f"{start}&"))
+    pieces = F.replace(pieces, F.lit(f"&{name}&"), F.lit(f"{start}&"))
     value = F.substring_index(F.substring_index(pieces, start, -1), "&", 1)
     return F.when(pieces.contains(start), F.replace(value, F.lit("+"), F.lit(" ")))
 
 
-def _escaped_value(query: Column, name: str) -> Column:
+def _escaped_value(pieces: Column, name: str) -> Column:
     """The name is matched in all its spellings, so other parameters need not be decoded."""
     spellings = "".join(f"(?:{re.escape(letter)}|(?i:%{ord(letter):02x}))" for letter in name)
-    pattern = f"&{spellings}(?:=([^&]*+))?+(?![^&])"
-    values = F.regexp_extract_all(F.concat(F.lit("&"), query), F.lit(pattern), 1)
+    pattern = f"&{spellings}(?:=([^&]*+))?+(?=&)"
+    values = F.regexp_extract_all(pieces, F.lit(pattern), 1)
     return form_decode(F.try_element_at(values, F.lit(-1)))
 
 

@@ -1 +1 @@
-"""The two price models. Spark reduces the rows to statistics of bounded size, and fits use those."""
+"""The two price models. Both are fitted on statistics of bounded size that Spark aggregates."""

@@ -39,7 +39,9 @@ _TALLY_DDL = "block int, tally binary"
 _NODE_DDL = "tree long, node long, feature long, cut long, count long, mean double"
 
 
-def fit_forest(train: DataFrame, settings: Settings = DEFAULTS, id_column: str = "listing_id") -> Forest:
+def fit_forest(
+    train: DataFrame, settings: Settings = DEFAULTS, id_column: str = "listing_id"
+) -> Forest:
     """Fit trees of unit price on the unscaled features; every split considers all of them.
 
     Each tree draws each row a Poisson number of times with mean one, which is drawing with
@@ -80,7 +82,7 @@ def fit_forest(train: DataFrame, settings: Settings = DEFAULTS, id_column: str =
 
 @dataclass(frozen=True)
 class _Tally:
-    """Drawn rows and their label sums, with one row per tree and one column per entry of ``cells``."""
+    """Drawn rows and their label sums: one row per tree, one column per entry of ``cells``."""
 
     cells: np.ndarray
     counts: np.ndarray
@@ -105,7 +107,7 @@ class _Tally:
         packed = io.BytesIO()
         for values in vars(self).values():
             np.save(packed, values.astype(np.min_scalar_type(values.max())))
-        return pa.record_batch({"block": pa.array([block], pa.int32()), "tally": [packed.getvalue()]})
+        return pa.record_batch({"block": np.int32([block]), "tally": [packed.getvalue()]})
 
     @classmethod
     def from_message(cls, tally: bytes) -> _Tally:

@@ -24,7 +24,8 @@ from parcelval.schema import FEATURES
 from parcelval.sources.location import Location
 
 _THRESHOLDS, _NODES, _PRICES = "thresholds.json", "nodes.parquet", "prices.parquet"
-_NODE_DDL = "tree int, node int, feature string, threshold double, row_count long, mean_label double"
+_NODE_DDL = """
+    tree int, node int, feature string, threshold double, row_count long, mean_label double"""
 # One row per combination of all bins but the last feature's, with a price for each of those.
 _PRICE_DDL = "row long, prices array<double>"
 
@@ -120,7 +121,7 @@ class ForestModel:
         )
 
     def nodes(self) -> DataFrame:
-        """One row per node. Node k sends values up to its threshold to 2k and the rest to 2k + 1."""
+        """One row per node. Node k sends values up to its threshold to 2k, others to 2k + 1."""
         return self._read(_NODES, _NODE_DDL)
 
     def importances(self) -> DataFrame:

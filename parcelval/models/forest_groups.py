@@ -64,12 +64,14 @@ def _share_of_prediction(rows: pa.Table, settings: Settings) -> pa.Table:
 
     def binned(values: np.ndarray) -> np.ndarray:
         distinct, repeats = np.unique(values[~is_test], return_counts=True)
-        return choose_thresholds(distinct, distinct, repeats, settings.max_bins).searchsorted(values)
+        thresholds = choose_thresholds(distinct, distinct, repeats, settings.max_bins)
+        return thresholds.searchsorted(values)
 
     bins = np.array([binned(rows[name].to_numpy()) for name in FEATURES], np.int16)
     random = np.random.default_rng([settings.seed, block])
     tree_count = len(range(block, settings.trees, blocks))
     draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), tree_count)
-    trees = grow(bins[:, ~is_test], draws, draws * labels, settings.max_depth, settings.min_leaf_rows)
+    limits = settings.max_depth, settings.min_leaf_rows
+    trees = grow(bins[:, ~is_test], draws, draws * labels, *limits)
     share = trees.leaf_means(bins[:, is_test]).sum(axis=0) / settings.trees
     return rows.filter(is_test).select(_PLOT_COLUMNS).append_column("predicted", pa.array(share))

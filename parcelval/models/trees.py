@@ -17,7 +17,9 @@ LEAF = -1
 _NOISE = 1e-20
 
 
-def choose_thresholds(low: np.ndarray, high: np.ndarray, count: np.ndarray, bins: int) -> np.ndarray:
+def choose_thresholds(
+    low: np.ndarray, high: np.ndarray, count: np.ndarray, bins: int
+) -> np.ndarray:
     """Up to ``bins - 1`` thresholds, each halfway between two of the given sorted value ranges.
 
     Ranges weigh by the square root of their row count, so that a few very common values neither
@@ -47,7 +49,8 @@ class Trees:
     @classmethod
     def blank(cls, trees: int, max_depth: int) -> Trees:
         shape = (trees, 2 ** (max_depth + 1))
-        return cls(np.full(shape, LEAF), np.zeros(shape, int), np.zeros(shape, int), np.zeros(shape))
+        cut, count = np.zeros(shape, int), np.zeros(shape, int)
+        return cls(feature=np.full(shape, LEAF), cut=cut, count=count, mean=np.zeros(shape))
 
     def pruned(self, max_depth: int) -> Trees:
         """The trees that a lower depth limit gives, since no split depends on those below it."""
@@ -123,7 +126,9 @@ def grow(
     return trees
 
 
-def _running_totals(slots: list[np.ndarray], values: np.ndarray, nodes: int, width: int) -> np.ndarray:
+def _running_totals(
+    slots: list[np.ndarray], values: np.ndarray, nodes: int, width: int
+) -> np.ndarray:
     """By node, feature and bin: the total of ``values`` up to and including that bin."""
     totals = [np.bincount(slot, values, nodes * width).reshape(nodes, width) for slot in slots]
     return np.stack(totals, axis=1).cumsum(axis=2)

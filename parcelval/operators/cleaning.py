@@ -88,7 +88,9 @@ def in_range_listings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return parse(raw).where(is_land(raw) & is_complete() & is_in_range(settings))
 
 
-def exact_trim(in_range: DataFrame, settings: Settings = DEFAULTS, weight: str | None = None) -> Trim:
+def exact_trim(
+    in_range: DataFrame, settings: Settings = DEFAULTS, weight: str | None = None
+) -> Trim:
     """Find the bounds of rule 4. ``weight`` names the row counts of pre-aggregated input."""
     low, high = exact_quantiles(in_range, {UNIT_PRICE: settings.trim_quantiles}, weight)[UNIT_PRICE]
     return Trim(low.value, high.value, low.total - low.below - high.above)

@@ -69,7 +69,9 @@ def best_model(linear_r2: str, forest_r2: str) -> Column:
     return F.when(F.col(forest_r2) > F.col(linear_r2), FOREST).otherwise(LINEAR)
 
 
-def compare_models(test: DataFrame, models: Mapping[str, PriceModel], train_count: int) -> DataFrame:
+def compare_models(
+    test: DataFrame, models: Mapping[str, PriceModel], train_count: int
+) -> DataFrame:
     """The holdout errors of the linear model and the forest, with ``is_best`` and a ``verdict``.
 
     The linear model stays ``primary`` whoever wins. The forest is a ``benchmark``, or a

@@ -37,7 +37,9 @@ class CleanedFiles:
     folder: Location
 
     @classmethod
-    def write(cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS) -> CleanedFiles:
+    def write(
+        cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS
+    ) -> CleanedFiles:
         """Clean ``files`` into a new folder, in one pass over their text."""
         outcomes_and_plots(files, settings).write.partitionBy("kind").parquet(folder.path)
         return cls(folder)

@@ -24,7 +24,7 @@ def score(plots: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
 
 
 def quote(validated: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
-    """Add the three prices from the model that each request asks for, and its name as ``algorithm``.
+    """Add the three prices from the model asked for, and that model's name as ``algorithm``.
 
     All four are null for a request with an ``error``.
     """

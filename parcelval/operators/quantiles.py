@@ -66,7 +66,9 @@ class Quantile:
     above: int
 
 
-def histograms(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> list[Histogram]:
+def histograms(
+    rows: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> list[Histogram]:
     """A histogram of each column on a logarithmic scale, all from one pass."""
     values = [F.col(name) for name in columns]
     buckets = [F.signum(x) * F.ceil(F.log1p(F.abs(x)) * _LOG_RESOLUTION) for x in values]

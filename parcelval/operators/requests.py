@@ -34,7 +34,7 @@ def choose_model(requests: DataFrame) -> DataFrame:
 
 
 def encode_district(forms: DataFrame, districts: DataFrame) -> DataFrame:
-    """Add ``district_code`` and ``district_label``. An unknown name has no code and labels itself."""
+    """Add ``district_code`` and ``district_label``. An unknown name is its own label."""
     encoded = lookup(forms, districts, "district")
     return encoded.withColumn("district_label", F.coalesce("label", "district")).drop("label")
 

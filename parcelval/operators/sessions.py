@@ -4,6 +4,8 @@ Newer means a later ``ts``, then a greater ``request_id``; the order of arrival
 Entries taken over from a saved session have neither, which makes them older than any request.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def _keep_newest(entries: DataFrame, *tie_breaks: Column) -> DataFrame:
 
 
 def recent_history(validated: DataFrame, linear: PriceModel) -> DataFrame:
-    """Each session's newest accepted linear requests, priced and rounded as its history shows them."""
+    """Each session's newest accepted linear requests, priced and rounded for display."""
     quotes = quote(_keep_newest(accepted(validated, LINEAR)), {LINEAR: linear})
     return quotes.select(
         "session_id",
@@ -50,9 +52,9 @@ def recent_history(validated: DataFrame, linear: PriceModel) -> DataFrame:
 def saved_history(saved_sessions: DataFrame) -> DataFrame:
     """The stored lists as rows like those of ``recent_history``, their null entries skipped."""
     entries = F.slice(F.array_compact("recent"), 1, HISTORY_LENGTH)
-    return saved_sessions.select("session_id", F.posexplode(entries).alias("index", "entry")).selectExpr(
-        "session_id", "index + 1 AS position", *_NO_REQUEST, *[f"entry.{x}" for x in HISTORY_FIELDS]
-    )
+    numbered = saved_sessions.select("session_id", F.posexplode(entries).alias("index", "entry"))
+    fields = [f"entry.{name}" for name in HISTORY_FIELDS]
+    return numbered.selectExpr("session_id", "index + 1 AS position", *_NO_REQUEST, *fields)
 
 
 def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def _newest_per_model(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LAST_QUOTE_KEY).agg(newest).select(*LAST_QUOTE_KEY, "newest.*")
 
 
-def last_quotes(validated: DataFrame, models: dict[str, PriceModel]) -> DataFrame:
+def last_quotes(validated: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
     """The newest accepted request of each session and model, with its quote. Copies do no harm."""
     request = (*LAST_QUOTE_KEY, "request_id", "ts", *FORM_FIELDS)
     newest = _newest_per_model(accepted(validated).select(*request, "district_code", "error"))

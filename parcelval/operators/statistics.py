@@ -26,6 +26,8 @@ DISTRICT_FIGURES = ("listing_count", "avg_price", "avg_area")
 UPPER_TAIL_QUANTILE = 0.98
 SCATTER_POINTS = 350
 
+_TREND_FIGURES = ("row_count", "slope", "intercept", "min_area", "max_area")
+
 
 def _figures(count: Column, price_sum: Column, area_sum: Column) -> list[Column]:
     values = (count, round_mean(price_sum / count, 2), round_mean(area_sum / count, 2))
@@ -67,7 +69,10 @@ def district_report(figures: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def reports_by_file(files: DataFrame, figures: DataFrame, districts: DataFrame) -> DataFrame:
-    """Each row of ``files`` once per known district, with that file's figures there, or zeros."""
+    """Each row of ``files`` once per known district, with that file's figures there, or zeros.
+
+    The districts are a fixed list, which is spelled out as a constant for every row.
+    """
     every_district = districts.agg(F.collect_list(F.struct("*"))).scalar()
     return (
         files.withColumn("districts", every_district)
@@ -147,7 +152,7 @@ def scatter_sample(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def trend_ends(points: DataFrame) -> DataFrame:
-    """Both ends of the least-squares line through ``points``, floored at 0; none if x is constant."""
+    """Both ends of the points' least-squares line, floored at 0; none if ``x`` is constant."""
     return (
         points.agg(*line_fit("y", "x"), F.min("x").alias("start"), F.max("x").alias("end"))
         .where("slope IS NOT NULL")
@@ -182,5 +187,5 @@ def district_trends(plots: DataFrame, districts: DataFrame) -> DataFrame:
     return (
         wanted.join(lines, ["district", "overall"], "left")
         .fillna(0, ["row_count"])
-        .select("district_code", "district", "row_count", "slope", "intercept", "min_area", "max_area")
+        .select("district_code", "district", *_TREND_FIGURES)
     )

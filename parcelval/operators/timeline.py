@@ -76,7 +76,8 @@ class Timeline:
     def _handed_on(self, value: Column) -> DataFrame:
         """At most one row per slice: the last value before the slice begins, with its key."""
         entry = F.struct(F.struct(*self.keys).alias("key"), *self.order, value.alias("value"))
-        tails = self.rows.where(value.isNotNull()).groupBy("slice").agg(F.max(entry).alias("handed"))
+        with_value = self.rows.where(value.isNotNull())
+        tails = with_value.groupBy("slice").agg(F.max(entry).alias("handed"))
         reach = f"""transform(tails, (tail, i) -> struct(
             tail.handed,
             tail.slice + 1 AS first,

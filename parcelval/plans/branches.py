@@ -57,7 +57,7 @@ def file_linear_models(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file check led to a ``fit``, a ``reuse`` or ``failed``, and the model after it."""
+    """What each file check led to (``fit``, ``reuse`` or ``failed``) and the model after it."""
     history = BranchOffices(spark, data_dir).history()
     return history.select("check_id", "source_id", "action", "model_file_id")
 
@@ -69,7 +69,9 @@ def quotes_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_rule.quote_as_of(requests, offices.history(), offices.models())
 
 
-def source_district_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def source_district_reports(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Publish every source's district report, from the file that its current model stands on."""
     offices = BranchOffices(spark, data_dir)
     figures = statistics.district_figures(offices.cleaned.plots(), within=["file_id"])
@@ -81,7 +83,7 @@ def source_district_reports(spark: SparkSession, data_dir: str, out: str | None
 
 
 def source_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contest of linear model and forest for every source, on the holdout of its current file."""
+    """Linear model against forest for every source, on the holdout of its current file."""
     offices = BranchOffices(spark, data_dir)
     sources = materialize(offices.current_files())
     plots = materialize(lookup(offices.cleaned.plots(), sources, "file_id", "semi"))

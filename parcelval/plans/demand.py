@@ -42,7 +42,7 @@ def district_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the two models' unit prices differ, per district, on the plots that people ask about."""
+    """How far the two models' unit prices differ, per district, on the plots asked about."""
     requests = accepted(validated_requests(spark, data_dir))
     linear, forest = floor_at_zero(F.col(LINEAR)), floor_at_zero(F.col(FOREST))
     gap = F.abs(linear - forest)
@@ -84,9 +84,9 @@ def quote_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sessions with a quote from each model, per day and so far, to size their store.
 
-    The running total merges the days' sketches, so no session id is shuffled a second time.
+    The running total is a window over one sketch per day, not over sessions.
     """
-    so_far = Window.partitionBy("model").orderBy("quote_date")
+    so_far = F.hll_union_agg("sessions").over(Window.partitionBy("model").orderBy("quote_date"))
     return (
         accepted(validated_requests(spark, data_dir))
         .groupBy(F.col("ts").cast("date").alias("quote_date"), "model")
@@ -95,6 +95,6 @@ def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg("session_id", _SESSION_SKETCH_BITS).alias("sessions"),
         )
         .withColumn("day_sessions", F.hll_sketch_estimate("sessions"))
-        .withColumn("total_sessions", F.hll_sketch_estimate(F.hll_union_agg("sessions").over(so_far)))
+        .withColumn("total_sessions", F.hll_sketch_estimate(so_far))
         .drop("sessions")
     )

@@ -96,7 +96,7 @@ def monthly_refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One linear model per district with enough training rows, instead of one that uses the code."""
+    """A linear model of its own, without the code, for each district with enough training rows."""
     market = Market.open(spark, data_dir)
     plots = in_known_districts(market.split, read_districts(spark, data_dir))
     models = fit_each(plots.where("NOT is_test"), "district", SIZES)
@@ -122,4 +122,5 @@ def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = first_rows(
         results.withColumn("negated_r2", -F.col("r2")), ["negated_r2", "max_depth"], len(sizes)
     )
-    return ranked.selectExpr("max_depth", *_COUNTS, "leaf_count", *_ERRORS, "position = 1 AS chosen")
+    chosen = (F.col("position") == 1).alias("chosen")
+    return ranked.select("max_depth", *_COUNTS, "leaf_count", *_ERRORS, chosen)

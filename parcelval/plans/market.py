@@ -63,7 +63,8 @@ class Market:
             rows = sampling.with_content_ids(rows)
         rows = write_rows(sampling.with_split_prefix(rows, self.settings), folder / "in_range")
         trim = cleaning.exact_trim(rows, self.settings)
-        (folder / "cleaning.json").write_json({"columns": rows.schema.toDDL(), "trim": asdict(trim)})
+        facts = {"columns": rows.schema.toDDL(), "trim": asdict(trim)}
+        (folder / "cleaning.json").write_json(facts)
 
     @cached_property
     def _cleaning(self) -> tuple[DataFrame, cleaning.Trim]:

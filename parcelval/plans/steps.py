@@ -131,7 +131,7 @@ def district_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear prediction for each clean listing, and the three prices that a quote makes of it."""
+    """The linear prediction for each clean listing, and the prices that a quote makes of it."""
     market = Market.open(spark, data_dir)
     prices = quote_prices(F.col("predicted"), F.col("area_m2"))
     quotes = market.linear.transform(market.clean).withColumns(prices)

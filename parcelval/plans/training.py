@@ -15,7 +15,9 @@ from parcelval.sources.tables import read_districts, small_table
 from parcelval.sources.workspace import output_folder
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def train_and_compare_models(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The whole training job: clean, split, fit both models and name the better one.
 
     Both models, their holdout errors and the loss history are published together, so a run that

@@ -49,7 +49,7 @@ def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each advertiser asks for their clean plots, against what the primary model makes of them."""
+    """What each advertiser asks for their clean plots, against the primary model's value."""
     market = Market.open(spark, data_dir)
     return (
         with_totals(market.linear.transform(market.clean.where("seller_id IS NOT NULL")))

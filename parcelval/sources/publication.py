@@ -52,7 +52,7 @@ class Publication:
         return self.root / uuid4().hex
 
     def commit(self, note: dict, after: Version | None = None) -> None:
-        """Add a version. One that builds on ``after`` is refused if that is no longer the latest."""
+        """Add a version. One that builds on ``after`` is refused unless that is the latest."""
         pending = self.root / "_versions" / f"pending-{uuid4().hex}"
         pending.write_json(note)
         while not pending.move_to(target := self._note_file((after or self.latest()).number + 1)):
@@ -62,7 +62,7 @@ class Publication:
                 raise ConcurrentUpdate(f"{self.root.path} has moved past version {after.number}")
 
     def publish(self, write: Callable[[Location], object], **facts) -> Location:
-        """Let ``write`` fill a new folder, then make it the current one, noting ``facts`` with it."""
+        """Let ``write`` fill a new folder, then make it current, noting ``facts`` with it."""
         folder = self.draft()
         write(folder)
         self.commit({"folder": folder.name, **facts})

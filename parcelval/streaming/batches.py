@@ -13,7 +13,7 @@ from parcelval.sources.workspace import short_lived_scratch
 def for_each_batch(
     stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call ``handle`` with each batch and its number; after a stop the last call may be repeated."""
+    """Call ``handle`` with each batch and its number; a restart may repeat the last call."""
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with short_lived_scratch():
@@ -24,6 +24,6 @@ def for_each_batch(
 
 
 def upserting(totals: DataFrame, table: KeyedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate, writing only the groups that a batch changes."""
+    """Keep ``table`` equal to a streaming aggregate, by upserting the groups that change."""
     writer = for_each_batch(totals, table.root, lambda changed, _: table.upsert(changed, keys))
     return writer.outputMode("update")

@@ -70,7 +70,9 @@ def _history_for(rows: DataFrame, log: Table) -> DataFrame:
     return refresh_rule.check_history(materialize(lookup(log.read(), sources, "source_id", "semi")))
 
 
-def _fit_new_files(checks: DataFrame, files: DataFrame, fits: Table, settings: Settings) -> DataFrame:
+def _fit_new_files(
+    checks: DataFrame, files: DataFrame, fits: Table, settings: Settings
+) -> DataFrame:
     """Fit the files that ``checks`` found and ``fits`` does not have yet; return all models so far.
 
     An unusable file is entered without coefficients, so that it is not read a second time.
@@ -81,5 +83,6 @@ def _fit_new_files(checks: DataFrame, files: DataFrame, fits: Table, settings: S
     new_files = fetch(files, unseen, "file_id")
     cleaned = CleanedFiles.write(new_files, scratch(fits.root.spark), settings)
     models = fit_each(cleaned.plots().where("NOT is_test"), "file_id", settings=settings)
-    fits.append(cleaned.outcomes().select("file_id", "status").join(models, "file_id", "left"), batch)
+    outcomes = cleaned.outcomes().select("file_id", "status")
+    fits.append(outcomes.join(models, "file_id", "left"), batch)
     return fits.read().where("status = 'usable'")

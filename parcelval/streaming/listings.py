@@ -24,7 +24,7 @@ INTAKE_COLUMNS = ("listing_id", "status", "district", *NUMBERS)
 
 
 def take_in(listings: DataFrame, out: Location, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Type each listing and append it to ``out/accepted``, or with its raw cells to ``out/quarantine``.
+    """Append each typed listing to ``out/accepted``, or with its raw cells to ``out/quarantine``.
 
     The price trim needs all listings and is left to those who read the accepted ones.
     """
@@ -68,7 +68,7 @@ def keep_district_report(
 def keep_linear_model(
     listings: DataFrame, out: Location, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Publish in ``out/model``, after each batch with usable rows, the model of all listings so far.
+    """After each batch with usable rows, publish in ``out/model`` the model of all rows so far.
 
     Trim, split and scaling all follow the grown dataset, so the measures of the in-range listings
     are kept in ``out/plots``. A refit that fails publishes nothing and is retried on restart.

@@ -59,7 +59,7 @@ def keep_last_quotes(
 
 
 def count_outcomes(requests: DataFrame, districts: DataFrame, out: Location) -> DataStreamWriter:
-    """Keep the number of requests per hour and ``outcome``, an error or else the model, in ``out``."""
+    """Keep in ``out`` the number of requests per hour and ``outcome``: an error, or the model."""
     keys = {"hour_start": hour_start("ts"), "outcome": F.coalesce("error", "model")}
     hours = validate(requests, districts).withColumns(keys).groupBy(*keys)
     counts = hours.agg(F.count("*").alias("request_count"))

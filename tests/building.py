@@ -86,7 +86,12 @@ def csv_content(rows: list[dict], columns=REQUIRED_COLUMNS, line_end: str = "\n"
 
 
 def delivered_file(file_id: int, content: str, source_id: int = 1) -> dict:
-    return {"file_id": file_id, "source_id": source_id, "file_path": "plots.csv", "content": content}
+    return {
+        "file_id": file_id,
+        "source_id": source_id,
+        "file_path": "plots.csv",
+        "content": content,
+    }
 
 
 def fixed_model(intercept: float, **slopes: float) -> LinearModel:

@@ -1,4 +1,4 @@
-"""One Spark session and the shared test tables. ``TEST_DATA_DIR`` names the folder of the latter."""
+"""One Spark session, and the shared test tables in the folder that ``TEST_DATA_DIR`` names."""
 
 import os
 from pathlib import Path

@@ -5,17 +5,20 @@ from datetime import datetime
 from urllib.parse import quote, quote_plus
 
 from parcelval.schema import FORM_FIELDS, REQUIRED_COLUMNS
+from parcelval.sources.delivered_files import CELLS
 from parcelval.sources.tables import STANDARD_DISTRICTS
 from tests.building import at, csv_content, delivered_file, varied_listings
 
-_CELLS = [None, "", " ", "NA", "nan", "7,5", "12d", "1e999", "-0", "0", "-3", " +1e2 ", "20", "5."]
-_CELLS += ["1e-320", "4.0", "5000", "1e12", "land", "all", "Cam Le", "cam le", 'O\'Dear "x"\\', "a\nb"]
+_JUNK = [None, "", " ", "NA", "nan", "7,5", "12d", "1e999"]
+_EDGE_NUMBERS = ["-0", "0", "-3", " +1e2 ", "20", "5.", "1e-320", "4.0", "5000", "1e12"]
+_WORDS = ["land", "all", "Cam Le", "cam le", 'O\'Dear "x"\\', "a\nb"]
+_ODD_TEXTS = _JUNK + _EDGE_NUMBERS + _WORDS
 _NAMES = [name for name, _, _ in STANDARD_DISTRICTS]
-_TIMES = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2026, 3, 8, 2, 30)]
+_TIMES = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2026, 3, 8, 2, 30)]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Ids all over 64 bits, ties, copies, nulls, far-off times, and a third of the rows on one key."""
+    """Ids all over 64 bits, ties, copies, nulls, far-off times, and a third of all on one key."""
     chance = random.Random(seed)
     sessions, sources, files = (_ids(chance, count) for count in (25, 6, 14))
     sessions += sessions[:1] * 12
@@ -24,10 +27,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "districts": [{"district": n, "district_code": c, "label": x} for n, c, x in districts],
         "listings": [
-            row | {"listing_id": key, "posted_at": _mostly(chance, row["posted_at"], [None, *_TIMES])}
+            row
+            | {"listing_id": key, "posted_at": _mostly(chance, row["posted_at"], [None, *_TIMES])}
             for key, row in zip(_ids(chance, 400), _listings(chance, 400), strict=True)
         ],
-        "listing_files": [delivered_file(key, _file(chance), chance.choice(sources)) for key in files],
+        "listing_files": [
+            delivered_file(key, _file(chance), chance.choice(sources)) for key in files
+        ],
         "source_checks": [
             {
                 "check_id": key,
@@ -47,7 +53,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 for key in _ids(chance, 300)
             ],
         ),
-        "page_hits": _with_copies(chance, [_hit(chance, key, sessions) for key in _ids(chance, 400)]),
+        "page_hits": _with_copies(
+            chance, [_hit(chance, key, sessions) for key in _ids(chance, 400)]
+        ),
         "saved_sessions": [_saved_session(chance, key) for key in [*sessions[:15], 404]],
         "descent_trials": [
             {"trial_id": epochs, "learning_rate": 0.01, "epochs": epochs, "w_intercept": 1.0}
@@ -78,7 +86,7 @@ def _listings(chance, count):
     unpriced = {"price_million_vnd": "ask", "price_per_m2_million": None}
     return [
         row
-        | {name: _mostly(chance, row[name], _CELLS) for name in ("property_type", *REQUIRED_COLUMNS)}
+        | {name: _mostly(chance, row[name], _ODD_TEXTS) for name in CELLS}
         | _mostly(chance, {}, [unpriced])
         for row in varied_listings(count, chance.random())
     ]
@@ -87,19 +95,23 @@ def _listings(chance, count):
 def _file(chance):
     columns = [*REQUIRED_COLUMNS, *chance.sample(["property_type", "district", "note", ""], 2)]
     rows = _listings(chance, chance.choice([0, 25, 60, 60, 90]))
-    text = csv_content(rows, chance.sample(columns, len(columns)), chance.choice(["\n", "\r\n\r\n"]))
-    variants = [text, "﻿" + text, text + text + "1,2", text.rstrip(), text + "," * 9, text[2:]]
+    text = csv_content(
+        rows, chance.sample(columns, len(columns)), chance.choice(["\n", "\r\n\r\n"])
+    )
+    variants = [text, "\ufeff" + text, text + text + "1,2", text.rstrip(), text + "," * 9, text[2:]]
     return chance.choice(variants)
 
 
 def _form(chance):
     usual = [str(chance.randrange(400, 90_000, 5) / 100), "4.45", "7.25", chance.choice(_NAMES)]
-    form = {name: _mostly(chance, x, _CELLS) for name, x in zip(FORM_FIELDS, usual, strict=True)}
+    form = {
+        name: _mostly(chance, x, _ODD_TEXTS) for name, x in zip(FORM_FIELDS, usual, strict=True)
+    }
     return form | {"algorithm": chance.choice(["linear", "best", None, "random_forest", ""])}
 
 
 def _hit(chance, key, sessions):
-    given = _form(chance) | {"predict": _mostly(chance, "1", _CELLS), "rf_predict": "1"}
+    given = _form(chance) | {"predict": _mostly(chance, "1", _ODD_TEXTS), "rf_predict": "1"}
     encode = chance.choice([quote, quote_plus])
     pieces = [f"{name}={encode(value)}" for name, value in given.items() if value is not None]
     pieces.append(_mostly(chance, "", ["district=%E1%BA", "area%5Fm2", "district=%ED%A0%80%", "="]))

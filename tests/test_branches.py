@@ -43,7 +43,7 @@ def test_every_file_gets_a_verdict(spark):
         HEADER.replace(",", ";"): ("missing_columns", ALL_ABSENT, False),
         f"property_type, {HEADER}\n" + "," * 20: ("missing_columns", "area_m2", True),
         f"{HEADER}\n1,2\n1,2,3,4,5,6,7,": ("malformed", None, False),
-        f'﻿"property_type",{HEADER}': ("ok", None, True),
+        f'\ufeff"property_type",{HEADER}': ("ok", None, True),
         f'\n{HEADER}\r\n"1,2,3,4,5,6,7,8"\r\n"never closed': ("ok", None, False),
     }
     found = check_files(files_frame(spark, verdicts)).collect()
@@ -51,7 +51,8 @@ def test_every_file_gets_a_verdict(spark):
 
 
 def test_records_are_numbered_and_bound_by_name(spark):
-    content = f'note,district,{HEADER}\n\n"a\nb", first ,"NA"," 5"\n\nnote,district,{HEADER}\n,"x ""y"""'
+    header = f"note,district,{HEADER}"
+    content = f'{header}\n\n"a\nb", first ,"NA"," 5"\n\n{header}\n,"x ""y"""'
     rows = file_listings(files_frame(spark, [content, "unfit\n1", HEADER]))
     assert rows.select("row_no", "district", "area_m2", "frontage_m", "road_width_m").collect() == [
         (1, " first ", None, " 5", None),
@@ -81,9 +82,13 @@ def test_each_file_is_cleaned_by_itself(spark, tmp_path):
     def priced(count):
         return [listing(0, price_per_m2_million=price) for price in range(1, count + 1)]
 
-    houses = csv_content([listing(0, property_type="house")] * 30, ("property_type", *REQUIRED_COLUMNS))
+    houses = csv_content(
+        [listing(0, property_type="house")] * 30, ("property_type", *REQUIRED_COLUMNS)
+    )
     contents = [csv_content(priced(24)), csv_content(priced(21)), houses, "unfit"]
-    data = write_tables(tmp_path, listing_files=[delivered_file(i, x) for i, x in enumerate(contents)])
+    data = write_tables(
+        tmp_path, listing_files=[delivered_file(i, x) for i, x in enumerate(contents)]
+    )
     assert sorted(branches.file_cleaning_outcomes(spark, data).collect()) == [
         pytest.approx((0, "usable", 24, 2.15, 22.85, 20)),
         (1, "too_few_rows", 21, 2, 20, 19),
@@ -108,8 +113,10 @@ def test_the_refresh_rule(spark):
     checks = [check(i, *found) for i, (found, *_) in enumerate(found_and_expected)]
     usable = small_table(spark, [(1,), (2,)], "file_id long")
     marked = refresh_rule.mark_fittable(frame(spark, "source_checks", checks[::-1]), usable)
-    history = refresh_rule.check_history(marked).orderBy("check_id").select("action", "model_file_id")
-    assert history.collect() == [case[1:] for case in found_and_expected]
+    history = refresh_rule.check_history(marked).orderBy("check_id")
+    assert [(row.action, row.model_file_id) for row in history.collect()] == [
+        case[1:] for case in found_and_expected
+    ]
 
 
 def test_requests_use_the_model_in_force_at_their_time(spark, tmp_path):
@@ -139,7 +146,9 @@ def test_requests_use_the_model_in_force_at_their_time(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [branches.refresh_history, branches.quotes_with_model_in_force])
-def test_results_are_the_same_when_busy_sources_are_cut_and_salted(spark, data_dir, monkeypatch, job):
+def test_results_are_the_same_when_busy_sources_are_cut_and_salted(
+    spark, data_dir, monkeypatch, job
+):
     monkeypatch.setattr(timeline, "UNCUT_ROWS", 10)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same_rows(job(spark, data_dir), run_sql(statement(job.__name__), data_dir))
@@ -147,7 +156,11 @@ def test_results_are_the_same_when_busy_sources_are_cut_and_salted(spark, data_d
 
 @pytest.mark.parametrize(
     "job",
-    [branches.file_linear_models, branches.source_district_reports, branches.source_model_comparison],
+    [
+        branches.file_linear_models,
+        branches.source_district_reports,
+        branches.source_model_comparison,
+    ],
 )
 def test_no_usable_file_gives_no_rows(spark, tmp_path, job):
     files, checks = [delivered_file(1, HEADER)], [check(1, 1, 1)]
@@ -161,7 +174,8 @@ def test_each_sources_forest_is_as_good_as_one_that_tries_every_threshold(spark,
         state["source_id"]: state["model_file_id"] for state in states
     }
     linear = by_key(run_sql(statement("file_linear_models"), data_dir), "file_id")
-    plots = BranchOffices(spark, data_dir).cleaned.plots().toPandas().groupby(["file_id", "is_test"])
+    plots = BranchOffices(spark, data_dir).cleaned.plots().toPandas()
+    sides = plots.groupby(["file_id", "is_test"])
     ratios = []
     for row in contests.values():
         own = linear[row["file_id"]]
@@ -169,7 +183,7 @@ def test_each_sources_forest_is_as_good_as_one_that_tries_every_threshold(spark,
             (own["test_count"], own["rmse"], own["r2"])
         )
         assert (row["best_model"] == "random_forest") == (row["forest_r2"] > row["linear_r2"])
-        train, test = (plots.get_group((row["file_id"], side)) for side in (False, True))
+        train, test = (sides.get_group((row["file_id"], side)) for side in (False, True))
         x, x_test = (side[list(FEATURES)].to_numpy() for side in (train, test))
         exact = brute_force.forest_predictions(x, train[UNIT_PRICE].to_numpy(), x_test, trees=100)
         totals = test[UNIT_PRICE].to_numpy() * x_test[:, 0], exact * x_test[:, 0]
@@ -183,7 +197,9 @@ def test_large_files_are_fitted_in_blocks_or_on_the_whole_cluster(spark, tmp_pat
 
     def predictions():
         rows = forest_groups.predict_test_rows(plots, replace(DEFAULTS, trees=200)).toPandas()
-        return [own.sort_values("row_no").predicted.to_numpy() for _, own in rows.groupby("file_id")]
+        return [
+            own.sort_values("row_no").predicted.to_numpy() for _, own in rows.groupby("file_id")
+        ]
 
     small, large = predictions()
     for limit, value in (("_DRAWS_PER_BLOCK", 16_000), ("IN_TASK_ROWS", 100)):

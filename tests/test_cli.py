@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize("job", ["district_report", "district_name_stats"])
 def test_a_result_is_published_and_can_be_shown(tmp_path, capsys, job):
-    data, out = write_tables(tmp_path, listings=[listing(i) for i in range(21)]), str(tmp_path / "out")
+    data = write_tables(tmp_path, listings=[listing(i) for i in range(21)])
+    out = str(tmp_path / "out")
     assert main(["run", job, data, "--out", out]) == 0
     printed = capsys.readouterr().out
     assert "Cẩm Lệ" in printed

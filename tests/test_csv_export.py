@@ -11,14 +11,16 @@ from parcelval.sources.csv_export import read_listing_export, write_listing_expo
 from tests.building import csv_content, frame, listing, varied_listings
 from tests.comparing import assert_same_rows, by_key
 
-AWKWARD = ['"', '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\0", "﻿", "ệ", "😀", "a"]
+AWKWARD = ['"', '"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "\0", "\ufeff", "ệ", "😀", "a"]
 COLUMNS = ("listing_id", *REQUIRED_COLUMNS, "description")
 
 
 def test_every_character_survives_writing_and_reading(spark, folder):
     chance = random.Random(2)
     rows = [
-        row | {name: "".join(chance.choices(AWKWARD, k=4)) for name in ("area_m2", "district", "ward")}
+        row | {
+            name: "".join(chance.choices(AWKWARD, k=4)) for name in ("area_m2", "district", "ward")
+        }
         for row in varied_listings(2000)
     ]
     rows.append(listing(0, description='line, "one"\r\n' * 3000))
@@ -31,10 +33,12 @@ def test_each_file_is_read_by_its_own_header(tmp_path, folder):
     wide_header = ("District", "x" * 3000, "odd,\nname", "", *COLUMNS, "area_m2")
     files = {
         "plain.csv": csv_content([listing(1, district="NA"), listing(2)], COLUMNS),
-        "two words.csv": "﻿"
+        "two words.csv": "\ufeff"
         + csv_content([listing(3, description="a\r\nb\nc")], COLUMNS[::-1], "\r\n"),
         "wide.csv": csv_content([listing(4, District="wrong")], wide_header),
-        "houses[1].csv": csv_content([listing(5, property_type="house")], ("property_type", *COLUMNS)),
+        "houses[1].csv": csv_content(
+            [listing(5, property_type="house")], ("property_type", *COLUMNS)
+        ),
         "header-only.csv": csv_content([], COLUMNS).rstrip(),
         "empty.csv": "",
     }

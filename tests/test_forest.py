@@ -66,7 +66,9 @@ def test_the_nodes_form_trees_within_their_limits(market, nodes):
     assert np.std(roots) == pytest.approx(market.train_count**0.5, rel=0.2)
     for (tree, number), node in nodes.items():
         assert tree < 400 and number < 2**7 and node["row_count"] >= 10
-        children = [nodes[key] for key in ((tree, 2 * number), (tree, 2 * number + 1)) if key in nodes]
+        children = [
+            nodes[key] for key in ((tree, 2 * number), (tree, 2 * number + 1)) if key in nodes
+        ]
         assert len(children) == (2 if node["feature"] else 0)
         assert (node["feature"] is None) == (node["threshold"] is None)
         if children:
@@ -96,7 +98,8 @@ def test_binning_costs_next_to_no_accuracy(market, deep_forest, folder, depth):
     exact = brute_force.forest_predictions(x, y, x_test, depth, trees=100)
     scored = deep_forest.pruned(depth).save(folder).transform(market.test)
     binned = scored.toPandas().sort_values("listing_id").predicted.to_numpy()
-    assert brute_force.errors(y_test, binned)["rmse"] < 1.03 * brute_force.errors(y_test, exact)["rmse"]
+    binned_error, exact_error = (brute_force.errors(y_test, p)["rmse"] for p in (binned, exact))
+    assert binned_error < 1.03 * exact_error
 
 
 def test_the_upper_levels_of_a_deep_forest_are_the_shallow_forest(deep_forest, nodes, folder):
@@ -105,7 +108,9 @@ def test_the_upper_levels_of_a_deep_forest_are_the_shallow_forest(deep_forest, n
 
 def test_the_forest_does_not_depend_on_how_rows_are_divided(spark, market, monkeypatch, set_option):
     one_plot = [(-i, 100, 5, 7.5, 6, 20 + i / 97) for i in range(600)]
-    train = market.train.select("listing_id", *MEASURES).union(small_table(spark, one_plot, PLOT_DDL))
+    train = market.train.select("listing_id", *MEASURES).union(
+        small_table(spark, one_plot, PLOT_DDL)
+    )
     first = fit_forest(train, FEW_TREES)
     monkeypatch.setattr(bagging, "_ROWS_PER_TASK", 130)
     monkeypatch.setattr(bagging, "_CELLS_PER_MESSAGE", 20)
@@ -141,7 +146,8 @@ def test_importances_are_mean_shares_of_each_trees_gain(spark, small_data_dir, n
     assert sorted(found) == sorted(FEATURES)
     for feature, row in found.items():
         shares = [gain[feature] / gain.total() for gain in gains.values()]
-        assert (row["importance"], row["split_count"]) == pytest.approx((np.mean(shares), splits[feature]))
+        assert row["importance"] == pytest.approx(np.mean(shares))
+        assert row["split_count"] == splits[feature]
 
 
 def test_the_depth_search_agrees_with_the_standard_forest(spark, small_data_dir, market, nodes):

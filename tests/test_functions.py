@@ -41,15 +41,18 @@ def test_plain_decimals_are_numbers(apply):
 
 
 def test_anything_else_is_not_a_number(apply):
-    junk = [None, "", " ", "1,5", "12d", "12f", "1_000", "0x1p3", "NaN", "inf", "-Infinity", "1e999"]
-    junk += ["-1e999", "9" * 400, "１２", "1２3", "12 ", "12\u0085", "\x0012", "90 m2", "1e", "."]
+    junk = [None, "", " ", "1,5", "12d", "12f", "1_000", "0x1p3", "90 m2", "1e", "."]
+    junk += ["NaN", "inf", "-Infinity", "1e999", "-1e999", "9" * 400]
+    junk += ["１２", "1２3", "12\xa0", "12\x85", "\x0012"]
     assert apply(parse_number(F.col("v")), junk) == [None] * len(junk)
 
 
 def test_numbers_follow_the_decimal_grammar(apply):
     texts = jumbles([*"0112599..eE+- \t\x0b\x01dfxp_,"], 20_000, 6)
     decimal = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*", re.ASCII | re.IGNORECASE)
-    expected = [float(t) if decimal.fullmatch(t) and math.isfinite(float(t)) else None for t in texts]
+    expected = [
+        float(t) if decimal.fullmatch(t) and math.isfinite(float(t)) else None for t in texts
+    ]
     assert apply(parse_number(F.col("v")), texts) == expected
 
 
@@ -88,13 +91,13 @@ def test_csv_cells_survive_writing_and_splitting(apply, line_end, quoting):
     rows = [cells[start : start + 3] for start in range(0, len(cells), 3)]
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(rows)
-    assert apply(split_csv(), [text.getvalue(), "﻿" + text.getvalue()]) == [rows, rows]
+    assert apply(split_csv(), [text.getvalue(), "\ufeff" + text.getvalue()]) == [rows, rows]
 
 
 def test_csv_oddities(apply):
     files = {
         "": [],
-        "﻿": [],
+        "\ufeff": [],
         "\n\r\na,b\n\n\r\nc": [["a", "b"], ["c"]],
         ' \n,\n""\n': [[" "], ["", ""], [""]],
         '5" pipe,a\n6" pipe,b': [['5" pipe', "a"], ['6" pipe', "b"]],
@@ -138,7 +141,8 @@ def test_quotes_are_floored_but_null_stays_null(apply):
 
 def test_error_metrics(spark):
     rows = small_table(spark, [(1, 1), (2, 2), (3, 5)], "y double, p double")
-    assert rows.agg(*error_metrics("y", "p")).first() == pytest.approx((2 / 3, 4 / 3, 1.1547005, -1))
+    expected = (2 / 3, 4 / 3, math.sqrt(4 / 3), -1)
+    assert rows.agg(*error_metrics("y", "p")).first() == pytest.approx(expected)
     assert rows.limit(0).agg(*error_metrics("y", "p")).first() == (None,) * 4
 
 

@@ -56,7 +56,9 @@ def test_fit_losses_and_optimum_equal_the_row_wise_ones(spark, values):
     moments = SplitMoments.of(split_frame(spark, values))
     weights = moments.fit().weights
     assert weights == pytest.approx(path[-1], abs=1e-10)
-    assert all(weight == 0 for weight, column in zip(weights, x.T, strict=True) if not np.ptp(column))
+    assert all(
+        weight == 0 for weight, column in zip(weights, x.T, strict=True) if not np.ptp(column)
+    )
 
     squares = (x @ path.T - y[:, None]) ** 2
     history = moments.loss_history(spark).toPandas()
@@ -116,19 +118,25 @@ def test_models_of_groups_equal_models_fitted_alone(spark):
 
     each = {row.part: row[2:] for row in fit_each(rows, "part").collect()}
     assert each[1] == pytest.approx(alone(rows.part == 1))
-    from_earlier = {row.part: row[2:] for row in fit_on_other_parts(rows, "part", np.less).collect()}
+    from_earlier = {
+        row.part: row[2:] for row in fit_on_other_parts(rows, "part", np.less).collect()
+    }
     assert sorted(from_earlier) == [1, 2]
     assert from_earlier[2] == pytest.approx(alone(rows.part < 2))
 
 
 def test_a_model_without_test_rows_has_no_errors(spark):
     rows = split_frame(spark, measures())
-    tested = by_key(with_test_metrics(fit_each(rows, "part"), rows.where("part > 0"), "part"), "part")
+    tested = by_key(
+        with_test_metrics(fit_each(rows, "part"), rows.where("part > 0"), "part"), "part"
+    )
     assert (tested[0]["test_count"], tested[0]["mae"], tested[0]["r2"]) == (0, None, None)
     assert tested[1]["r2"] > 0.9
 
 
-@pytest.mark.parametrize(("epochs", "shown"), [(3000, range(0, 3000, 25)), (239, range(239)), (0, [])])
+@pytest.mark.parametrize(
+    ("epochs", "shown"), [(3000, range(0, 3000, 25)), (239, range(239)), (0, [])]
+)
 def test_the_loss_chart_thins_the_history(spark, epochs, shown):
     moments = SplitMoments.of(split_frame(spark, measures()))
     history = moments.loss_history(spark, replace(DEFAULTS, epochs=epochs))
@@ -136,7 +144,8 @@ def test_the_loss_chart_thins_the_history(spark, epochs, shown):
 
 
 def test_the_gap_to_least_squares_on_the_shared_tables(spark, data_dir):
-    rows = training.standardize(spark, data_dir).where("NOT is_test").toPandas().iloc[:, 2:].to_numpy()
+    train = training.standardize(spark, data_dir).where("NOT is_test")
+    rows = train.drop("listing_id", "is_test").toPandas().to_numpy()
     optimum, squares, *_ = np.linalg.lstsq(rows[:, :-1], rows[:, -1])
     gap = by_key(experiments.least_squares_gap(spark, data_dir), "solver")
     descent = brute_force.descend(rows[:, :-1], rows[:, -1])[-1]

@@ -90,7 +90,9 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder, monk
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in workspace.materialize(spark.range(9)).inputFiles())
+    assert all(
+        path.startswith(shared) for path in workspace.materialize(spark.range(9)).inputFiles()
+    )
 
 
 def test_short_lived_scratch_takes_only_its_own_folders_along(spark):

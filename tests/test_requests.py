@@ -157,7 +157,9 @@ def test_forest_page_quotes(spark, small_data_dir, unit_prices):
 
 
 def test_model_disagreement(spark, small_data_dir, unit_prices):
-    forms = records(run_sql(statement("request_validation") + " WHERE error IS NULL", small_data_dir))
+    forms = records(
+        run_sql(statement("request_validation") + " WHERE error IS NULL", small_data_dir)
+    )
     both = pd.DataFrame([{"district": form["district"], **unit_prices(form)} for form in forms])
     both["gap"] = abs(both[LINEAR] - both[FOREST])
     expected = both.groupby("district", as_index=False).agg(

@@ -14,7 +14,9 @@ def ids(spark, count, partitions=3):
 
 def held_out(rows, count):
     rows = with_split_prefix(rows)
-    return {row.listing_id for row in Holdout.find(rows, count).mark(rows).where("is_test").collect()}
+    return {
+        row.listing_id for row in Holdout.find(rows, count).mark(rows).where("is_test").collect()
+    }
 
 
 def first_fifth(count):
@@ -54,6 +56,8 @@ def test_content_ids_keep_every_copy_and_ignore_the_layout(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_COPIES_PER_CHUNK", 4)
     values = [(1.0, 2.0)] * 10 + [(1.0, None), (None, 1.0)]
     rows = small_table(spark, values, "a double, b double")
-    first, second = (sorted(sampling.with_content_ids(rows.repartition(n)).collect()) for n in (1, 5))
+    first, second = (
+        sorted(sampling.with_content_ids(rows.repartition(n)).collect()) for n in (1, 5)
+    )
     assert first == second
     assert len(first) == len({row.listing_id for row in first}) == 12

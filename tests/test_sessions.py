@@ -9,7 +9,12 @@ from tests.comparing import assert_same_rows, by_key, records, run_sql
 OLD_ENTRY = {"area_m2": 60.0, "district": "Sơn Trà", "price_billion_vnd": 1.23}
 OLD_QUOTE = {"area_m2": 60.0, "price_million_vnd": 1234.0}
 SAVED = [
-    {"session_id": 1, "recent": [OLD_ENTRY] * 8, "last_linear": OLD_QUOTE, "last_forest": OLD_QUOTE},
+    {
+        "session_id": 1,
+        "recent": [OLD_ENTRY] * 8,
+        "last_linear": OLD_QUOTE,
+        "last_forest": OLD_QUOTE,
+    },
     {"session_id": 2, "recent": [None, OLD_ENTRY, None, {}], "last_linear": {}},
     {"session_id": 3, "recent": []},
     {"session_id": 4},
@@ -40,7 +45,9 @@ def test_history_has_the_eight_newest_linear_quotes(spark, with_requests):
 
 def test_batches_merge_in_front_of_saved_entries_and_may_be_repeated(spark, with_requests, folder):
     def merged(*rows):
-        return sorted(sessions.merge_recent_quotes(spark, with_requests(*rows), folder.path).collect())
+        return sorted(
+            sessions.merge_recent_quotes(spark, with_requests(*rows), folder.path).collect()
+        )
 
     first_batch = [request(5), request(6), request(7, session_id=2**40)]
     first = merged(*first_batch)
@@ -62,7 +69,9 @@ def test_batches_merge_in_front_of_saved_entries_and_may_be_repeated(spark, with
 
 def test_last_quotes_are_upserted_by_session_and_model(spark, with_requests, folder):
     def upserted(*rows):
-        return sorted(sessions.upsert_latest_quotes(spark, with_requests(*rows), folder.path).collect())
+        return sorted(
+            sessions.upsert_latest_quotes(spark, with_requests(*rows), folder.path).collect()
+        )
 
     first_batch = [
         request(5, area_m2="70"),

@@ -16,7 +16,12 @@ from tests.comparing import assert_same_rows
 def events(count, keys, minutes, value_share):
     chance = random.Random(count)
     return [
-        (chance.choice(keys), chance.choice(minutes), i, i if chance.random() < value_share else None)
+        (
+            chance.choice(keys),
+            chance.choice(minutes),
+            i,
+            i if chance.random() < value_share else None,
+        )
         for i in range(count)
     ]
 

@@ -17,11 +17,15 @@ PLOTS = [
 
 @pytest.fixture
 def plots(spark):
-    return small_table(spark, PLOTS, "district string, " + ", ".join(f"{x} double" for x in MEASURES))
+    return small_table(
+        spark, PLOTS, "district string, " + ", ".join(f"{x} double" for x in MEASURES)
+    )
 
 
 def test_the_report_has_every_known_district_and_no_other(spark, plots):
-    report = statistics.district_report(statistics.district_figures(plots), standard_districts(spark))
+    report = statistics.district_report(
+        statistics.district_figures(plots), standard_districts(spark)
+    )
     rows = report.collect()
     assert [row.district_code for row in rows] == [1, 2, 3, 4, 5, 6, 7]
     assert rows[5] == (6, "Cam Le", "Cẩm Lệ", 3, 26.67, 133.67)
@@ -47,9 +51,12 @@ def test_districts_with_under_two_plots_have_no_correlation_or_trend(spark, plot
     districts = standard_districts(spark)
     found = by_key(statistics.district_correlations(plots, districts), "district", "feature")
     assert found["Cam Le", "frontage_m"]["correlation"] == -1
-    assert found["Son Tra", "area_m2"]["correlation"] == found["Hai Chau", "area_m2"]["row_count"] == 0
+    assert found["Son Tra", "area_m2"]["correlation"] == 0
+    assert found["Hai Chau", "area_m2"]["row_count"] == 0
 
-    trends = {row.district: row[2:] for row in statistics.district_trends(plots, districts).collect()}
+    trends = {
+        row.district: row[2:] for row in statistics.district_trends(plots, districts).collect()
+    }
     assert len(trends) == 8
     assert trends["Son Tra"] == (1, None, None, 80, 80)
     assert trends["Hai Chau"] == (0, None, None, None, None)
@@ -70,9 +77,5 @@ def test_trend_ends(spark, points, ends):
 
 
 def test_both_upper_tails_are_cut_from_the_same_rows(plots):
-    assert sorted(row.area_m2 for row in statistics.without_upper_tails(plots).collect()) == [
-        70,
-        80,
-        100,
-        101,
-    ]
+    kept = statistics.without_upper_tails(plots).collect()
+    assert sorted(row.area_m2 for row in kept) == [70, 80, 100, 101]

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from parcelval.models.linear import LinearModel
 from parcelval.operators.cleaning import Trim
-from parcelval.plans import statistics, training
+from parcelval.plans import quotes, sessions, statistics, streams, training
 from parcelval.schema import FOREST, LINEAR, TABLES
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable
 from parcelval.sources.tables import small_table, standard_districts
 from parcelval.streaming import branches, listings, requests
+from parcelval.streaming.arrivals import catch_up
 from tests.building import (
     arrow_table,
     at,
@@ -25,7 +26,6 @@ from tests.building import (
     listing,
     request,
     varied_listings,
-    write_tables,
 )
 from tests.comparing import assert_same_rows
 
@@ -37,22 +37,18 @@ class Inbox:
     """A folder into which the rows of one input table are delivered."""
 
     def __init__(self, spark, parent: Path, table: str):
-        self._folder, self._table, self._deliveries = parent / table, table, 0
+        self._folder, self._table, self._deliveries = parent / f"{table}.parquet", table, 0
         self._folder.mkdir()
         self.stream = spark.readStream.schema(TABLES[table]).parquet(str(self._folder))
 
     def deliver(self, *rows: dict) -> None:
         self._deliveries += 1
-        pq.write_table(arrow_table(self._table, list(rows)), self._folder / f"{self._deliveries}.parquet")
-
-
-def catch_up(job) -> None:
-    """Start the job, let it handle what has arrived, and stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
+        file = self._folder / f"{self._deliveries}.parquet"
+        pq.write_table(arrow_table(self._table, list(rows)), file)
 
 
 @pytest.fixture
-def stop_after_first_write(monkeypatch):
+def break_off(monkeypatch):
     """Start a job and break it off when one table has changed but the batch is not yet done."""
     commit = Publication.commit
 
@@ -61,9 +57,10 @@ def stop_after_first_write(monkeypatch):
         raise RuntimeError("stopped for the test")
 
     def run(job) -> None:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Publication, "commit", commit_and_stop)
-            catch_up(job)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up(job)
 
     return run
 
@@ -82,7 +79,7 @@ def stored(location, *columns):
     return sorted(PublishedTable(location).read().selectExpr(*columns).collect())
 
 
-def feed_requests(inbox, job, stop_after_first_write):
+def feed_requests(inbox, job, break_off):
     inbox.deliver(*(request(i, minute=100 + i) for i in range(1, 10)), request(10, area_m2="x"))
     catch_up(job)
     inbox.deliver(
@@ -93,36 +90,41 @@ def feed_requests(inbox, job, stop_after_first_write):
         request(13, minute=2, algorithm="random_forest"),
         request(13, minute=2, algorithm="random_forest"),
     )
-    stop_after_first_write(job)
+    break_off(job)
     catch_up(job)
 
 
-def test_every_request_is_answered_once(spark, tmp_path, districts, out, stop_after_first_write):
+def test_every_request_is_answered_once(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
     job = requests.answer_requests(inbox.stream, districts, MODELS, out)
-    feed_requests(inbox, job, stop_after_first_write)
+    feed_requests(inbox, job, break_off)
     answers = stored(out, "request_id", "error", "price_million_vnd")
     assert [answer.request_id for answer in answers] == list(range(1, 14))
-    assert answers[9:] == [(10, "not_numeric", None), (11, None, 1000), (12, None, 1000), (13, None, 2000)]
+    assert answers[9:] == [
+        (10, "not_numeric", None),
+        (11, None, 1000),
+        (12, None, 1000),
+        (13, None, 2000),
+    ]
 
 
-def test_a_late_quote_takes_its_place_in_history(spark, tmp_path, districts, out, stop_after_first_write):
+def test_a_late_quote_takes_its_place_in_history(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
     job = requests.keep_histories(inbox.stream, districts, MODELS[LINEAR], out)
-    feed_requests(inbox, job, stop_after_first_write)
+    feed_requests(inbox, job, break_off)
     assert stored(out, "position", "request_id") == list(enumerate([9, 8, 7, 6, 11, 5, 4, 3], 1))
 
 
-def test_a_late_quote_never_displaces_a_newer(spark, tmp_path, districts, out, stop_after_first_write):
+def test_a_late_quote_never_displaces_a_newer(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
     job = requests.keep_last_quotes(inbox.stream, districts, MODELS, out)
-    feed_requests(inbox, job, stop_after_first_write)
+    feed_requests(inbox, job, break_off)
     assert stored(out, "model", "request_id") == [(LINEAR, 9), (FOREST, 13)]
 
 
-def test_late_requests_correct_their_hours(spark, tmp_path, districts, out, stop_after_first_write):
+def test_late_requests_correct_their_hours(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
-    feed_requests(inbox, requests.count_outcomes(inbox.stream, districts, out), stop_after_first_write)
+    feed_requests(inbox, requests.count_outcomes(inbox.stream, districts, out), break_off)
     assert stored(out, "*") == [
         (at(-400 * DAY), LINEAR, 1),
         (at(0), "not_numeric", 1),
@@ -131,11 +133,11 @@ def test_late_requests_correct_their_hours(spark, tmp_path, districts, out, stop
     ]
 
 
-def test_intake_routes_each_listing_once(spark, tmp_path, out, stop_after_first_write):
+def test_intake_routes_each_listing_once(spark, tmp_path, out, break_off):
     inbox = Inbox(spark, tmp_path, "listings")
     job = listings.take_in(inbox.stream, out)
     inbox.deliver(listing(1, price_per_m2_million="-5"), listing(2, area_m2="7,5"))
-    stop_after_first_write(job)
+    break_off(job)
     inbox.deliver(listing(3), listing(4, property_type="house"))
     catch_up(job)
     assert stored(out / "accepted", "listing_id", "area_m2") == [(1, 100), (3, 100)]
@@ -145,7 +147,7 @@ def test_intake_routes_each_listing_once(spark, tmp_path, out, stop_after_first_
     ]
 
 
-def feed_growing_market(inbox, job, published, stop_after_first_write) -> list[dict]:
+def feed_growing_market(inbox, job, published, break_off):
     """Deliver listings from the cheapest up, so that the trim bounds move with every batch."""
     rows = sorted(varied_listings(200), key=lambda row: float(row["price_per_m2_million"]))
     inbox.deliver(*rows[:15])
@@ -154,34 +156,35 @@ def feed_growing_market(inbox, job, published, stop_after_first_write) -> list[d
     inbox.deliver(*rows[15:80])
     catch_up(job)
     inbox.deliver(*rows[80:])
-    stop_after_first_write(job)
+    break_off(job)
     assert Publication(published).latest().number == 1
     catch_up(job)
-    return rows
 
 
-def test_the_report_follows_moving_bounds(spark, tmp_path, districts, out, stop_after_first_write):
+def test_the_report_follows_moving_bounds(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "listings")
     job = listings.keep_district_report(inbox.stream, districts, out)
-    rows = feed_growing_market(inbox, job, out / "report", stop_after_first_write)
-    expected = statistics.district_report(spark, write_tables(tmp_path, listings=rows))
+    feed_growing_market(inbox, job, out / "report", break_off)
+    expected = statistics.district_report(spark, str(tmp_path))
     assert_same_rows(PublishedTable(out / "report").read(), expected)
 
 
-def test_the_model_is_republished_only_for_new_rows(spark, tmp_path, out, stop_after_first_write):
+def test_the_model_is_republished_only_for_new_rows(spark, tmp_path, out, break_off):
     inbox = Inbox(spark, tmp_path, "listings")
     job = listings.keep_linear_model(inbox.stream, out)
-    rows = feed_growing_market(inbox, job, out / "model", stop_after_first_write)
+    feed_growing_market(inbox, job, out / "model", break_off)
     inbox.deliver()
     catch_up(job)
     assert Publication(out / "model").latest().number == 2
     model = LinearModel.load(Publication(out / "model").current())
-    assert_same_rows(model.terms(spark), training.linear_fit(spark, write_tables(tmp_path, listings=rows)))
+    assert_same_rows(model.terms(spark), training.linear_fit(spark, str(tmp_path)))
 
 
-def test_late_listings_correct_their_month(spark, tmp_path, districts, out, stop_after_first_write):
+def test_late_listings_correct_their_month(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "listings")
-    job = listings.watch_model_errors(inbox.stream, districts, MODELS[LINEAR], Trim(5.0, 50.0, 0), out)
+    job = listings.watch_model_errors(
+        inbox.stream, districts, MODELS[LINEAR], Trim(5.0, 50.0, 0), out
+    )
     inbox.deliver(listing(1, posted_at=at(0)), listing(2, posted_at=at(90 * DAY)), listing(3))
     catch_up(job)
     inbox.deliver(
@@ -189,7 +192,7 @@ def test_late_listings_correct_their_month(spark, tmp_path, districts, out, stop
         listing(5, posted_at=at(1), price_per_m2_million="51"),
         listing(6, posted_at=at(1), district="Elsewhere"),
     )
-    stop_after_first_write(job)
+    break_off(job)
     catch_up(job)
     assert stored(out, "month(month_start)", "listing_count", "avg_actual", "mae") == [
         (1, 2, 20, 1000),
@@ -197,13 +200,15 @@ def test_late_listings_correct_their_month(spark, tmp_path, districts, out, stop
     ]
 
 
-def test_a_late_check_changes_what_later_checks_did(spark, tmp_path, out, stop_after_first_write):
+def test_a_late_check_changes_what_later_checks_did(spark, tmp_path, out, break_off):
     inbox = Inbox(spark, tmp_path, "source_checks")
-    job = branches.follow_checks(inbox.stream, small_table(spark, [(1,), (2,)], "file_id long"), out)
+    job = branches.follow_checks(
+        inbox.stream, small_table(spark, [(1,), (2,)], "file_id long"), out
+    )
     inbox.deliver(check(5, 1, modified=3), check(6, 9, modified=3, source_id=2))
     catch_up(job)
     inbox.deliver(check(7, 2, modified=3, checked_at=at(4)))
-    stop_after_first_write(job)
+    break_off(job)
     catch_up(job)
     assert stored(out / "sources", "*") == [
         (1, 2, 1, 0, "reuse", 2, at(3)),
@@ -211,18 +216,20 @@ def test_a_late_check_changes_what_later_checks_did(spark, tmp_path, out, stop_a
     ]
 
 
-def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out, stop_after_first_write):
+def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out, break_off):
     def one_price(file_id, price):
         return delivered_file(file_id, csv_content([listing(0, price_per_m2_million=price)] * 20))
 
-    asked, checks = Inbox(spark, tmp_path, "quote_requests"), Inbox(spark, tmp_path, "source_checks")
+    asked, checks = Inbox(spark, tmp_path, "quote_requests"), Inbox(
+        spark, tmp_path, "source_checks"
+    )
     files = [one_price(1, "11")]
     job = branches.serve_branches(
         asked.stream, checks.stream, lambda: frame(spark, "listing_files", files), districts, out
     )
     checks.deliver(check(2, 1, modified=1))
     asked.deliver(request(1, source_id=1), request(3, source_id=1))
-    stop_after_first_write(job)
+    break_off(job)
 
     service = job.trigger(processingTime="0 seconds").start()
     try:
@@ -241,3 +248,27 @@ def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out,
         (6, 22),
     ]
     assert stored(out / "models", "file_id", "intercept") == [(1, 11), (2, 22)]
+
+
+@pytest.mark.parametrize(
+    ("stream_job", "batch_job"),
+    [
+        (streams.stream_quotes, quotes.price_quotes),
+        (streams.stream_latest_quote, sessions.latest_quote),
+    ],
+)
+def test_a_stream_ends_where_its_batch_job_does(spark, small_data_dir, out, stream_job, batch_job):
+    expected = batch_job(spark, small_data_dir).toArrow()
+    for _ in range(2):
+        assert_same_rows(stream_job(spark, small_data_dir, out.path), expected)
+        assert PublishedTable(out).version() == 3
+
+
+def test_a_job_on_a_growing_folder_goes_on_with_the_new_files(spark, tmp_path, out):
+    inbox = Inbox(spark, tmp_path, "listings")
+    inbox.deliver(*(listing(i, posted_at=at(0)) for i in range(20)))
+    streams.stream_model_errors(spark, str(tmp_path), out.path)
+    inbox.deliver(listing(20, posted_at=at(0)))
+    inbox.deliver(*(listing(-i, posted_at=at(0), price_per_m2_million="99") for i in range(1, 50)))
+    errors = streams.stream_model_errors(spark, str(tmp_path), out.path)
+    assert errors.select("listing_count", "avg_predicted", "mae").collect() == [(21, 30, 0)]
