@@ -13,9 +13,9 @@ from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.workspace import scratch
 
 # No task is handed a dataset of more rows than this.
-IN_TASK_ROWS = 250_000
-# Pairs of tree and row in one call; a dataset with more has its trees grown in several blocks.
-_DRAWS_PER_BLOCK = 1_000_000
+IN_TASK_ROWS = 25_000
+# Pairs of tree and row that are worked on together.
+_DRAWS_AT_ONCE = 200_000
 _BYTES_PER_TASK = 2**20
 
 _PLOT_COLUMNS = ["file_id", "row_no", *MEASURES]
@@ -42,22 +42,15 @@ def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def _fit_in_tasks(plots: DataFrame, settings: Settings) -> DataFrame:
-    needed = F.ceil(F.col("clean_rows") * settings.trees / _DRAWS_PER_BLOCK)
-    blocks = F.least(needed, F.lit(settings.trees)).alias("blocks")
     return (
-        plots.select(*_PLOT_COLUMNS, "is_test", blocks)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .repartition(tasks_for(plots, _BYTES_PER_TASK), "file_id", "block")
-        .groupBy("file_id", "block")
-        .applyInArrow(lambda rows: _share_of_prediction(rows, settings), _RESULT_DDL)
-        .groupBy(*_PLOT_COLUMNS)
-        .agg(F.sum("predicted").alias("predicted"))
+        plots.select(*_PLOT_COLUMNS, "is_test")
+        .repartition(tasks_for(plots, _BYTES_PER_TASK), "file_id")
+        .groupBy("file_id")
+        .applyInArrow(lambda rows: _fit_and_predict(rows, settings), _RESULT_DDL)
     )
 
 
-def _share_of_prediction(rows: pa.Table, settings: Settings) -> pa.Table:
-    """What one block of a file's trees adds to the prediction for each of its test rows."""
-    block, blocks = rows["block"][0].as_py(), rows["blocks"][0].as_py()
+def _fit_and_predict(rows: pa.Table, settings: Settings) -> pa.Table:
     rows = rows.sort_by("row_no")
     is_test = rows["is_test"].to_numpy()
     labels = rows[UNIT_PRICE].to_numpy()[~is_test]
@@ -68,10 +61,12 @@ def _share_of_prediction(rows: pa.Table, settings: Settings) -> pa.Table:
         return thresholds.searchsorted(values)
 
     bins = np.array([binned(rows[name].to_numpy()) for name in FEATURES], np.int16)
-    random = np.random.default_rng([settings.seed, block])
-    tree_count = len(range(block, settings.trees, blocks))
-    draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), tree_count)
+    random, chances = np.random.default_rng(settings.seed), np.full(len(labels), 1 / len(labels))
     limits = settings.max_depth, settings.min_leaf_rows
-    trees = grow(bins[:, ~is_test], draws, draws * labels, *limits)
-    share = trees.leaf_means(bins[:, is_test]).sum(axis=0) / settings.trees
-    return rows.filter(is_test).select(_PLOT_COLUMNS).append_column("predicted", pa.array(share))
+    at_once, total = max(1, _DRAWS_AT_ONCE // len(labels)), 0.0
+    for first in range(0, settings.trees, at_once):
+        draws = random.multinomial(len(labels), chances, min(at_once, settings.trees - first))
+        trees = grow(bins[:, ~is_test], draws, draws * labels, *limits)
+        total += trees.leaf_means(bins[:, is_test]).sum(axis=0)
+    predicted = pa.array(total / settings.trees)
+    return rows.filter(is_test).select(_PLOT_COLUMNS).append_column("predicted", predicted)

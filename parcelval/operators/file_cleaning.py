@@ -1,26 +1,28 @@
 """Cleaning and splitting every delivered file as a dataset of its own.
 
-A file is a single cell of its table, which bounds its size, and its parsed rows are smaller than
-that cell. So they can stay in the task that parsed them: the files' text is shuffled once by
-``file_id``, and the windows below add no shuffle. A source with very many files is spread over all
-tasks like any other.
+Files of ordinary size are shuffled once, as text, and are then parsed, trimmed and split within a
+task. A source with very many files is spread over all tasks like any other. The records of larger
+files are dealt out to all tasks as soon as they are split off, and are never brought together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.operators import cleaning
-from parcelval.operators.partitions import tasks_for
+from parcelval.operators.groups import Groups, LargeGroups, SmallGroups
+from parcelval.operators.joins import fetch
+from parcelval.operators.partitions import task_count, tasks_for
 from parcelval.operators.sampling import shuffle_key
 from parcelval.schema import MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
-from parcelval.sources.delivered_files import HEADER_ROW, file_records
+from parcelval.sources.delivered_files import HEADER_ROW, file_records, record_cells
 from parcelval.sources.location import Location
 
+IN_TASK_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 32 * 2**20
 _FILE_FIGURES = ("in_range_rows", "p05", "p95", "clean_rows")
 _OUTCOME_DDL = """
@@ -40,9 +42,13 @@ class CleanedFiles:
     def write(
         cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS
     ) -> CleanedFiles:
-        """Clean ``files`` into a new folder, in one pass over their text."""
-        outcomes_and_plots(files, settings).write.partitionBy("kind").parquet(folder.path)
-        return cls(folder)
+        """Clean ``files`` into a new folder; in a single pass, unless some of them are large."""
+        clean_ordinary_files(files, settings).write.parquet(folder.path, partitionBy="kind")
+        cleaned = cls(folder)
+        if (folder / "kind=too_large").exists():
+            large = fetch(files, cleaned._read("too_large", "file_id long"), "file_id")
+            _clean_large_files(large, settings).write.parquet(folder.path, "append", "kind")
+        return cleaned
 
     def outcomes(self) -> DataFrame:
         """One row per file with its own trim bounds and row counts.
@@ -65,20 +71,32 @@ class CleanedFiles:
         return rows.where(F.col("kind") == kind).drop("kind")
 
 
-def outcomes_and_plots(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of both tables of ``CleanedFiles``, told apart by their ``kind``."""
-    records = file_records(files.repartition(tasks_for(files, _BYTES_PER_TASK), "file_id"))
-    is_outcome = F.col("row_no") == HEADER_ROW
-    in_range = cleaning.is_land(records) & cleaning.is_complete() & cleaning.is_in_range(settings)
-    rows = _trim_and_split(cleaning.parse(records).where(is_outcome | in_range), settings)
+def clean_ordinary_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rows of ``kind`` outcome or plot; a file beyond ``IN_TASK_BYTES`` gives one of too_large."""
+    by_file = files.repartition(tasks_for(files, _BYTES_PER_TASK), "file_id")
+    return _clean(file_records(by_file, IN_TASK_BYTES), SmallGroups("file_id"), settings)
 
-    was_read, enough = F.col("status") == "ok", F.col("clean_rows") >= settings.min_rows
-    status = F.when(~was_read, F.col("status")).when(enough, "usable").otherwise("too_few_rows")
-    return rows.where(is_outcome | (enough & F.col("is_clean"))).select(
-        F.when(is_outcome, "outcome").otherwise("plot").alias("kind"),
+
+def _clean_large_files(files: DataFrame, settings: Settings) -> DataFrame:
+    records = file_records(files).repartition(task_count(files.sparkSession), "file_id", "row_no")
+    return _clean(records, LargeGroups("file_id"), settings)
+
+
+def _clean(records: DataFrame, per_file: Groups, settings: Settings) -> DataFrame:
+    cells = record_cells(records)
+    is_header = F.col("row_no") == HEADER_ROW
+    in_range = cleaning.is_land(cells) & cleaning.is_complete() & cleaning.is_in_range(settings)
+    rows = cleaning.parse(cells).where(is_header | in_range)
+    rows = _split(_trim(rows, per_file, settings), per_file, settings)
+
+    verdict, enough = F.col("status"), F.col("clean_rows") >= settings.min_rows
+    kind = F.when(verdict == "too_large", verdict).when(is_header, "outcome").otherwise("plot")
+    status = F.when(verdict != "ok", verdict).when(enough, "usable").otherwise("too_few_rows")
+    return rows.where(is_header | (enough & ~F.col("dropped"))).select(
+        kind.alias("kind"),
         "file_id",
         status.alias("status"),
-        *[F.when(was_read, F.col(name)).alias(name) for name in _FILE_FIGURES],
+        *[F.when(verdict == "ok", F.col(name)).alias(name) for name in _FILE_FIGURES],
         F.col("row_no").cast("long"),
         "is_test",
         "district",
@@ -86,28 +104,27 @@ def outcomes_and_plots(files: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def _trim_and_split(rows: DataFrame, settings: Settings) -> DataFrame:
-    file = Window.partitionBy("file_id")
+def _trim(rows: DataFrame, per_file: Groups, settings: Settings) -> DataFrame:
+    """Add the file's interpolated price quantiles, and whether a row is ``dropped`` by them."""
     price = F.col(UNIT_PRICE)
-    low, high = (_quantile(fraction, file) for fraction in settings.trim_quantiles)
-    split_order = file.orderBy(F.desc("is_clean"), "split_key", "row_no")
+    rows = per_file.with_rank(rows, [UNIT_PRICE, "row_no"])
+    rows = per_file.with_totals(rows, in_range_rows=F.count(price))
+    neighbours, bounds = {}, {}
+    for name, fraction in zip(("p05", "p95"), settings.trim_quantiles, strict=True):
+        position = (F.col("in_range_rows") - 1) * fraction
+        for side, index in (("lower", F.floor(position)), ("upper", F.ceil(position))):
+            # The header row has no price and takes rank 0.
+            neighbours[f"{name}_{side}"] = F.max(F.when(F.col("rank") == index + 1, price))
+        lower, upper = F.col(f"{name}_lower"), F.col(f"{name}_upper")
+        bounds[name] = lower + (upper - lower) * (position % 1)
+    kept = price.isNotNull() & price.between(F.col("p05"), F.col("p95"))
+    return per_file.with_totals(rows, **neighbours).withColumns(bounds).withColumn("dropped", ~kept)
+
+
+def _split(rows: DataFrame, per_file: Groups, settings: Settings) -> DataFrame:
+    """Add the file's number of ``clean_rows``, and ``is_test`` for the first in split order."""
+    rows = rows.withColumn("split_key", shuffle_key("split", settings.seed, "row_no"))
+    rows = per_file.with_rank(rows, ["dropped", "split_key", "row_no"])
+    rows = per_file.with_totals(rows, clean_rows=F.count_if(~F.col("dropped")))
     test_rows = F.floor(F.col("clean_rows") * settings.test_share)
-    return (
-        rows.withColumn("rank", F.row_number().over(file.orderBy(price.asc_nulls_last())) - 1)
-        .withColumn("in_range_rows", F.count(price).over(file))
-        .withColumns({"p05": low, "p95": high})
-        .withColumn("is_clean", price.between(F.col("p05"), F.col("p95")))
-        .withColumn("clean_rows", F.count_if("is_clean").over(file))
-        .withColumn("split_key", shuffle_key("split", settings.seed, "row_no"))
-        .withColumn("is_test", F.row_number().over(split_order) <= test_rows)
-    )
-
-
-def _quantile(fraction: float, file: WindowSpec) -> Column:
-    """The interpolated quantile of a file's unit prices, from their zero-based ``rank``."""
-    position = (F.col("in_range_rows") - 1) * fraction
-    lower, upper = (
-        F.max(F.when(F.col("rank") == rank, F.col(UNIT_PRICE))).over(file)
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    return lower + (upper - lower) * (position - F.floor(position))
+    return rows.withColumn("is_test", F.col("rank") < test_rows)

@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -61,20 +61,40 @@ class Timeline:
 
     def with_previous(self, name: str, value: Column) -> Timeline:
         """Add the last non-null ``value`` among the strictly earlier rows of the same key."""
-        earlier = (
-            Window.partitionBy(*self.keys, "slice")
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
         rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
         if self.slices > 1:
-            inherited = F.when(F.col("handed.key") == F.struct(*self.keys), F.col("handed.value"))
-            rows = rows.join(F.broadcast(self._handed_on(value)), "slice", "left")
-            rows = rows.withColumn(name, F.coalesce(name, inherited)).drop("handed")
+            rows = self._inherit(rows, self._last_values(value))
+            rows = rows.withColumn(name, F.coalesce(name, "inherited")).drop("inherited")
+        return replace(self, rows=rows)
+
+    def with_rank(self, name: str) -> Timeline:
+        """Add the number of earlier rows of the same key."""
+        rows = self.rows.withColumn(name, F.row_number().over(self._within_slice()) - 1)
+        if self.slices > 1:
+            rows = self._inherit(rows, self._earlier_counts())
+            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("inherited")).drop("inherited")
         return replace(self, rows=rows)
 
-    def _handed_on(self, value: Column) -> DataFrame:
-        """At most one row per slice: the last value before the slice begins, with its key."""
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
+
+    def _inherit(self, rows: DataFrame, handed: DataFrame) -> DataFrame:
+        """Add the value ``handed`` to a row's slice, if it is for its key. One row per slice."""
+        own = F.when(F.col("handed.key") == F.struct(*self.keys), F.col("handed.value"))
+        joined = rows.join(F.broadcast(handed), "slice", "left")
+        return joined.withColumn("inherited", own).drop("handed")
+
+    def _earlier_counts(self) -> DataFrame:
+        """For each slice that begins inside a key, how many rows of that key come before it."""
+        so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("slice"))
+        key, earlier = F.struct(*self.keys).alias("key"), (so_far - F.col("count")).alias("value")
+        counts = self.rows.groupBy(*self.keys, "slice").count()
+        handed = counts.select("slice", F.struct(key, earlier).alias("handed"))
+        return handed.where("handed.value > 0")
+
+    def _last_values(self, value: Column) -> DataFrame:
+        """For each slice, the last value before it begins, with that value's key."""
         entry = F.struct(F.struct(*self.keys).alias("key"), *self.order, value.alias("value"))
         with_value = self.rows.where(value.isNotNull())
         tails = with_value.groupBy("slice").agg(F.max(entry).alias("handed"))

@@ -10,6 +10,8 @@ from parcelval.schema import REQUIRED_COLUMNS
 CELLS = ("property_type", *REQUIRED_COLUMNS)
 HEADER_ROW = 0
 
+_PER_FILE = ("file_id", "status", "has_property_type")
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """One verdict per file: ``status``, the ``missing`` names and ``has_property_type``.
@@ -20,46 +22,54 @@ def check_files(files: DataFrame) -> DataFrame:
     return _inspect(files).select("file_id", "status", "missing", "has_property_type")
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """The raw cells of every record of every fit file, bound by that file's own header.
+def file_records(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The text of every ``record`` of every fit file, with the ``places`` of the wanted columns.
 
     ``row_no`` counts the records from 1. Each file, fit or not, also gives a row numbered
-    ``HEADER_ROW`` that has its ``status`` and no cells, so files without records stay visible.
-    A cell is null if it is a missing marker or if its record ends before it.
+    ``HEADER_ROW`` that has its ``status``, so files without records stay visible. A file of more
+    than ``max_bytes`` is not read and gets the status ``too_large``.
     """
     records = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(F.lit("")))
     # Zero-based; -1, at which ``get`` finds nothing, where the header lacks the name.
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in CELLS])
-    per_file = ["file_id", "status", "has_property_type"]
+    headed = _inspect(files, max_bytes).withColumn("places", places)
+    return headed.select(*_PER_FILE, "places", F.posexplode(records).alias("row_no", "record"))
+
+
+def record_cells(records: DataFrame) -> DataFrame:
+    """Turn the rows of ``file_records`` into raw ``CELLS``.
+
+    A cell is null if it is a missing marker, if its record ends before it, and in the header row.
+    """
     fields = F.when(F.col("row_no") != HEADER_ROW, csv_fields(F.col("record")))
     return (
-        _inspect(files)
-        .withColumn("places", places)
-        .select(*per_file, "places", F.posexplode(records).alias("row_no", "record"))
-        .withColumn("fields", fields)
+        records.withColumn("fields", fields)
         .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(CELLS)})
         .withColumns({name: unquote(F.col(name)) for name in CELLS})
-        .select(*per_file, "row_no", *[null_if_missing(F.col(name)).alias(name) for name in CELLS])
+        .select(*_PER_FILE, "row_no", *[null_if_missing(F.col(name)).alias(name) for name in CELLS])
     )
 
 
 def file_listings(files: DataFrame) -> DataFrame:
     """The records of all fit files as raw listings, keyed by ``file_id`` and ``row_no``."""
-    records = file_records(files).where(F.col("row_no") != HEADER_ROW)
-    return records.select("file_id", F.col("row_no").cast("long"), "has_property_type", *CELLS)
+    cells = record_cells(file_records(files).where(F.col("row_no") != HEADER_ROW))
+    return cells.select("file_id", F.col("row_no").cast("long"), "has_property_type", *CELLS)
 
 
-def _inspect(files: DataFrame) -> DataFrame:
+def _inspect(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    too_large = F.lit(False) if max_bytes is None else F.octet_length("content") > max_bytes
+    records = F.when(~too_large, csv_records(F.col("content")))
     first_record = F.coalesce(F.get("records", 0), F.lit(""))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     too_long = F.exists("records", lambda record: F.size(csv_fields(record)) > F.size("header"))
     status = (
-        F.when(F.col("missing").isNotNull(), "missing_columns")
+        F.when(F.col("too_large"), "too_large")
+        .when(F.col("missing").isNotNull(), "missing_columns")
         .when(too_long, "malformed")
         .otherwise("ok")
     )
     return (
-        files.select("file_id", csv_records(F.col("content")).alias("records"))
+        files.select("file_id", too_large.alias("too_large"), records.alias("records"))
         .withColumn("header", F.transform(csv_fields(first_record), unquote))
         .withColumn("missing", F.nullif(F.array_join(absent, ", "), F.lit("")))
         .withColumns(

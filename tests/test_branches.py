@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from parcelval.models import forest_groups
-from parcelval.operators import joins, refresh_rule, timeline
+from parcelval.operators import file_cleaning, joins, refresh_rule, timeline
+from parcelval.operators.file_cleaning import CleanedFiles
 from parcelval.plans import branches
 from parcelval.plans.inputs import BranchOffices
 from parcelval.plans.sql import statement
@@ -14,7 +15,7 @@ from parcelval.schema import FEATURES, REQUIRED_COLUMNS, UNIT_PRICE
 from parcelval.settings import DEFAULTS
 from parcelval.sources.delivered_files import check_files, file_listings
 from parcelval.sources.sinks import Table
-from parcelval.sources.tables import small_table
+from parcelval.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.building import (
     at,
@@ -191,7 +192,7 @@ def test_each_sources_forest_is_as_good_as_one_that_tries_every_threshold(spark,
     assert np.median(ratios) == pytest.approx(1, abs=0.03)
 
 
-def test_large_files_are_fitted_in_blocks_or_on_the_whole_cluster(spark, tmp_path, monkeypatch):
+def test_a_large_files_forest_is_fitted_on_the_whole_cluster(spark, tmp_path, monkeypatch):
     files = [delivered_file(size, csv_content(varied_listings(size))) for size in (40, 600)]
     plots = BranchOffices(spark, write_tables(tmp_path, listing_files=files)).cleaned.plots()
 
@@ -202,8 +203,19 @@ def test_large_files_are_fitted_in_blocks_or_on_the_whole_cluster(spark, tmp_pat
         ]
 
     small, large = predictions()
-    for limit, value in (("_DRAWS_PER_BLOCK", 16_000), ("IN_TASK_ROWS", 100)):
-        monkeypatch.setattr(forest_groups, limit, value)
-        same_small, other_large = predictions()
-        assert same_small.tolist() == small.tolist()
-        assert 0 < abs(other_large / large - 1).mean() < 0.02
+    monkeypatch.setattr(forest_groups, "_DRAWS_AT_ONCE", 900)
+    monkeypatch.setattr(forest_groups, "IN_TASK_ROWS", 100)
+    same_small, other_large = predictions()
+    assert same_small == pytest.approx(small, rel=1e-12)
+    assert 0 < abs(other_large / large - 1).mean() < 0.02
+
+
+def test_large_files_are_cleaned_alike_across_tasks(spark, data_dir, folder, monkeypatch):
+    odd = [HEADER + "\n" * 5000, "unfit\n" * 1000, csv_content([listing(0)] * 4000)]
+    files = read_table(spark, data_dir, "listing_files").union(files_frame(spark, odd))
+    in_tasks = CleanedFiles.write(files, folder / "in_tasks")
+    monkeypatch.setattr(file_cleaning, "IN_TASK_BYTES", 5000)
+    monkeypatch.setattr(timeline, "UNCUT_ROWS", 100)
+    across_tasks = CleanedFiles.write(files, folder / "across_tasks")
+    assert_same_rows(across_tasks.outcomes(), in_tasks.outcomes(), tolerance=0)
+    assert_same_rows(across_tasks.plots(), in_tasks.plots(), tolerance=0)

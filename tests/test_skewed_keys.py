@@ -1,6 +1,8 @@
 """The operators that must divide a key which holds a large part of all rows."""
 
+import itertools
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,16 @@ def test_large_keys_are_cut_without_changing_what_is_carried(spark, monkeypatch,
     assert largest[1] == len(rows)
 
 
+def test_ranks_run_on_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "UNCUT_ROWS", 50)
+    rows = events(3000, KEYS, [at(0)], 0)
+    counters = defaultdict(itertools.count)
+    expected = {event: next(counters[key]) for key, _, event, _ in rows}
+    ranked = timeline_of(spark, rows).with_rank("rank")
+    assert ranked.slices > 10
+    assert dict(ranked.rows.select("id", "rank").collect()) == expected
+
+
 @pytest.mark.parametrize("count", [0, 40, 3000])
 def test_small_keys_are_left_whole(spark, monkeypatch, count):
     monkeypatch.setattr(timeline, "UNCUT_ROWS", 50)
