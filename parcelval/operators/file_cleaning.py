@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from parcelval.operators import cleaning
 from parcelval.operators.groups import Groups, LargeGroups, SmallGroups
-from parcelval.operators.joins import fetch
-from parcelval.operators.partitions import task_count, tasks_for
+from parcelval.operators.partitions import tasks_for
 from parcelval.operators.sampling import shuffle_key
 from parcelval.schema import MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
-from parcelval.sources.delivered_files import HEADER_ROW, file_records, record_cells
+from parcelval.sources import delivered_files
 from parcelval.sources.location import Location
 
-IN_TASK_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 32 * 2**20
 _FILE_FIGURES = ("in_range_rows", "p05", "p95", "clean_rows")
 _OUTCOME_DDL = """
@@ -42,13 +40,13 @@ class CleanedFiles:
     def write(
         cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS
     ) -> CleanedFiles:
-        """Clean ``files`` into a new folder; in a single pass, unless some of them are large."""
-        clean_ordinary_files(files, settings).write.parquet(folder.path, partitionBy="kind")
-        cleaned = cls(folder)
-        if (folder / "kind=too_large").exists():
-            large = fetch(files, cleaned._read("too_large", "file_id long"), "file_id")
-            _clean_large_files(large, settings).write.parquet(folder.path, "append", "kind")
-        return cleaned
+        """Clean ``files`` into a new folder, parsing each once for both outcome and plots."""
+        ordinary, large = delivered_files.by_size(files)
+        clean_in_tasks(ordinary, settings).write.parquet(folder.path, partitionBy="kind")
+        if not large.isEmpty():
+            rows = _clean(delivered_files.spread_records(large), LargeGroups("file_id"), settings)
+            rows.write.parquet(folder.path, mode="append", partitionBy="kind")
+        return cls(folder)
 
     def outcomes(self) -> DataFrame:
         """One row per file with its own trim bounds and row counts.
@@ -71,29 +69,23 @@ class CleanedFiles:
         return rows.where(F.col("kind") == kind).drop("kind")
 
 
-def clean_ordinary_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rows of ``kind`` outcome or plot; a file beyond ``IN_TASK_BYTES`` gives one of too_large."""
+def clean_in_tasks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The outcomes and plots of files of ordinary size, told apart by their ``kind``."""
     by_file = files.repartition(tasks_for(files, _BYTES_PER_TASK), "file_id")
-    return _clean(file_records(by_file, IN_TASK_BYTES), SmallGroups("file_id"), settings)
-
-
-def _clean_large_files(files: DataFrame, settings: Settings) -> DataFrame:
-    records = file_records(files).repartition(task_count(files.sparkSession), "file_id", "row_no")
-    return _clean(records, LargeGroups("file_id"), settings)
+    return _clean(delivered_files.file_records(by_file), SmallGroups("file_id"), settings)
 
 
 def _clean(records: DataFrame, per_file: Groups, settings: Settings) -> DataFrame:
-    cells = record_cells(records)
-    is_header = F.col("row_no") == HEADER_ROW
+    cells = delivered_files.record_cells(records)
+    is_header = F.col("row_no") == delivered_files.HEADER_ROW
     in_range = cleaning.is_land(cells) & cleaning.is_complete() & cleaning.is_in_range(settings)
     rows = cleaning.parse(cells).where(is_header | in_range)
     rows = _split(_trim(rows, per_file, settings), per_file, settings)
 
     verdict, enough = F.col("status"), F.col("clean_rows") >= settings.min_rows
-    kind = F.when(verdict == "too_large", verdict).when(is_header, "outcome").otherwise("plot")
     status = F.when(verdict != "ok", verdict).when(enough, "usable").otherwise("too_few_rows")
     return rows.where(is_header | (enough & ~F.col("dropped"))).select(
-        kind.alias("kind"),
+        F.when(is_header, "outcome").otherwise("plot").alias("kind"),
         "file_id",
         status.alias("status"),
         *[F.when(verdict == "ok", F.col(name)).alias(name) for name in _FILE_FIGURES],

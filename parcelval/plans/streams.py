@@ -35,7 +35,7 @@ def _run(
     folder = output_folder(table.spark, out)
     declared = StructType.fromDDL(TABLES[table.name.removesuffix(".parquet")])
     schema = StructType([field for field in declared if field.name not in _UNUSED_COLUMNS])
-    catch_up(job(arrivals(table, schema, folder), *inputs, folder))
+    catch_up(table.spark, job(arrivals(table, schema, folder), *inputs, folder))
     return folder
 
 

@@ -9,10 +9,18 @@ from parcelval.schema import REQUIRED_COLUMNS
 
 CELLS = ("property_type", *REQUIRED_COLUMNS)
 HEADER_ROW = 0
+# One task does all the work on a file of up to this size.
+IN_TASK_BYTES = 16 * 2**20
 
 _PER_FILE = ("file_id", "status", "has_property_type")
 
 
+def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary files, and those beyond ``IN_TASK_BYTES``."""
+    large = F.octet_length("content") > IN_TASK_BYTES
+    return files.where(~large), files.where(large)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """One verdict per file: ``status``, the ``missing`` names and ``has_property_type``.
 
@@ -22,20 +30,24 @@ def check_files(files: DataFrame) -> DataFrame:
     return _inspect(files).select("file_id", "status", "missing", "has_property_type")
 
 
-def file_records(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def file_records(files: DataFrame) -> DataFrame:
     """The text of every ``record`` of every fit file, with the ``places`` of the wanted columns.
 
     ``row_no`` counts the records from 1. Each file, fit or not, also gives a row numbered
-    ``HEADER_ROW`` that has its ``status``, so files without records stay visible. A file of more
-    than ``max_bytes`` is not read and gets the status ``too_large``.
+    ``HEADER_ROW`` that has its ``status``, so files without records stay visible.
     """
     records = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(F.lit("")))
     # Zero-based; -1, at which ``get`` finds nothing, where the header lacks the name.
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in CELLS])
-    headed = _inspect(files, max_bytes).withColumn("places", places)
+    headed = _inspect(files).withColumn("places", places)
     return headed.select(*_PER_FILE, "places", F.posexplode(records).alias("row_no", "record"))
 
 
+def spread_records(files: DataFrame) -> DataFrame:
+    """``file_records``, dealt out to all tasks before any further work is done on them."""
+    return file_records(files).repartition("file_id", "row_no")
+
+
 def record_cells(records: DataFrame) -> DataFrame:
     """Turn the rows of ``file_records`` into raw ``CELLS``.
 
@@ -52,24 +64,23 @@ def record_cells(records: DataFrame) -> DataFrame:
 
 def file_listings(files: DataFrame) -> DataFrame:
     """The records of all fit files as raw listings, keyed by ``file_id`` and ``row_no``."""
-    cells = record_cells(file_records(files).where(F.col("row_no") != HEADER_ROW))
+    ordinary, large = by_size(files)
+    records = file_records(ordinary).union(spread_records(large))
+    cells = record_cells(records.where(F.col("row_no") != HEADER_ROW))
     return cells.select("file_id", F.col("row_no").cast("long"), "has_property_type", *CELLS)
 
 
-def _inspect(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    too_large = F.lit(False) if max_bytes is None else F.octet_length("content") > max_bytes
-    records = F.when(~too_large, csv_records(F.col("content")))
+def _inspect(files: DataFrame) -> DataFrame:
     first_record = F.coalesce(F.get("records", 0), F.lit(""))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     too_long = F.exists("records", lambda record: F.size(csv_fields(record)) > F.size("header"))
     status = (
-        F.when(F.col("too_large"), "too_large")
-        .when(F.col("missing").isNotNull(), "missing_columns")
+        F.when(F.col("missing").isNotNull(), "missing_columns")
         .when(too_long, "malformed")
         .otherwise("ok")
     )
     return (
-        files.select("file_id", too_large.alias("too_large"), records.alias("records"))
+        files.select("file_id", csv_records(F.col("content")).alias("records"))
         .withColumn("header", F.transform(csv_fields(first_record), unquote))
         .withColumn("missing", F.nullif(F.array_join(absent, ", "), F.lit("")))
         .withColumns(

@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Each takes streaming DataFrames and a folder, and returns a writer on which the caller sets a
-trigger and calls ``start``. The checkpoint lies in the same folder as the results, and every write
-can be repeated without harm, so a job that is started again goes on where it stopped.
+Each takes streaming DataFrames and a folder, and returns a writer to give a trigger and pass to
+``batches.start``. The checkpoint lies in the same folder as the results, and every write can be
+repeated without harm, so a job that is started again goes on where it stopped.
 
 None uses a watermark: a row counts however late it comes.
 """

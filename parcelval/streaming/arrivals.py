@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from parcelval.operators.partitions import task_count
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
 from parcelval.sources.workspace import scratch, short_lived_scratch
+from parcelval.streaming.batches import start
 
 # A backlog is worked off in this many batches or more, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
@@ -38,9 +39,9 @@ def _cut(rows: DataFrame, folder: Location) -> None:
     rows.write.option("maxRecordsPerFile", size).parquet(folder.path)
 
 
-def catch_up(job: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Start a job, let it handle all that has arrived since it last ran, and stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(spark, job.trigger(availableNow=True)).awaitTermination()
 
 
 def replay_by_clock(
@@ -57,7 +58,7 @@ def replay_by_clock(
         _write_periods(events, time, waiting)
         inbox.make_folder()
         reader = spark.readStream.schema(events.schema)
-        query = job(reader.parquet(inbox.path, recursiveFileLookup=True)).start()
+        query = start(spark, job(reader.parquet(inbox.path, recursiveFileLookup=True)))
         try:
             for name in sorted(name for name in waiting.names() if name.startswith("period=")):
                 if not (waiting / name).move_to(inbox / name):

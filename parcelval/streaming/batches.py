@@ -1,14 +1,38 @@
-"""The two kinds of stream writer that the jobs are made of."""
+"""The two kinds of stream writer that the jobs are made of, and how they are started."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import KeyedTable
 from parcelval.sources.workspace import short_lived_scratch
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state on disk, one part per core, unless the session says otherwise.
+
+    Some jobs remember every request id, which executor memory must not limit. A stream keeps the
+    settings of its first start, and the session gets its own back.
+    """
+    preferred = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    unset = [name for name in preferred if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, preferred[name])
+        return job.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def for_each_batch(
     stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], None]

@@ -18,7 +18,7 @@ from parcelval.schema import FEATURES, LINEAR
 from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import Table, source_table
-from parcelval.sources.workspace import materialize, scratch
+from parcelval.sources.workspace import materialize, scratch, write_rows
 from parcelval.streaming.batches import for_each_batch
 
 
@@ -51,7 +51,8 @@ def serve_branches(
     log, quotes = Table(out / "checks"), Table(out / "quotes")
 
     def serve(batch: DataFrame, number: int) -> None:
-        events = materialize(batch)
+        # Read back in the caller's session: that of a stateful stream has no adaptive execution.
+        events = write_rows(batch, scratch(out.spark))
         new_checks = events.where("check_id IS NOT NULL").select(*checks.columns)
         new_requests = events.where("request_id IS NOT NULL")
         models = _fit_new_files(new_checks, read_files(), Table(out / "models"), settings)

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from parcelval.models import forest_groups
-from parcelval.operators import file_cleaning, joins, refresh_rule, timeline
+from parcelval.operators import joins, refresh_rule, timeline
 from parcelval.operators.file_cleaning import CleanedFiles
 from parcelval.plans import branches
 from parcelval.plans.inputs import BranchOffices
 from parcelval.plans.sql import statement
 from parcelval.schema import FEATURES, REQUIRED_COLUMNS, UNIT_PRICE
 from parcelval.settings import DEFAULTS
+from parcelval.sources import delivered_files
 from parcelval.sources.delivered_files import check_files, file_listings
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_table, small_table
@@ -214,8 +215,14 @@ def test_large_files_are_cleaned_alike_across_tasks(spark, data_dir, folder, mon
     odd = [HEADER + "\n" * 5000, "unfit\n" * 1000, csv_content([listing(0)] * 4000)]
     files = read_table(spark, data_dir, "listing_files").union(files_frame(spark, odd))
     in_tasks = CleanedFiles.write(files, folder / "in_tasks")
-    monkeypatch.setattr(file_cleaning, "IN_TASK_BYTES", 5000)
+    monkeypatch.setattr(delivered_files, "IN_TASK_BYTES", 5000)
     monkeypatch.setattr(timeline, "UNCUT_ROWS", 100)
     across_tasks = CleanedFiles.write(files, folder / "across_tasks")
     assert_same_rows(across_tasks.outcomes(), in_tasks.outcomes(), tolerance=0)
     assert_same_rows(across_tasks.plots(), in_tasks.plots(), tolerance=0)
+
+
+def test_large_files_are_ingested_alike_across_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(delivered_files, "IN_TASK_BYTES", 5000)
+    expected = run_sql(statement("ingest_listing_files"), data_dir)
+    assert_same_rows(branches.ingest_listing_files(spark, data_dir), expected)

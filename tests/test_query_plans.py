@@ -7,7 +7,7 @@ import re
 import pytest
 
 from parcelval.operators import cleaning
-from parcelval.operators.file_cleaning import clean_ordinary_files
+from parcelval.operators.file_cleaning import clean_in_tasks
 from parcelval.operators.pricing import quotes_and_rejections
 from parcelval.plans import sessions, training, valuation
 from parcelval.plans.inputs import validated_requests
@@ -57,4 +57,4 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_data_dir, job):
 
 
 def test_all_files_are_cleaned_with_one_shuffle(spark, small_data_dir):
-    assert shuffles(clean_ordinary_files(read_table(spark, small_data_dir, "listing_files"))) == 1
+    assert shuffles(clean_in_tasks(read_table(spark, small_data_dir, "listing_files"))) == 1

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from parcelval.models.linear import LinearModel
 from parcelval.operators.cleaning import Trim
@@ -13,8 +14,7 @@ from parcelval.schema import FOREST, LINEAR, TABLES
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable
 from parcelval.sources.tables import small_table, standard_districts
-from parcelval.streaming import branches, listings, requests
-from parcelval.streaming.arrivals import catch_up
+from parcelval.streaming import arrivals, branches, listings, requests
 from tests.building import (
     arrow_table,
     at,
@@ -47,6 +47,10 @@ class Inbox:
         pq.write_table(arrow_table(self._table, list(rows)), file)
 
 
+def catch_up(job) -> None:
+    arrivals.catch_up(SparkSession.active(), job)
+
+
 @pytest.fixture
 def break_off(monkeypatch):
     """Start a job and break it off when one table has changed but the batch is not yet done."""
@@ -108,6 +112,14 @@ def test_every_request_is_answered_once(spark, tmp_path, districts, out, break_o
     ]
 
 
+def test_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, tmp_path, districts, out):
+    inbox, before = Inbox(spark, tmp_path, "quote_requests"), spark.conf.getAll
+    inbox.deliver(request(1))
+    catch_up(requests.answer_requests(inbox.stream, districts, MODELS, out))
+    assert any(Path(out.path).rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_late_quote_takes_its_place_in_history(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
     job = requests.keep_histories(inbox.stream, districts, MODELS[LINEAR], out)
