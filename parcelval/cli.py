@@ -1,16 +1,21 @@
-"""The command line: list the jobs, run one, or refresh a release from CSV listings."""
+"""The command line: run jobs on a data folder, or keep a release fresh and quote from it."""
 
 import argparse
 import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
 from parcelval.catalog import jobs
 from parcelval.errors import NothingPublished, UnusableListings
-from parcelval.plans.release import refresh
+from parcelval.plans.release import Release, refresh
+from parcelval.schema import TABLES
 from parcelval.session import start_session
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import PublishedTable, Table
+from parcelval.sources.tables import standard_districts
 from parcelval.sources.workspace import STORE_SETTING
 
 
@@ -19,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)
-    except (UnusableListings, NothingPublished) as error:
+    except (UnusableListings, NothingPublished, AnalysisException) as error:
         print(f"parcelval: {error}", file=sys.stderr)
         return 1
 
@@ -33,21 +38,29 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of input tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", help="folder with listings.parquet and the other tables")
-    run.add_argument("--out", help="folder to publish the result in")
     run.add_argument("--store", help="folder in which runs share cleaned tables and saved models")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", help="print the current version of a published table")
     show.add_argument("folder")
-    show.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     show.set_defaults(command=_show)
 
     renew = commands.add_parser("refresh", help="refit and republish if CSV listings have changed")
     renew.add_argument("source", help="CSV file of listings, or a folder of them")
-    renew.add_argument("out", help="folder to publish models and report in")
-    renew.add_argument("--districts", help="Parquet table to use instead of the standard districts")
+    renew.add_argument("releases", help="folder to publish models and report in")
     renew.set_defaults(command=_refresh)
+
+    quote = commands.add_parser("quote", help="price requests with the current release")
+    quote.add_argument("requests", help="Parquet table of requests")
+    quote.add_argument("releases", help="folder that training or refresh has published in")
+    quote.set_defaults(command=_quote)
+
+    for command in (run, quote):
+        command.add_argument("--out", help="folder to publish the result in")
+    for command in (run, show, quote):
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    for command in (renew, quote):
+        command.add_argument("--districts", help="Parquet table that replaces the standard ones")
     return parser
 
 
@@ -62,24 +75,38 @@ def _run(arguments: argparse.Namespace) -> int:
     if arguments.store:
         spark.conf.set(STORE_SETTING, arguments.store)
     if "out" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data_dir, out=arguments.out)
-    else:
-        result = job(spark, arguments.data_dir)
-        if arguments.out:
-            result = Table(Location(spark, arguments.out)).replace(result)
-    result.show(arguments.show, truncate=40)
-    return 0
+        return _print(job(spark, arguments.data_dir, out=arguments.out), arguments)
+    return _print(_published(job(spark, arguments.data_dir), arguments.out), arguments)
 
 
 def _show(arguments: argparse.Namespace) -> int:
-    table = PublishedTable(Location(start_session(), arguments.folder))
-    table.read().show(arguments.show, truncate=40)
-    return 0
+    return _print(PublishedTable(Location(start_session(), arguments.folder)).read(), arguments)
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
     spark = start_session()
-    districts = spark.read.parquet(arguments.districts) if arguments.districts else None
-    outcome = refresh(spark, arguments.source, arguments.out, districts)
+    outcome = refresh(spark, arguments.source, arguments.releases, _districts(spark, arguments))
     print(outcome.action)
     return 1 if outcome.error else 0
+
+
+def _quote(arguments: argparse.Namespace) -> int:
+    spark = start_session()
+    release = Release.current(spark, arguments.releases)
+    requests = spark.read.schema(TABLES["quote_requests"]).parquet(arguments.requests)
+    answers = release.answer(requests, _districts(spark, arguments))
+    return _print(_published(answers, arguments.out), arguments)
+
+
+def _districts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    path = arguments.districts
+    return spark.read.parquet(path) if path else standard_districts(spark)
+
+
+def _published(rows: DataFrame, out: str | None) -> DataFrame:
+    return Table(Location(rows.sparkSession, out)).replace(rows) if out else rows
+
+
+def _print(rows: DataFrame, arguments: argparse.Namespace) -> int:
+    rows.show(arguments.show, truncate=40)
+    return 0

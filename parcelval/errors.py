@@ -26,8 +26,8 @@ class TooFewRows(UnusableListings):
 class NothingPublished(LookupError):
     """A folder that was to be read has no finished version."""
 
-    def __init__(self, folder: str):
-        super().__init__(f"Nothing has been published in {folder}")
+    def __init__(self, what: str, folder: str):
+        super().__init__(f"No {what} has been published in {folder}")
 
 
 class ConcurrentUpdate(RuntimeError):

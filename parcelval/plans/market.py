@@ -18,7 +18,7 @@ from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.fingerprint import fingerprint
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
-from parcelval.sources.tables import read_listings, table_location
+from parcelval.sources.tables import listings_location, read_listings
 from parcelval.sources.workspace import store, write_rows
 
 CLEAN_COLUMNS = ("listing_id", "district", *NUMBERS)
@@ -44,7 +44,7 @@ class Market:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Market:
         """The market of a data folder. Any change to its listing files starts a new one."""
-        version = fingerprint(table_location(spark, data_dir, "listings"), settings)
+        version = fingerprint(listings_location(spark, data_dir), settings)
         folder = store(spark) / "markets" / version
         return cls(lambda: read_listings(spark, data_dir), folder, settings)
 

@@ -31,5 +31,15 @@ class Settings:
     # Trees choose among this many intervals per feature.
     max_bins: int = 32
 
+    def __post_init__(self) -> None:
+        low, high = self.trim_quantiles
+        if not 0 <= low <= high <= 1:
+            raise ValueError("trim_quantiles must be two ascending fractions")
+        if not 0 < self.test_share < 1:
+            raise ValueError("test_share must leave both training and test rows")
+        # These two bound the size of a forest and of its table of prices.
+        if not (0 <= self.max_depth <= 12 and 2 <= self.max_bins <= 64):
+            raise ValueError("max_depth may be 0 to 12, and max_bins 2 to 64")
+
 
 DEFAULTS = Settings()

@@ -70,10 +70,10 @@ class Publication:
 
     def current(self) -> Location:
         """The folder that was published last."""
-        version = self.latest()
-        if not version.number:
-            raise NothingPublished(self.root.path)
-        return self.root / version.note["folder"]
+        note = self.latest().note
+        if "folder" not in note:
+            raise NothingPublished("release", self.root.path)
+        return self.root / note["folder"]
 
     def current_or_publish(self, write: Callable[[Location], object]) -> Location:
         """The current folder; ``write`` runs only if there is none yet."""

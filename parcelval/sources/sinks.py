@@ -32,8 +32,8 @@ class PublishedTable:
     def read(self) -> DataFrame:
         """The rows as they stand now. Later changes do not affect the returned frame."""
         note = self._versions.latest().note
-        if not note:
-            raise NothingPublished(self.root.path)
+        if "parts" not in note:
+            raise NothingPublished("table", self.root.path)
         notes = [*map(self._versions.note, note.get("continues", [])), note]
         return self._read(note["columns"], (part for x in notes for part in x["parts"].values()))
 

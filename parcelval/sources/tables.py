@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelval.schema import TABLES
+from parcelval.sources.csv_export import read_listing_export
 from parcelval.sources.location import Location
 
 # The districts that are served unless a table says otherwise: name, code and display label.
@@ -32,9 +33,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_location(spark, data_dir, name).path)
 
 
+def listings_location(spark: SparkSession, data_dir: str) -> Location:
+    """The listings of a data folder: its Parquet table, or else a CSV export, ``listings.csv``."""
+    table = table_location(spark, data_dir, "listings")
+    export = Location(spark, str(data_dir)) / "listings.csv"
+    return export if not table.exists() and export.exists() else table
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listings with the columns that they really have, so that absent ones are noticed."""
-    return spark.read.parquet(table_location(spark, data_dir, "listings").path)
+    source = listings_location(spark, data_dir)
+    if source.name.endswith(".csv"):
+        return read_listing_export(source)
+    return spark.read.parquet(source.path)
 
 
 def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from parcelval.sources.location import Location
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a task that fails.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -105,6 +105,14 @@ def test_saved_cleaning_is_reused_only_under_the_same_settings(spark, tmp_path,
     assert Market.open(spark, data).clean.count() == 37
 
 
+@pytest.mark.parametrize(
+    "change", [{"trim_quantiles": (0.9, 0.1)}, {"test_share": 1}, {"max_bins": 256}]
+)
+def test_impossible_settings_are_refused(change):
+    with pytest.raises(ValueError, match=next(iter(change))):
+        Settings(**change)
+
+
 def test_the_quarantine_has_the_raw_cells(spark, tmp_path, folder):
     data = write_tables(tmp_path, listings=[listing(1), listing(2, area_m2="90 m2")])
     listings.listing_rejects(spark, data, out=(folder / "quarantine").path)

@@ -36,3 +36,8 @@ def test_models_are_saved_in_the_named_store(tmp_path, set_option):
 def test_unusable_listings_are_explained_in_one_line(tmp_path, capsys):
     assert main(["run", "linear_fit", write_tables(tmp_path, listings=[listing(1)])]) == 1
     assert "at least 20 are needed" in capsys.readouterr().err
+
+
+def test_an_absent_table_is_named(tmp_path, capsys):
+    assert main(["run", "linear_fit", str(tmp_path)]) == 1
+    assert "listings.parquet" in capsys.readouterr().err

@@ -6,8 +6,10 @@ import pytest
 
 from parcelval.errors import MissingColumns
 from parcelval.operators.cleaning import in_range_listings
+from parcelval.plans.statistics import district_report
 from parcelval.schema import REQUIRED_COLUMNS
 from parcelval.sources.csv_export import read_listing_export, write_listing_export
+from parcelval.sources.tables import read_listings
 from tests.building import csv_content, frame, listing, varied_listings
 from tests.comparing import assert_same_rows, by_key
 
@@ -52,6 +54,12 @@ def test_each_file_is_read_by_its_own_header(tmp_path, folder):
     assert sorted(by_key(in_range_listings(raw), "listing_id")) == [2, 3, 4]
 
 
+def test_jobs_give_the_same_results_from_an_export_without_ids(spark, small_data_dir, folder):
+    listings = read_listings(spark, small_data_dir).drop("listing_id")
+    write_listing_export(listings.repartition(3), folder / "listings.csv")
+    assert_same_rows(district_report(spark, folder.path), district_report(spark, small_data_dir))
+
+
 def test_one_file_without_required_columns_fails_the_read(tmp_path, folder):
     (tmp_path / "good.csv").write_text(csv_content([listing(1)]))
     (tmp_path / "bad.csv").write_text(csv_content([listing(2)], REQUIRED_COLUMNS[2:]))

@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from parcelval.models import bagging
 from parcelval.models.bagging import fit_forest
@@ -121,6 +122,20 @@ def test_the_forest_does_not_depend_on_how_rows_are_divided(spark, market, monke
         np.testing.assert_array_equal(values, getattr(second.trees, name))
 
 
+def test_the_forest_is_the_same_when_tasks_fail_halfway_and_are_retried(market, monkeypatch):
+    undisturbed, tally = fit_forest(market.train, FEW_TREES), bagging._Bagging.tally
+
+    def tally_and_fail_once(self, batches):
+        for message in tally(self, batches):
+            yield message
+            if TaskContext.get().partitionId() < 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost for the test")
+
+    monkeypatch.setattr(bagging._Bagging, "tally", tally_and_fail_once)
+    retried = fit_forest(market.train, FEW_TREES)
+    np.testing.assert_array_equal(retried.trees.mean, undisturbed.trees.mean)
+
+
 @pytest.mark.parametrize(
     "plots",
     [

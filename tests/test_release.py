@@ -14,7 +14,7 @@ from tests.building import csv_content, request, varied_listings, write_tables
 from tests.comparing import assert_same_rows
 
 
-def test_training_saves_models_that_outlast_a_failed_run(spark, tmp_path, monkeypatch):
+def test_training_saves_models_that_outlast_a_failed_run(spark, tmp_path, monkeypatch, capsys):
     out = str(tmp_path / "releases")
     data = write_tables(tmp_path, listings=varied_listings(300), quote_requests=[request(1)])
     metrics = train_and_compare_models(spark, data, out)
@@ -31,6 +31,9 @@ def test_training_saves_models_that_outlast_a_failed_run(spark, tmp_path, monkey
     assert current.loss_history().count() == 3000
     assert current.models()[LINEAR].train_count == 216
     assert current.models()[FOREST].nodes().where("node = 1").count() == 400
+    assert cli.main(["quote", str(tmp_path / "quote_requests.parquet"), out]) == 0
+    assert "Linear Regression" in capsys.readouterr().out
+    assert cli.main(["show", out]) == 1
 
 
 def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path, monkeypatch):
