@@ -15,6 +15,8 @@ from parcelval.operators.timeline import Timeline
 from parcelval.schema import FEATURES, TOTAL_PRICE, UNIT_PRICE
 from parcelval.sources.workspace import materialize
 
+_COUNTS = ("check_count", "fit_count", "failed_count")
+
 
 def mark_fittable(checks: DataFrame, usable_files: DataFrame) -> DataFrame:
     """Add ``fittable``: the check found a modification time and one of the ``usable_files``."""
@@ -28,7 +30,7 @@ def check_history(marked_checks: DataFrame) -> DataFrame:
 
     The rule reads like a loop but needs none. After a fittable check the stored time is that
     check's own, whether it refitted or reused, and no other check changes it. So each check only
-    has to know the last fittable one before it.
+    has to know the last fittable one before it. Three counts say what it adds to its source.
     """
     fittable, modified = F.col("fittable"), F.col("modified_at")
     action = F.when(modified == F.col("stored"), "reuse").when(fittable, "fit").otherwise("failed")
@@ -40,34 +42,53 @@ def check_history(marked_checks: DataFrame) -> DataFrame:
         .with_previous("earlier_fit", fit)
         .with_column("model", F.coalesce(fit, "earlier_fit"))
     )
-    return timeline.rows.selectExpr(
-        "check_id",
+    rows = timeline.rows.withColumns(
+        {
+            "check_count": F.lit(1),
+            "fit_count": (F.col("action") == "fit").cast("int"),
+            "failed_count": (F.col("action") == "failed").cast("int"),
+        }
+    )
+    if "settled" in rows.columns:
+        rows = rows.withColumns({x: F.coalesce(f"settled.{x}", x) for x in ("action", *_COUNTS)})
+    return rows.selectExpr(
         "source_id",
         "checked_at",
+        "check_id",
         "action",
         "model.file_id AS model_file_id",
         "model.modified_at AS model_modified_at",
+        *_COUNTS,
     )
 
 
 def source_states(history: DataFrame) -> DataFrame:
-    """One row per source: how its checks went, and where the last of them left it."""
+    """One row per source: how its checks went, which was the last, and where that left it."""
     last = F.struct("checked_at", "check_id", "action", "model_file_id", "model_modified_at")
     return (
         history.groupBy("source_id")
-        .agg(
-            F.count("*").alias("check_count"),
-            F.count_if(F.col("action") == "fit").alias("fit_count"),
-            F.count_if(F.col("action") == "failed").alias("failed_count"),
-            F.max(last).alias("last"),
-        )
-        .selectExpr(
-            "* EXCEPT (last)",
-            "last.action AS last_action",
-            "last.model_file_id",
-            "last.model_modified_at",
-        )
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max(last).alias("last"))
+        .select("source_id", *_COUNTS, "last.*")
+        .withColumnRenamed("action", "last_action")
+    )
+
+
+def continuing(states: DataFrame, later_checks: DataFrame) -> DataFrame:
+    """Input for ``check_history`` in which each source's state stands for its earlier checks.
+
+    A state poses as a check that found the stored model's file, and brings its own action and
+    counts along as ``settled``.
+    """
+    posing = states.select(
+        "source_id",
+        "checked_at",
+        "check_id",
+        F.col("model_file_id").alias("file_id"),
+        F.col("model_modified_at").alias("modified_at"),
+        F.isnotnull("model_file_id").alias("fittable"),
+        F.struct(F.col("last_action").alias("action"), *_COUNTS).alias("settled"),
     )
+    return posing.unionByName(later_checks, allowMissingColumns=True)
 
 
 def quote_as_of(requests: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def stream_source_refresh(spark: SparkSession, data_dir: str, out: str | None =
     """Follow file checks as they arrive, keeping which file each source's model stands on."""
     checks = table_location(spark, data_dir, "source_checks")
     usable = BranchOffices(spark, data_dir).cleaned.usable()
-    return PublishedTable(_run(branches.follow_checks, checks, out, usable) / "sources").read()
+    folder = _run(branches.follow_checks, checks, out, usable)
+    return PublishedTable(folder / "sources").read().drop("checked_at", "check_id")
 
 
 def stream_quotes_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

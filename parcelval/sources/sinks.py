@@ -64,10 +64,14 @@ class Table(PublishedTable):
         """Make ``rows`` the whole table, noting ``facts`` with them, and return them, read back."""
         columns, part = rows.schema.toDDL(), self._write(rows)
         replaced = _parts(self._versions.latest())
-        self._versions.commit({"columns": columns, "parts": {"all": part}, **facts})
+        self._versions.commit({"columns": columns, "parts": {"all": part}, "facts": facts})
         self._expire([part], replaced.values())
         return self._read(columns, [part])
 
+    def facts(self) -> dict:
+        """What was noted with the current rows."""
+        return self._versions.latest().note.get("facts", {})
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch and return it, read back. Repeating the last number replaces that batch."""
         before = self._versions.latest()

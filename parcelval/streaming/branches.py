@@ -1,8 +1,4 @@
-"""Jobs on a stream of checks of the branch offices' files.
-
-A late check can change what every later check of its source did. So all checks are kept in a log,
-and a batch replays the log for just those sources that it concerns.
-"""
+"""Jobs on a stream of checks of the branch offices' files."""
 
 from collections.abc import Callable
 
@@ -12,23 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from parcelval.models.linear_groups import fit_each
 from parcelval.operators import refresh_rule
 from parcelval.operators.file_cleaning import CleanedFiles
-from parcelval.operators.joins import fetch, lookup
+from parcelval.operators.joins import fetch
 from parcelval.operators.requests import accepted, validate
 from parcelval.schema import FEATURES, LINEAR
 from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import Table, source_table
-from parcelval.sources.workspace import materialize, scratch, write_rows
+from parcelval.sources.workspace import scratch, write_rows
 from parcelval.streaming.batches import for_each_batch
+from parcelval.streaming.check_log import CheckLog
 
 
 def follow_checks(checks: DataFrame, usable_files: DataFrame, out: Location) -> DataStreamWriter:
     """Keep in ``out/sources`` how each source's checks went and which file its model stands on."""
-    log, states = Table(out / "checks"), source_table(out / "sources")
+    log, states = CheckLog(out), source_table(out / "sources")
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived = log.append(batch, number)
-        states.upsert(refresh_rule.source_states(_history_for(arrived, log)), ["source_id"])
+        states.upsert(refresh_rule.source_states(log.add(batch, number)), ["source_id"])
 
     return for_each_batch(refresh_rule.mark_fittable(checks, usable_files), out, update)
 
@@ -48,7 +44,7 @@ def serve_branches(
     request is priced with the model in force at its time, by the checks known so far. A quote that
     has been given stands, even if an earlier check arrives after it.
     """
-    log, quotes = Table(out / "checks"), Table(out / "quotes")
+    log, quotes = CheckLog(out), Table(out / "quotes")
 
     def serve(batch: DataFrame, number: int) -> None:
         # Read back in the caller's session: that of a stateful stream has no adaptive execution.
@@ -56,8 +52,7 @@ def serve_branches(
         new_checks = events.where("check_id IS NOT NULL").select(*checks.columns)
         new_requests = events.where("request_id IS NOT NULL")
         models = _fit_new_files(new_checks, read_files(), Table(out / "models"), settings)
-        log.append(refresh_rule.mark_fittable(new_checks, models), number)
-        history = _history_for(new_requests, log)
+        history = log.add(refresh_rule.mark_fittable(new_checks, models), number, new_requests)
         quotes.append(refresh_rule.quote_as_of(new_requests, history, models), number)
 
     asked = accepted(validate(requests, districts), LINEAR)
@@ -65,12 +60,6 @@ def serve_branches(
     return for_each_batch(asked.unionByName(checks, allowMissingColumns=True), out, serve)
 
 
-def _history_for(rows: DataFrame, log: Table) -> DataFrame:
-    """The whole check history of the sources that occur in ``rows``."""
-    sources = rows.select("source_id").distinct()
-    return refresh_rule.check_history(materialize(lookup(log.read(), sources, "source_id", "semi")))
-
-
 def _fit_new_files(
     checks: DataFrame, files: DataFrame, fits: Table, settings: Settings
 ) -> DataFrame:
@@ -81,9 +70,10 @@ def _fit_new_files(
     unseen = checks.select("file_id").distinct()
     if batch := fits.version():
         unseen = unseen.join(fits.read(), "file_id", "anti")
-    new_files = fetch(files, unseen, "file_id")
-    cleaned = CleanedFiles.write(new_files, scratch(fits.root.spark), settings)
-    models = fit_each(cleaned.plots().where("NOT is_test"), "file_id", settings=settings)
-    outcomes = cleaned.outcomes().select("file_id", "status")
-    fits.append(outcomes.join(models, "file_id", "left"), batch)
+    if not batch or not unseen.isEmpty():
+        new_files = fetch(files, unseen, "file_id")
+        cleaned = CleanedFiles.write(new_files, scratch(fits.root.spark), settings)
+        models = fit_each(cleaned.plots().where("NOT is_test"), "file_id", settings=settings)
+        outcomes = cleaned.outcomes().select("file_id", "status")
+        fits.append(outcomes.join(models, "file_id", "left"), batch)
     return fits.read().where("status = 'usable'")

@@ -8,7 +8,6 @@ from parcelval.plans import listings, steps
 from parcelval.plans.market import Market
 from parcelval.schema import UNIT_PRICE
 from parcelval.settings import Settings
-from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import Table
 from tests.building import arrow_table, frame, listing, write_tables
 from tests.comparing import by_key, records
@@ -141,7 +140,7 @@ def test_estimated_percentiles_are_close_in_rank(spark, data_dir):
 
 def test_estimated_cleaning_publishes_the_kept_rows_and_its_bounds(spark, data_dir, folder):
     rows = records(listings.approx_clean_listings(spark, data_dir, folder.path))
-    trim = Publication(folder).latest().note["trim"]
+    trim = Table(folder).facts()["trim"]
     prices = np.array([row[UNIT_PRICE] for row in rows])
     assert_close_in_rank(trim["low"], 5, prices)
     assert_close_in_rank(trim["high"], 95, prices)

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, second deliveries, restarts and repeated batches."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from parcelval.models.linear import LinearModel
+from parcelval.operators import refresh_rule
 from parcelval.operators.cleaning import Trim
 from parcelval.plans import quotes, sessions, statistics, streams, training
 from parcelval.schema import FOREST, LINEAR, TABLES
 from parcelval.sources.publication import Publication
-from parcelval.sources.sinks import PublishedTable
+from parcelval.sources.sinks import PublishedTable, Table
 from parcelval.sources.tables import small_table, standard_districts
 from parcelval.streaming import arrivals, branches, listings, requests
 from tests.building import (
@@ -222,12 +224,31 @@ def test_a_late_check_changes_what_later_checks_did(spark, tmp_path, out, break_
     inbox.deliver(check(7, 2, modified=3, checked_at=at(4)))
     break_off(job)
     catch_up(job)
-    assert stored(out / "sources", "*") == [
+    assert stored(out / "sources", "* EXCEPT (checked_at, check_id)") == [
         (1, 2, 1, 0, "reuse", 2, at(3)),
         (2, 1, 0, 1, "failed", None, None),
     ]
 
 
+def test_old_checks_are_settled_and_reopened_for_a_very_late_one(spark, tmp_path, out):
+    inbox, chance = Inbox(spark, tmp_path, "source_checks"), random.Random(4)
+    usable = small_table(spark, [(1,), (2,)], "file_id long")
+    job = branches.follow_checks(inbox.stream, usable, out)
+    checks, horizons = [], []
+    for day in (0, 200, 400, 100, 600):
+        for _ in range(12):
+            found = chance.choice([1, 2, 9]), chance.choice([None, 1, 2])
+            seen = {"source_id": chance.randrange(6), "checked_at": at(day * DAY)}
+            checks.append(check(len(checks), *found, **seen))
+        inbox.deliver(*checks[-12:])
+        catch_up(job)
+        horizons.append(Table(out / "settled").facts()["horizon"] - at(0).toordinal())
+        marked = refresh_rule.mark_fittable(frame(spark, "source_checks", checks), usable)
+        expected = refresh_rule.source_states(refresh_rule.check_history(marked))
+        assert_same_rows(PublishedTable(out / "sources").read(), expected)
+    assert horizons == [-30, 170, 370, 70, 570]
+
+
 def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out, break_off):
     def one_price(file_id, price):
         return delivered_file(file_id, csv_content([listing(0, price_per_m2_million=price)] * 20))
@@ -251,6 +272,8 @@ def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out,
         service.processAllAvailable()
         asked.deliver(*(request(i, source_id=1) for i in (3, 4, 6)))
         service.processAllAvailable()
+        asked.deliver(request(7, minute=300 * DAY, source_id=1))
+        service.processAllAvailable()
     finally:
         service.stop()
     assert stored(out / "quotes", "request_id", "price_per_m2_million") == [
@@ -258,6 +281,7 @@ def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out,
         (3, 11),
         (4, 11),
         (6, 22),
+        (7, 22),
     ]
     assert stored(out / "models", "file_id", "intercept") == [(1, 11), (2, 22)]
 
