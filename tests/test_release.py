@@ -60,7 +60,7 @@ def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path,
 
     deliver(REQUIRED_COLUMNS, modified=1000)
     with monkeypatch.context() as stopping_late:
-        stopping_late.delattr(release, "write_document")
+        stopping_late.delattr(release, "file_stamps")
         assert refresh(spark, str(source), out).action == "failed"
     assert Release.current(spark, out) == first
 
