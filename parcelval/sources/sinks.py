@@ -92,9 +92,9 @@ class Table(PublishedTable):
 class KeyedTable(PublishedTable):
     """A table that is updated by key, reading and rewriting only the buckets that change.
 
-    ``block`` is a whole number that follows from the key and keeps together keys that tend to
-    change together, such as the hours of a month. Blocks are dealt to as many buckets as the
-    cluster had cores when the table was created.
+    ``block`` is an integer that follows from the key and keeps together a limited number of keys
+    that tend to change together, such as the hours of a month. Blocks are dealt to as many buckets
+    as the cluster had cores when the table was created.
     """
 
     def __init__(self, root: Location, block: Column):
@@ -122,7 +122,8 @@ class KeyedTable(PublishedTable):
             return
         rows.persist()
         try:
-            touched = parts.keys() & rows.agg(F.collect_set(self._bucket(before))).first()[0]
+            wanted = rows.agg(F.collect_set(self._bucket(before))).first()[0]
+            touched = parts.keys() & map(str, wanted)
             stored = self._read(before.note["columns"], (parts[bucket] for bucket in touched))
             self._put(combine(stored, rows).select(*stored.columns), before, replacing=touched)
         finally:
@@ -132,20 +133,20 @@ class KeyedTable(PublishedTable):
         return before.note.get("buckets", self.root.spark.sparkContext.defaultParallelism)
 
     def _bucket(self, before: Version) -> Column:
-        return F.pmod(self._block, F.lit(self._bucket_count(before))).cast("string")
+        return F.pmod(self._block, F.lit(self._bucket_count(before))).cast("int")
 
     def _put(self, rows: DataFrame, before: Version, replacing: Iterable[str]) -> None:
-        folder = self._versions.draft()
-        bucketed = rows.withColumn("bucket", self._bucket(before)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(folder.path)
+        folder, buckets = self._versions.draft(), self._bucket_count(before)
+        numbered = rows.withColumn("bucket", self._bucket(before))
+        numbered.repartitionById(buckets, "bucket").write.parquet(folder.path, partitionBy="bucket")
         written = {
             name.removeprefix("bucket="): f"{folder.name}/{name}"
             for name in folder.names()
             if name.startswith("bucket=")
         }
         kept = {bucket: part for bucket, part in _parts(before).items() if bucket not in replacing}
-        note = {"columns": rows.schema.toDDL(), "buckets": self._bucket_count(before)}
-        self._versions.commit({**note, "parts": kept | written}, after=before)
+        note = {"columns": rows.schema.toDDL(), "buckets": buckets, "parts": kept | written}
+        self._versions.commit(note, after=before)
         self._expire(written.values(), _parts(before).values())
 
 
@@ -153,14 +154,19 @@ def _parts(version: Version) -> dict[str, str]:
     return version.note.get("parts", {})
 
 
+def _run_of_ids(name: str) -> Column:
+    """One block per 4,096 consecutive ids, hashed so that no pattern in the ids fills a bucket."""
+    return F.hash(F.shiftright(name, 12))
+
+
 def session_table(root: Location) -> KeyedTable:
     """A table keyed by session. Sessions with close ids began together and change together."""
-    return KeyedTable(root, F.shiftright("session_id", 16))
+    return KeyedTable(root, _run_of_ids("session_id"))
 
 
 def source_table(root: Location) -> KeyedTable:
     """A table keyed by source."""
-    return KeyedTable(root, F.shiftright("source_id", 16))
+    return KeyedTable(root, _run_of_ids("source_id"))
 
 
 def calendar_table(root: Location, time_column: str) -> KeyedTable:
