@@ -45,14 +45,15 @@ class SquaredLoss:
         """The weights after ``epochs`` steps. A descent that diverges ends in infinity or NaN."""
         gradient = 2 * self.products
         gradient[..., -1, :] = 0
-        steps = np.eye(gradient.shape[-1]) - np.asarray(rate)[..., None, None] * gradient
+        # The map is the identity plus ``change``; squaring the small part alone keeps its digits.
+        change = -np.asarray(rate)[..., None, None] * gradient
         remaining = np.maximum(epochs, 0)[..., None]
-        vector = self._with_label(start)
-        vector = np.broadcast_arrays(vector, remaining, steps[..., 0])[0]
+        vector = np.broadcast_arrays(self._with_label(start), remaining, change[..., 0])[0]
         with np.errstate(over="ignore", invalid="ignore"):
             while remaining.any():
-                vector = np.where(remaining % 2, (steps @ vector[..., None])[..., 0], vector)
-                steps, remaining = steps @ steps, remaining // 2
+                moved = vector + (change @ vector[..., None])[..., 0]
+                vector = np.where(remaining % 2, moved, vector)
+                change, remaining = 2 * change + change @ change, remaining // 2
         return vector[..., :-1] + 0.0
 
     def optimum(self) -> np.ndarray:
