@@ -1,5 +1,7 @@
 """Looking rows up in a keyed table, when a few keys may account for most of the rows."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ _SMALLEST_HOT_SHARE = 0.001
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` with a stored ``table`` that has each ``key`` once: left, inner or semi.
+    """Join ``rows`` with a stored ``table`` that has each ``key`` once: left, inner, semi or anti.
 
     A table whose size is within ``BROADCAST_BYTES`` is broadcast. Beyond that the join shuffles,
     with the rows of frequent keys dealt out to all tasks and only those keys' entries repeated.
@@ -24,10 +26,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     salts = task_count(rows.sparkSession)
     frequent = rows.freqItems([key], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
     hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
-    own_salt = F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    content = F.hash(F.to_json(F.struct("*")))
+    own_salt = F.when(hot, F.pmod(content, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("salt", own_salt)
-    return salted.join(table.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
+    salt = f"salt_{uuid4().hex}"
+    salted = rows.withColumn(salt, own_salt)
+    return salted.join(table.withColumn(salt, every_salt), [key, salt], how).drop(salt)
 
 
 def fetch(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
