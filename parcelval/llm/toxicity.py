@@ -1,6 +1,5 @@
 """Toxicity scores from the labelled examples that are nearest by TF-IDF cosine."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +17,12 @@ from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N} ]+"
+_EVIDENCE = "array<struct<doc_id: long, similarity: double, toxic: int>>"
 _BLOCK_EXAMPLES = 64
 # The weight of an imagined harmless neighbour, so that a few distant ones decide nothing.
 _PRIOR_WEIGHT = 0.5
+# For each input of the curve, the penalty on the square of its coefficient.
+_RIDGE = (1e-6, 1e-3, 0.1, 0.1)
 
 
 @dataclass(frozen=True)
@@ -30,44 +32,43 @@ class ToxicityModel:
     vocabulary: list[str]
     index: Broadcast
     neighbours: int
-    slope: float
-    intercept: float
+    curve: list[float]
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         labels: DataFrame,
-        neighbours: int = 15,
+        neighbours: int = 25,
         max_examples: int = 20_000,
         max_terms: int = 2048,
-        false_terms: float = 1.0,
+        false_discoveries: float = 0.1,
     ) -> "ToxicityModel":
         """Learn from the ``documents`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
         The examples are a hashed sample of at most ``max_examples`` labelled documents. Over all
         words, cosine measures topic and language, and a few insults do not move it. The vectors
         therefore have only the terms that are significantly more common in toxic examples: at most
-        ``max_terms``, of which ``false_terms`` may be expected by chance. The two bounds limit the
-        index, which is broadcast. Document frequencies are counted over all ``documents``. The
-        curve is fitted to the votes that the examples get from each other (Platt scaling).
+        ``max_terms``, of which the share ``false_discoveries`` may be due to chance. The two bounds
+        limit the index, which is broadcast. Document frequencies are counted over all
+        ``documents``. The curve is fitted to the votes that the examples get from each other.
 
         Labels that are null, lack a document or have a null id are ignored. Equal texts are one
         example, and where labels contradict each other toxic wins. Without any example every score
         is 0.5.
         """
-        examples = stored(_examples(documents, labels, max_examples))
-        vocabulary = _telling_terms(on_all_cores(examples), max_terms, false_terms)
+        examples = on_all_cores(stored(_examples(documents, labels, max_examples)))
+        vocabulary = _telling_terms(examples, max_terms, false_discoveries)
         idf = _inverse_frequencies(on_all_cores(documents), vocabulary)
         bags = stored(examples.select("doc_id", "toxic", _bag(vocabulary).alias("bag")))
-        index = documents.sparkSession.sparkContext.broadcast(_index(bags.toArrow(), idf))
+        vectors = bags.select("doc_id", "toxic", "bag.terms").toArrow()
+        index = documents.sparkSession.sparkContext.broadcast(_index(vectors, idf))
 
-        found = on_all_cores(bags).withColumn("near", _nearest(index, neighbours + 1, F.col("bag")))
+        found = bags.withColumn("near", _nearest(index, neighbours + 1, F.col("bag")))
         others = F.filter("near", lambda example: example["doc_id"] != F.col("doc_id"))
-        votes = found.select(_vote(F.slice(others, 1, neighbours)).alias("vote"), "toxic").toArrow()
-        votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-        slope, intercept = _platt(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
-        return cls(vocabulary, index, neighbours, slope, intercept)
+        inputs = F.array(*_curve_inputs(F.col("bag"), F.slice(others, 1, neighbours)))
+        votes = found.select(inputs.alias("inputs"), "toxic").toArrow()
+        return cls(vocabulary, index, neighbours, _platt(votes))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the probability that the whole ``text`` is toxic, ``score``, and the ``evidence``.
@@ -76,12 +77,17 @@ class ToxicityModel:
         nearest first; ties are broken the same way on every run. Each votes with the square of its
         similarity. A text with none of the model's terms, a null or empty one too, has no evidence
         and gets the score of a vote of 0. Every row stays, whatever its id, with its columns; the
-        two named above are replaced. Nothing is shuffled.
+        two named above are replaced.
         """
-        evidence = _nearest(self.index, self.neighbours, _bag(self.vocabulary))
-        odds_against = F.exp(-(self.slope * _vote(F.col("evidence")) + self.intercept))
-        found = on_all_cores(documents).withColumn("evidence", evidence)
-        return found.withColumn("score", 1 / (1 + odds_against))
+        # The two result columns hold the intermediate values, so that no other name is taken.
+        bag, evidence = F.col("score"), F.col("evidence")
+        inputs = zip(self.curve, _curve_inputs(bag, evidence), strict=True)
+        return (
+            on_all_cores(documents)
+            .withColumn("score", _bag(self.vocabulary))
+            .withColumn("evidence", _nearest(self.index, self.neighbours, bag))
+            .withColumn("score", 1 / (1 + F.exp(-sum(weight * x for weight, x in inputs))))
+        )
 
 
 def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -101,8 +107,8 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced)
 
 
-def _telling_terms(examples: DataFrame, most: int, false_terms: float) -> list[str]:
-    """The terms whose share of toxic examples is too high for chance, by the Chernoff bound."""
+def _telling_terms(examples: DataFrame, most: int, false_discoveries: float) -> list[str]:
+    """The terms with too many toxic examples for chance: Chernoff bounds, Benjamini-Hochberg."""
     share = examples.agg(F.avg("toxic")).first()[0]
     if share in (None, 0, 1):
         return []
@@ -121,13 +127,16 @@ def _telling_terms(examples: DataFrame, most: int, false_terms: float) -> list[s
     surprise = divergence(toxic, n * share) + divergence(n - toxic, n * (1 - share))
     # A term of a single example is no candidate, and so does not raise the bar for the others.
     candidates = counts.where(n > 1)
-    bar = math.log(max(1, candidates.count()) / false_terms)
-    telling = candidates.where((toxic > n * share) & (surprise > bar))
-    return sorted(row.term for row in telling.orderBy(-surprise, "term").limit(most).collect())
+    leaning = candidates.where(toxic > n * share).select("term", surprise.alias("surprise"))
+    best = leaning.orderBy(F.desc("surprise"), "term").limit(most).toArrow()
+    expected_by_chance = np.exp(-best["surprise"].to_numpy()) * candidates.count()
+    ranks = 1 + np.arange(len(best))
+    accepted = ranks[expected_by_chance <= false_discoveries * ranks].max(initial=0)
+    return sorted(best["term"][:accepted].to_pylist())
 
 
 def _bag(vocabulary: list[str]) -> Column:
-    """The numbers of the vocabulary's terms in ``text``, ascending, and how often each occurs."""
+    """The ``length`` of ``text`` in words, and the number and count of its known ``terms``."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, width = pa.array(vocabulary, pa.string()), max(1, len(vocabulary))
@@ -141,13 +150,14 @@ def _bag(vocabulary: list[str]) -> Column:
                 [(pairs % width).astype(np.int32), counts.astype(np.int32)], ["term", "count"]
             )
             offsets = np.searchsorted(pairs // width, np.arange(len(texts) + 1))
-            yield pa.ListArray.from_arrays(offsets, entries)
+            fields = pc.list_value_length(split), pa.ListArray.from_arrays(offsets, entries)
+            yield pa.StructArray.from_arrays(fields, ["length", "terms"])
 
-    return F.arrow_udf(count, "array<struct<term: int, count: int>>")("text")
+    return F.arrow_udf(count, "length int, terms array<struct<term: int, count: int>>")("text")
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    terms = documents.select(F.inline_outer(_bag(vocabulary))).where("term IS NOT NULL")
+    terms = documents.select(F.inline_outer(_bag(vocabulary)["terms"])).where("term IS NOT NULL")
     counted = terms.groupBy("term").count().toArrow()
     frequencies = np.zeros(len(vocabulary))
     frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
@@ -164,7 +174,7 @@ def _unit_vectors(bags: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _index(examples: pa.Table, idf: np.ndarray) -> dict[str, np.ndarray]:
     """Number the examples by their heaviest term, which makes blocks alike and bounds tight."""
-    rows, terms, weights = _unit_vectors(examples["bag"].combine_chunks(), idf)
+    rows, terms, weights = _unit_vectors(examples["terms"].combine_chunks(), idf)
     peak, heaviest = np.zeros(len(examples)), np.full(len(examples), len(idf))
     np.maximum.at(peak, rows, weights)
     np.minimum.at(heaviest, rows, np.where(weights == peak[rows], terms, len(idf)))
@@ -195,28 +205,39 @@ def _nearest(shared_index: Broadcast, k: int, bag: Column) -> Column:
         )
         return pa.ListArray.from_arrays(offsets_of(counts), entries)
 
-    return F.arrow_udf(search, "array<struct<doc_id: long, similarity: double, toxic: int>>")(bag)
-
+    return F.arrow_udf(search, _EVIDENCE)(bag["terms"])
 
-def _vote(evidence: Column) -> Column:
-    """The toxic neighbours' share of all weight, from 0 to just below 1."""
 
-    def weight(neighbours: Column) -> Column:
-        return F.aggregate(neighbours, F.lit(0.0), lambda sum, one: sum + one["similarity"] ** 2)
+def _curve_inputs(bag: Column, evidence: Column) -> list[Column]:
+    """A constant, the toxic neighbours' share of the vote, and what that vote rests on.
 
-    toxic = F.filter(evidence, lambda one: one["toxic"] == 1)
-    return weight(toxic) / (weight(evidence) + _PRIOR_WEIGHT)
+    Cosine cannot tell one stray term in a long text from several in a short one. So the vote
+    counts in step with the number and the density of the terms that found the neighbours.
+    """
 
-
-def _platt(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with targets kept off 0 and 1 to bound the slope."""
+    def weight(neighbours: Column) -> Column:
+        squares = F.transform(neighbours["similarity"], lambda similarity: similarity**2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    toxic = F.filter(evidence, lambda example: example["toxic"] == 1)
+    vote = weight(toxic) / (weight(evidence) + _PRIOR_WEIGHT)
+    terms, length = (F.greatest(count, F.lit(1)) for count in (F.size(bag["terms"]), bag["length"]))
+    return [F.lit(1.0), vote, vote * F.log(terms), vote * F.log(terms / length)]
+
+
+def _platt(votes: pa.Table) -> list[float]:
+    """Logistic regression by Newton's method, with Platt's targets, which stay off 0 and 1."""
+    inputs = pc.list_flatten(votes["inputs"]).to_numpy().reshape(-1, len(_RIDGE))
+    toxic = votes["toxic"].to_numpy()
+    # A fixed order of summation gives the same curve, to the last bit, under any partitioning.
+    order = np.lexsort((*inputs.T, toxic))
+    inputs, toxic = inputs[order], toxic[order]
     positives, negatives = toxic.sum(), len(toxic) - toxic.sum()
     targets = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs = np.column_stack([votes, np.ones(len(votes))])
-    curve = np.zeros(2)
+    curve, ridge = np.zeros(len(_RIDGE)), np.diag(_RIDGE)
     for _ in range(100):
         predicted = 1 / (1 + np.exp(-inputs @ curve))
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - predicted))
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + ridge
+        step = np.linalg.solve(curvature, inputs.T @ (targets - predicted) - ridge @ curve)
         curve += step / max(1, np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+    return curve.tolist()
