@@ -12,14 +12,18 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared workspace, and free the shuffle files that led to them."""
+    """Write ``rows`` to the shared workspace, and free the shuffle files that led to them.
+
+    A session that has its own setting for freeing shuffle files keeps to it.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES, None) is not None:
+        return materialize(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.unset(_RELEASE_SHUFFLES)
 
 
 def identified(rows: DataFrame, key: str) -> DataFrame:
