@@ -1,7 +1,7 @@
 """Fitting a random forest in a fixed number of passes, whatever its depth and number of trees.
 
-1. A histogram of all training rows gives each feature its thresholds. Binned, four features leave
-   at most ``max_bins ** 4`` different plots, the cells.
+1. Pilot trees on a hashed sample find the thresholds worth having (see ``thresholds``). Binned by
+   them, all training rows are at most ``max_cells`` different plots, the cells.
 2. Rows are range-partitioned by cell, which also divides a cell that holds very many of them. Each
    task draws every tree's resample and reduces it to a count and a label sum per cell.
 3. These tallies, whose size no longer depends on the number of rows, are shuffled by block of
@@ -17,26 +17,78 @@ import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.models.forest import Forest, with_cell
-from parcelval.models.trees import Trees, choose_thresholds, grow
-from parcelval.operators.quantiles import histograms
-from parcelval.schema import MEASURES, UNIT_PRICE
+from parcelval.models.thresholds import PILOT_TREES, choose_thresholds
+from parcelval.models.trees import Trees, grow
+from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
 
+# While trees grow, cells are numbered as if each feature had this many bins.
+CELL_SHAPE = (2**15,) * len(FEATURES)
+
 _ROWS_PER_TASK = 5_000_000
 _CELLS_PER_MESSAGE = 1_000
 # Pairs of tree and cell: how many a task holds, and how many it works on at once.
 _TALLIES_PER_TASK = 8_000_000
 _TALLIES_AT_ONCE = 100_000
 
-_TALLY_DDL = "block int, tally binary"
-_NODE_DDL = "tree long, node long, feature long, cut long, count long, mean double"
+_TALLY_DDL = "dataset long, block int, tally binary"
+_NODE_DDL = "dataset long, tree long, node long, feature long, cut long, count long, mean double"
+
+
+@dataclass(frozen=True)
+class LabelScale:
+    """Labels as whole steps above the lowest, as fine as 64-bit sums of all draws allow."""
+
+    lowest: float
+    highest: float
+    step: float
+
+    @classmethod
+    def of(cls, lowest: float, highest: float, rows: int) -> LabelScale:
+        steps = 2 ** min(52, 61 - rows.bit_length())
+        return cls(lowest, highest, (highest - lowest or 1.0) / steps)
+
+    def prices(self, steps: np.ndarray) -> np.ndarray:
+        return (self.lowest + steps * self.step).clip(self.lowest, self.highest)
+
+
+def label_extent() -> list[Column]:
+    """The aggregates from which a ``LabelScale`` is made."""
+    ends = F.min(UNIT_PRICE).alias("lowest"), F.max(UNIT_PRICE).alias("highest")
+    return [*ends, F.count("*").alias("rows")]
+
+
+def label_steps(lowest: Column | float, step: Column | float) -> Column:
+    """A row's ``label`` on a ``LabelScale``."""
+    return F.rint((F.col(UNIT_PRICE) - lowest) / step).cast("long").alias("label")
+
+
+def luck(id_column: str, settings: Settings) -> Column:
+    """The hash from which all random choices about a row follow."""
+    return F.xxhash64(F.lit(settings.seed), F.col(id_column).cast("long")).alias("luck")
+
+
+def in_pilot(luck: Column | np.ndarray, rows: Column | int, settings: Settings):
+    """Whether a row, one of so many ``rows``, is among those that propose the thresholds."""
+    return (luck % rows + rows) % rows < settings.pilot_rows
+
+
+def pilot_thresholds(pilot: pa.Table, settings: Settings) -> list[np.ndarray]:
+    """Each feature's thresholds, from the measures and ``luck`` of the rows ``in_pilot``."""
+    pilot = pilot.sort_by([(name, "ascending") for name in ("luck", *MEASURES)])
+    features = np.array([pilot[name].to_numpy() for name in FEATURES])
+    draws = _draws(pilot["luck"].to_numpy(), np.arange(PILOT_TREES), settings.seed)
+    return choose_thresholds(features, pilot[UNIT_PRICE].to_numpy(), draws, settings)
 
 
 def fit_forest(
@@ -45,39 +97,62 @@ def fit_forest(
     """Fit trees of unit price on the unscaled features; every split considers all of them.
 
     Each tree draws each row a Poisson number of times with mean one, which is drawing with
-    replacement without having to know the other rows. ``train`` is read three times.
+    replacement without having to know the other rows. ``train`` is read four times.
     """
-    *spreads, labels = histograms(train, MEASURES)
-    thresholds = [choose_thresholds(x.low, x.high, x.count, settings.max_bins) for x in spreads]
-    shape = tuple(len(values) + 1 for values in thresholds)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tallies = settings.trees * min(labels.total, math.prod(shape))
+    train = train.select(*MEASURES, luck(id_column, settings))
+    extent = train.agg(*label_extent()).first()
+    scale, rows = LabelScale.of(*extent), extent["rows"]
+    pilot = train.where(in_pilot(F.col("luck"), rows, settings))
+    thresholds = pilot_thresholds(pilot.toArrow(), settings)
+
+    binned = with_cell(train, thresholds, CELL_SHAPE).select(
+        F.expr("0L AS dataset"), "cell", "luck", label_steps(scale.lowest, scale.step)
+    )
+    cells = math.prod(len(values) + 1 for values in thresholds)
+    trees = assemble(grow_nodes(binned, rows, cells, settings).toArrow(), settings)
+    trees.mean[:] = scale.prices(trees.mean)
+    return Forest(trees, thresholds)
+
+
+def grow_nodes(binned: DataFrame, rows: int, most_cells: int, settings: Settings) -> DataFrame:
+    """The nodes of a forest for each ``dataset`` of rows with ``cell``, ``luck`` and ``label``."""
+    cores = binned.sparkSession.sparkContext.defaultParallelism
+    tallies = settings.trees * min(rows, most_cells)
     blocks = min(settings.trees, cores * math.ceil(tallies / _TALLIES_PER_TASK / cores))
-    bagging = _Bagging(settings, shape, np.array_split(np.arange(settings.trees), blocks))
-
-    # Labels become whole steps above the lowest, as fine as 64-bit sums of all draws allow.
-    lowest, highest = float(labels.low[0]), float(labels.high[-1])
-    step = (highest - lowest or 1.0) / 2 ** min(52, 61 - labels.total.bit_length())
-    nodes = (
-        with_cell(train, thresholds)
-        .select(
-            "cell",
-            F.xxhash64(F.lit(settings.seed), F.col(id_column).cast("long")).alias("luck"),
-            F.rint((F.col(UNIT_PRICE) - lowest) / step).cast("long").alias("label"),
-        )
-        .repartitionByRange(max(cores, labels.total // _ROWS_PER_TASK), "cell", "luck")
-        .sortWithinPartitions("cell")
+    bagging = _Bagging(settings, np.array_split(np.arange(settings.trees), blocks))
+    tasks = max(cores, rows // _ROWS_PER_TASK)
+    growers = max(tasks, blocks)
+    return (
+        binned.repartitionByRange(tasks, "dataset", "cell", "luck")
+        .sortWithinPartitions("dataset", "cell")
         .mapInArrow(bagging.tally, _TALLY_DDL)
-        .repartitionById(blocks, "block")
-        .groupBy("block")
+        .withColumn("grower", F.pmod(F.hash("dataset") % growers + F.col("block"), F.lit(growers)))
+        .repartitionById(growers, "grower")
+        .groupBy("grower", "dataset", "block")
         .applyInArrow(lambda messages: bagging.grow_block(messages), _NODE_DDL)
-        .toArrow()
     )
+
+
+def grow_in_task(
+    cells: np.ndarray, luck: np.ndarray, labels: np.ndarray, settings: Settings
+) -> Trees:
+    """The very trees that ``grow_nodes`` gives, for a dataset that fits into one task."""
+    order = np.argsort(cells)
+    blocks = min(settings.trees, math.ceil(settings.trees * len(cells) / _TALLIES_AT_ONCE))
+    nodes = []
+    for numbers in np.array_split(np.arange(settings.trees), blocks):
+        counts = _draws(luck[order], numbers, settings.seed)
+        tally = _Tally.of_sorted(cells[order], counts, counts * labels[order])
+        nodes.append(_grown_nodes(tally, numbers, settings))
+    return assemble(pa.concat_tables(nodes), settings)
+
+
+def assemble(nodes: pa.Table, settings: Settings) -> Trees:
+    """The trees of one dataset, from the list of their nodes."""
     trees = Trees.blank(settings.trees, settings.max_depth)
     for name, values in vars(trees).items():
         values[nodes["tree"].to_numpy(), nodes["node"].to_numpy()] = nodes[name].to_numpy()
-    trees.mean[:] = (lowest + trees.mean * step).clip(lowest, highest)
-    return Forest(trees, thresholds)
+    return trees
 
 
 @dataclass(frozen=True)
@@ -103,11 +178,12 @@ class _Tally:
         columns = zip(*(vars(part).values() for part in ordered), strict=True)
         return cls.of_sorted(*(np.concatenate(arrays, axis=-1) for arrays in columns))
 
-    def to_message(self, block: int) -> pa.RecordBatch:
+    def to_message(self, dataset: int, block: int) -> pa.RecordBatch:
         packed = io.BytesIO()
         for values in vars(self).values():
             np.save(packed, values.astype(np.min_scalar_type(values.max())))
-        return pa.record_batch({"block": np.int32([block]), "tally": [packed.getvalue()]})
+        address = {"dataset": [dataset], "block": np.int32([block])}
+        return pa.record_batch(address | {"tally": [packed.getvalue()]})
 
     @classmethod
     def from_message(cls, tally: bytes) -> _Tally:
@@ -120,46 +196,64 @@ class _Bagging:
     """The two steps that run inside tasks. ``blocks`` holds the tree numbers of each block."""
 
     settings: Settings
-    shape: tuple[int, ...]
     blocks: list[np.ndarray]
 
     def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce rows that are sorted by cell to one tally per block and run of cells."""
-        draws = _poisson_table()
-        random = np.random.PCG64(self.settings.seed)
-        multipliers = random.random_raw(self.settings.trees) | np.uint64(1)
+        """Reduce rows sorted by dataset and cell to one tally per block and run of cells."""
+        runs = (
+            (dataset.as_py(), batch.filter(pc.equal(batch["dataset"], dataset)))
+            for batch in batches
+            for dataset in batch["dataset"].unique()
+        )
+        for dataset, own in groupby(runs, itemgetter(0)):
+            for block, tally in self._tallies(batch for _, batch in own):
+                yield tally.to_message(dataset, block)
+
+    def _tallies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Tally]]:
         unsent: dict[int, _Tally] = {}
         for batch in batches:
-            cells, luck, labels = (np.asarray(column) for column in batch.columns)
+            cells, luck, labels = (batch[name].to_numpy() for name in ("cell", "luck", "label"))
             for block, trees in enumerate(self.blocks):
-                # Multiply-shift hashing gives each tree its own 16 random bits of a row's hash.
-                bits = multipliers[trees, None] * luck.view(np.uint64) >> np.uint64(48)
-                counts = draws.take(bits.view(np.int64))
+                counts = _draws(luck, trees, self.settings.seed)
                 tally = _Tally.of_sorted(cells, counts, counts * labels)
                 unsent[block] = _Tally.merged([unsent[block], tally]) if block in unsent else tally
                 if len(unsent[block].cells) >= _CELLS_PER_MESSAGE:
-                    yield unsent.pop(block).to_message(block)
-        for block, tally in unsent.items():
-            yield tally.to_message(block)
+                    yield block, unsent.pop(block)
+        yield from unsent.items()
 
     def grow_block(self, messages: pa.Table) -> pa.Table:
         """Grow the trees of one block from all its tallies, and list their nodes."""
-        numbers = self.blocks[messages["block"][0].as_py()]
         tally = _Tally.merged([_Tally.from_message(x.as_py()) for x in messages["tally"]])
-        bins = np.array(np.unravel_index(tally.cells, self.shape), np.int16)
-        limits = self.settings.max_depth, self.settings.min_leaf_rows
-        at_once = max(1, _TALLIES_AT_ONCE // len(tally.cells))
-        nodes = []
-        for first in range(0, len(numbers), at_once):
-            some = slice(first, first + at_once)
-            trees = grow(bins, tally.counts[some], tally.sums[some].astype(float), *limits)
-            tree, node = np.nonzero(trees.count)
-            columns = {name: values[tree, node] for name, values in vars(trees).items()}
-            nodes.append(pa.table({"tree": numbers[some][tree], "node": node, **columns}))
-        return pa.concat_tables(nodes)
+        nodes = _grown_nodes(tally, self.blocks[messages["block"][0].as_py()], self.settings)
+        return nodes.add_column(0, "dataset", pa.repeat(messages["dataset"][0], len(nodes)))
+
+
+def _grown_nodes(tally: _Tally, numbers: np.ndarray, settings: Settings) -> pa.Table:
+    bins = np.array(np.unravel_index(tally.cells, CELL_SHAPE), np.int16)
+    limits = settings.max_depth, settings.min_leaf_rows
+    at_once = max(1, _TALLIES_AT_ONCE // len(tally.cells))
+    nodes = []
+    for first in range(0, len(numbers), at_once):
+        some = slice(first, first + at_once)
+        trees = grow(bins, tally.counts[some], tally.sums[some].astype(float), *limits)
+        tree, node = np.nonzero(trees.count)
+        columns = {name: values[tree, node] for name, values in vars(trees).items()}
+        nodes.append(pa.table({"tree": numbers[some][tree], "node": node, **columns}))
+    return pa.concat_tables(nodes)
+
+
+def _draws(luck: np.ndarray, trees: np.ndarray, seed: int) -> np.ndarray:
+    """How often each of these trees draws each row."""
+    multipliers = np.random.PCG64(seed).random_raw(trees.max() + 1) | np.uint64(1)
+    # Multiply-shift hashing gives each tree its own 16 random bits of a row's hash.
+    bits = multipliers[trees, None] * luck.view(np.uint64) >> np.uint64(48)
+    return _POISSON.take(bits.view(np.int64)).astype(np.int64)
 
 
 def _poisson_table() -> np.ndarray:
     """Turns 16 uniform bits into a Poisson count with mean one."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16)
+    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
+
+_POISSON = _poisson_table()

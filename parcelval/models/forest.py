@@ -30,17 +30,19 @@ _NODE_DDL = """
 _PRICE_DDL = "row long, prices array<double>"
 
 
-def with_cell(plots: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
-    """Add ``cell``, the row-major number of a plot's combination of bins; null if a feature is."""
+def with_cell(
+    plots: DataFrame, thresholds: Sequence[Sequence[float]], shape: Sequence[int]
+) -> DataFrame:
+    """Add ``cell``, the row-major number of a plot's bins in ``shape``; null if a feature is."""
     # Bucketizer wants three edges at least, and puts a value on an edge into the upper bin.
     edges = {
         name: [-np.inf, *np.nextafter(values, np.inf).tolist(), np.inf]
         for name, values in zip(FEATURES, thresholds, strict=True)
         if len(values)
     }
-    bins, number = [f"{name}_bin" for name in edges], "0"
-    for column, values in zip(bins, edges.values(), strict=True):
-        number = f"({number}) * {len(values) - 1} + int({column})"
+    bins, number = [f"{name}_bin" for name in edges], "0L"
+    for name, size in zip(FEATURES, shape, strict=True):
+        number = f"({number}) * {size}" + (f" + int({name}_bin)" if name in edges else "")
     if edges:
         binning = Bucketizer(inputCols=[*edges], outputCols=bins, splitsArray=[*edges.values()])
         plots = binning.transform(plots)
@@ -112,11 +114,12 @@ class ForestModel:
 
     def transform(self, plots: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the mean prediction of the trees as column ``name``; null if a feature is null."""
-        per_row = len(self.thresholds[-1]) + 1
-        cells = with_cell(plots, self.thresholds).withColumn("row", F.expr(f"cell div {per_row}"))
+        shape = [len(values) + 1 for values in self.thresholds]
+        row = F.expr(f"cell div {shape[-1]}")
+        cells = with_cell(plots, self.thresholds, shape).withColumn("row", row)
         return (
             lookup(cells, self._read(_PRICES, _PRICE_DDL), "row")
-            .withColumn(name, F.expr(f"prices[cell % {per_row}]"))
+            .withColumn(name, F.expr(f"prices[cell % {shape[-1]}]"))
             .drop("cell", "row", "prices")
         )
 

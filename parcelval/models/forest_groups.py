@@ -2,71 +2,126 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.models.bagging import fit_forest
-from parcelval.models.trees import choose_thresholds, grow
+from parcelval.models import bagging
+from parcelval.models.bagging import CELL_SHAPE, LabelScale
+from parcelval.models.trees import Trees
+from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import tasks_for
 from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
-from parcelval.sources.workspace import scratch
+from parcelval.sources.workspace import materialize
 
 # No task is handed a dataset of more rows than this.
 IN_TASK_ROWS = 25_000
-# Pairs of tree and row that are worked on together.
-_DRAWS_AT_ONCE = 200_000
 _BYTES_PER_TASK = 2**20
+_CELLS_AT_ONCE = 1_000
 
 _PLOT_COLUMNS = ["file_id", "row_no", *MEASURES]
 _RESULT_DDL = ", ".join(
     ["file_id long", "row_no long", *(f"{name} double" for name in (*MEASURES, "predicted"))]
 )
+_PLAN_DDL = """
+    file_id long, thresholds array<array<double>>, lowest double, highest double, step double"""
 
 
 def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a forest on the training rows of each file, and give its test rows their ``predicted``.
 
     ``plots`` is a stored table with ``file_id``, ``row_no``, ``is_test``, the measures and the
-    file's number of ``clean_rows``. Files of ordinary size are fitted side by side inside tasks.
-    The rare file beyond ``IN_TASK_ROWS`` gets a distributed fit of its own.
+    file's number of ``clean_rows``. Each forest is the one that ``fit_forest`` would give. Size
+    only decides where it grows: ordinary files side by side inside tasks, and those beyond
+    ``IN_TASK_ROWS`` all together in one distributed fit.
     """
+    plots = plots.select(*_PLOT_COLUMNS, "is_test", "clean_rows", bagging.luck("row_no", settings))
     ordinary = F.col("clean_rows") <= IN_TASK_ROWS
-    predictions = _fit_in_tasks(plots.where(ordinary), settings)
-    for (file_id,) in plots.where(~ordinary).select("file_id").distinct().toLocalIterator():
-        own = plots.where(F.col("file_id") == file_id)
-        forest = fit_forest(own.where("NOT is_test"), settings, id_column="row_no")
-        scored = forest.save(scratch(plots.sparkSession)).transform(own.where("is_test"))
-        predictions = predictions.unionByName(scored.select(*_PLOT_COLUMNS, "predicted"))
-    return predictions
-
-
-def _fit_in_tasks(plots: DataFrame, settings: Settings) -> DataFrame:
-    return (
-        plots.select(*_PLOT_COLUMNS, "is_test")
+    predictions = (
+        plots.where(ordinary)
         .repartition(tasks_for(plots, _BYTES_PER_TASK), "file_id")
         .groupBy("file_id")
         .applyInArrow(lambda rows: _fit_and_predict(rows, settings), _RESULT_DDL)
     )
+    if large_rows := plots.where(~ordinary).count():
+        return predictions.union(_fit_across_tasks(plots.where(~ordinary), large_rows, settings))
+    return predictions
 
 
 def _fit_and_predict(rows: pa.Table, settings: Settings) -> pa.Table:
-    rows = rows.sort_by("row_no")
     is_test = rows["is_test"].to_numpy()
-    labels = rows[UNIT_PRICE].to_numpy()[~is_test]
-
-    def binned(values: np.ndarray) -> np.ndarray:
-        distinct, repeats = np.unique(values[~is_test], return_counts=True)
-        thresholds = choose_thresholds(distinct, distinct, repeats, settings.max_bins)
-        return thresholds.searchsorted(values)
-
-    bins = np.array([binned(rows[name].to_numpy()) for name in FEATURES], np.int16)
-    random, chances = np.random.default_rng(settings.seed), np.full(len(labels), 1 / len(labels))
-    limits = settings.max_depth, settings.min_leaf_rows
-    at_once, total = max(1, _DRAWS_AT_ONCE // len(labels)), 0.0
-    for first in range(0, settings.trees, at_once):
-        draws = random.multinomial(len(labels), chances, min(at_once, settings.trees - first))
-        trees = grow(bins[:, ~is_test], draws, draws * labels, *limits)
-        total += trees.leaf_means(bins[:, is_test]).sum(axis=0)
-    predicted = pa.array(total / settings.trees)
+    train = rows.filter(~is_test)
+    labels, luck = train[UNIT_PRICE].to_numpy(), train["luck"].to_numpy()
+    pilot = train.filter(bagging.in_pilot(luck, len(train), settings))
+    thresholds = bagging.pilot_thresholds(pilot, settings)
+    bins = [own.searchsorted(rows[name].to_numpy()) for own, name in zip(thresholds, FEATURES)]
+    cells = np.ravel_multi_index(bins, CELL_SHAPE)
+
+    scale = LabelScale.of(labels.min(), labels.max(), len(train))
+    steps = np.rint((labels - scale.lowest) / scale.step).astype(np.int64)
+    trees = bagging.grow_in_task(cells[~is_test], luck, steps, settings)
+    predicted = pa.array(scale.prices(_mean_steps(trees, cells[is_test])))
     return rows.filter(is_test).select(_PLOT_COLUMNS).append_column("predicted", predicted)
+
+
+def _mean_steps(trees: Trees, cells: np.ndarray) -> np.ndarray:
+    """The forest's prediction for each cell, with the trees always added up in the same order."""
+    parts = np.split(cells, range(_CELLS_AT_ONCE, len(cells), _CELLS_AT_ONCE))
+    sums = [sum(trees.leaf_means(np.array(np.unravel_index(x, CELL_SHAPE)))) for x in parts]
+    return np.concatenate(sums) / np.count_nonzero(trees.count[:, 1])
+
+
+def _fit_across_tasks(plots: DataFrame, row_count: int, settings: Settings) -> DataFrame:
+    def bin_of(index: int) -> Column:
+        return F.size(F.filter(F.col("thresholds")[index], lambda x: x < F.col(FEATURES[index])))
+
+    def predict(nodes: pa.Table, cells: pa.Table) -> pa.Table:
+        steps = _mean_steps(bagging.assemble(nodes, settings), cells["cell"].to_numpy())
+        return cells.append_column("steps", pa.array(steps))
+
+    cell = F.lit(0).cast("long")
+    for index, bins in enumerate(CELL_SHAPE):
+        cell = cell * bins + bin_of(index)
+    planned = lookup(plots, _plans(plots.where("NOT is_test"), settings), "file_id")
+    binned = materialize(planned.withColumn("cell", cell).drop("thresholds"))
+
+    train = binned.where("NOT is_test").select(
+        F.col("file_id").alias("dataset"),
+        "cell",
+        "luck",
+        bagging.label_steps(F.col("lowest"), F.col("step")),
+    )
+    test = binned.where("is_test")
+    predictions = (
+        bagging.grow_nodes(train, row_count, settings.max_cells, settings)
+        .groupBy("dataset")
+        .cogroup(test.select("file_id", "cell").distinct().groupBy("file_id"))
+        .applyInArrow(predict, "file_id long, cell long, steps double")
+    )
+    place = F.concat_ws(":", "file_id", "cell").alias("place")
+    by_place = materialize(predictions.select(place, "steps"))
+    price = F.least(F.col("lowest") + F.col("steps") * F.col("step"), "highest")
+    return lookup(test.select("*", place), by_place, "place").select(
+        *_PLOT_COLUMNS, F.greatest(price, "lowest").alias("predicted")
+    )
+
+
+def _plans(train: DataFrame, settings: Settings) -> DataFrame:
+    """For each file, the thresholds of its features and the scale of its labels."""
+
+    def plan(pilot: pa.Table) -> pa.Table:
+        (own,) = pilot.slice(0, 1).to_pylist()
+        scale = LabelScale.of(own["lowest"], own["highest"], own["rows"])
+        thresholds = [values.tolist() for values in bagging.pilot_thresholds(pilot, settings)]
+        return pa.table(
+            {
+                "file_id": [own["file_id"]],
+                "thresholds": pa.array([thresholds], pa.list_(pa.list_(pa.float64()))),
+                **{name: [value] for name, value in vars(scale).items()},
+            }
+        )
+
+    extents = train.groupBy("file_id").agg(*bagging.label_extent())
+    sized = lookup(train, materialize(extents), "file_id")
+    pilots = sized.where(bagging.in_pilot(F.col("luck"), F.col("rows"), settings))
+    return materialize(pilots.groupBy("file_id").applyInArrow(plan, _PLAN_DDL))

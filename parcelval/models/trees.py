@@ -17,23 +17,6 @@ LEAF = -1
 _NOISE = 1e-20
 
 
-def choose_thresholds(
-    low: np.ndarray, high: np.ndarray, count: np.ndarray, bins: int
-) -> np.ndarray:
-    """Up to ``bins - 1`` thresholds, each halfway between two of the given sorted value ranges.
-
-    Ranges weigh by the square root of their row count, so that a few very common values neither
-    use up the bins nor leave the sparse ends without any.
-    """
-    gaps = np.arange(len(count) - 1)
-    if len(count) > bins:
-        mass = np.sqrt(count).cumsum()
-        middles = (mass - np.sqrt(count) / 2) / mass[-1]
-        gaps = np.flatnonzero(np.diff(np.floor(middles * bins)))
-    halfway = (high[gaps] + low[gaps + 1]) / 2
-    return np.where(halfway < low[gaps + 1], halfway, high[gaps])
-
-
 @dataclass(frozen=True)
 class Trees:
     """One row per tree and one column per node: 1 is the root, and k has children 2k and 2k + 1.

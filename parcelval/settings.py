@@ -28,8 +28,10 @@ class Settings:
     trees: int = 400
     max_depth: int = 6
     min_leaf_rows: int = 10
-    # Trees choose among this many intervals per feature.
-    max_bins: int = 32
+    # All training rows grow the trees. About this many of them propose the thresholds, which
+    # divide the plots into at most so many cells.
+    pilot_rows: int = 16_000
+    max_cells: int = 2**18
 
     def __post_init__(self) -> None:
         low, high = self.trim_quantiles
@@ -38,8 +40,8 @@ class Settings:
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must leave both training and test rows")
         # These two bound the size of a forest and of its table of prices.
-        if not (0 <= self.max_depth <= 12 and 2 <= self.max_bins <= 64):
-            raise ValueError("max_depth may be 0 to 12, and max_bins 2 to 64")
+        if not (0 <= self.max_depth <= 12 and 1 <= self.max_cells <= 2**24):
+            raise ValueError("max_depth may be 0 to 12, and max_cells 1 to 2**24")
 
 
 DEFAULTS = Settings()

@@ -105,7 +105,7 @@ def test_saved_cleaning_is_reused_only_under_the_same_settings(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "change", [{"trim_quantiles": (0.9, 0.1)}, {"test_share": 1}, {"max_bins": 256}]
+    "change", [{"trim_quantiles": (0.9, 0.1)}, {"test_share": 1}, {"max_cells": 2**32}]
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError, match=next(iter(change))):

@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from parcelval.models import bagging
 from parcelval.models.bagging import fit_forest
 from parcelval.models.forest import ForestModel
-from parcelval.models.trees import choose_thresholds, grow
+from parcelval.models.thresholds import even_thresholds
+from parcelval.models.trees import grow
 from parcelval.plans import experiments, training
 from parcelval.plans.market import Market
 from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
@@ -54,11 +55,11 @@ def test_a_grown_tree_equals_one_that_tries_every_threshold():
 
 def test_thresholds_separate_few_values_and_stay_within_the_bins():
     few = np.array([1.0, 2.0, np.nextafter(2, 3), np.nextafter(np.nextafter(2, 3), 3)])
-    thresholds = choose_thresholds(few, few, np.array([1_000_000, 1, 1, 1]), bins=32)
+    thresholds = even_thresholds(few, np.array([1_000_000, 1, 1, 1]), bins=32)
     assert thresholds.searchsorted(few).tolist() == [0, 1, 2, 3]
     many = np.arange(1000.0)
-    assert len(choose_thresholds(many, many, np.ones(1000), bins=32)) == 31
-    assert len(choose_thresholds(few[:1], few[:1], np.ones(1), bins=32)) == 0
+    assert len(even_thresholds(many, np.ones(1000), bins=32)) == 31
+    assert len(even_thresholds(few[:1], np.ones(1), bins=32)) == 0
 
 
 def test_the_nodes_form_trees_within_their_limits(market, nodes):
@@ -103,6 +104,46 @@ def test_binning_costs_next_to_no_accuracy(market, deep_forest, folder, depth):
     assert binned_error < 1.03 * exact_error
 
 
+def price_steps(road_from, frontage_from, area_below):
+    def price(area, frontage, road, _):
+        merits = road >= road_from, frontage >= frontage_from, area < area_below
+        return 30 + np.dot([25, 15, 10], merits)
+
+    return price
+
+
+@pytest.mark.parametrize(
+    ("price", "noise"),
+    [
+        pytest.param(price_steps(7.5, 5, 100), 0.03, id="steps"),
+        pytest.param(price_steps(7.5, 5, 100), 0.05, id="noisier steps"),
+        pytest.param(price_steps(19.3, 11.1, 333.3), 0.01, id="moved steps"),
+        pytest.param(lambda a, f, r, code: 30 + 20 * (r > 3.7 * code), 0.03, id="district steps"),
+        pytest.param(lambda a, f, r, code: 20 + a / 8, 0.01, id="one steep slope"),
+    ],
+)
+def test_the_forest_follows_prices_with_little_noise(spark, folder, price, noise):
+    chance = np.random.default_rng(0)
+    sizes = chance.uniform([40, 3, 2], [400, 20, 30], (2700, 3)).round(1)
+    x = np.column_stack([sizes, chance.integers(1, 8, 2700)])
+    y = price(*x.T) * chance.normal(1, noise, 2700)
+    plots = small_table(spark, [(i, *x[i], y[i]) for i in range(2700)], PLOT_DDL)
+    forest = fit_forest(plots.where("listing_id >= 540"), replace(DEFAULTS, trees=60, max_depth=9))
+    for depth in (3, 6, 9):
+        model = forest.pruned(depth).save(folder / str(depth))
+        scored = model.transform(plots.where("listing_id < 540")).toPandas()
+        binned = scored.sort_values("listing_id").predicted.to_numpy()
+        exact = brute_force.forest_predictions(x[540:], y[540:], x[:540], depth, trees=60)
+        error, exact_error = (brute_force.errors(y[:540], p)["rmse"] for p in (binned, exact))
+        assert error < 1.05 * exact_error
+
+
+def test_all_rows_grow_the_trees_when_few_propose_the_thresholds(market):
+    forest = fit_forest(market.train, replace(FEW_TREES, pilot_rows=100, max_cells=500))
+    assert forest.trees.count[:, 1].mean() == pytest.approx(market.train_count, rel=0.03)
+    assert 250 < np.prod([len(values) + 1 for values in forest.thresholds]) <= 500
+
+
 def test_the_upper_levels_of_a_deep_forest_are_the_shallow_forest(deep_forest, nodes, folder):
     assert by_key(deep_forest.pruned(6).save(folder).nodes(), "tree", "node") == nodes
 
