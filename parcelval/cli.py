@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelval.catalog import jobs
 from parcelval.errors import NothingPublished, UnusableListings
+from parcelval.plans.listings import clean_export
 from parcelval.plans.release import Release, refresh
 from parcelval.schema import TABLES
 from parcelval.session import start_session
@@ -45,9 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("folder")
     show.set_defaults(command=_show)
 
+    clean = commands.add_parser("clean", help="turn a CSV export into the table of clean plots")
+    clean.add_argument("source", help="CSV file of listings, or a folder of them")
+    clean.set_defaults(command=_clean)
+
     renew = commands.add_parser("refresh", help="refit and republish if CSV listings have changed")
     renew.add_argument("source", help="CSV file of listings, or a folder of them")
     renew.add_argument("releases", help="folder to publish models and report in")
+    renew.add_argument("--compare-sizes", action="store_true", help="not just modification times")
     renew.set_defaults(command=_refresh)
 
     quote = commands.add_parser("quote", help="price requests with the current release")
@@ -55,9 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     quote.add_argument("releases", help="folder that training or refresh has published in")
     quote.set_defaults(command=_quote)
 
-    for command in (run, quote):
+    for command in (run, clean, quote):
         command.add_argument("--out", help="folder to publish the result in")
-    for command in (run, show, quote):
+    for command in (run, show, clean, quote):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     for command in (renew, quote):
         command.add_argument("--districts", help="Parquet table that replaces the standard ones")
@@ -83,9 +89,14 @@ def _show(arguments: argparse.Namespace) -> int:
     return _print(PublishedTable(Location(start_session(), arguments.folder)).read(), arguments)
 
 
+def _clean(arguments: argparse.Namespace) -> int:
+    return _print(clean_export(start_session(), arguments.source, arguments.out), arguments)
+
+
 def _refresh(arguments: argparse.Namespace) -> int:
     spark = start_session()
-    outcome = refresh(spark, arguments.source, arguments.releases, _districts(spark, arguments))
+    options = {"districts": _districts(spark, arguments), "compare_sizes": arguments.compare_sizes}
+    outcome = refresh(spark, arguments.source, arguments.releases, **options)
     print(outcome.action)
     return 1 if outcome.error else 0
 

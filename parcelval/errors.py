@@ -15,6 +15,13 @@ class MissingColumns(UnusableListings):
         self.missing = tuple(missing)
 
 
+class MalformedFile(UnusableListings):
+    """A CSV file has a record with more fields than its header."""
+
+    def __init__(self, path: str, record: int):
+        super().__init__(f"Record {record} of {path} has more fields than the header")
+
+
 class TooFewRows(UnusableListings):
     """Cleaning left too few listings."""
 

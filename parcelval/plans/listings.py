@@ -11,9 +11,11 @@ from parcelval.operators.quantiles import estimated_percentiles
 from parcelval.plans.market import CLEAN_COLUMNS, Market
 from parcelval.schema import NUMBERS, UNIT_PRICE
 from parcelval.settings import DEFAULTS
+from parcelval.sources.csv_export import read_listing_export
+from parcelval.sources.location import Location
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_districts, read_listings
-from parcelval.sources.workspace import materialize, output_folder
+from parcelval.sources.workspace import materialize, output_folder, scratch
 
 SPREAD_PERCENTS = (5, 25, 50, 75, 95)
 
@@ -35,6 +37,15 @@ def clean_listings(spark: SparkSession, data_dir: str, out: str | None = None) -
     return Table(output_folder(spark, out)).replace(clean.select(*CLEAN_COLUMNS))
 
 
+def clean_export(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """``clean_listings`` for a CSV file, or a folder of plain and compressed ones, in ``source``.
+
+    Records without a numeric id get one from their contents, and equal records all stay.
+    """
+    market = Market(lambda: read_listing_export(Location(spark, source)), scratch(spark))
+    return Table(output_folder(spark, out)).replace(market.clean.select(*CLEAN_COLUMNS))
+
+
 def listing_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine every listing that cleaning drops, with the first rule and column that it fails.
 

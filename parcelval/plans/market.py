@@ -61,16 +61,22 @@ class Market:
         rows = rows.select([x for x in (*CLEAN_COLUMNS, *_OPTIONAL_COLUMNS) if x in rows.columns])
         if "listing_id" not in rows.columns:
             rows = sampling.with_content_ids(rows)
-        rows = write_rows(sampling.with_split_prefix(rows, self.settings), folder / "in_range")
+        table = folder / "in_range"
+        rows = write_rows(sampling.with_split_prefix(rows, self.settings), table)
+        unnumbered = rows.where("listing_id IS NULL").drop("listing_id", "split_prefix")
+        if not unnumbered.isEmpty():
+            more = sampling.with_split_prefix(sampling.with_content_ids(unnumbered), self.settings)
+            table = folder / "in_range_with_ids"
+            rows = write_rows(rows.where("listing_id IS NOT NULL").unionByName(more), table)
         trim = cleaning.exact_trim(rows, self.settings)
-        facts = {"columns": rows.schema.toDDL(), "trim": asdict(trim)}
+        facts = {"table": table.name, "columns": rows.schema.toDDL(), "trim": asdict(trim)}
         (folder / "cleaning.json").write_json(facts)
 
     @cached_property
     def _cleaning(self) -> tuple[DataFrame, cleaning.Trim]:
         folder = self._saved("cleaning").current_or_publish(self._write_cleaning)
         facts = (folder / "cleaning.json").read_json()
-        rows = self.spark.read.schema(facts["columns"]).parquet((folder / "in_range").path)
+        rows = self.spark.read.schema(facts["columns"]).parquet((folder / facts["table"]).path)
         return rows, cleaning.Trim(**facts["trim"])
 
     @property

@@ -1,111 +1,161 @@
-"""Listings as a CSV file or a folder of them.
+"""Listings as a CSV file or a folder of them, plain or compressed.
 
 Quoted cells may hold line breaks, so each file is read by one task: a large export should come as
-many files, as it does when Spark writes it.
+many files, as it does when Spark writes it. Spark's own CSV reader cannot be used. It binds all
+files to one header by position, and either insists on one line end or rewrites those inside cells.
 """
 
 import csv
 import io
 import re
-from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from parcelval.errors import MissingColumns
+from parcelval.errors import MalformedFile, MissingColumns
 from parcelval.functions.cells import null_if_missing
 from parcelval.functions.periods import TO_THE_MICROSECOND
 from parcelval.schema import REQUIRED_COLUMNS, require_columns
 from parcelval.sources.location import Location
+from parcelval.sources.workspace import scratch, write_rows
 
-_TEXT_COLUMNS = ("property_type", *REQUIRED_COLUMNS, "ward", "description")
-_TYPED_COLUMNS = {"listing_id": "bigint", "seller_id": "bigint", "posted_at": "timestamp_ntz"}
-
-# Standard quoting, with every option off that would alter a cell.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+_TYPES = dict.fromkeys(("property_type", *REQUIRED_COLUMNS, "ward", "description"), "string") | {
+    "listing_id": "bigint",
+    "seller_id": "bigint",
+    "posted_at": "timestamp_ntz",
 }
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-_HEADER_READERS = 32
-_USUAL_HEADER_BYTES = 1024
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What the header of a file says about the rest of it."""
-
-    names: tuple[str, ...]
-    line_end: str
+# After its records, each file gives one row in which only ``file`` is filled.
+_FILE = [("path", pa.string()), ("names", pa.list_(pa.string())), ("too_long", pa.int64())]
+_PARSED = pa.schema(
+    [
+        *((name, pa.string()) for name in _TYPES),
+        ("has_property_type", pa.bool_()),
+        ("file", pa.struct(_FILE)),
+    ]
+)
+_RECORDS_PER_BATCH = 10_000
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+_HEADER_ENDING_IN_RETURN = re.compile(r'(?:[^"\r\n]|"[^"]*")*\r(?!\n)')
+# Stands in for a lone carriage return while parsing. No decoded text has such a surrogate.
+_HIDDEN_RETURN = "\udc0d"
 
 
-def write_listing_export(listings: DataFrame, target: Location) -> None:
+def write_listing_export(listings: DataFrame, target: Location, compression: str = "none") -> None:
     """Write a new folder of UTF-8 CSV files, each with a header; null is an empty field."""
-    writer = listings.write.options(**TO_THE_MICROSECOND)
-    writer.csv(target.path, lineSep="\n", emptyValue="", **_DIALECT)
+    listings.write.options(**TO_THE_MICROSECOND).csv(
+        target.path,
+        header=True,
+        compression=compression,
+        lineSep="\n",
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        # Otherwise a last cell that ends in a carriage return would look like a line end.
+        quoteAll=True,
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_listing_export(source: Location) -> DataFrame:
     """Read raw listings, finding the columns of each file by the names in its own header.
 
     Missing markers become null and every other cell stays as it is, character for character.
-    Columns that listings do not have are ignored. A file without all required columns is an error.
+    Records end in LF or CRLF, in any mix, or in CR if the header does. Columns that listings do not
+    have are ignored, and cells that a short record lacks are null.
 
-    Spark would bind all files by position to the header of one. So the files are grouped by their
-    headers, and there is one scan for each layout found, usually just one.
+    The files are read once, into the workspace. One that lacks required columns, has a record
+    longer than its header or cannot be decompressed is an error that names it.
     """
-    files = _files_by_layout(source)
-    if not files:
+    parsed = _lines(source).mapInArrow(_parse_files, from_arrow_schema(_PARSED))
+    parsed = write_rows(parsed, scratch(source.spark))
+    complete = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "file.names")) == 0
+    unfit, *present = (
+        parsed.where("file IS NOT NULL")
+        .agg(
+            F.min(F.when(~complete | F.isnotnull("file.too_long"), F.col("file"))),
+            *[F.bool_or(F.array_contains("file.names", name)) for name in _TYPES],
+        )
+        .first()
+    )
+    if unfit:
+        require_columns(unfit.names, unquote(unfit.path))
+        raise MalformedFile(unquote(unfit.path), unfit.too_long)
+    if not any(present):
         raise MissingColumns(REQUIRED_COLUMNS, source.path)
-    for layout, paths in files.items():
-        require_columns(layout.names, paths[0])
-    scans = [_scan(source.spark, layout, paths) for layout, paths in files.items()]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
-
-
-def _files_by_layout(source: Location) -> dict[_Layout, list[str]]:
-    uris = source.spark.read.text(source.path, recursiveFileLookup=True).inputFiles()
-    files = [Location(source.spark, unquote(uri)) for uri in sorted(uris)]
-    grouped = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, layout in zip(files, pool.map(_read_layout, files), strict=True):
-            if layout.names:
-                grouped[layout].append(file.path)
-    return grouped
-
-
-def _read_layout(file: Location, limit: int = _USUAL_HEADER_BYTES) -> _Layout:
-    """Read just enough of a file to see the whole of its first record."""
-    start = file.read_bytes(limit)
-    text = start.decode("utf-8-sig", errors="replace")
-    lines = io.StringIO(text, newline="")
-    names = next(filter(None, csv.reader(lines)), [])
-    if lines.tell() == len(text) and len(start) == limit:
-        return _read_layout(file, limit * 8)
-    header = text[: lines.tell()]
-    line_end = next((end for end in ("\r\n", "\r") if header.endswith(end)), "\n")
-    return _Layout(tuple(names), line_end)
-
-
-def _scan(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
-    uses = Counter(name.lower() for name in layout.names)
-    fields = [name if uses[name.lower()] == 1 else f"_c{i}" for i, name in enumerate(layout.names)]
-    schema = StructType([StructField(field, StringType()) for field in fields])
-    literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
-    # Naming the line end keeps the reader from rewriting line breaks inside quoted cells.
-    cells = spark.read.csv(literal, schema, multiLine=True, lineSep=layout.line_end, **_DIALECT)
-    types = dict.fromkeys(_TEXT_COLUMNS, "string") | _TYPED_COLUMNS
     columns = [
-        null_if_missing(cells[layout.names.index(name)]).try_cast(kind).alias(name)
-        for name, kind in types.items()
-        if name in layout.names
+        null_if_missing(F.col(name)).try_cast(kind).alias(name)
+        for (name, kind), found in zip(_TYPES.items(), present, strict=True)
+        if found
     ]
-    return cells.select(*columns, F.lit("property_type" in layout.names).alias("has_property_type"))
+    return parsed.where("has_property_type IS NOT NULL").select(*columns, "has_property_type")
+
+
+def _lines(source: Location) -> DataFrame:
+    """The lines of every file, in order, from a session of their own that splits no file."""
+    session = source.spark.newSession()
+    for name, value in source.spark.conf.getAll.items():
+        # Options of the file system, such as credentials.
+        if not name.startswith("spark."):
+            session.conf.set(name, value)
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", 2**40)
+    reader = session.read.option("ignoreCorruptFiles", False)
+    lines = reader.text(source.path, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path AS path", "CAST(value AS binary) AS line")
+
+
+def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches() -> Iterator[tuple[str, str]]:
+        for batch in batches:
+            for path in batch["path"].unique():
+                lines = batch["line"].filter(pc.equal(batch["path"], path))
+                text = b"\n".join([*lines.to_numpy(zero_copy_only=False), b""])
+                yield path.as_py(), text.decode(errors="replace")
+
+    csv.field_size_limit(2**31 - 1)
+    for path, own in groupby(stretches(), itemgetter(0)):
+        yield from _parse_file(path, _records(text for _, text in own))
+
+
+def _records(stretches: Iterator[str]) -> Iterator[list[str]]:
+    """The fields of each record in a file's text, which comes in stretches of whole lines."""
+    first, hidden = next(stretches), 0
+    returns_end_lines = _HEADER_ENDING_IN_RETURN.match(first)
+
+    def lines() -> Iterator[str]:
+        nonlocal hidden
+        for text in chain([first], stretches):
+            if not returns_end_lines:
+                text, count = _LONE_RETURN.subn(_HIDDEN_RETURN, text)
+                hidden += count
+            yield from io.StringIO(text, newline="")
+
+    for fields in filter(None, csv.reader(lines())):
+        yield [field.replace(_HIDDEN_RETURN, "\r") for field in fields] if hidden else fields
+
+
+def _parse_file(path: str, records: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
+    if not (header := next(records, None)):
+        return
+    places = {name: header.index(name) for name in _TYPES if name in header}
+    count, too_long = 0, None
+    while not too_long and (some := list(islice(records, _RECORDS_PER_BATCH))):
+        for count, fields in enumerate(some, count + 1):
+            if len(fields) < len(header):
+                fields += [None] * (len(header) - len(fields))
+            elif len(fields) > len(header):
+                too_long = too_long or count
+        cells = list(zip(*some))
+        columns = [cells[places[name]] if name in places else [None] * len(some) for name in _TYPES]
+        flags = pa.repeat("property_type" in places, len(some))
+        yield pa.record_batch([*columns, flags, pa.nulls(len(some), pa.struct(_FILE))], _PARSED)
+    file = {"path": path, "names": list(places), "too_long": too_long}
+    yield pa.RecordBatch.from_pylist([{"file": file}], _PARSED)

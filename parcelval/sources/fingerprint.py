@@ -24,8 +24,15 @@ def fingerprint(source: Location, settings: Settings) -> str:
     is a change too, and also the settings and the version of this library.
     """
     if source.is_file():
-        files = source.stamp()
-    else:
-        mixed = F.bit_xor(F.xxhash64("path", "size", "modified_at"))
-        files = tuple(file_stamps(source).agg(F.count("*"), F.sum("size"), mixed).first())
+        return _digest(source.stamp(), settings)
+    return stamps_fingerprint(file_stamps(source), settings)
+
+
+def stamps_fingerprint(stamps: DataFrame, settings: Settings) -> str:
+    """The ``fingerprint`` of files that have been listed, as far as the given columns go."""
+    mixed = F.bit_xor(F.xxhash64(*stamps.columns))
+    return _digest(tuple(stamps.agg(F.count("*"), mixed).first()), settings)
+
+
+def _digest(files: tuple, settings: Settings) -> str:
     return hashlib.sha256(repr((files, settings, __version__)).encode()).hexdigest()[:32]

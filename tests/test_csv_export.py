@@ -1,14 +1,17 @@
 """Reading CSV exports. The garbled cells are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
 
-from parcelval.errors import MissingColumns
+from parcelval.errors import MalformedFile, MissingColumns, TooFewRows
 from parcelval.operators.cleaning import in_range_listings
-from parcelval.plans.statistics import district_report
+from parcelval.plans.listings import clean_export
+from parcelval.plans.statistics import dataset_summary, district_report
 from parcelval.schema import REQUIRED_COLUMNS
 from parcelval.sources.csv_export import read_listing_export, write_listing_export
+from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_listings
 from tests.building import csv_content, frame, listing, varied_listings
 from tests.comparing import assert_same_rows, by_key
@@ -54,6 +57,54 @@ def test_each_file_is_read_by_its_own_header(tmp_path, folder):
     assert sorted(by_key(in_range_listings(raw), "listing_id")) == [2, 3, 4]
 
 
+def test_line_ends_may_be_mixed_while_those_in_cells_stay(tmp_path, folder):
+    def record(listing_id, district="Cam Le"):
+        return f"{listing_id},100,5,7.5,6,3000,30,{district}"
+
+    header = ",".join(["listing_id", *sorted(REQUIRED_COLUMNS, key="district".__eq__)])
+    quoted = '"a\r\n\n\nb\r"'
+    files = {
+        "first.csv": f"{header}\r\n" + "".join(f"{record(i)}\n" for i in range(10, 30_000)),
+        "second.csv": f"{header}\n{record(1)}\r\n\r\n{record(2, quoted)}\r\n"
+        + f"{record(3, 'a')}\rb\n4,9",
+        "third.csv": f"{header}\r{record(5)}\r{record(6)}\r",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    found = read_listing_export(folder).select("listing_id", "district").collect()
+    expected = dict.fromkeys([1, 5, 6, *range(10, 30_000)], "Cam Le")
+    assert sorted(found) == sorted((expected | {2: quoted[1:-1], 3: "a\rb", 4: None}).items())
+
+
+def test_compressed_files_are_read_and_unfit_ones_refused_by_name(spark, tmp_path, folder):
+    content, out = csv_content([listing(1)] * 8).encode(), folder / "out"
+    export = tmp_path / "export"
+    export.mkdir()
+    for name in ("a.csv.gz", "b.csv.gz"):
+        (export / name).write_bytes(gzip.compress("\ufeff".encode() + content))
+    with pytest.raises(TooFewRows):
+        clean_export(spark, str(export), out.path)
+    (export / "c.csv").write_bytes(content)
+    assert clean_export(spark, str(export), out.path).count() == 24
+
+    (export / "d.csv.gz").write_bytes(gzip.compress(content + b"100,5,7.5,Cam Le,6,3000,30,5\n"))
+    with pytest.raises(MalformedFile, match=r"Record 9 of .*d\.csv\.gz"):
+        clean_export(spark, str(export), out.path)
+    for damaged in (gzip.compress(content)[:-20], gzip.compress(content)[:-8] + bytes(8)):
+        (export / "d.csv.gz").write_bytes(damaged)
+        with pytest.raises(Exception, match=r"FAILED_READ_FILE.*d\.csv\.gz"):
+            clean_export(spark, str(export), out.path)
+    assert Table(out).read().count() == 24
+
+
+@pytest.mark.parametrize("odd_id", [lambda i: i if i % 4 else "", "DN-{}".format])
+def test_records_without_a_numeric_id_take_part_in_the_split(spark, tmp_path, odd_id):
+    rows = [row | {"listing_id": odd_id(row["listing_id"])} for row in varied_listings(400)]
+    (tmp_path / "listings.csv").write_text(csv_content(rows, COLUMNS))
+    summary = dataset_summary(spark, str(tmp_path)).first()
+    assert (summary.row_count, summary.train_count, summary.test_count) == (360, 288, 72)
+
+
 def test_jobs_give_the_same_results_from_an_export_without_ids(spark, small_data_dir, folder):
     listings = read_listings(spark, small_data_dir).drop("listing_id")
     write_listing_export(listings.repartition(3), folder / "listings.csv")

@@ -52,6 +52,9 @@ def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path,
     with monkeypatch.context() as without_reading:
         without_reading.delattr(release, "read_listing_export")
         assert refresh(spark, str(source), out).action == "reuse"
+        deliver((*REQUIRED_COLUMNS, "ward"), modified=2000)
+        assert refresh(spark, str(source), out).action == "reuse"
+        assert refresh(spark, str(source), out, compare_sizes=True).action != "reuse"
 
     deliver(REQUIRED_COLUMNS[1:], modified=3000)
     for _ in range(2):
@@ -60,7 +63,7 @@ def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path,
 
     deliver(REQUIRED_COLUMNS, modified=1000)
     with monkeypatch.context() as stopping_late:
-        stopping_late.delattr(release, "file_stamps")
+        stopping_late.delattr(release, "chart_document")
         assert refresh(spark, str(source), out).action == "failed"
     assert Release.current(spark, out) == first
 
@@ -70,6 +73,18 @@ def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path,
     assert second.report() == first.report()
 
 
+def test_the_published_times_are_those_that_were_compared(spark, tmp_path, monkeypatch):
+    source, out = tmp_path / "plots.csv", str(tmp_path / "releases")
+    source.write_text(csv_content([]))
+    os.utime(source, (1000, 1000))
+    monkeypatch.setattr(release, "write_models", lambda *_: os.utime(source, (2000, 2000)))
+    monkeypatch.setattr(release, "chart_document", lambda *_: {})
+    assert refresh(spark, str(source), out).action == "fit"
+    files = Release.current(spark, out).source_files()
+    assert files.selectExpr("unix_seconds(modified_at)").collect() == [(1000,)]
+    assert [refresh(spark, str(source), out).action for _ in range(2)] == ["fit", "reuse"]
+
+
 def test_an_absent_source_fails_the_command(spark, tmp_path, capsys):
     assert cli.main(["refresh", str(tmp_path / "absent"), str(tmp_path / "releases")]) == 1
     assert capsys.readouterr().out == "failed\n"
