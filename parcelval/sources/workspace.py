@@ -1,13 +1,16 @@
 """The shared folders in which jobs keep intermediate tables and saved models."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelval.sources.location import Location
@@ -22,7 +25,9 @@ def workspace(spark: SparkSession) -> Location:
     """This application's part of the folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    return Location(spark, shared or _temporary_folder(spark)) / "parcelval" / context.applicationId
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Location(spark, shared or _temporary_folder()) / "parcelval" / context.applicationId
 
 
 def store(spark: SparkSession) -> Location:
@@ -35,15 +40,12 @@ def store(spark: SparkSession) -> Location:
     return Location(spark, named) if named else workspace(spark) / "store"
 
 
-def _temporary_folder(spark: SparkSession) -> str:
+@cache
+def _temporary_folder() -> str:
     """A stand-in that lasts as long as the process. Only a single machine can work with it."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="parcelval-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{folder}")
-    return context.getCheckpointDir()
+    return f"file://{folder}"
 
 
 def scratch(spark: SparkSession) -> Location:
@@ -78,5 +80,18 @@ def write_rows(rows: DataFrame, target: Location) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the workspace, where the loss of executors cannot touch them."""
-    return write_rows(rows, scratch(rows.sparkSession))
+    """Compute ``rows`` once into the workspace, where the loss of executors cannot touch them.
+
+    The table is removed when this process ends, or with the ``short_lived_scratch`` around it.
+    """
+    folder = scratch(rows.sparkSession)
+    table = write_rows(rows, folder)
+    # Looking at the folder connects to its file system, which then outlasts the session.
+    if _short_lived.get(None) is None and folder.exists():
+        atexit.register(_remove_if_reachable, folder)
+    return table
+
+
+def _remove_if_reachable(folder: Location) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
