@@ -17,8 +17,3 @@ def hour_start(name: str) -> Column:
 def month_start(name: str) -> Column:
     """First day of the calendar month."""
     return F.trunc(F.col(name).cast("date"), "month")
-
-
-def month_number(name: str) -> Column:
-    """A number that grows by one from each calendar month to the next."""
-    return F.year(name) * 12 + F.month(name)

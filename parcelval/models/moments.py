@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelval.functions import aggregates
 
@@ -18,6 +19,25 @@ def aggregate_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     return rows.groupBy(*keys).agg(*aggregates.moments(columns))
 
 
+def pool_moments(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Merge the few rows of ``aggregate_moments``, over ``width`` columns, that each group has."""
+    columns, group = range(width), f"OVER (PARTITION BY {', '.join(keys)})"
+    means = [f"sum(count * mean[{i}]) {group} / sum(count) {group} AS mean_{i}" for i in columns]
+    spreads = [
+        f"covariance[{i * width + j}] + (mean[{i}] - mean_{i}) * (mean[{j}] - mean_{j})"
+        for i in columns
+        for j in columns
+    ]
+    arrays = {
+        "mean": [f"first(mean_{i})" for i in columns],
+        "covariance": [f"sum(count * ({spread})) / sum(count)" for spread in spreads],
+        "low": [f"min(low[{i}])" for i in columns],
+        "high": [f"max(high[{i}])" for i in columns],
+    }
+    pooled = [F.expr(f"array({', '.join(terms)})").alias(name) for name, terms in arrays.items()]
+    return parts.selectExpr("*", *means).groupBy(*keys).agg(F.sum("count").alias("count"), *pooled)
+
+
 def outer(vectors: np.ndarray) -> np.ndarray:
     """The outer product of each vector with itself."""
     return vectors[..., :, None] * vectors[..., None, :]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelval.errors import TooFewRows
 from parcelval.functions.cells import null_if_missing, parse_number
-from parcelval.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from parcelval.operators.quantiles import SKETCH_ACCURACY, Histogram, exact_quantiles
 from parcelval.schema import NUMBERS, REQUIRED_COLUMNS, UNIT_PRICE, require_columns
 from parcelval.settings import DEFAULTS, Settings
 
@@ -89,10 +89,11 @@ def in_range_listings(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def exact_trim(
-    in_range: DataFrame, settings: Settings = DEFAULTS, weight: str | None = None
+    in_range: DataFrame, settings: Settings = DEFAULTS, prices: Histogram | None = None
 ) -> Trim:
-    """Find the bounds of rule 4. ``weight`` names the row counts of pre-aggregated input."""
-    low, high = exact_quantiles(in_range, {UNIT_PRICE: settings.trim_quantiles}, weight)[UNIT_PRICE]
+    """Find the bounds of rule 4. A histogram of the unit ``prices``, if at hand, saves a pass."""
+    coarse = prices and {UNIT_PRICE: prices}
+    low, high = exact_quantiles(in_range, {UNIT_PRICE: settings.trim_quantiles}, coarse)[UNIT_PRICE]
     return Trim(low.value, high.value, low.total - low.below - high.above)
 
 

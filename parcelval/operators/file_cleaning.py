@@ -8,6 +8,7 @@ files are dealt out to all tasks as soon as they are split off, and are never br
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from parcelval.operators import cleaning
 from parcelval.operators.groups import Groups, LargeGroups, SmallGroups
 from parcelval.operators.partitions import tasks_for
 from parcelval.operators.sampling import shuffle_key
-from parcelval.schema import MEASURES, UNIT_PRICE
+from parcelval.schema import NUMBERS, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources import delivered_files
 from parcelval.sources.location import Location
@@ -27,7 +28,7 @@ _OUTCOME_DDL = """
     file_id long, status string, in_range_rows long, p05 double, p95 double, clean_rows long"""
 _PLOT_DDL = f"""
     file_id long, row_no long, is_test boolean, district string,
-    {", ".join(f"{name} double" for name in MEASURES)}, clean_rows long"""
+    {", ".join(f"{name} double" for name in NUMBERS)}, clean_rows long"""
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,8 @@ class CleanedFiles:
         cls, files: DataFrame, folder: Location, settings: Settings = DEFAULTS
     ) -> CleanedFiles:
         """Clean ``files`` into a new folder, parsing each once for both outcome and plots."""
-        ordinary, large = delivered_files.by_size(files)
-        clean_in_tasks(ordinary, settings).write.parquet(folder.path, partitionBy="kind")
-        if not large.isEmpty():
-            rows = _clean(delivered_files.spread_records(large), LargeGroups("file_id"), settings)
-            rows.write.parquet(folder.path, mode="append", partitionBy="kind")
+        ways = (partial(way, settings=settings) for way in (clean_in_tasks, _clean_across_tasks))
+        delivered_files.write_by_kind(files, folder, *ways)
         return cls(folder)
 
     def outcomes(self) -> DataFrame:
@@ -75,6 +73,10 @@ def clean_in_tasks(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return _clean(delivered_files.file_records(by_file), SmallGroups("file_id"), settings)
 
 
+def _clean_across_tasks(files: DataFrame, settings: Settings) -> DataFrame:
+    return _clean(delivered_files.spread_records(files), LargeGroups("file_id"), settings)
+
+
 def _clean(records: DataFrame, per_file: Groups, settings: Settings) -> DataFrame:
     cells = delivered_files.record_cells(records)
     is_header = F.col("row_no") == delivered_files.HEADER_ROW
@@ -92,7 +94,7 @@ def _clean(records: DataFrame, per_file: Groups, settings: Settings) -> DataFram
         F.col("row_no").cast("long"),
         "is_test",
         "district",
-        *MEASURES,
+        *NUMBERS,
     )
 
 

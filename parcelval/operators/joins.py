@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from parcelval.operators.partitions import stored_bytes, task_count
 
-BROADCAST_BYTES = 32 * 2**20
+# Stored bytes. In memory a table takes several times as many.
+BROADCAST_BYTES = 16 * 2**20
 # A key is spread if it holds more than a task's share of the rows, or more than this share.
 _SMALLEST_HOT_SHARE = 0.001
+_PUSHED_RANGES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` with a stored ``table`` that has each ``key`` once: left, inner, semi or anti.
+    """Join ``rows`` with a stored ``table`` of few rows per ``key``: left, inner, semi or anti.
 
     A table whose size is within ``BROADCAST_BYTES`` is broadcast. Beyond that the join shuffles,
     with the rows of frequent keys dealt out to all tasks and only those keys' entries repeated.
-    A stream cannot be asked for its frequent keys and gets a plain join instead.
+    A stream cannot be asked for its frequent keys and gets a plain join instead, so streams look
+    up in tables that can grow batch by batch.
     """
     if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
@@ -37,11 +40,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 def fetch(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored ``table`` whose ``key`` is among the ``wanted`` ones.
 
-    The range of the wanted keys is pushed into the scan. Where keys are serial, as those of new
-    deliveries are, that skips most of the table, and all of it if nothing is wanted.
+    The ranges in which the wanted keys lie are pushed into the scan. Where the table is sorted by
+    key, or keys are serial as those of new deliveries are, that skips most of it. A few stray
+    integer keys, such as an old session that returns, get ranges of their own.
     """
-    first, last = map(F.lit, wanted.agg(F.min(key), F.max(key)).first())
-    return lookup(table.where(F.col(key).between(first, last)), wanted, key, "semi")
+    extent = F.min(key), F.max(key)
+    ranges = wanted.agg(*extent).toArrow()
+    first, last = (column[0].as_py() for column in ranges.columns)
+    if isinstance(first, int) and stored_bytes(table) > BROADCAST_BYTES:
+        stretch = F.shiftright(key, ((last - first) // _PUSHED_RANGES).bit_length())
+        ranges = wanted.groupBy(stretch).agg(*extent).toArrow().remove_column(0)
+    in_any = F.lit(False)
+    for ends in zip(*(column.cast("string").to_pylist() for column in ranges.columns)):
+        in_any |= F.col(key).between(*(F.lit(end).cast(table.schema[key].dataType) for end in ends))
+    return lookup(table.where(in_any), wanted, key, "semi")
 
 
 def in_known_districts(rows: DataFrame, districts: DataFrame) -> DataFrame:

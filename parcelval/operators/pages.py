@@ -44,10 +44,15 @@ def page_requests(hits: DataFrame, districts: DataFrame, model: str | None = Non
     return check_forms(without_copies(fill_form(forms), "hit_id"), districts)
 
 
+def page_views(hits: DataFrame) -> DataFrame:
+    """One row per hit that opens a model's page; it ``is_plain`` if it has no parameter."""
+    is_plain = has_no_parameters(F.col("url_query")).alias("is_plain")
+    return _form_page_hits(hits).select(*_HIT_COLUMNS, is_plain).distinct()
+
+
 def plain_views(hits: DataFrame) -> DataFrame:
     """One row per hit that opens a model's page without any parameter."""
-    views = _form_page_hits(hits).where(has_no_parameters(F.col("url_query")))
-    return views.select(*_HIT_COLUMNS).distinct()
+    return page_views(hits).where("is_plain").drop("is_plain")
 
 
 def restored_forms(hits: DataFrame, saved_sessions: DataFrame, districts: DataFrame) -> DataFrame:

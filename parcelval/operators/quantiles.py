@@ -66,25 +66,29 @@ class Quantile:
     above: int
 
 
-def histograms(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> list[Histogram]:
+def log_bucket(value: Column, resolution: int = _LOG_RESOLUTION) -> Column:
+    """The number of a value's bucket, with ``resolution`` buckets per unit of log(1 + |x|)."""
+    return F.signum(value) * F.ceil(F.log1p(F.abs(value)) * resolution)
+
+
+def histograms(rows: DataFrame, columns: Sequence[str]) -> list[Histogram]:
     """A histogram of each column on a logarithmic scale, all from one pass."""
     values = [F.col(name) for name in columns]
-    buckets = [F.signum(x) * F.ceil(F.log1p(F.abs(x)) * _LOG_RESOLUTION) for x in values]
-    return _count_buckets(rows, values, buckets, weight)
+    return _count_buckets(rows, values, [log_bucket(value) for value in values])
 
 
 def exact_quantiles(
-    rows: DataFrame, fractions: Mapping[str, Sequence[float]], weight: str | None = None
+    rows: DataFrame,
+    fractions: Mapping[str, Sequence[float]],
+    coarse: Mapping[str, Histogram] | None = None,
 ) -> dict[str, list[Quantile]]:
     """For each named column of finite doubles, its quantiles at the given fractions.
 
     Fraction p lies at the zero-based position p * (n - 1) of the n sorted non-null values, with
-    linear interpolation; without values it is None. ``weight`` names a column of whole numbers
-    that says how many rows each row stands for. ``rows`` is read several times.
+    linear interpolation; without values it is None. ``rows`` is read several times. A caller that
+    has ``coarse`` histograms of the columns saves the only pass that is not filtered.
     """
-    coarse = dict(zip(fractions, histograms(rows, list(fractions), weight), strict=True))
+    coarse = coarse or dict(zip(fractions, histograms(rows, list(fractions)), strict=True))
     positions = {
         name: [Fraction(str(p)) * (coarse[name].total - 1) for p in wanted]
         for name, wanted in fractions.items()
@@ -96,7 +100,7 @@ def exact_quantiles(
         for position in positions[name]
         for rank in (math.floor(position), math.ceil(position))
     }
-    spans = _single_values(rows, buckets, weight)
+    spans = _single_values(rows, buckets)
 
     def quantile(name: str, position: Fraction) -> Quantile:
         total = coarse[name].total
@@ -111,7 +115,7 @@ def exact_quantiles(
 def value_at_rank(rows: DataFrame, column: str, rank: int) -> Span:
     """The rows that share the value at the zero-based ``rank`` of a column's sorted values."""
     (coarse,) = histograms(rows, [column])
-    return _single_values(rows, {(column, rank): coarse.span_at(rank)}, None)[column, rank]
+    return _single_values(rows, {(column, rank): coarse.span_at(rank)})[column, rank]
 
 
 def estimated_percentiles(
@@ -134,13 +138,13 @@ def _interpolate(lower: Span, upper: Span, share: Fraction, total: int) -> Quant
     return Quantile(value, total, below, total - not_above)
 
 
-def _single_values(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansByRank:
+def _single_values(rows: DataFrame, spans: _SpansByRank) -> _SpansByRank:
     while wide := {key: span for key, span in spans.items() if span.low < span.high}:
-        spans = spans | _narrow(rows, wide, weight)
+        spans = spans | _narrow(rows, wide)
     return spans
 
 
-def _narrow(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansByRank:
+def _narrow(rows: DataFrame, spans: _SpansByRank) -> _SpansByRank:
     """One pass that finds, for each column and rank, a smaller span inside the given one."""
     intervals = list(dict.fromkeys((name, span) for (name, _), span in spans.items()))
     values = [F.col(name) for name, _ in intervals]
@@ -150,7 +154,7 @@ def _narrow(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansB
         part = F.floor((value - span.low) / (span.high - span.low) * _FAN_OUT)
         buckets.append(F.when(inside, value if span.count <= _FAN_OUT else part))
         in_any |= inside
-    counted = _count_buckets(rows.where(in_any), values, buckets, weight)
+    counted = _count_buckets(rows.where(in_any), values, buckets)
     finer = dict(zip(intervals, counted, strict=True))
     return {
         (name, rank): finer[name, span].span_at(rank, skipped=span.below)
@@ -159,7 +163,7 @@ def _narrow(rows: DataFrame, spans: _SpansByRank, weight: str | None) -> _SpansB
 
 
 def _count_buckets(
-    rows: DataFrame, values: Sequence[Column], buckets: Sequence[Column], weight: str | None
+    rows: DataFrame, values: Sequence[Column], buckets: Sequence[Column]
 ) -> list[Histogram]:
     """One histogram per value. Its bucket must never fall as the value rises; null skips a row."""
     entries = [
@@ -167,10 +171,10 @@ def _count_buckets(
         for i, (x, bucket) in enumerate(zip(values, buckets, strict=True))
     ]
     table = (
-        rows.select((F.col(weight) if weight else F.lit(1)).alias("n"), F.inline(F.array(*entries)))
+        rows.select(F.inline(F.array(*entries)))
         .where("bucket IS NOT NULL")
         .groupBy("series", "bucket")
-        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.sum("n").alias("n"))
+        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
         .toArrow()
         .sort_by("low")
     )

@@ -30,7 +30,8 @@ def check_history(marked_checks: DataFrame) -> DataFrame:
 
     The rule reads like a loop but needs none. After a fittable check the stored time is that
     check's own, whether it refitted or reused, and no other check changes it. So each check only
-    has to know the last fittable one before it. Three counts say what it adds to its source.
+    has to know the last fittable one before it. Three counts say what it adds to its source, and
+    a fit names the file of the model that it displaced as ``replaced_file_id``.
     """
     fittable, modified = F.col("fittable"), F.col("modified_at")
     action = F.when(modified == F.col("stored"), "reuse").when(fittable, "fit").otherwise("failed")
@@ -58,6 +59,7 @@ def check_history(marked_checks: DataFrame) -> DataFrame:
         "action",
         "model.file_id AS model_file_id",
         "model.modified_at AS model_modified_at",
+        "IF(action = 'fit', earlier_fit.file_id, NULL) AS replaced_file_id",
         *_COUNTS,
     )
 

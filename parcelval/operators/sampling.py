@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.errors import TooFewRows
+from parcelval.operators.partitions import task_count
 from parcelval.operators.quantiles import value_at_rank
 from parcelval.settings import DEFAULTS, Settings
 
@@ -36,6 +37,15 @@ def with_split_prefix(listings: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return listings.withColumn("split_prefix", F.conv(digits, 16, 10).cast("int"))
 
 
+def split_band(settings: Settings = DEFAULTS) -> Column:
+    """Numbers ranges of ``split_prefix`` that halve in width towards the holdout's expected end.
+
+    The band in which the holdout of n rows really ends then has some square root of n of them.
+    """
+    beyond = F.col("split_prefix") - math.floor(settings.test_share * 16**_PREFIX_DIGITS)
+    return (F.signum(beyond) * F.ceil(F.log2(1 + F.abs(beyond)))).cast("int")
+
+
 @dataclass(frozen=True)
 class Holdout:
     """The first ``test_count`` rows in split order: by ``split_key``, then by ``listing_id``."""
@@ -46,20 +56,23 @@ class Holdout:
     last_id: int
 
     @classmethod
-    def find(cls, rows: DataFrame, row_count: int, settings: Settings = DEFAULTS) -> Holdout:
+    def find(
+        cls, rows: DataFrame, row_count: int, settings: Settings = DEFAULTS, skipped: int = 0
+    ) -> Holdout:
         """Hold out exactly the test share, rounded down, of ``row_count`` rows with a prefix.
 
         Nothing is sorted but the few rows that have the same prefix as the last test row.
+        ``rows`` may be just a range of prefixes that holds that row, with ``skipped`` rows before.
         """
         test_count = math.floor(row_count * settings.test_share)
         if not test_count:
             raise TooFewRows(row_count, math.ceil(1 / settings.test_share))
-        ties = value_at_rank(rows, "split_prefix", test_count - 1)
+        ties = value_at_rank(rows, "split_prefix", test_count - 1 - skipped)
         last = (
             rows.where(F.col("split_prefix") == int(ties.low))
             .select(shuffle_key("split", settings.seed).alias("split_key"), "listing_id")
             .orderBy("split_key", "listing_id")
-            .offset(test_count - 1 - ties.below)
+            .offset(test_count - 1 - skipped - ties.below)
             .first()
         )
         return cls(settings.seed, test_count, *last)
@@ -113,7 +126,7 @@ def with_content_ids(listings: DataFrame) -> DataFrame:
         listings.groupBy(*columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("chunk", F.explode(chunks))
-        .repartition(listings.sparkSession.sparkContext.defaultParallelism, *columns, "chunk")
+        .repartition(task_count(listings.sparkSession), *columns, "chunk")
         .withColumn("copy", F.explode(F.sequence("chunk", last_of_chunk)))
         .select(F.xxhash64(F.to_json(F.struct(*columns, "copy"))).alias("listing_id"), *columns)
     )

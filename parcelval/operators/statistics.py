@@ -40,21 +40,10 @@ def district_figures(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return clean.groupBy(*within, "district").agg(*figures)
 
 
-def price_tallies(listings: DataFrame) -> DataFrame:
-    """Number and total area of listings per district and unit price.
-
-    That is all that trimming and the district figures need, and tallies of batches add up.
-    """
-    return listings.groupBy("district", UNIT_PRICE).agg(
-        F.count("*").alias("listings"), F.sum("area_m2").alias("total_area")
-    )
-
-
-def tallied_district_figures(tallies: DataFrame) -> DataFrame:
-    """``district_figures`` of the listings that ``price_tallies`` stand for."""
-    price_sum = F.sum(F.col(UNIT_PRICE) * F.col("listings"))
-    figures = _figures(F.sum("listings"), price_sum, F.sum("total_area"))
-    return tallies.groupBy("district").agg(*figures)
+def pooled_district_figures(groups: DataFrame, mean_price: Column, mean_area: Column) -> DataFrame:
+    """``district_figures`` of listings known only by the ``count`` and means of their groups."""
+    sums = [F.sum(F.col("count") * mean) for mean in (mean_price, mean_area)]
+    return groups.groupBy("district").agg(*_figures(F.sum("count"), *sums))
 
 
 def district_report(figures: DataFrame, districts: DataFrame) -> DataFrame:

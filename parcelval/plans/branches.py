@@ -9,10 +9,12 @@ from parcelval.operators import refresh_rule, statistics
 from parcelval.operators.evaluation import best_model, total_price_metrics
 from parcelval.operators.joins import fetch, lookup
 from parcelval.operators.partitions import on_all_cores
+from parcelval.operators.refit_audit import audit_refits
 from parcelval.operators.requests import accepted
 from parcelval.plans.inputs import BranchOffices, validated_requests
 from parcelval.schema import LINEAR
-from parcelval.sources.delivered_files import check_files, file_listings
+from parcelval.sources.delivered_files import LISTING_DDL, VERDICT_DDL, check_files, write_listings
+from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_districts, read_table
 from parcelval.sources.workspace import materialize, output_folder
@@ -36,8 +38,11 @@ def ingest_listing_files(spark: SparkSession, data_dir: str, out: str | None = N
     if batch := verdicts.version():
         unseen = files.select("file_id").join(verdicts.read(), "file_id", "anti")
         files = fetch(files, materialize(unseen), "file_id")
-    listings.append(file_listings(files), batch)
-    verdicts.append(check_files(files), batch)
+    staging = Publication(folder).draft()
+    new_listings, new_verdicts = write_listings(files, staging)
+    listings.append_written(new_listings, LISTING_DDL, batch)
+    verdicts.append_written(new_verdicts, VERDICT_DDL, batch)
+    staging.remove()
     return listings.read()
 
 
@@ -62,6 +67,12 @@ def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("check_id", "source_id", "action", "model_file_id")
 
 
+def refit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each refit that replaced a model: the listings that came and went, and price shifts."""
+    offices = BranchOffices(spark, data_dir)
+    return audit_refits(offices.history(), offices.cleaned.plots(), offices.models())
+
+
 def quotes_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each accepted linear request with the model that its source had at that moment."""
     offices = BranchOffices(spark, data_dir)

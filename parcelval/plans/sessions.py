@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelval.operators import pages, sessions
+from parcelval.operators import page_sessions, pages, sessions
 from parcelval.plans.inputs import validated_requests
 from parcelval.plans.market import Market
 from parcelval.schema import FORM_FIELDS, TOTAL_PRICE, UNIT_PRICE
-from parcelval.sources.sinks import session_table
+from parcelval.sources.sinks import KeyedTable
 from parcelval.sources.tables import read_districts, read_table
 from parcelval.sources.workspace import output_folder
 
@@ -34,7 +34,7 @@ def merge_recent_quotes(spark: SparkSession, data_dir: str, out: str | None = No
     A new store starts from the saved sessions, whose entries keep their old prices and come after
     any new quote. Merging the same requests again changes nothing.
     """
-    store = session_table(output_folder(spark, out))
+    store = KeyedTable(output_folder(spark, out), "session_id")
     store.start_from(sessions.saved_history(read_table(spark, data_dir, "saved_sessions")))
     store.merge(_new_history(spark, data_dir), sessions.merge_history)
     return store.read().drop("ts")
@@ -46,7 +46,7 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, out: str | None = N
     A new store starts from the saved sessions. ``outcome`` tells how a row came to be: ``kept``
     from a saved session, ``inserted`` or ``updated``. The same requests again change nothing.
     """
-    store = session_table(output_folder(spark, out))
+    store = KeyedTable(output_folder(spark, out), "session_id")
     saved = sessions.saved_last_quotes(read_table(spark, data_dir, "saved_sessions"))
     store.start_from(_as_stored(saved, "kept"))
     store.merge(_as_stored(latest_quote(spark, data_dir), "inserted"), sessions.merge_last_quotes)
@@ -62,3 +62,24 @@ def restored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every plain page view, the earlier inputs that the page brings back from the session."""
     hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))
     return pages.restored_forms(hits, saved, read_districts(spark, data_dir))
+
+
+def page_session_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the page log to the store of each session's history and last quotes, and return it.
+
+    A new store starts from the saved sessions. A session is one row, so its history and its last
+    quotes always change together. Applying the same hits again changes nothing.
+    """
+    hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))
+    fixed = read_districts(spark, data_dir), Market.open(spark, data_dir).models
+    store = KeyedTable(output_folder(spark, out), "session_id")
+    store.start_from(page_sessions.saved_documents(saved))
+    store.merge(page_sessions.new_documents(hits, *fixed), page_sessions.merge_documents)
+    return page_sessions.flattened(store.read())
+
+
+def page_view_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that every page view showed: a new quote, a restored one or none, and history."""
+    hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))
+    models = Market.open(spark, data_dir).models
+    return page_sessions.view_prices(hits, saved, read_districts(spark, data_dir), models)

@@ -6,6 +6,7 @@ files have been added to the table's folder, it goes on with just what it has no
 
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +22,25 @@ from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable
 from parcelval.sources.tables import read_districts, read_table, table_location
-from parcelval.sources.workspace import output_folder, scratch
+from parcelval.sources.workspace import output_folder
 from parcelval.streaming import branches, listings, requests
-from parcelval.streaming.arrivals import arrivals, catch_up, replay_by_clock
+from parcelval.streaming.arrivals import arrivals, catch_up
 
 _UNUSED_COLUMNS = ("ward", "seller_id", "description")
 
 
+def _stream(table: Location, folder: Location) -> DataFrame:
+    declared = StructType.fromDDL(TABLES[table.name.removesuffix(".parquet")])
+    schema = StructType([field for field in declared if field.name not in _UNUSED_COLUMNS])
+    return arrivals(table, schema, folder)
+
+
 def _run(
     job: Callable[..., DataStreamWriter], table: Location, out: str | None, *inputs
 ) -> Location:
     """Catch up ``job(stream of table, *inputs, folder)`` and return the folder."""
     folder = output_folder(table.spark, out)
-    declared = StructType.fromDDL(TABLES[table.name.removesuffix(".parquet")])
-    schema = StructType([field for field in declared if field.name not in _UNUSED_COLUMNS])
-    catch_up(table.spark, job(arrivals(table, schema, folder), *inputs, folder))
+    catch_up(table.spark, job(_stream(table, folder), *inputs, folder))
     return folder
 
 
@@ -115,24 +120,21 @@ def stream_source_refresh(spark: SparkSession, data_dir: str, out: str | None =
     return PublishedTable(folder / "sources").read().drop("checked_at", "check_id")
 
 
-def stream_quotes_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the branch service: price requests while changed files are refitted and swapped in.
+def stream_quotes_live_refresh(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Run the branch service: price requests while changed files are refitted and swapped in.
 
-    Requests and checks are delivered together by the clock, so no check is late and the quotes are
-    those of ``quotes_with_model_in_force``. Unlike the other jobs here, a replay starts afresh.
+    Requests and checks arrive as two streams. A request is priced by the checks that have arrived
+    with it or before, and its quote stands. So it differs from ``quotes_with_model_in_force``,
+    which has hindsight, only where a check made before the request arrives in a later batch.
     """
-    asked, checks = (read_table(spark, data_dir, x) for x in ("quote_requests", "source_checks"))
-    districts, out = read_districts(spark, data_dir), scratch(spark)
-
-    def service(events: DataFrame) -> DataStreamWriter:
-        return branches.serve_branches(
-            events.where("request_id IS NOT NULL").select(*asked.columns),
-            events.where("check_id IS NOT NULL").select(*checks.columns),
-            lambda: read_table(spark, data_dir, "listing_files"),
-            districts,
-            out,
-        )
-
-    events = asked.unionByName(checks, allowMissingColumns=True)
-    replay_by_clock(events, "coalesce(ts, checked_at)", service)
-    return PublishedTable(out / "quotes").read()
+    folder = output_folder(spark, out)
+    asked, checks = (
+        _stream(table_location(spark, data_dir, name), folder / name)
+        for name in ("quote_requests", "source_checks")
+    )
+    files = partial(read_table, spark, data_dir, "listing_files")
+    districts = read_districts(spark, data_dir)
+    catch_up(spark, branches.serve_branches(asked, checks, files, districts, folder))
+    return PublishedTable(folder / "quotes").read()

@@ -1,24 +1,50 @@
 """CSV files that branch offices deliver, each held whole in the ``content`` cell of a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.functions.cells import null_if_missing
 from parcelval.functions.csv_text import csv_fields, csv_records, unquote
+from parcelval.operators.joins import fetch
 from parcelval.schema import REQUIRED_COLUMNS
+from parcelval.sources.location import Location
 
 CELLS = ("property_type", *REQUIRED_COLUMNS)
 HEADER_ROW = 0
 # One task does all the work on a file of up to this size.
 IN_TASK_BYTES = 16 * 2**20
-
-_PER_FILE = ("file_id", "status", "has_property_type")
-
-
-def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ordinary files, and those beyond ``IN_TASK_BYTES``."""
+# The status of a file that a first pass has left for a second one.
+DEFERRED = "deferred"
+
+VERDICT_DDL = "file_id bigint, status string, missing string, has_property_type boolean"
+LISTING_DDL = ", ".join(
+    ["file_id bigint, row_no bigint, has_property_type boolean", *(f"{x} string" for x in CELLS)]
+)
+_PER_FILE = ("file_id", "status", "missing", "has_property_type")
+
+
+def write_by_kind(
+    files: DataFrame,
+    folder: Location,
+    in_tasks: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Write what ``in_tasks`` makes of the files, with a folder for each value of ``kind``.
+
+    It is shown files beyond ``IN_TASK_BYTES`` without their content, and with the ``status``
+    ``DEFERRED``. Only if there are such files is the table read again, for ``across_tasks``.
+    """
     large = F.octet_length("content") > IN_TASK_BYTES
-    return files.where(~large), files.where(large)
+    content = F.when(large, None).otherwise(F.coalesce("content", F.lit("")))
+    ordinary = files.select("file_id", content.alias("content"))
+    kind = F.when(F.col("status") == DEFERRED, DEFERRED).otherwise(F.col("kind"))
+    in_tasks(ordinary).withColumn("kind", kind).write.parquet(folder.path, partitionBy="kind")
+    if (noted := folder / f"kind={DEFERRED}").exists():
+        deferred = folder.spark.read.schema("file_id bigint").parquet(noted.path)
+        rows = across_tasks(fetch(files, deferred, "file_id"))
+        rows.write.parquet(folder.path, mode="append", partitionBy="kind")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -27,7 +53,7 @@ def check_files(files: DataFrame) -> DataFrame:
     The status is ``missing_columns`` if the header lacks a required name, ``malformed`` if a
     record has more fields than the header, and otherwise ``ok``.
     """
-    return _inspect(files).select("file_id", "status", "missing", "has_property_type")
+    return _inspect(files.fillna("", ["content"])).select(*_PER_FILE)
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -62,12 +88,19 @@ def record_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def file_listings(files: DataFrame) -> DataFrame:
-    """The records of all fit files as raw listings, keyed by ``file_id`` and ``row_no``."""
-    ordinary, large = by_size(files)
-    records = file_records(ordinary).union(spread_records(large))
-    cells = record_cells(records.where(F.col("row_no") != HEADER_ROW))
-    return cells.select("file_id", F.col("row_no").cast("long"), "has_property_type", *CELLS)
+def write_listings(files: DataFrame, folder: Location) -> tuple[Location, Location]:
+    """Write the raw listings of all fit files and the verdict on every file, from one pass.
+
+    Returns the two folders, with the columns of ``LISTING_DDL`` and ``VERDICT_DDL``. One for which
+    there are no rows does not exist.
+    """
+
+    def rows(records: DataFrame) -> DataFrame:
+        kind = F.when(F.col("row_no") == HEADER_ROW, "verdict").otherwise("listing")
+        return record_cells(records).withColumns({"row_no": F.expr("bigint(row_no)"), "kind": kind})
+
+    write_by_kind(files, folder, lambda x: rows(file_records(x)), lambda x: rows(spread_records(x)))
+    return folder / "kind=listing", folder / "kind=verdict"
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -75,7 +108,8 @@ def _inspect(files: DataFrame) -> DataFrame:
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     too_long = F.exists("records", lambda record: F.size(csv_fields(record)) > F.size("header"))
     status = (
-        F.when(F.col("missing").isNotNull(), "missing_columns")
+        F.when(F.col("records").isNull(), DEFERRED)
+        .when(F.col("missing").isNotNull(), "missing_columns")
         .when(too_long, "malformed")
         .otherwise("ok")
     )

@@ -1,27 +1,42 @@
 """Parquet tables that jobs and streams change in one step, so that a stop never leaves a mix."""
 
+import math
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelval.errors import NothingPublished
-from parcelval.functions.periods import month_number
+from parcelval.operators.joins import fetch
+from parcelval.operators.partitions import stored_bytes
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication, Version
 from parcelval.sources.tables import small_table
 
-# How long readers have to finish with rows that a running writer has replaced.
-RETENTION_SECONDS = 6 * 3600
-_BATCHES_PER_NOTE = 500
+# How many seconds readers have to finish with files that a running writer has replaced.
+RETENTION_SETTING = "spark.parcelval.retentionSeconds"
+_DEFAULT_RETENTION = "21600"
+# Parts are merged once so many of about the same size have gathered.
+_PARTS_PER_MERGE = 8
+# In a keyed table, the number of the version that wrote a row.
+_WRITTEN_IN = "_written_in"
 
 
 class PublishedTable:
-    """A table whose every version is a list of Parquet folders, its parts."""
+    """A table whose every version is a list of Parquet folders, its parts, oldest first.
 
-    def __init__(self, root: Location):
+    A writer merges small parts as it goes, so their number grows with the logarithm of the number
+    of changes. Parts are written in the order of the columns ``sorted_by``, which lets Parquet skip
+    most of each when they are filtered.
+    """
+
+    # Parts of this size are left alone.
+    _FINAL_BYTES: float = 2**30
+
+    def __init__(self, root: Location, sorted_by: Sequence[str] = ()):
         self.root = root
+        self._sorted_by = sorted_by
         self._versions = Publication(root)
         self._last_listed: dict[str, float] = {}
 
@@ -30,31 +45,58 @@ class PublishedTable:
         return self._versions.latest().number
 
     def read(self) -> DataFrame:
-        """The rows as they stand now. Later changes do not affect the returned frame."""
+        """The rows as they stand now.
+
+        Later changes do not show in the returned frame. It stays readable for at least the time
+        in ``spark.parcelval.retentionSeconds``, after which a running writer may remove its files.
+        """
         note = self._versions.latest().note
         if "parts" not in note:
             raise NothingPublished("table", self.root.path)
-        notes = [*map(self._versions.note, note.get("continues", [])), note]
-        return self._read(note["columns"], (part for x in notes for part in x["parts"].values()))
+        return _newest(self._read(note, note["parts"]), note).drop(_WRITTEN_IN)
 
-    def _read(self, columns: str, parts: Iterable[str]) -> DataFrame:
-        paths = [(self.root / part).path for part in parts]
+    def _read(self, note: dict, parts: Sequence[dict]) -> DataFrame:
+        paths = [(self.root / part["folder"]).path for part in parts]
         if not paths:
-            return small_table(self.root.spark, [], columns)
-        return self.root.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+            return small_table(self.root.spark, [], note["columns"])
+        return self.root.spark.read.schema(note["columns"]).parquet(*paths)
 
-    def _expire(self, written: Iterable[str], listed: Iterable[str]) -> None:
+    def _write(self, rows: DataFrame) -> dict:
+        folder = self._versions.draft()
+        ordered = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+        ordered.write.parquet(folder.path)
+        return self._own_part(folder, rows.schema.toDDL())
+
+    def _own_part(self, folder: Location, columns: str) -> dict:
+        self._last_listed[folder.name] = time.monotonic()
+        part = {"folder": folder.name}
+        return part | {"bytes": stored_bytes(self._read({"columns": columns}, [part]))}
+
+    def _compacted(self, note: dict, parts: list[dict]) -> list[dict]:
+        """Merge the last parts, from the oldest one that is no larger than those after it."""
+        for first in range(len(parts) - _PARTS_PER_MERGE + 1):
+            oldest, *later = (part["bytes"] for part in parts[first:])
+            if oldest <= sum(later) and max(oldest, *later) < self._FINAL_BYTES:
+                rows = _newest(self._read(note, parts[first:]), note)
+                if self._sorted_by:
+                    return [*parts[:first], self._write(rows.repartitionByRange(*self._sorted_by))]
+                return [*parts[:first], self._write(rows.hint("rebalance"))]
+        return parts
+
+    def _expire(self, before: Version, note: dict) -> None:
         """Remove parts that this very object wrote and that no version has listed for long.
 
         This keeps a stream from filling the disk. What earlier runs wrote is never touched.
         """
+        retention = float(self.root.spark.conf.get(RETENTION_SETTING, _DEFAULT_RETENTION))
+        listed = {part["folder"] for part in [*before.note.get("parts", []), *note["parts"]]}
         now = time.monotonic()
-        own = [*written, *(part for part in listed if part in self._last_listed)]
-        self._last_listed |= dict.fromkeys(own, now)
-        for part, last_listed in list(self._last_listed.items()):
-            if now - last_listed > RETENTION_SECONDS:
-                (self.root / part).remove()
-                del self._last_listed[part]
+        for folder, last_listed in list(self._last_listed.items()):
+            if folder in listed:
+                self._last_listed[folder] = now
+            elif now - last_listed > retention:
+                (self.root / folder).remove()
+                del self._last_listed[folder]
 
 
 class Table(PublishedTable):
@@ -62,11 +104,11 @@ class Table(PublishedTable):
 
     def replace(self, rows: DataFrame, **facts) -> DataFrame:
         """Make ``rows`` the whole table, noting ``facts`` with them, and return them, read back."""
-        columns, part = rows.schema.toDDL(), self._write(rows)
-        replaced = _parts(self._versions.latest())
-        self._versions.commit({"columns": columns, "parts": {"all": part}, "facts": facts})
-        self._expire([part], replaced.values())
-        return self._read(columns, [part])
+        note = {"columns": rows.schema.toDDL(), "parts": [self._write(rows)], "facts": facts}
+        before = self._versions.latest()
+        self._versions.commit(note)
+        self._expire(before, note)
+        return self._read(note, note["parts"])
 
     def facts(self) -> dict:
         """What was noted with the current rows."""
@@ -74,101 +116,82 @@ class Table(PublishedTable):
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch and return it, read back. Repeating the last number replaces that batch."""
+        return self._add(self._write(rows), rows.schema.toDDL(), batch)
+
+    def append_written(self, folder: Location, columns: str, batch: int) -> DataFrame:
+        """Like ``append``, for Parquet files that the caller has just written. They are moved."""
+        target = self._versions.draft()
+        self.root.make_folder()
+        folder.make_folder()
+        if not folder.move_to(target):
+            raise OSError(f"Cannot move {folder.path} to {target.path}")
+        return self._add(self._own_part(target, columns), columns, batch)
+
+    def _add(self, part: dict, columns: str, batch: int) -> DataFrame:
         before = self._versions.latest()
-        parts, continues = _parts(before), before.note.get("continues", [])
-        if len(parts) >= _BATCHES_PER_NOTE and str(batch) not in parts:
-            parts, continues = {}, [*continues, before.number]
-        columns, part = rows.schema.toDDL(), self._write(rows)
-        note = {"columns": columns, "parts": {**parts, str(batch): part}, "continues": continues}
+        earlier = [own for own in before.note.get("parts", []) if own.get("batch") != batch]
+        parts = [*self._compacted(before.note, earlier), part | {"batch": batch}]
+        note = {"columns": columns, "parts": parts}
         self._versions.commit(note, after=before)
-        return self._read(columns, [part])
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._versions.draft()
-        rows.write.parquet(folder.path)
-        return folder.name
+        self._expire(before, note)
+        return self._read(note, [part])
 
 
 class KeyedTable(PublishedTable):
-    """A table that is updated by key, reading and rewriting only the buckets that change.
+    """A table in which the few rows of each ``key`` are replaced together.
 
-    ``block`` is an integer that follows from the key and keeps together a limited number of keys
-    that tend to change together, such as the hours of a month. Blocks are dealt to as many buckets
-    as the cluster had cores when the table was created.
+    A change writes only the keys that it touches, as a new part, and readers take each key from
+    the last part that has it. So its cost does not grow with the table.
     """
 
-    def __init__(self, root: Location, block: Column):
-        super().__init__(root)
-        self._block = block
+    _FINAL_BYTES = math.inf
+
+    def __init__(self, root: Location, key: str):
+        super().__init__(root, sorted_by=[key])
+        self._key = key
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table with these rows, unless it exists."""
         before = self._versions.latest()
         if not before.number:
-            self._put(rows, before, replacing=[])
+            self._put(rows, before)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in the place of the stored rows that have the same keys."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
+        """Put ``rows`` in the place of the stored rows that are equal to them in ``keys``."""
+        if list(keys) == [self._key]:
+            self._put(rows, self._versions.latest())
+        else:
+            self.merge(rows, lambda old, new: old.join(new, list(keys), "anti").unionByName(new))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``rows`` fall in by ``combine(their stored rows, rows)``.
+        """Replace the stored rows of the keys in ``rows`` by ``combine(those rows, rows)``.
 
-        ``rows`` have the table's columns. Into an empty table they go as they are.
+        ``rows`` have the table's columns. Into a new table they go as they are.
         """
         before = self._versions.latest()
-        if not (parts := _parts(before)):
-            self._put(rows, before, replacing=[])
+        if not before.number:
+            self._put(rows, before)
             return
         rows.persist()
         try:
-            wanted = rows.agg(F.collect_set(self._bucket(before))).first()[0]
-            touched = parts.keys() & map(str, wanted)
-            stored = self._read(before.note["columns"], (parts[bucket] for bucket in touched))
-            self._put(combine(stored, rows).select(*stored.columns), before, replacing=touched)
+            everything = self._read(before.note, before.note["parts"])
+            touched = fetch(everything, rows.select(self._key), self._key)
+            stored = _newest(touched, before.note).select(*rows.columns)
+            self._put(combine(stored, rows).select(*rows.columns), before)
         finally:
             rows.unpersist()
 
-    def _bucket_count(self, before: Version) -> int:
-        return before.note.get("buckets", self.root.spark.sparkContext.defaultParallelism)
-
-    def _bucket(self, before: Version) -> Column:
-        return F.pmod(self._block, F.lit(self._bucket_count(before))).cast("int")
-
-    def _put(self, rows: DataFrame, before: Version, replacing: Iterable[str]) -> None:
-        folder, buckets = self._versions.draft(), self._bucket_count(before)
-        numbered = rows.withColumn("bucket", self._bucket(before))
-        numbered.repartitionById(buckets, "bucket").write.parquet(folder.path, partitionBy="bucket")
-        written = {
-            name.removeprefix("bucket="): f"{folder.name}/{name}"
-            for name in folder.names()
-            if name.startswith("bucket=")
-        }
-        kept = {bucket: part for bucket, part in _parts(before).items() if bucket not in replacing}
-        note = {"columns": rows.schema.toDDL(), "buckets": buckets, "parts": kept | written}
+    def _put(self, rows: DataFrame, before: Version) -> None:
+        numbered = rows.withColumn(_WRITTEN_IN, F.lit(before.number + 1).cast("long"))
+        parts = [*self._compacted(before.note, before.note.get("parts", [])), self._write(numbered)]
+        note = {"columns": numbered.schema.toDDL(), "key": self._key, "parts": parts}
         self._versions.commit(note, after=before)
-        self._expire(written.values(), _parts(before).values())
-
-
-def _parts(version: Version) -> dict[str, str]:
-    return version.note.get("parts", {})
-
-
-def _run_of_ids(name: str) -> Column:
-    """One block per 4,096 consecutive ids, hashed so that no pattern in the ids fills a bucket."""
-    return F.hash(F.shiftright(name, 12))
-
-
-def session_table(root: Location) -> KeyedTable:
-    """A table keyed by session. Sessions with close ids began together and change together."""
-    return KeyedTable(root, _run_of_ids("session_id"))
-
-
-def source_table(root: Location) -> KeyedTable:
-    """A table keyed by source."""
-    return KeyedTable(root, _run_of_ids("source_id"))
+        self._expire(before, note)
 
 
-def calendar_table(root: Location, time_column: str) -> KeyedTable:
-    """A table keyed by a period, in which late rows rewrite only the months that they belong to."""
-    return KeyedTable(root, month_number(time_column))
+def _newest(rows: DataFrame, note: dict) -> DataFrame:
+    """Leave out the rows of a keyed table that a later part replaces."""
+    if "key" not in note or len(note["parts"]) < 2:
+        return rows
+    is_last = F.col(_WRITTEN_IN) == F.max(_WRITTEN_IN).over(Window.partitionBy(note["key"]))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")

@@ -1,17 +1,14 @@
 """Running streaming jobs on stored tables."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from parcelval.operators.partitions import task_count
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
-from parcelval.sources.workspace import scratch, short_lived_scratch
 from parcelval.streaming.batches import start
 
 # A backlog is worked off in this many batches or more, so that a stop loses only part of the work.
@@ -42,38 +39,3 @@ def _cut(rows: DataFrame, folder: Location) -> None:
 def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
     """Start a job, let it handle all that has arrived since it last ran, and stop it."""
     start(spark, job.trigger(availableNow=True)).awaitTermination()
-
-
-def replay_by_clock(
-    events: DataFrame, time: str, job: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    """Feed past events to a running job, period by period, to see what it would have done.
-
-    ``time`` is an SQL expression. Each period is a folder that moves into the job's inbox as a
-    whole and becomes one batch, however many files it has.
-    """
-    spark = events.sparkSession
-    with short_lived_scratch():
-        waiting, inbox = scratch(spark), scratch(spark)
-        _write_periods(events, time, waiting)
-        inbox.make_folder()
-        reader = spark.readStream.schema(events.schema)
-        query = start(spark, job(reader.parquet(inbox.path, recursiveFileLookup=True)))
-        try:
-            for name in sorted(name for name in waiting.names() if name.startswith("period=")):
-                if not (waiting / name).move_to(inbox / name):
-                    raise OSError(f"Cannot move {name} from {waiting.path} to {inbox.path}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
-
-
-def _write_periods(events: DataFrame, time: str, folder: Location) -> None:
-    second = F.expr(f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS bigint)")
-    first, last = events.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        # One empty period lets the job create its tables.
-        events.write.parquet((folder / "period=1").path)
-        return
-    period = F.width_bucket(second, F.lit(first), F.lit(last + 1), F.lit(BACKLOG_BATCHES))
-    events.withColumn("period", period).write.partitionBy("period").parquet(folder.path)

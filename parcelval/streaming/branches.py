@@ -13,7 +13,7 @@ from parcelval.operators.requests import accepted, validate
 from parcelval.schema import FEATURES, LINEAR
 from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.location import Location
-from parcelval.sources.sinks import Table, source_table
+from parcelval.sources.sinks import KeyedTable, Table
 from parcelval.sources.workspace import scratch, write_rows
 from parcelval.streaming.batches import for_each_batch
 from parcelval.streaming.check_log import CheckLog
@@ -21,12 +21,13 @@ from parcelval.streaming.check_log import CheckLog
 
 def follow_checks(checks: DataFrame, usable_files: DataFrame, out: Location) -> DataStreamWriter:
     """Keep in ``out/sources`` how each source's checks went and which file its model stands on."""
-    log, states = CheckLog(out), source_table(out / "sources")
+    log, states = CheckLog(out), KeyedTable(out / "sources", "source_id")
 
     def update(batch: DataFrame, number: int) -> None:
-        states.upsert(refresh_rule.source_states(log.add(batch, number)), ["source_id"])
+        history = log.add(refresh_rule.mark_fittable(batch, usable_files), number)
+        states.upsert(refresh_rule.source_states(history), ["source_id"])
 
-    return for_each_batch(refresh_rule.mark_fittable(checks, usable_files), out, update)
+    return for_each_batch(checks, out, update)
 
 
 def serve_branches(
@@ -44,14 +45,14 @@ def serve_branches(
     request is priced with the model in force at its time, by the checks known so far. A quote that
     has been given stands, even if an earlier check arrives after it.
     """
-    log, quotes = CheckLog(out), Table(out / "quotes")
+    log, quotes, fits = CheckLog(out), Table(out / "quotes"), Table(out / "models")
 
     def serve(batch: DataFrame, number: int) -> None:
         # Read back in the caller's session: that of a stateful stream has no adaptive execution.
         events = write_rows(batch, scratch(out.spark))
         new_checks = events.where("check_id IS NOT NULL").select(*checks.columns)
         new_requests = events.where("request_id IS NOT NULL")
-        models = _fit_new_files(new_checks, read_files(), Table(out / "models"), settings)
+        models = _fit_new_files(new_checks, read_files(), fits, settings)
         history = log.add(refresh_rule.mark_fittable(new_checks, models), number, new_requests)
         quotes.append(refresh_rule.quote_as_of(new_requests, history, models), number)
 

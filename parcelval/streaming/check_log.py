@@ -23,7 +23,8 @@ class CheckLog:
     """
 
     def __init__(self, folder: Location):
-        self._checks, self._settled = Table(folder / "checks"), Table(folder / "settled")
+        self._checks = Table(folder / "checks", sorted_by=["checked_at"])
+        self._settled = Table(folder / "settled")
 
     def add(self, marked: DataFrame, batch: int, requests: DataFrame | None = None) -> DataFrame:
         """Add a batch of marked checks, and return the history of their sources.

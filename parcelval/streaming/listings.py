@@ -1,22 +1,27 @@
 """Jobs on a stream of raw listings."""
 
 import logging
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from parcelval.functions.periods import month_start
 from parcelval.models.linear import LinearModel, SplitMoments
+from parcelval.models.moments import Moments, aggregate_moments
 from parcelval.operators import cleaning, sampling, statistics
 from parcelval.operators.evaluation import total_price_metrics
-from parcelval.operators.joins import in_known_districts
-from parcelval.schema import MEASURES, NUMBERS, UNIT_PRICE
+from parcelval.operators.joins import in_known_districts, lookup
+from parcelval.schema import FEATURES, MEASURES, NUMBERS, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
-from parcelval.sources.sinks import Table, calendar_table
+from parcelval.sources.sinks import KeyedTable, Table
 from parcelval.streaming.batches import for_each_batch, upserting
+from parcelval.streaming.ledger import Ledger, Trimmed
 
 logger = logging.getLogger(__name__)
 
@@ -31,12 +36,13 @@ def take_in(listings: DataFrame, out: Location, settings: Settings = DEFAULTS) -
     screened = cleaning.screen(listings, settings=settings)
     screened = screened.withColumn("status", F.coalesce("reason", F.lit("accepted")))
     passed = F.col("status") == "accepted"
+    accepted, quarantine = Table(out / "accepted"), Table(out / "quarantine")
 
     def route(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            Table(out / "accepted").append(batch.where(passed).select(*INTAKE_COLUMNS), number)
-            Table(out / "quarantine").append(batch.where(~passed), number)
+            accepted.append(batch.where(passed).select(*INTAKE_COLUMNS), number)
+            quarantine.append(batch.where(~passed), number)
         finally:
             batch.unpersist()
 
@@ -48,17 +54,19 @@ def keep_district_report(
 ) -> DataStreamWriter:
     """Replace the table ``out/report`` after each batch by the report on all listings so far.
 
-    The trim bounds move, so earlier listings can enter or leave the report. Tallies per district
-    and unit price in ``out/tallies`` allow for that exactly, without keeping the listings.
+    The trim bounds move, so earlier listings can enter or leave the report. A ``Ledger`` allows
+    for that exactly.
     """
-    tallies, report = Table(out / "tallies"), Table(out / "report")
+    ledger = Ledger(out / "ledger", "district", (UNIT_PRICE, "area_m2"))
+    report = Table(out / "report")
 
     def update(batch: DataFrame, number: int) -> None:
-        tallies.append(statistics.price_tallies(batch), number)
-        so_far = tallies.read()
-        trim = cleaning.exact_trim(so_far, settings, weight="listings")
-        if _enough(trim, settings):
-            figures = statistics.tallied_district_figures(so_far.where(trim.keeps()))
+        # Unknown names only count towards the bounds, so they need no totals of their own.
+        known = lookup(batch, districts.selectExpr("district", "district AS known"), "district")
+        ledger.add(known.selectExpr("known AS district", UNIT_PRICE, "area_m2"), number)
+        clean, means = ledger.trimmed(settings), F.col("mean")
+        if _enough(clean.trim, settings):
+            figures = statistics.pooled_district_figures(clean.cells, means[0], means[1])
             report.replace(statistics.district_report(figures, districts))
 
     in_range = cleaning.in_range_listings(listings, settings)
@@ -70,23 +78,38 @@ def keep_linear_model(
 ) -> DataStreamWriter:
     """After each batch with usable rows, publish in ``out/model`` the model of all rows so far.
 
-    Trim, split and scaling all follow the grown dataset, so the measures of the in-range listings
-    are kept in ``out/plots``. A refit that fails publishes nothing and is retried on restart.
+    Trim, split and scaling all follow the grown dataset, by way of a ``Ledger``. A refit that
+    fails publishes nothing and is retried on restart.
     """
-    plots = Table(out / "plots")
+    ledger = Ledger(out / "ledger", "band", MEASURES)
 
     def refit(batch: DataFrame, number: int) -> None:
-        if plots.append(batch, number).isEmpty():
-            return
-        so_far = plots.read()
-        trim = cleaning.exact_trim(so_far, settings)
-        if _enough(trim, settings):
-            clean = so_far.where(trim.keeps())
-            split = sampling.Holdout.find(clean, trim.kept, settings).mark(clean)
-            Publication(out / "model").publish(SplitMoments.of(split).fit(settings).save)
+        if ledger.add(batch, number):
+            clean = ledger.trimmed(settings)
+            if _enough(clean.trim, settings):
+                model = _split_moments(ledger, clean, settings).fit(settings)
+                Publication(out / "model").publish(model.save)
 
     in_range = cleaning.in_range_listings(listings, settings).select("listing_id", *MEASURES)
-    return for_each_batch(sampling.with_split_prefix(in_range, settings), out, refit)
+    prefixed = sampling.with_split_prefix(in_range, settings)
+    return for_each_batch(prefixed.withColumn("band", sampling.split_band(settings)), out, refit)
+
+
+def _split_moments(ledger: Ledger, clean: Trimmed, settings: Settings) -> SplitMoments:
+    """Pool the bands on either side of the split, and open only the one that it runs through."""
+    cells = clean.cells.toArrow().sort_by("band")
+    bands, counts = cells["band"].to_numpy(), cells["count"].to_numpy()
+    test_count = math.floor(clean.trim.kept * settings.test_share)
+    divided = int(bands[np.searchsorted(counts.cumsum(), test_count)])
+
+    rows = ledger.rows().where((F.col("band") == divided) & clean.trim.keeps())
+    skipped = int(counts[bands < divided].sum())
+    split = sampling.Holdout.find(rows, clean.trim.kept, settings, skipped).mark(rows)
+    halves = aggregate_moments(split, ["is_test"], MEASURES).toArrow()
+    whole = cells.set_column(0, "is_test", pa.array(bands < divided)).filter(bands != divided)
+    parts = pa.concat_tables([whole, halves.cast(whole.schema)])
+    moments, is_test = Moments.from_arrow(parts, len(MEASURES)), parts["is_test"].to_numpy()
+    return SplitMoments(FEATURES, moments[~is_test].pooled(), moments[is_test].pooled())
 
 
 def _enough(trim: cleaning.Trim, settings: Settings) -> bool:
@@ -117,4 +140,4 @@ def watch_model_errors(
         )
         .drop("mse", "r2")
     )
-    return upserting(errors, calendar_table(out, "month_start"), ["month_start", "district"])
+    return upserting(errors, KeyedTable(out, "month_start"), ["month_start", "district"])

@@ -11,7 +11,7 @@ from parcelval.operators import sessions
 from parcelval.operators.pricing import PriceModel, quotes_and_rejections
 from parcelval.operators.requests import validate
 from parcelval.sources.location import Location
-from parcelval.sources.sinks import Table, calendar_table, session_table
+from parcelval.sources.sinks import KeyedTable, Table
 from parcelval.streaming.batches import for_each_batch, upserting
 
 
@@ -36,7 +36,7 @@ def keep_histories(
     Each batch is cut to eight rows per session before it is shuffled, where a stateful operator
     would bring all rows of a busy session to one task.
     """
-    store = session_table(out)
+    store = KeyedTable(out, "session_id")
 
     def merge(batch: DataFrame, _: int) -> None:
         history = sessions.recent_history(validate(batch, districts), linear)
@@ -49,7 +49,7 @@ def keep_last_quotes(
     requests: DataFrame, districts: DataFrame, models: Mapping[str, PriceModel], out: Location
 ) -> DataStreamWriter:
     """Keep each session's last quote per model in the table in ``out``; older ones never win."""
-    store = session_table(out)
+    store = KeyedTable(out, "session_id")
 
     def upsert(batch: DataFrame, _: int) -> None:
         quotes = sessions.last_quotes(batch, models).withColumn("outcome", F.lit("inserted"))
@@ -63,4 +63,4 @@ def count_outcomes(requests: DataFrame, districts: DataFrame, out: Location) ->
     keys = {"hour_start": hour_start("ts"), "outcome": F.coalesce("error", "model")}
     hours = validate(requests, districts).withColumns(keys).groupBy(*keys)
     counts = hours.agg(F.count("*").alias("request_count"))
-    return upserting(counts, calendar_table(out, "hour_start"), list(keys))
+    return upserting(counts, KeyedTable(out, "hour_start"), list(keys))

@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelval.models import forest_groups
+from parcelval.models.bagging import fit_forest
 from parcelval.operators import joins, refresh_rule, timeline
 from parcelval.operators.file_cleaning import CleanedFiles
 from parcelval.plans import branches
@@ -14,7 +16,7 @@ from parcelval.plans.sql import statement
 from parcelval.schema import FEATURES, REQUIRED_COLUMNS, UNIT_PRICE
 from parcelval.settings import DEFAULTS
 from parcelval.sources import delivered_files
-from parcelval.sources.delivered_files import check_files, file_listings
+from parcelval.sources.delivered_files import LISTING_DDL, check_files, write_listings
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_table, small_table
 from tests import brute_force
@@ -52,10 +54,11 @@ def test_every_file_gets_a_verdict(spark):
     assert [row[1:] for row in found] == list(verdicts.values())
 
 
-def test_records_are_numbered_and_bound_by_name(spark):
+def test_records_are_numbered_and_bound_by_name(spark, folder):
     header = f"note,district,{HEADER}"
     content = f'{header}\n\n"a\nb", first ,"NA"," 5"\n\n{header}\n,"x ""y"""'
-    rows = file_listings(files_frame(spark, [content, "unfit\n1", HEADER]))
+    written, _ = write_listings(files_frame(spark, [content, "unfit\n1", HEADER]), folder / "out")
+    rows = spark.read.schema(LISTING_DDL).parquet(written.path)
     assert rows.select("row_no", "district", "area_m2", "frontage_m", "road_width_m").collect() == [
         (1, " first ", None, " 5", None),
         (2, "district", "area_m2", "frontage_m", "road_width_m"),
@@ -73,13 +76,48 @@ def test_ingesting_after_a_stop_adds_no_row_twice(spark, tmp_path, folder, monke
     files.append(delivered_file(3, "unfit"))
     assert ingest(files[0]) == [(1, 1), (1, 2)]
     with monkeypatch.context() as patch, pytest.raises(NameError):
-        patch.delattr(branches, "check_files")
+        patch.delattr(branches, "VERDICT_DDL")
         ingest(*files)
     assert ingest(*files) == ingest(*files) == [(1, 1), (1, 2), (2, 1), (2, 2)]
     verdicts = Table(folder / "out" / "files").read().select("file_id", "status")
     assert sorted(verdicts.collect()) == [(1, "ok"), (2, "ok"), (3, "missing_columns")]
 
 
+@pytest.mark.parametrize("write", [write_listings, CleanedFiles.write])
+def test_the_content_of_ordinary_files_is_read_once(spark, folder, write):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = files_frame(spark, [csv_content(varied_listings(30)), HEADER, "unfit"])
+    write(files.mapInArrow(counted, files.schema), folder / "out")
+    assert reads.value == 3
+
+
+def test_a_refit_is_audited_by_content(spark, tmp_path):
+    def plots(count, area, price, **cells):
+        return [listing(0, area_m2=area, price_per_m2_million=price, **cells)] * count
+
+    # Every plot costs 30 in the first file, and 50 - area / 5 in the second.
+    first = plots(15, 100, 30) + plots(9, 200, 30)
+    second = plots(12, 200, 10) + plots(13, "1e2", 30) + plots(5, 100, 30, price_million_vnd=999)
+    contents = [csv_content(first), csv_content(second), "unfit"]
+    found = [(0, 1), (0, 1), (2, 2), (1, 3), (1, 4), (0, 1)]
+    data = write_tables(
+        tmp_path,
+        listing_files=[delivered_file(i, content) for i, content in enumerate(contents)],
+        source_checks=[check(i, *file_and_time) for i, file_and_time in enumerate(found)],
+    )
+    assert sorted(branches.refit_impact(spark, data).collect()) == [
+        pytest.approx((3, 1, 0, 1, 13, 17, 11, 20 * 12 / 30, 20)),
+        (4, 1, 1, 1, 30, 0, 0, 0, 0),
+        pytest.approx((5, 1, 1, 0, 13, 11, 17, 20 * 9 / 24, 20)),
+    ]
+
+
 def test_each_file_is_cleaned_by_itself(spark, tmp_path):
     def priced(count):
         return [listing(0, price_per_m2_million=price) for price in range(1, count + 1)]
@@ -193,22 +231,18 @@ def test_each_sources_forest_is_as_good_as_one_that_tries_every_threshold(spark,
     assert np.median(ratios) == pytest.approx(1, abs=0.03)
 
 
-def test_a_large_files_forest_is_fitted_on_the_whole_cluster(spark, tmp_path, monkeypatch):
-    files = [delivered_file(size, csv_content(varied_listings(size))) for size in (40, 600)]
+def test_a_files_forest_is_the_same_wherever_it_grows(spark, tmp_path, folder, monkeypatch):
+    files = [delivered_file(n, csv_content(varied_listings(n, n))) for n in (40, 300, 500, 600)]
     plots = BranchOffices(spark, write_tables(tmp_path, listing_files=files)).cleaned.plots()
-
-    def predictions():
-        rows = forest_groups.predict_test_rows(plots, replace(DEFAULTS, trees=200)).toPandas()
-        return [
-            own.sort_values("row_no").predicted.to_numpy() for _, own in rows.groupby("file_id")
-        ]
-
-    small, large = predictions()
-    monkeypatch.setattr(forest_groups, "_DRAWS_AT_ONCE", 900)
+    settings = replace(DEFAULTS, trees=200, pilot_rows=250)
+    in_tasks = by_key(forest_groups.predict_test_rows(plots, settings), "file_id", "row_no")
     monkeypatch.setattr(forest_groups, "IN_TASK_ROWS", 100)
-    same_small, other_large = predictions()
-    assert same_small == pytest.approx(small, rel=1e-12)
-    assert 0 < abs(other_large / large - 1).mean() < 0.02
+    assert by_key(forest_groups.predict_test_rows(plots, settings), "file_id", "row_no") == in_tasks
+
+    own = plots.where(F.col("file_id") == 600)
+    alone = fit_forest(own.where("NOT is_test"), settings, "row_no").save(folder / "forest")
+    for row in alone.transform(own.where("is_test")).collect():
+        assert row.predicted == pytest.approx(in_tasks[600, row.row_no]["predicted"], rel=1e-11)
 
 
 def test_large_files_are_cleaned_alike_across_tasks(spark, data_dir, folder, monkeypatch):

@@ -3,9 +3,9 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from parcelval.errors import ConcurrentUpdate, NothingPublished
+from parcelval.operators import joins
 from parcelval.sources import sinks, workspace
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication
@@ -55,37 +55,46 @@ def test_a_failed_write_leaves_the_table_and_a_replaced_one_its_readers(spark, f
     assert (values(table), earlier.count()) == ([0], 3)
 
 
-def test_a_repeated_batch_replaces_its_first_try(spark, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "_BATCHES_PER_NOTE", 2)
+def test_a_repeated_batch_replaces_its_first_try_while_parts_merge(spark, folder, monkeypatch):
+    monkeypatch.setattr(sinks, "_PARTS_PER_MERGE", 2)
     table = Table(folder)
     for batch, value in [(0, 10), (1, -1), (1, 11), (2, -1), (2, 12), (3, 13), (4, 14)]:
         table.append(spark.range(value, value + 1), batch)
     assert values(table) == [10, 11, 12, 13, 14]
+    assert len(Publication(folder).latest().note["parts"]) <= 3
 
 
-def test_a_writer_removes_only_what_it_wrote_and_replaced_long_ago(spark, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "RETENTION_SECONDS", 0)
+def test_a_writer_removes_only_what_it_wrote_and_replaced_long_ago(spark, folder, set_option):
+    set_option(sinks.RETENTION_SETTING, "0")
     from_earlier_run, table = Table(folder).replace(spark.range(1)), Table(folder)
     own = [table.replace(spark.range(size)) for size in (2, 3, 4)]
     paths = [rows.inputFiles()[0] for rows in (from_earlier_run, *own)]
     assert [Location(spark, path).exists() for path in paths] == [True, False, True, True]
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder, monkeypatch):
-    monkeypatch.setattr(sinks, "RETENTION_SECONDS", 0)
-    table = KeyedTable(folder, block=F.floor(F.col("key") / 10))
+@pytest.mark.parametrize("size", [10_000, 100_000])
+def test_a_change_writes_only_the_keys_that_it_touches(spark, folder, monkeypatch, size):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    table = KeyedTable(folder, "key")
+    table.start_from(spark.range(size).selectExpr("id div 2 AS key", "id % 2 AS slot", "'' value"))
+    before = set(table.read().inputFiles())
+    changes = [(3, 1, "changed"), (4000, 0, "changed"), (2**62, 0, "new")]
+    table.upsert(small_table(spark, changes, "key long, slot long, value string"), ["key", "slot"])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 5
+    assert sorted(table.read().where("value != ''").collect()) == changes
+    assert table.read().count() == size + 1
 
-    def upsert(*rows):
-        table.upsert(small_table(spark, rows, "key long, value string"), ["key"])
-        return set(table.read().inputFiles())
 
-    assert not upsert()
-    assert table.read().collect() == []
-    before = upsert((1, "a"), (2, "b"), (11, "c"))
-    upsert((2, "B"))
-    after = upsert((3, "d"))
-    assert sorted(table.read().collect()) == [(1, "a"), (2, "B"), (3, "d"), (11, "c")]
-    assert len(before & after) == 1
+def test_merging_parts_keeps_the_last_rows_of_every_key(spark, folder, monkeypatch, set_option):
+    monkeypatch.setattr(sinks, "_PARTS_PER_MERGE", 3)
+    set_option(sinks.RETENTION_SETTING, "0")
+    table, expected = KeyedTable(folder, "key"), {}
+    for step in range(10):
+        changes = {step * factor % 7: step for factor in range(step % 4)}
+        table.upsert(small_table(spark, changes.items(), "key long, value long"), ["key"])
+        expected |= changes
+        assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len(folder.names()) < 9
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -108,3 +117,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         workspace.workspace(session)
+
+
+def test_a_single_machine_gets_a_temporary_workspace_and_keeps_its_settings():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert workspace.workspace(session).path.startswith("file:///")
+    session.sparkContext.setCheckpointDir.assert_not_called()

@@ -40,11 +40,11 @@ def test_narrowing_over_many_passes_stays_exact(spark, monkeypatch):
     assert_exact(exact_quantiles(column_of(spark, values.tolist()), {"x": FRACTIONS})["x"], values)
 
 
-def test_weighted_rows_count_as_repeats(spark):
-    tallies = [(1.0, 3), (2.5, 40), (2.5001, 1), (1.0, 2), (9.0, 1)]
-    rows = small_table(spark, tallies, "x double, repeats long")
-    found = exact_quantiles(rows, {"x": FRACTIONS}, weight="repeats")["x"]
-    assert_exact(found, np.repeat(*zip(*tallies, strict=True)))
+def test_a_histogram_that_is_at_hand_gives_the_same_quantiles(spark):
+    values = np.repeat([1.0, 2.5, 2.5001, 9.0], [5, 40, 1, 1])
+    known = quantiles.Histogram(np.array([1.0, 2.5001]), np.array([2.5, 9.0]), np.array([45, 2]))
+    found = exact_quantiles(column_of(spark, values.tolist()), {"x": FRACTIONS}, {"x": known})
+    assert_exact(found["x"], values)
 
 
 def test_no_rows_give_no_quantile(spark):

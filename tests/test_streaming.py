@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,13 @@ from parcelval.models.linear import LinearModel
 from parcelval.operators import refresh_rule
 from parcelval.operators.cleaning import Trim
 from parcelval.plans import quotes, sessions, statistics, streams, training
+from parcelval.plans.sql import statement
 from parcelval.schema import FOREST, LINEAR, TABLES
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable, Table
 from parcelval.sources.tables import small_table, standard_districts
 from parcelval.streaming import arrivals, branches, listings, requests
+from parcelval.streaming.ledger import Ledger
 from tests.building import (
     arrow_table,
     at,
@@ -28,8 +31,9 @@ from tests.building import (
     listing,
     request,
     varied_listings,
+    write_tables,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, by_key, run_sql
 
 MODELS = {LINEAR: fixed_model(10), FOREST: fixed_model(20)}
 DAY = 24 * 60
@@ -194,6 +198,29 @@ def test_the_model_is_republished_only_for_new_rows(spark, tmp_path, out, break_
     assert_same_rows(model.terms(spark), training.linear_fit(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("job", ["report", "model"])
+def test_only_rows_near_the_bounds_are_reread(spark, tmp_path, districts, out, monkeypatch, job):
+    opened, all_rows = [], Ledger.rows
+
+    def watched_rows(ledger):
+        """The stored rows, which can only be had through a filter, and whose number is noted."""
+
+        def where(condition):
+            opened.append(all_rows(ledger).where(condition).count())
+            return all_rows(ledger).where(condition)
+
+        return SimpleNamespace(where=where)
+
+    monkeypatch.setattr(Ledger, "rows", watched_rows)
+    inbox = Inbox(spark, tmp_path, "listings")
+    inbox.deliver(*varied_listings(20_000))
+    if job == "report":
+        catch_up(listings.keep_district_report(inbox.stream, districts, out))
+    else:
+        catch_up(listings.keep_linear_model(inbox.stream, out))
+    assert 0 < max(opened) < 400
+
+
 def test_late_listings_correct_their_month(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "listings")
     job = listings.watch_model_errors(
@@ -286,6 +313,34 @@ def test_a_new_file_is_swapped_in_while_serving(spark, tmp_path, districts, out,
     assert stored(out / "models", "file_id", "intercept") == [(1, 11), (2, 22)]
 
 
+def test_the_service_resumes_and_a_late_check_revises_no_quote(spark, tmp_path, out):
+    contents = {i: csv_content([listing(0, price_per_m2_million=11 * i)] * 20) for i in (1, 2)}
+    data = write_tables(tmp_path, listing_files=[delivered_file(*x) for x in contents.items()])
+    asked, checks = (Inbox(spark, tmp_path, name) for name in ("quote_requests", "source_checks"))
+
+    def quoted():
+        quotes = streams.stream_quotes_live_refresh(spark, data, out.path)
+        return sorted(quotes.select("request_id", "check_id", "price_per_m2_million").collect())
+
+    checks.deliver(check(1, 1, modified=1))
+    asked.deliver(request(5, source_id=1))
+    assert quoted() == [(5, 1, 11)]
+    checks.deliver(check(2, 2, modified=2))
+    asked.deliver(request(5, source_id=1), request(6, minute=5, source_id=1))
+    assert quoted() == quoted() == [(5, 1, 11), (6, 2, 22)]
+    assert PublishedTable(out / "quotes").version() == 2
+
+
+def test_the_service_differs_from_hindsight_only_by_checks_yet_to_arrive(spark, small_data_dir):
+    live = by_key(streams.stream_quotes_live_refresh(spark, small_data_dir), "request_id")
+    with_all_checks = run_sql(statement("quotes_with_model_in_force"), small_data_dir)
+    hindsight = by_key(with_all_checks, "request_id")
+    assert live.keys() == hindsight.keys()
+    informed = [i for i in live if live[i]["check_id"] == hindsight[i]["check_id"]]
+    assert len(informed) > 0.9 * len(live)
+    assert_same_rows([live[i] for i in informed], [hindsight[i] for i in informed])
+
+
 @pytest.mark.parametrize(
     ("stream_job", "batch_job"),
     [
