@@ -5,6 +5,8 @@ import pytest
 from parcelval.errors import TooFewRows
 from parcelval.operators import sampling
 from parcelval.operators.sampling import Holdout, first_rows, is_stable_test, with_split_prefix
+from parcelval.plans.market import Market
+from parcelval.plans.training import stable_holdout_split
 from parcelval.sources.tables import small_table
 
 
@@ -46,6 +48,14 @@ def test_the_stable_holdout_is_about_a_fifth_and_survives_growth(spark):
     assert abs(len(large) - 2000) <= 201
 
 
+def test_the_stable_split_holds_out_a_fifth_of_every_district_and_half(spark, data_dir):
+    rows = stable_holdout_split(spark, data_dir).toPandas().sort_values("listing_id")
+    assert rows.listing_id.is_unique and len(rows) == Market.open(spark, data_dir).trim.kept
+    halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    for part in (rows, *halves, *(own for _, own in rows.groupby("district"))):
+        assert abs(part.is_test.sum() - len(part) / 5) <= 2 * len(part) ** 0.5 + 1
+
+
 def test_first_rows_are_numbered_in_order(spark):
     rows = small_table(spark, [("x", 3), ("y", 1), ("z", 2)], "name string, rank int")
     assert first_rows(rows, ["rank"], 2).collect() == [(1, 1, "y"), (2, 2, "z")]
