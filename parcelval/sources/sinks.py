@@ -13,6 +13,7 @@ from parcelval.operators.partitions import stored_bytes
 from parcelval.sources.location import Location
 from parcelval.sources.publication import Publication, Version
 from parcelval.sources.tables import small_table
+from parcelval.sources.workspace import scratch, short_lived_scratch, write_rows
 
 # How many seconds readers have to finish with files that a running writer has replaced.
 RETENTION_SETTING = "spark.parcelval.retentionSeconds"
@@ -172,14 +173,13 @@ class KeyedTable(PublishedTable):
         if not before.number:
             self._put(rows, before)
             return
-        rows.persist()
-        try:
+        with short_lived_scratch():
+            # Written rather than cached: a batch of a stateful stream must be computed only once.
+            rows = write_rows(rows, scratch(self.root.spark))
             everything = self._read(before.note, before.note["parts"])
             touched = fetch(everything, rows.select(self._key), self._key)
             stored = _newest(touched, before.note).select(*rows.columns)
             self._put(combine(stored, rows).select(*rows.columns), before)
-        finally:
-            rows.unpersist()
 
     def _put(self, rows: DataFrame, before: Version) -> None:
         numbered = rows.withColumn(_WRITTEN_IN, F.lit(before.number + 1).cast("long"))
