@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelval.llm.arrays import offsets_of, text_spans
 from parcelval.llm.block_max import build_index, nearest
+from parcelval.llm.columns import words
 from parcelval.llm.frames import stored
 from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
@@ -19,6 +20,7 @@ from parcelval.operators.partitions import on_all_cores
 _SEPARATORS = r"[^\p{L}\p{M}\p{N} ]+"
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, toxic: int>>"
 _BLOCK_EXAMPLES = 64
+_SKETCH_HASHES = 6
 # The weight of an imagined harmless neighbour, so that a few distant ones decide nothing.
 _PRIOR_WEIGHT = 0.5
 # For each input of the curve, the penalty on the square of its coefficient.
@@ -53,9 +55,9 @@ class ToxicityModel:
         limit the index, which is broadcast. Document frequencies are counted over all
         ``documents``. The curve is fitted to the votes that the examples get from each other.
 
-        Labels that are null, lack a document or have a null id are ignored. Equal texts are one
-        example, and where labels contradict each other toxic wins. Without any example every score
-        is 0.5.
+        Labels that are null, lack a document or have a null id are ignored. Copies and near copies
+        are one example, and where labels contradict each other toxic wins. Without any example
+        every score is 0.5.
         """
         examples = on_all_cores(stored(_examples(documents, labels, max_examples)))
         vocabulary = _telling_terms(examples, max_terms, false_discoveries)
@@ -96,9 +98,31 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
     sample = stored(present.orderBy(F.xxhash64("doc_id")).limit(most))
     labelled = lookup(documents.select("doc_id", "text"), sample, "doc_id", "inner")
-    return labelled.groupBy("text").agg(
-        F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic")
+    distinct = labelled.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
+    return _without_near_copies(stored(distinct.agg(F.max("text").alias("text"))))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Leave out the examples that resemble an earlier one; toxic ones are first, then small ids.
+
+    Otherwise every word of a much copied toxic text would look significant. Texts resemble each
+    other if two of their smallest shingle hashes follow each other in both.
+    """
+    split = on_all_cores(examples).select("doc_id", "toxic", words(F.lower("text")).alias("words"))
+    shingles = F.transform(
+        "words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
+    )
+    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_HASHES)
+    pairs = F.transform(
+        F.slice("sketch", 1, _SKETCH_HASHES - 1), lambda x, i: F.xxhash64(x, F.get("sketch", i + 1))
+    )
+    rank = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("toxic"), "doc_id"))
+    ranked = (
+        split.withColumn("sketch", sketch)
+        .select("doc_id", "toxic", F.explode_outer(pairs).alias("pair"))
+        .withColumn("rank", rank)
     )
+    return lookup(examples, stored(ranked.where("rank > 1").select("doc_id")), "doc_id", "anti")
 
 
 def _split(texts: pa.Array) -> pa.Array:

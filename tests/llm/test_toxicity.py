@@ -34,7 +34,8 @@ TEXTS, TOXIC = zip(*labelled_texts(900))
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return recipe.toxicity_model(documents(spark, TEXTS), small_table(spark, enumerate(TOXIC), LABEL_DDL))
+    labels = small_table(spark, enumerate(TOXIC), LABEL_DDL)
+    return recipe.toxicity_model(documents(spark, TEXTS), labels)
 
 
 def test_block_maxima_skip_postings_but_no_neighbour():
@@ -93,6 +94,14 @@ def test_the_sample_is_bounded_and_odd_labels_are_ignored(spark):
     assert len(model.vocabulary) == 4 and set(model.vocabulary) < set(INSULTS)
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
+    chance = random.Random(1)
+    copies = [f"{TEXTS[0]} {prose(chance, 1)}" for _ in range(150)]
+    labels = small_table(spark, enumerate([*TOXIC, *[1] * len(copies)]), LABEL_DDL)
+    model = ToxicityModel.fit(documents(spark, [*TEXTS, *copies]), labels)
+    assert sorted(model.vocabulary) == sorted(INSULTS)
+
+
 def test_without_examples_of_both_kinds_every_text_gets_the_prior(spark):
     table = documents(spark, TEXTS[:8])
     for labels, prior in (([], 0.5), ([(i, 0) for i in range(8)], 0.1)):
