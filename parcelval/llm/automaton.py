@@ -39,8 +39,8 @@ class NGrams:
     """The distinct n-grams of some texts, as the nodes of a trie, shorter ones first.
 
     ``stream`` has the numbers of all words, with an end before and after each text. An n-gram's
-    ``parent`` lacks its last word, its ``label``, and its ``suffix`` lacks the first. Its ``key`` is
-    a hash that is the same in every block, and odd for single words only.
+    ``parent`` lacks its last word, its ``label``, and its ``suffix`` lacks the first. Its ``key``
+    is a hash that is the same in every block, and odd for single words only.
     """
 
     def __init__(self, texts: pa.ChunkedArray, order: int):

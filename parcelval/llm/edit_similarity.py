@@ -31,7 +31,7 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
     distance = F.call_function("levenshtein", middle(left), middle(right), F.col("allowed"))
     similar = F.when(_script_cost(left, right) <= F.col("allowed"), True).otherwise(distance >= 0)
-    # Unlike a filter, a generator is not pushed below the splits, where it would redo them per word.
+    # A filter would be pushed below the splits and redo them for every word; a generator is not.
     return split.select("a", F.explode(F.when(similar, F.array("b"))).alias("b"))
 
 
@@ -48,7 +48,8 @@ def _script_cost(left: Column, right: Column) -> Column:
 
     def step(at: Column, _: Column) -> Column:
         i, j, cost = at["i"], at["j"], at["cost"]
-        x, y, next_x, next_y = F.get(left, i), F.get(right, j), F.get(left, i + 1), F.get(right, j + 1)
+        x, next_x = F.get(left, i), F.get(left, i + 1)
+        y, next_y = F.get(right, j), F.get(right, j + 1)
         shifted = ~next_x.eqNullSafe(next_y)
         return (
             F.when(x == y, place(i + 1, j + 1, cost))

@@ -64,7 +64,8 @@ def token_records(
     spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as binary records of token ids, and describe each as it is read back."""
-    documents, vocabulary = read(spark, data_dir, "documents"), recipe.vocabulary(spark, tokenizer_dir)
+    documents = read(spark, data_dir, "documents")
+    vocabulary = recipe.vocabulary(spark, tokenizer_dir)
     records = TokenRecords.write(documents, vocabulary, output_folder(spark, out).path).read()
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelval.llm.columns import fold
@@ -55,7 +55,7 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
-def is_toxicity_holdout():
+def is_toxicity_holdout() -> Column:
     """Whether a document's label is kept from the toxicity model, to measure it with."""
     return fold(F.col("doc_id"), 3).eqNullSafe(1)
 

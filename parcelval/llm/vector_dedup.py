@@ -65,8 +65,8 @@ def link_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component"),
     )
-    component = F.coalesce("component", "vec_id")
-    return lookup(vectors.select("vec_id", "digest"), stored(classes.where("n_links > 0")), "digest").select(
+    linked, component = stored(classes.where("n_links > 0")), F.coalesce("component", "vec_id")
+    return lookup(vectors.select("vec_id", "digest"), linked, "digest").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

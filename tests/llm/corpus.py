@@ -22,7 +22,8 @@ _CLASHING = (
 
 
 def prose(chance: random.Random, length: int) -> str:
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(length))
+    words = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(length))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, texts) -> DataFrame:

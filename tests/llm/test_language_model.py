@@ -49,7 +49,8 @@ def by_the_formula(texts: list, order: int) -> list[dict]:
 def test_the_traversal_equals_the_interpolation_formula(spark, order):
     chance = random.Random(order)
     phrases = [prose(chance, chance.randint(1, 5)) for _ in range(40)]
-    texts = [" ".join([*chance.choices(phrases, k=k), prose(chance, 2)]) for k in (*range(60), 5000)]
+    lengths = (*range(60), 5000)
+    texts = [" ".join([*chance.choices(phrases, k=k), prose(chance, 2)]) for k in lengths]
     texts += ODD_TEXTS * 2 + [None]
     table = with_clashing_columns(documents(spark, [*texts, (1, texts[1]), (None, "no id")]))
     found = score_documents(table, F.col("doc_id") % 3 == 0, order, block_bytes=10_000)

@@ -60,7 +60,8 @@ def test_sequences_are_few_and_do_not_depend_on_partitioning(spark, vocabulary):
     sequences = sequences_of(pieces)
     assert len(sequences) <= 1.01 * math.ceil(sum(piece.length for piece in pieces) / 128)
     assert pack_documents(table.repartition(3), vocabulary, Capacity(128)).collect() == pieces
-    assert {row.sequence_id: (row.ids, row.doc_ids) for row in assemble_sequences(packed).collect()} == {
+    assembled = assemble_sequences(packed).collect()
+    assert {row.sequence_id: (row.ids, row.doc_ids) for row in assembled} == {
         number: (b"".join(piece.ids for piece in members), [piece.doc_id for piece in members])
         for number, members in sequences.items()
     }

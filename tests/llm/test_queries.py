@@ -64,9 +64,11 @@ def test_each_stage_takes_effect(spark, folder):
     texts, toxic = map(list, zip(*labelled_texts(300)))
     article, passage = prose(chance, 1500), prose(chance, 60)
     texts += [article, textwrap.fill(article, 300), f"own\n{passage}", f"{passage}\nmore", None]
-    rows = [(i, text, None, ["a", "a", "a", "b", None][i % 7 % 5], 0) for i, text in enumerate(texts)]
+    sources = ["a", "a", "a", "b", None, "a", "a"]
+    rows = [(i, text, None, sources[i % 7], 0) for i, text in enumerate(texts)]
     rows += [rows[1], (None, "no id", None, "a", 0)]
-    small_table(spark, enumerate(toxic[:200]), LABEL_DDL).write.parquet(f"{folder.path}/labels.parquet")
+    labels = small_table(spark, enumerate(toxic[:200]), LABEL_DDL)
+    labels.write.parquet(f"{folder.path}/labels.parquet")
 
     results = [with_clashing_columns(small_table(spark, rows, DOCUMENT_DDL))]
     for _, stage in corpus_pipeline.STAGES:
@@ -83,7 +85,8 @@ def test_each_stage_takes_effect(spark, folder):
     assert lines.keys() - by_key(distinct, "doc_id").keys() == {301}
     copies = Counter(row.doc_id for row in mixed.collect())
     assert max(copies.values()) > 1 and len(copies) < len(lines) - 2
-    assert Counter((row.doc_id, i) for row in pieces.collect() for i in unpacked(row.ids)) == Counter(
+    packed = Counter((row.doc_id, i) for row in pieces.collect() for i in unpacked(row.ids))
+    assert packed == Counter(
         (doc_id, i) for doc_id in copies.elements() for i in token_ids(lines[doc_id]["text"])
     )
 

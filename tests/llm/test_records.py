@@ -40,7 +40,8 @@ def assert_round_trip(written: TokenRecords) -> None:
     found = written.read().orderBy("start").collect()
     assert [(row.doc_id, unpacked(row.ids)) for row in found] == EXPECTED
     lengths = [len(ids) for _, ids in EXPECTED]
-    assert [(row.start, row.n_tokens) for row in found] == [*zip([0, *accumulate(lengths)], lengths)]
+    assert [row.n_tokens for row in found] == lengths
+    assert [row.start for row in found] == [0, *accumulate(lengths[:-1])]
 
 
 def test_records_come_back_whole_and_in_order(written):
@@ -74,7 +75,7 @@ def test_shuffled_reads_give_every_record_in_an_order_of_the_seed(written):
     )
 
 
-def test_files_of_failed_attempts_are_never_read(spark, vocabulary, folder, monkeypatch, as_if_large):
+def test_failed_attempts_are_never_read(spark, vocabulary, folder, monkeypatch, as_if_large):
     write_shards = records._write_shards
 
     def write_and_fail_once(*arguments):

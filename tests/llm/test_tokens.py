@@ -8,7 +8,8 @@ import pytest
 from parcelval.llm.tokens import WordwiseEncoder
 from tests.llm.corpus import tokenizer, tokenizer_path
 
-FRAGMENTS = [*" \n\t\r.,'\"!7aZsé×ßà中😀\x00\x1c\x85\xa0\u2003\u3000", " ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'\"!7aZsé×ßà中😀\x00\x1c\x85\xa0\u2003\u3000"]
+FRAGMENTS += [" ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize(

@@ -21,13 +21,10 @@ def test_the_search_stops_early_and_is_still_exact():
 def test_shards_and_blocks_give_the_brute_force_ranking(spark, as_if_large):
     vectors = np.random.default_rng(1).choice([-0.3, 0.0, 0.001, 0.7], (300, 4))
     whole = np.floor(1024 * vectors).astype(int)
-    expected = [
-        (query, rank, i, -negated)
-        for query in range(0, 300, 20)
-        for rank, (negated, i) in enumerate(
-            sorted((-score, i) for i, score in enumerate(whole @ whole[query]) if i != query)[:10], 1
-        )
-    ]
+    expected = []
+    for query in range(0, 300, 20):
+        ranked = sorted((-score, i) for i, score in enumerate(whole @ whole[query]) if i != query)
+        expected += [(query, rank, i, -negated) for rank, (negated, i) in enumerate(ranked[:10], 1)]
     table = embeddings(spark, [(i, vector, None) for i, vector in enumerate(vectors.tolist())])
     found = top_inner_products(table.where("vec_id % 20 = 0"), table, shard_rows=40, block_rows=4)
     assert sorted(found.collect()) == expected

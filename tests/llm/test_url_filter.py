@@ -19,11 +19,11 @@ def judged(spark, urls, rules, **options):
 def test_hosts_paths_and_precedence_by_hand(spark):
     deep = "a." * 5000 + "net"
     cases = {
-        "https://WWW.Example.NET/en/1?q#f": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://M.Example.NET/en/1?q#f": ("m.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?next=/en/": ("example.net", "", None, "allow"),
-        "http://É.internet/x://example.com/de/": ("É.internet", "/x://example.com/de/", None, "allow"),
+        "http://É.subnet/x://example.com/de/": ("É.subnet", "/x://example.com/de/", None, "allow"),
         "://org/fr/\n": ("org", "/fr/\n", "org/fr/", "allow"),
         f"x://{deep}{'/b' * 5000}": (deep, "/b" * 5000, "net/", "block"),
         "example.com/de/": ("", "", None, "allow"),
