@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from parcelval.llm.components import connected_components
 from parcelval.llm.edit_similarity import similar_pairs
 from parcelval.llm.frames import identified, stored
-from parcelval.llm.simhash import buckets, simhash
+from parcelval.llm.simhash import buckets, most_features, simhash
 from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
 
-# Anything but letters, marks, numbers and symbols. The commonest characters come first for speed.
-_SEPARATOR = r"[^a-z \p{L}\p{M}\p{N}\p{S}]"
+# Anything but letters, marks, numbers and symbols. A table lookup rules out most characters first.
+_SEPARATOR = r"[[^abcdefghijklmnopqrstuvwxyz ]&&[^\p{L}\p{M}\p{N}\p{S}]]"
 _SHORT_WORD_BYTES = 4
 
 
@@ -71,7 +71,19 @@ def _normal_words(line: Column) -> Column:
 
 def _occurrences(documents: DataFrame) -> DataFrame:
     """Place, hash and fingerprint of every line with words. The text goes through no shuffle."""
-    raw = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw"))
+    # Narrow counters are faster, and suffice unless a line has room for very many words.
+    usual_bytes = 2 * most_features(lanes=4)
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+
+    usual = lines_of(documents).where(F.octet_length("raw") < usual_bytes)
+    long = lines_of(documents.where(F.octet_length("text") >= usual_bytes))
+    long = long.where(F.octet_length("raw") >= usual_bytes)
+    return _fingerprinted(usual, lanes=4).union(_fingerprinted(long, lanes=2))
+
+
+def _fingerprinted(raw: DataFrame, lanes: int) -> DataFrame:
     split = raw.select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
     # Short words count together with their successor, or they would make all long lines alike.
     successor = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", F.col("at") + 1))
@@ -81,7 +93,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
         .where(F.col("word").isNotNull())
         .select("doc_id", "number", "line", F.xxhash64("word", successor).alias("feature"))
         .groupBy("doc_id", "number", "line")
-        .agg(simhash("feature").alias("fingerprint"))
+        .agg(simhash("feature", lanes).alias("fingerprint"))
     )
 
 

@@ -6,20 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def simhash(feature: str) -> Column:
+def most_features(lanes: int) -> int:
+    """How many features ``simhash`` can count. With 2 lanes that is more than any text has."""
+    return 2 ** (64 // lanes - 2)
+
+
+def simhash(feature: str, lanes: int = 2) -> Column:
     """Aggregate: the bits that are set in over half of a column's hashes; 0 without any.
 
-    Each sum counts two bits at once, one in either half of a long.
+    Each sum counts several bits at once, in the ``lanes`` of a long. A loop turns the counts into
+    bits, because 64 comparisons spelled out make a method too large for the JVM to compile.
     """
-    bits = []
-    for bit in range(32):
-        counts = f"sum(shiftrightunsigned({feature}, {bit}) & {2**32 + 1}L)"
-        halves = {bit: f"{counts} & {2**32 - 1}L", bit + 32: f"shiftright({counts}, 32)"}
-        bits += [
-            f"if(2 * ({count}) > count({feature}), shiftleft(1L, {place}), 0L)"
-            for place, count in halves.items()
-        ]
-    return F.expr(" | ".join(bits))
+    width, flag = 64 // lanes, most_features(lanes)
+    ones = sum(1 << width * lane for lane in range(lanes))
+    sums = [F.expr(f"sum(shiftrightunsigned({feature}, {bit}) & {ones}L)") for bit in range(width)]
+    # Added to a count, this reaches the flag just if the count is a majority.
+    bias = (flag - 1 - F.shiftright(F.count(feature), 1)) * ones
+
+    def with_next(bits: Column, counts: Column) -> Column:
+        majorities = F.shiftright(counts + bias, flag.bit_length() - 1).bitwiseAND(ones)
+        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+
+    none = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(F.array(*reversed(sums)), none, with_next), none)
 
 
 def buckets(fingerprint: str, blocks: int, key_blocks: int) -> Column:
