@@ -14,7 +14,7 @@ import numpy as np
 
 from parcelval.settings import Settings
 
-PILOT_TREES = 4
+PILOT_TREES = 12
 # Fixed, so that forests of different depths have the same thresholds.
 _PILOT_DEPTH = 9
 _COARSEST_BINS = 4
@@ -41,7 +41,7 @@ def choose_thresholds(
 
     chosen: list[set[float]] = [set() for _ in features]
     finer = (even(_COARSEST_BINS * factor) for factor in (2, 4, 8, 16))
-    for feature, value in chain(even(_COARSEST_BINS), dict(gains.most_common()), *finer):
+    for feature, value in chain(even(_COARSEST_BINS), _by_promise(gains, features), *finer):
         chosen[feature].add(value)
         if math.prod(len(values) + 1 for values in chosen) > settings.max_cells:
             chosen[feature].remove(value)
@@ -62,6 +62,25 @@ def even_thresholds(values: np.ndarray, count: np.ndarray, bins: int) -> np.ndar
     return _between(values[gaps], values[gaps + 1])
 
 
+def _by_promise(gains: Counter[_Cut], features: np.ndarray) -> Iterator[_Cut]:
+    """The cuts, each time the one that promises most for the cells that it costs.
+
+    Trees put their first cuts in nearly the same place, so a gain counts by the rows that part its
+    cut from the earlier ones. A cut is the cheaper, the more bins its feature has already.
+    """
+    cuts, in_order = list(gains), np.sort(features)
+    gain, along = np.array([*gains.values()]), np.array([feature for feature, _ in cuts])
+    rank = np.array([in_order[feature].searchsorted(value) for feature, value in cuts])
+    promise, bins = gain * features.shape[1], np.full(len(features), _COARSEST_BINS)
+    for _ in cuts:
+        best = (promise * bins[along]).argmax()
+        yield cuts[best]
+        apart = abs(rank - rank[best]) + 1
+        np.minimum(promise, gain * apart, out=promise, where=along == along[best])
+        promise[best] = -1
+        bins[along[best]] += 1
+
+
 def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     halfway = (lower + upper) / 2
     return np.where(halfway < upper, halfway, lower)
