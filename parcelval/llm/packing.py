@@ -64,12 +64,13 @@ def pack_documents(
         lambda batches: _cut(batches, vocabulary, capacity.tokens),
         f"{_PIECE}, ids binary, variant long",
     )
-    scatter = F.xxhash64("doc_id", "variant", "piece")
+    # Packing tasks get no reference to the vocabulary, which lets workers drop their word caches.
+    scatter, dtype = F.xxhash64("doc_id", "variant", "piece"), vocabulary.dtype
     return (
         pieces.repartition(groups, scatter)
         .sortWithinPartitions(F.desc("length"), scatter, "ids")
         .mapInArrow(
-            lambda batches: _place(batches, vocabulary.dtype, capacity),
+            lambda batches: _place(batches, dtype, capacity),
             f"{_PIECE}, sequence_id long, offset long, ids binary",
         )
     )
@@ -132,7 +133,8 @@ def _place(
         data, byte_offsets = flat_bytes(batch["ids"])
         ids = binary_runs(data.view(dtype).astype("<u4"), byte_offsets // dtype.itemsize)
         columns = {name: batch[name] for name in ("doc_id", "piece", "start", "length")}
-        yield pa.record_batch({**columns, "sequence_id": sequence_ids, "offset": offsets, "ids": ids})
+        columns |= {"sequence_id": sequence_ids, "offset": offsets, "ids": ids}
+        yield pa.record_batch(columns)
 
 
 class OpenSequences:

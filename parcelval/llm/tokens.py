@@ -14,17 +14,23 @@ from parcelval.llm.arrays import flat_bytes, offsets_of, small_batches
 from parcelval.sources.location import Location
 
 _REMEMBERED_WORDS = 2_000_000
+_MOST_CHUNKS = 256
 _WORDS_PER_CALL = 512
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 3 * 2**20
 
 
 class Vocabulary:
     """A tokenizer file and the id that ends each document, ready to be used in tasks.
 
     ``path`` is a file on the submitting machine, or a URI that Spark can read. The file is
-    broadcast, so executors need no copy of it.
+    broadcast, so executors need no copy of it. Unless the session has its own limit for Arrow
+    batches, it gets one of 3 MB: buffers of that size are reused, larger ones mapped anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
+        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
         uri = path if ":/" in path else f"file:{os.path.abspath(path)}"
         definition = Location(spark, uri).read_bytes().decode()
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -61,8 +67,7 @@ class WordwiseEncoder:
         self.tokenizer.no_padding()
         self.cuts_words = _cuts_words(json.loads(definition))
         self.dtype, self.capacity = dtype, capacity if self.cuts_words else 0
-        self.words = pa.array([], pa.large_string())
-        self.word_ids = self._tokenize(self.words)
+        self.known = self._tokenized(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -76,31 +81,33 @@ class WordwiseEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self.words) > self.capacity:
+        asked = pc.index_in(self.known["word"], value_set=distinct)
+        old_ids, old = self.known["ids"].filter(asked.is_valid()), asked.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        learned = self._tokenized(distinct.take(new))
+        self._remember(learned)
+        entries = np.zeros(len(distinct), np.int64)
+        entries[np.concatenate([old, new])] = np.arange(len(distinct))
+        return pa.concat_arrays([*old_ids.chunks, *learned["ids"].chunks]).take(entries)
+
+    def _remember(self, learned: pa.Table) -> None:
+        """Add words as a chunk of their own, so that those known already are not copied."""
+        self.known = pa.concat_tables([self.known, learned])
+        if len(self.known) > self.capacity:
             # The words met first are mostly the frequent ones.
-            kept = self.capacity // 2
-            self.words, self.word_ids = self.words[:kept], self.word_ids[:kept]
-        asked = pc.index_in(self.words, value_set=distinct)
-        entries = np.full(len(distinct), -1)
-        entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new))
-        self.words, self.word_ids = (
-            pa.concat_arrays([self.words, new]),
-            pa.concat_arrays([self.word_ids, self._tokenize(new)]),
-        )
-        return self.word_ids.take(entries)
+            self.known = self.known.slice(0, self.capacity // 2)
+        if self.known["word"].num_chunks > _MOST_CHUNKS:
+            self.known = self.known.combine_chunks()
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    def _tokenized(self, words: pa.Array) -> pa.Table:
         ids, lengths = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, self.dtype))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.LargeListArray.from_arrays(
-            offsets_of(np.concatenate(lengths)), np.concatenate(ids)
-        )
+        offsets, ids = offsets_of(np.concatenate(lengths)), np.concatenate(ids)
+        return pa.table({"word": words, "ids": pa.LargeListArray.from_arrays(offsets, ids)})
 
 
 def _cuts_words(definition: dict) -> bool:
