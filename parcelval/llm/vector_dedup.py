@@ -127,7 +127,8 @@ def _assign(rows: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
     """Each vector in its home cell, and in the earlier cells where it may have a partner.
 
     A partner at home with pivot p is no farther from p than from this vector's own pivot h. By the
-    triangle inequality this vector is then at most two radii farther from p than from h. Visiting
+    triangle inequality this vector is then at most two radii farther from p than from h. It is
+    also within one radius of the plane halfway between the two, which rules out more. Visiting
     earlier cells only makes every pair meet exactly once.
     """
     row = cell = home = np.zeros(0, np.int64)
@@ -136,7 +137,10 @@ def _assign(rows: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
         centres = np.divide(*_scaled(pivots.sort_by("number")["pivot"]))
         distances = np.sqrt(np.maximum(2 - 2 * units @ centres.T, 0))
         home = distances.argmin(axis=1)
-        in_reach = distances <= distances.min(axis=1, keepdims=True) + 2 * radius
+        own = distances.min(axis=1, keepdims=True)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        in_reach = distances <= own + 2 * radius
+        in_reach &= distances**2 - own**2 <= 2 * radius * apart + _SLACK
         row, cell = np.nonzero(in_reach & (np.arange(len(centres)) <= home[:, None]))
     names = pa.array([f"{i} {space}" for i, space in enumerate(pivots["pivot_space"].to_pylist())])
     placed = rows.select(["vec_id", "copies", "vector"]).take(row)
