@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.llm.automaton import BackoffAutomaton, NGrams, Smoothing
-from parcelval.llm.frames import identified
+from parcelval.llm.frames import identified, stored
 from parcelval.operators.partitions import task_count
 
+_ANSWERS = "shard long, asker long, counts binary, tokens long, words long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -58,14 +59,10 @@ def score_documents(
         lambda block: _requests(block, order, parts),
         "shard long, asker long, keys binary, counts binary",
     )
-    shards = grouped(requests, "shard")
-    totals = shards.applyInArrow(_word_totals, "tokens long, words long").agg(
-        F.struct(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"))
-    )
-    answers = shards.applyInArrow(_answers, "shard long, asker long, counts binary")
-    answers = grouped(answers.withColumn("totals", totals.scalar()), "asker")
-    return blocks.cogroup(answers).applyInArrow(
-        lambda block, answers: _scores(block, answers, order, smoothing), _SCORES
+    answers = stored(grouped(requests, "shard").applyInArrow(_answers, _ANSWERS))
+    tokens, words = answers.agg(F.sum("tokens"), F.sum("words")).first()
+    return blocks.cogroup(grouped(answers, "asker")).applyInArrow(
+        lambda block, answers: _scores(block, answers, tokens, words, order, smoothing), _SCORES
     )
 
 
@@ -102,36 +99,36 @@ def _requests(block: pa.Table, order: int, shards: int) -> pa.Table:
     )
 
 
-def _received(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys and counts sent to a shard, and where each message but the last ends."""
-    keys = [np.cumsum(gaps) for gaps in _unpack(requests["keys"])]
-    counts = np.concatenate(_unpack(requests["counts"]))
-    return np.concatenate(keys), counts, np.cumsum([len(own) for own in keys])[:-1]
-
-
-def _word_totals(requests: pa.Table) -> pa.Table:
-    keys, counts, _ = _received(requests)
-    words = (keys & 1 == 1) & (counts > 0)
-    return pa.table({"tokens": [counts[words].sum()], "words": [len(pd.unique(keys[words]))]})
-
-
 def _answers(requests: pa.Table) -> pa.Table:
-    """The corpus-wide counts, in the order in which they were asked for and so without keys."""
-    keys, counts, cuts = _received(requests)
-    codes, distinct = pd.factorize(keys)
+    """The corpus-wide counts, in the order in which they were asked for and so without keys.
+
+    The first answer also tells how many training ``tokens`` and distinct ``words`` the shard has.
+    """
+    keys = [np.cumsum(gaps) for gaps in _unpack(requests["keys"])]
+    codes, distinct = pd.factorize(np.concatenate(keys))
     totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, codes, counts)
-    packed = pa.array([_pack(own) for own in np.split(totals[codes], cuts)])
-    return requests.select(["shard", "asker"]).append_column("counts", packed)
+    np.add.at(totals, codes, np.concatenate(_unpack(requests["counts"])))
+    cuts = np.cumsum([len(own) for own in keys])[:-1]
+    of_words, is_first = totals[distinct & 1 == 1], np.arange(len(keys)) == 0
+    return pa.table(
+        {
+            "shard": requests["shard"],
+            "asker": requests["asker"],
+            "counts": [_pack(own) for own in np.split(totals[codes], cuts)],
+            "tokens": is_first * of_words.sum(),
+            "words": is_first * np.count_nonzero(of_words),
+        }
+    )
 
 
-def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
+def _scores(
+    block: pa.Table, answers: pa.Table, tokens: int, words: int, order: int, smoothing: Smoothing
+) -> pa.Table:
     grams = NGrams(block["text"], order)
     counts = np.zeros(len(grams.key), np.int64)
     counts[_by_key(grams)] = np.concatenate(_unpack(answers.sort_by("shard")["counts"]))
-    totals = answers["totals"][0].as_py()
     # One more than the vocabulary, for all unknown words together.
-    root_mass = totals["tokens"] + totals["words"] + 1
+    root_mass = tokens + words + 1
     weights = BackoffAutomaton(grams, counts, root_mass, smoothing).traverse()
     word_counts = counts[grams.ending[0][1:]]
     return pa.table(
@@ -140,7 +137,7 @@ def _scores(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing
             "held_out": block["held_out"],
             "n_tokens": grams.lengths,
             "n_known": grams.per_text(np.sign(word_counts)),
-            "train_tokens": np.full(len(block), totals["tokens"]),
+            "train_tokens": np.full(len(block), tokens),
             "base_score": grams.per_text(np.log10((word_counts + 1) / root_mass)),
             "score": grams.per_text(weights),
         }
