@@ -82,8 +82,9 @@ def _by_promise(gains: Counter[_Cut], features: np.ndarray) -> Iterator[_Cut]:
 
 
 def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    halfway = (lower + upper) / 2
-    return np.where(halfway < upper, halfway, lower)
+    # Rounded, so that the same middle of different pairs is one threshold and not several.
+    halfway = ((lower + upper) / 2).round(9)
+    return np.where((lower <= halfway) & (halfway < upper), halfway, lower)
 
 
 def _exact_cuts(

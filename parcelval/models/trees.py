@@ -129,9 +129,9 @@ def _best_splits(
     node = np.arange(len(gain))
     feature, cut = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), gain.shape[2])
     worthwhile = gain[node, feature, cut] > _NOISE * mean.ravel() ** 2
-    # Bins in which the node has no rows are shared out evenly between the two sides.
+    # Bins in which the node has no rows are shared out evenly; a middle one goes to the first side.
     equal_cuts = (rows[node, feature] == rows[node, feature, cut, None]).sum(axis=1)
-    return np.where(worthwhile, feature, LEAF), cut + (equal_cuts - 1) // 2
+    return np.where(worthwhile, feature, LEAF), cut + equal_cuts // 2
 
 
 def _both_sides(running: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import pytest
 
+from parcelval.models.moments import aggregate_moments, pool_moments
 from parcelval.operators import statistics
 from parcelval.schema import MEASURES
 from parcelval.sources.tables import small_table, standard_districts
@@ -33,7 +34,10 @@ def test_the_report_has_every_known_district_and_no_other(spark, plots):
 
 
 def test_tallies_give_the_same_figures_as_the_listings(plots):
-    from_tallies = statistics.tallied_district_figures(statistics.price_tallies(plots))
+    measures = ["price_per_m2_million", "area_m2"]
+    parts = aggregate_moments(plots, ["district", "area_m2"], measures).drop("area_m2")
+    pooled = pool_moments(parts, ["district"], len(measures))
+    from_tallies = statistics.pooled_district_figures(pooled, pooled["mean"][0], pooled["mean"][1])
     assert_same_rows(from_tallies, statistics.district_figures(plots))
 
 
