@@ -9,7 +9,7 @@ from parcelval.llm.components import connected_components
 from parcelval.llm.edit_similarity import similar_pairs
 from parcelval.llm.frames import identified, stored
 from parcelval.llm.simhash import buckets, most_features, simhash
-from parcelval.operators.joins import lookup
+from parcelval.operators.joins import fetch, lookup
 from parcelval.operators.partitions import on_all_cores
 
 # Anything but letters, marks, numbers and symbols. A table lookup rules out most characters first.
@@ -48,7 +48,7 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
     empty table gives an empty result.
     """
     documents = identified(documents.drop("removed_lines"), "doc_id")
-    occurrences = stored(_occurrences(on_all_cores(documents)))
+    occurrences = _occurrences(documents)
     lines = stored(
         occurrences.groupBy("line").agg(
             F.min("fingerprint").alias("fingerprint"),
@@ -70,30 +70,32 @@ def _normal_words(line: Column) -> Column:
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
-    """Place, hash and fingerprint of every line with words. The text goes through no shuffle."""
-    # Narrow counters are faster, and suffice unless a line has room for very many words.
-    usual_bytes = 2 * most_features(lanes=4)
+    """Place, hash and fingerprint of every line with words. The text goes through no shuffle.
 
-    def lines_of(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-
-    usual = lines_of(documents).where(F.octet_length("raw") < usual_bytes)
-    long = lines_of(documents.where(F.octet_length("text") >= usual_bytes))
-    long = long.where(F.octet_length("raw") >= usual_bytes)
-    return _fingerprinted(usual, lanes=4).union(_fingerprinted(long, lanes=2))
+    Narrow counters are faster. The rare document with a line beyond them is done again.
+    """
+    usual = stored(_fingerprinted(on_all_cores(documents), lanes=4))
+    overlong = usual.where("fingerprint IS NULL").select("doc_id")
+    if overlong.isEmpty():
+        return usual
+    overlong = stored(overlong)
+    again = _fingerprinted(fetch(documents, overlong, "doc_id"), lanes=2)
+    return stored(lookup(usual, overlong, "doc_id", "anti").unionByName(again))
 
 
-def _fingerprinted(raw: DataFrame, lanes: int) -> DataFrame:
-    split = raw.select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
+def _fingerprinted(documents: DataFrame, lanes: int) -> DataFrame:
     # Short words count together with their successor, or they would make all long lines alike.
     successor = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", F.col("at") + 1))
+    limit = most_features(lanes)
     return (
-        split.withColumn("line", F.xxhash64("words"))
+        documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw"))
+        .select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
+        .withColumn("line", F.xxhash64("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .where(F.col("word").isNotNull())
+        .where(F.col("at") < limit)
         .select("doc_id", "number", "line", F.xxhash64("word", successor).alias("feature"))
         .groupBy("doc_id", "number", "line")
-        .agg(simhash("feature", lanes).alias("fingerprint"))
+        .agg(F.when(F.count("feature") < limit, simhash("feature", lanes)).alias("fingerprint"))
     )
 
 
@@ -151,9 +153,8 @@ def _texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _verified(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     ends = F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b")
     pairs = stored(candidates.select(*ends).distinct())
-    for end in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end)
-    return similar_pairs(pairs, matching.min_similarity)
+    left, right = (lookup(texts.toDF(end, f"text_{end}"), pairs, end, "inner") for end in "ab")
+    return similar_pairs(left.join(right, ["a", "b"]), matching.min_similarity)
 
 
 def _surplus(occurrences: DataFrame, repeated: DataFrame) -> DataFrame:
