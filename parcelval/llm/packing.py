@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.llm.arrays import binary_runs, flat_bytes, offsets_of, ranges
+from parcelval.llm.frames import stored
 from parcelval.llm.tokens import Vocabulary
 from parcelval.operators.partitions import on_all_cores
 
@@ -49,6 +50,7 @@ def pack_documents(
     shorter. Pieces are hashed into groups of about ``group_documents`` documents, which are packed
     independently. Longest first, a piece goes to the sequence in which it fits every capacity and
     leaves the least weighted norm of room. A piece beyond the attention limit stays by itself.
+    Tokenizing is most of the work, so its result is written where no lost executor takes it along.
 
     Returns for each piece ``doc_id``, its number ``piece``, its ``start`` in the document,
     ``length``, ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian unsigned 32-bit
@@ -64,10 +66,11 @@ def pack_documents(
         lambda batches: _cut(batches, vocabulary, capacity.tokens),
         f"{_PIECE}, ids binary, variant long",
     )
-    # Packing tasks get no reference to the vocabulary, which lets workers drop their word caches.
+    # Packing tasks do not get the vocabulary, which lets workers drop their word caches.
     scatter, dtype = F.xxhash64("doc_id", "variant", "piece"), vocabulary.dtype
     return (
-        pieces.repartition(groups, scatter)
+        stored(pieces)
+        .repartition(groups, scatter)
         .sortWithinPartitions(F.desc("length"), scatter, "ids")
         .mapInArrow(
             lambda batches: _place(batches, dtype, capacity),
