@@ -2,13 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelval.operators.joins import lookup
 from parcelval.sources.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 3 * 2**20
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Limit the batches of text that Python workers get, unless the session has its own limit.
+
+    Buffers of this size are reused, where those of Spark's default swell every worker. The setting
+    stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def stored(rows: DataFrame) -> DataFrame:

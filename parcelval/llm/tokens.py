@@ -11,26 +11,23 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from parcelval.llm.arrays import flat_bytes, offsets_of, small_batches
+from parcelval.llm.frames import use_small_arrow_batches
 from parcelval.sources.location import Location
 
 _REMEMBERED_WORDS = 2_000_000
 _MOST_CHUNKS = 256
 _WORDS_PER_CALL = 512
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 3 * 2**20
 
 
 class Vocabulary:
     """A tokenizer file and the id that ends each document, ready to be used in tasks.
 
     ``path`` is a file on the submitting machine, or a URI that Spark can read. The file is
-    broadcast, so executors need no copy of it. Unless the session has its own limit for Arrow
-    batches, it gets one of 3 MB: buffers of that size are reused, larger ones mapped anew.
+    broadcast, so executors need no copy of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-            spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+        use_small_arrow_batches(spark)
         uri = path if ":/" in path else f"file:{os.path.abspath(path)}"
         definition = Location(spark, uri).read_bytes().decode()
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelval.llm.arrays import offsets_of, text_spans
 from parcelval.llm.block_max import build_index, nearest
 from parcelval.llm.columns import words
-from parcelval.llm.frames import stored
+from parcelval.llm.frames import stored, use_small_arrow_batches
 from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
 
@@ -59,6 +59,7 @@ class ToxicityModel:
         are one example, and where labels contradict each other toxic wins. Without any example
         every score is 0.5.
         """
+        use_small_arrow_batches(documents.sparkSession)
         examples = on_all_cores(stored(_examples(documents, labels, max_examples)))
         vocabulary = _telling_terms(examples, max_terms, false_discoveries)
         idf = _inverse_frequencies(on_all_cores(documents), vocabulary)
