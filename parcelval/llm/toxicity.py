@@ -67,9 +67,9 @@ class ToxicityModel:
         vectors = bags.select("doc_id", "toxic", "bag.terms").toArrow()
         index = documents.sparkSession.sparkContext.broadcast(_index(vectors, idf))
 
-        found = bags.withColumn("near", _nearest(index, neighbours + 1, F.col("bag")))
-        others = F.filter("near", lambda example: example["doc_id"] != F.col("doc_id"))
-        inputs = F.array(*_curve_inputs(F.col("bag"), F.slice(others, 1, neighbours)))
+        found = bags.withColumn("found", _search(index, neighbours + 1, F.col("bag")))
+        others = F.filter("found.nearest", lambda example: example["doc_id"] != F.col("doc_id"))
+        inputs = F.array(*_curve_inputs(F.col("found"), F.slice(others, 1, neighbours)))
         votes = found.select(inputs.alias("inputs"), "toxic").toArrow()
         return cls(vocabulary, index, neighbours, _platt(votes))
 
@@ -82,13 +82,13 @@ class ToxicityModel:
         and gets the score of a vote of 0. Every row stays, whatever its id, with its columns; the
         two named above are replaced.
         """
-        # The two result columns hold the intermediate values, so that no other name is taken.
-        bag, evidence = F.col("score"), F.col("evidence")
-        inputs = zip(self.curve, _curve_inputs(bag, evidence), strict=True)
+        # A result column holds the intermediate value, so that no other name is taken.
+        found = F.col("score")
+        inputs = zip(self.curve, _curve_inputs(found, F.col("evidence")), strict=True)
         return (
             on_all_cores(documents)
-            .withColumn("score", _bag(self.vocabulary))
-            .withColumn("evidence", _nearest(self.index, self.neighbours, bag))
+            .withColumn("score", _search(self.index, self.neighbours, _bag(self.vocabulary)))
+            .withColumn("evidence", found["nearest"])
             .withColumn("score", 1 / (1 + F.exp(-sum(weight * x for weight, x in inputs))))
         )
 
@@ -210,30 +210,41 @@ def _index(examples: pa.Table, idf: np.ndarray) -> dict[str, np.ndarray]:
     return {**index, "idf": idf, "doc_ids": doc_ids[order], "toxic": toxic[order]}
 
 
-def _nearest(shared_index: Broadcast, k: int, bag: Column) -> Column:
-    def search(bags: pa.Array) -> pa.Array:
-        index = shared_index.value
-        rows, terms, weights = _unit_vectors(bags, index["idf"])
-        offsets = np.searchsorted(rows, np.arange(len(bags) + 1))
-        found, similarities = [np.zeros(0, np.int64)], [np.zeros(0)]
-        counts = np.zeros(len(bags), np.int64)
-        for row in np.unique(rows):
-            own = slice(offsets[row], offsets[row + 1])
-            examples, products, _ = nearest(index, terms[own], weights[own], k)
-            found.append(examples)
-            similarities.append(products)
-            counts[row] = len(examples)
-        found = np.concatenate(found)
-        entries = pa.StructArray.from_arrays(
-            [index["doc_ids"][found], np.concatenate(similarities), index["toxic"][found]],
-            ["doc_id", "similarity", "toxic"],
-        )
-        return pa.ListArray.from_arrays(offsets_of(counts), entries)
+def _search(shared_index: Broadcast, k: int, bag: Column) -> Column:
+    """A bag's ``length``, its number of ``terms``, and its k ``nearest`` examples.
+
+    It takes the whole bag and is of the same kind as ``_bag``, so Spark runs both in one Python
+    worker. Any expression between the two would give every task a second worker.
+    """
 
-    return F.arrow_udf(search, _EVIDENCE)(bag["terms"])
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lengths, terms in (bags.flatten() for bags in batches):
+            fields = lengths, pc.list_value_length(terms), _evidence(shared_index.value, k, terms)
+            yield pa.StructArray.from_arrays(fields, ["length", "terms", "nearest"])
+
+    return F.arrow_udf(search, f"length int, terms int, nearest {_EVIDENCE}")(bag)
+
+
+def _evidence(index: dict[str, np.ndarray], k: int, bags: pa.Array) -> pa.Array:
+    rows, terms, weights = _unit_vectors(bags, index["idf"])
+    offsets = np.searchsorted(rows, np.arange(len(bags) + 1))
+    found, similarities = [np.zeros(0, np.int64)], [np.zeros(0)]
+    counts = np.zeros(len(bags), np.int64)
+    for row in np.unique(rows):
+        own = slice(offsets[row], offsets[row + 1])
+        examples, products, _ = nearest(index, terms[own], weights[own], k)
+        found.append(examples)
+        similarities.append(products)
+        counts[row] = len(examples)
+    found = np.concatenate(found)
+    entries = pa.StructArray.from_arrays(
+        [index["doc_ids"][found], np.concatenate(similarities), index["toxic"][found]],
+        ["doc_id", "similarity", "toxic"],
+    )
+    return pa.ListArray.from_arrays(offsets_of(counts), entries)
 
 
-def _curve_inputs(bag: Column, evidence: Column) -> list[Column]:
+def _curve_inputs(found: Column, evidence: Column) -> list[Column]:
     """A constant, the toxic neighbours' share of the vote, and what that vote rests on.
 
     Cosine cannot tell one stray term in a long text from several in a short one. So the vote
@@ -246,7 +257,7 @@ def _curve_inputs(bag: Column, evidence: Column) -> list[Column]:
 
     toxic = F.filter(evidence, lambda example: example["toxic"] == 1)
     vote = weight(toxic) / (weight(evidence) + _PRIOR_WEIGHT)
-    terms, length = (F.greatest(count, F.lit(1)) for count in (F.size(bag["terms"]), bag["length"]))
+    terms, length = (F.greatest(found[count], F.lit(1)) for count in ("terms", "length"))
     return [F.lit(1.0), vote, vote * F.log(terms), vote * F.log(terms / length)]
 
 

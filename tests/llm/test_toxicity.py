@@ -59,6 +59,12 @@ def test_held_out_texts_get_accurate_and_calibrated_scores(spark, model):
     assert scores.mean() == pytest.approx(toxic.mean(), abs=0.02)
 
 
+def test_a_scoring_task_needs_one_python_worker(spark, model):
+    scored = model.score(documents(spark, TEXTS))
+    for result in (scored, scored.where("score < 0.7").select("doc_id", "text")):
+        assert result._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+
+
 def test_the_evidence_is_the_nearest_by_brute_force(spark, model):
     counts = np.array([[text.split().count(term) for term in model.vocabulary] for text in TEXTS])
     idf = np.log((2 + len(TEXTS)) / (1 + (counts > 0).sum(axis=0)))
