@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``text_a`` and ``text_b`` are similar enough.
 
-    Similarity is 1 less the Levenshtein distance over the longer length, in characters. One walk
-    along the words finds an edit script, which settles the matter if it is short enough. Otherwise
-    the distance is computed, for the part between the texts' common beginning and end.
+    Similarity is 1 less the Levenshtein distance over the longer length, in characters. Any edit
+    script that is short enough settles the matter: first that of replacing words in place, then
+    that found by one walk along the words. Otherwise the distance is computed, for the part between
+    the texts' common beginning and end.
     """
     lengths = F.length("text_a"), F.length("text_b")
     allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
@@ -30,7 +31,11 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         return F.array_join(F.array_append(differing, ""), " ")
 
     distance = F.call_function("levenshtein", middle(left), middle(right), F.col("allowed"))
-    similar = F.when(_script_cost(left, right) <= F.col("allowed"), True).otherwise(distance >= 0)
+    similar = (
+        F.when(_replacement_cost(left, right) <= F.col("allowed"), True)
+        .when(_script_cost(left, right) <= F.col("allowed"), True)
+        .otherwise(distance >= 0)
+    )
     # A filter would be pushed below the splits and redo them for every word; a generator is not.
     return split.select("a", F.explode(F.when(similar, F.array("b"))).alias("b"))
 
@@ -40,6 +45,15 @@ def _common_words(left: Column, right: Column) -> Column:
     return F.array_position(agree, False).cast("int") - 1
 
 
+def _replacement_cost(left: Column, right: Column) -> Column:
+    """An upper bound of the distance of texts with equally many words; null for others."""
+    costs = F.zip_with(
+        left, right, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)))
+    )
+    total = F.aggregate(costs, F.lit(0), lambda so_far, cost: so_far + cost)
+    return F.when(F.size(left) == F.size(right), total)
+
+
 def _script_cost(left: Column, right: Column) -> Column:
     """An upper bound of the distance: keep, drop, insert or replace words, looking one ahead."""
 
