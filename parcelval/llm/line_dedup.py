@@ -1,6 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus. No Python in tasks."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from parcelval.operators.partitions import on_all_cores
 # Anything but letters, marks, numbers and symbols. A table lookup rules out most characters first.
 _SEPARATOR = r"[[^abcdefghijklmnopqrstuvwxyz ]&&[^\p{L}\p{M}\p{N}\p{S}]]"
 _SHORT_WORD_BYTES = 4
+_WORDS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -84,19 +86,24 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _fingerprinted(documents: DataFrame, lanes: int) -> DataFrame:
-    # Short words count together with their successor, or they would make all long lines alike.
-    successor = F.when(F.octet_length("word") <= _SHORT_WORD_BYTES, F.get("words", F.col("at") + 1))
-    limit = most_features(lanes)
-    return (
+    counted = F.least(F.size("words"), F.lit(most_features(lanes)))
+    starts = F.when(counted > 0, F.sequence(F.lit(0), counted - 1, F.lit(_WORDS_PER_ROW)))
+    window = {f"word_{i}": F.get("words", F.col("start") + i) for i in range(_WORDS_PER_ROW + 1)}
+    rows = (
         documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw"))
         .select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
         .withColumn("line", F.xxhash64("words"))
-        .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .where(F.col("at") < limit)
-        .select("doc_id", "number", "line", F.xxhash64("word", successor).alias("feature"))
-        .groupBy("doc_id", "number", "line")
-        .agg(F.when(F.count("feature") < limit, simhash("feature", lanes)).alias("fingerprint"))
+        .withColumn("start", F.explode(starts))
+        .withColumns(window)
     )
+    features = [_feature(word, successor) for word, successor in pairwise(map(F.col, window))]
+    return simhash(rows, ["doc_id", "number", "line"], features, lanes)
+
+
+def _feature(word: Column, successor: Column) -> Column:
+    """Short words count together with their successor, or they would make all long lines alike."""
+    companion = F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, successor)
+    return F.when(word.isNotNull(), F.xxhash64(word, companion))
 
 
 def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:

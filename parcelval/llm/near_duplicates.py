@@ -59,12 +59,8 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     split = documents.select("doc_id", words(ascii_lower(F.col("text"))).alias("words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     shingle = F.concat_ws(" ", *[F.get("words", F.col("start") + i) for i in range(shingle_words)])
-    return (
-        split.withColumn("start", F.explode_outer(starts))
-        .select("doc_id", F.when(F.size("words") > 0, F.xxhash64(shingle)).alias("feature"))
-        .groupBy("doc_id")
-        .agg(simhash("feature").alias("fingerprint"))
-    )
+    feature = F.when(F.size("words") > 0, F.xxhash64(shingle))
+    return simhash(split.withColumn("start", F.explode_outer(starts)), ["doc_id"], [feature])
 
 
 def group_fingerprints(prints: DataFrame, radius: int, slice_rows: int) -> DataFrame:

@@ -1,34 +1,62 @@
 """64-bit SimHash fingerprints and their pigeonhole blocks, as SQL expressions."""
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NIBBLE_ONES = 0x1111_1111_1111_1111
+
 
 def most_features(lanes: int) -> int:
     """How many features ``simhash`` can count. With 2 lanes that is more than any text has."""
     return 2 ** (64 // lanes - 2)
 
 
-def simhash(feature: str, lanes: int = 2) -> Column:
-    """Aggregate: the bits that are set in over half of a column's hashes; 0 without any.
+def simhash(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[Column], lanes: int = 2
+) -> DataFrame:
+    """For each value of ``keys``, the ``fingerprint``: the bits set in over half of its hashes.
 
-    Each sum counts several bits at once, in the ``lanes`` of a long. A loop turns the counts into
-    bits, because 64 comparisons spelled out make a method too large for the JVM to compile.
+    A row brings up to 7 ``features``, each a 64-bit hash or null. Their bits are first counted in
+    nibbles, so that several features cost one update of the sums. Each sum counts several bits at
+    once, in the ``lanes`` of a long. The fingerprint is 0 without any feature, and null with
+    ``most_features``, which no group may exceed.
     """
+    if not 1 <= len(features) <= 7:
+        raise ValueError("A row brings 1 to 7 features")
     width, flag = 64 // lanes, most_features(lanes)
     ones = sum(1 << width * lane for lane in range(lanes))
-    sums = [F.expr(f"sum(shiftrightunsigned({feature}, {bit}) & {ones}L)") for bit in range(width)]
-    # Added to a count, this reaches the flag just if the count is a majority.
-    bias = (flag - 1 - F.shiftright(F.count(feature), 1)) * ones
+    hashes = [f"hash_{i}" for i in range(len(features))]
+
+    def over_hashes(term: str) -> Column:
+        return F.expr(" + ".join(term.format(name) for name in hashes))
 
-    def with_next(bits: Column, counts: Column) -> Column:
-        majorities = F.shiftright(counts + bias, flag.bit_length() - 1).bitwiseAND(ones)
-        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+    def nibbles(shift: int) -> Column:
+        counts = over_hashes(f"(shiftrightunsigned(ifnull({{}}, 0L), {shift}) & {_NIBBLE_ONES}L)")
+        return counts.alias(f"nibbles_{shift}")
 
-    none = F.lit(0).cast("long")
-    return F.coalesce(F.aggregate(F.array(*reversed(sums)), none, with_next), none)
+    def total(bit: int) -> Column:
+        counts = f"shiftrightunsigned(nibbles_{bit % 4}, {bit - bit % 4}) & {0xF * ones}L"
+        return F.expr(f"sum({counts}) AS counts_{bit}")
+
+    def majorities(bit: int) -> Column:
+        flags = f"shiftright(counts_{bit} + bias, {flag.bit_length() - 1}) & {ones}L"
+        return F.expr(f"shiftleft({flags}, {bit})")
+
+    # Added to a count, this reaches the flag just if the count is a majority.
+    bias = (flag - 1 - F.shiftright("n", 1)) * ones
+    bits = reduce(lambda so_far, more: so_far.bitwiseOR(more), map(majorities, range(width)))
+    return (
+        rows.select(*keys, *[feature.alias(name) for feature, name in zip(features, hashes)])
+        .select(*keys, over_hashes("int({} IS NOT NULL)").alias("n"), *map(nibbles, range(4)))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), *map(total, range(width)))
+        .withColumn("bias", bias)
+        .select(*keys, F.when(F.col("n") < flag, bits).alias("fingerprint"))
+    )
 
 
 def buckets(fingerprint: str, blocks: int, key_blocks: int) -> Column:
