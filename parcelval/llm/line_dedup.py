@@ -106,6 +106,16 @@ def _feature(word: Column, successor: Column) -> Column:
     return F.when(word.isNotNull(), F.xxhash64(word, companion))
 
 
+def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line`` and its ``fingerprint`` in every ``bucket`` where a close one lies too."""
+    bucket = F.explode(buckets("fingerprint", matching.blocks, matching.key_blocks))
+    filed = lines.select("line", "fingerprint", bucket.alias("bucket"))
+    partners = F.expr("own.bucket = other.bucket AND own.line != other.line")
+    close = F.expr("bit_count(own.fingerprint ^ other.fingerprint)") <= matching.max_distance
+    # With no column renamed or reordered, both sides of the join read the same shuffle.
+    return filed.alias("own").join(filed.alias("other"), partners & close, "semi")
+
+
 def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``component`` of every distinct ``line`` that links with another.
 
@@ -120,9 +130,7 @@ def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatchi
     def as_partners(rows: DataFrame) -> DataFrame:
         return rows.toDF(*[f"{name}_b" for name in rows.columns])
 
-    bucket = F.explode(buckets("fingerprint", matching.blocks, matching.key_blocks))
-    filed = lines.select(bucket.alias("bucket"), "line", "fingerprint")
-    members = stored(filed.join(as_partners(filed), same_bucket & candidates, "semi"))
+    members = stored(_bucket_members(lines, matching))
     suspects = stored(lookup(lines, members.select("line"), "line", "semi"))
     texts = stored(_texts(documents, suspects))
 
