@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many allowed edits, the distance costs less than the attempts to avoid it.
+_FEW_EDITS = 16
+
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``text_a`` and ``text_b`` are similar enough.
@@ -17,6 +20,8 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     split = pairs.where(F.abs(lengths[0] - lengths[1]) <= allowed).select(
         "a",
         "b",
+        "text_a",
+        "text_b",
         allowed.alias("allowed"),
         F.split("text_a", " ").alias("left"),
         F.split("text_b", " ").alias("right"),
@@ -31,8 +36,10 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         return F.array_join(F.array_append(differing, ""), " ")
 
     distance = F.call_function("levenshtein", middle(left), middle(right), F.col("allowed"))
+    direct = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), F.col("allowed"))
     similar = (
-        F.when(_replacement_cost(left, right) <= F.col("allowed"), True)
+        F.when(F.col("allowed") <= _FEW_EDITS, direct >= 0)
+        .when(_replacement_cost(left, right) <= F.col("allowed"), True)
         .when(_script_cost(left, right) <= F.col("allowed"), True)
         .otherwise(distance >= 0)
     )

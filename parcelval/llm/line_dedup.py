@@ -10,6 +10,7 @@ from parcelval.llm.components import connected_components
 from parcelval.llm.edit_similarity import similar_pairs
 from parcelval.llm.frames import identified, stored
 from parcelval.llm.simhash import buckets, most_features, simhash
+from parcelval.llm.text_keys import text_keys
 from parcelval.operators.joins import fetch, lookup
 from parcelval.operators.partitions import on_all_cores
 
@@ -21,12 +22,13 @@ _WORDS_PER_ROW = 4
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different normalised lines link. All three conditions must hold.
+    """When two different normalised lines link: at an edit similarity of ``min_similarity``.
 
-    Their fingerprints agree in ``key_blocks`` of ``blocks`` blocks, as is certain if at most
-    ``blocks - key_blocks`` bits differ. They differ in at most ``max_distance`` bits, which weeds
-    out chance agreement before any text is fetched. The lines' edit similarity is at least
-    ``min_similarity``. Beyond some ten billion distinct lines, 3 of 6 blocks keep buckets small.
+    Lines are compared if they share one of their ``text_keys``, whatever their fingerprints. They
+    are also compared if their fingerprints agree in ``key_blocks`` of ``blocks`` blocks, as is
+    certain if at most ``blocks - key_blocks`` bits differ, unless over ``max_distance`` differing
+    bits show that agreement to be chance. Beyond some ten billion distinct lines, 3 of 6 blocks
+    keep those buckets small.
     """
 
     min_similarity: float = 0.8
@@ -85,17 +87,20 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return stored(lookup(usual, overlong, "doc_id", "anti").unionByName(again))
 
 
-def _fingerprinted(documents: DataFrame, lanes: int) -> DataFrame:
-    counted = F.least(F.size("words"), F.lit(most_features(lanes)))
-    starts = F.when(counted > 0, F.sequence(F.lit(0), counted - 1, F.lit(_WORDS_PER_ROW)))
-    window = {f"word_{i}": F.get("words", F.col("start") + i) for i in range(_WORDS_PER_ROW + 1)}
-    rows = (
+def _split(documents: DataFrame) -> DataFrame:
+    """The place, the normalised ``words`` and their hash, ``line``, of every line."""
+    return (
         documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw"))
         .select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
         .withColumn("line", F.xxhash64("words"))
-        .withColumn("start", F.explode(starts))
-        .withColumns(window)
     )
+
+
+def _fingerprinted(documents: DataFrame, lanes: int) -> DataFrame:
+    counted = F.least(F.size("words"), F.lit(most_features(lanes)))
+    starts = F.when(counted > 0, F.sequence(F.lit(0), counted - 1, F.lit(_WORDS_PER_ROW)))
+    window = {f"word_{i}": F.get("words", F.col("start") + i) for i in range(_WORDS_PER_ROW + 1)}
+    rows = _split(documents).withColumn("start", F.explode(starts)).withColumns(window)
     features = [_feature(word, successor) for word, successor in pairwise(map(F.col, window))]
     return simhash(rows, ["doc_id", "number", "line"], features, lanes)
 
@@ -116,6 +121,28 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return filed.alias("own").join(filed.alias("other"), partners & close, "semi")
 
 
+def _key_members(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line`` and its ``length`` under every text key, ``bucket``, that a partner has too."""
+    place = F.struct("doc_id", "number")
+    repeated = stored(lines.where("uses > 1").select("line", place.alias("chosen")))
+    keys = text_keys(F.col("text"), F.col("length"), matching.min_similarity)
+    once = F.when(F.col("chosen").isNull() | (F.col("chosen") == place), keys)
+    filed = (
+        lookup(_split(on_all_cores(documents)), repeated, "line")
+        .withColumn("text", F.array_join("words", " "))
+        .withColumn("length", F.coalesce(F.length("text"), F.lit(0)))
+        .select("line", "length", F.explode(once).alias("bucket"))
+    )
+    partners = F.expr("own.bucket = other.bucket AND own.line != other.line")
+    alike = _lengths_allow(F.col("own.length"), F.col("other.length"), matching)
+    return filed.alias("own").join(filed.alias("other"), partners & alike, "semi")
+
+
+def _lengths_allow(one: Column, other: Column, matching: LineMatching) -> Column:
+    """Whether lines of these lengths can be similar at all."""
+    return F.least(one, other) >= F.greatest(one, other) * matching.min_similarity - 1e-6
+
+
 def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``component`` of every distinct ``line`` that links with another.
 
@@ -124,21 +151,26 @@ def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatchi
     component are then compared with the rest of the bucket, so no link between components is lost.
     """
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint_b")))
-    candidates = (F.col("line") != F.col("line_b")) & (close <= matching.max_distance)
+    alike = _lengths_allow(F.col("length"), F.col("length_b"), matching)
+    # The members of a bucket have either fingerprints or lengths, by the kind of the bucket.
+    plausible = F.coalesce(close <= matching.max_distance, alike)
+    candidates = (F.col("line") != F.col("line_b")) & plausible
     same_bucket = F.col("bucket") == F.col("bucket_b")
 
     def as_partners(rows: DataFrame) -> DataFrame:
         return rows.toDF(*[f"{name}_b" for name in rows.columns])
 
-    members = stored(_bucket_members(lines, matching))
-    suspects = stored(lookup(lines, members.select("line"), "line", "semi"))
+    by_blocks = stored(_bucket_members(lines, matching))
+    by_text = stored(_key_members(documents, lines, matching))
+    members = by_blocks.unionByName(by_text, allowMissingColumns=True)
+    suspects = stored(lookup(lines, stored(members.select("line").distinct()), "line", "semi"))
     texts = stored(_texts(documents, suspects))
 
     weighed = lookup(members, suspects.select("line", "uses"), "line")
-    leader = F.max(F.struct("uses", "line", "fingerprint"))
+    leader = F.max(F.struct("uses", "line", "fingerprint", "length"))
     leaders = stored(
         weighed.groupBy("bucket").agg(
-            leader["line"].alias("line_b"), leader["fingerprint"].alias("fingerprint_b")
+            *[leader[name].alias(f"{name}_b") for name in ("line", "fingerprint", "length")]
         )
     )
     led = lookup(members, leaders, "bucket").where(candidates)
@@ -167,9 +199,10 @@ def _texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     ends = F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b")
-    pairs = stored(candidates.select(*ends).distinct())
-    left, right = (lookup(texts.toDF(end, f"text_{end}"), pairs, end, "inner") for end in "ab")
-    return similar_pairs(left.join(right, ["a", "b"]), matching.min_similarity)
+    pairs = on_all_cores(stored(candidates.select(*ends).distinct()))
+    for end in "ab":
+        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, "inner")
+    return similar_pairs(pairs, matching.min_similarity)
 
 
 def _surplus(occurrences: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -1,0 +1,81 @@
+"""Hashes of parts of a text, of which similar texts share one, as SQL expressions."""
+
+from itertools import pairwise
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Pairs of texts up to this length meet in what is left when characters are deleted.
+_TINY = 14
+# Longer pairs are classed by the length of their longer text. Each class starts at one of these.
+_CLASSES = (_TINY + 1, 20, 30, 45, 80, 160, 320, 2**31)
+# In pairs beyond this length, words of up to three letters would make unrelated texts meet.
+_SHORT = 80
+_SAMPLE_SEEDS = 8
+_ROUNDING = 1e-9
+
+
+def text_keys(text: Column, length: Column, min_similarity: float) -> Column:
+    """The keys of a text of ``length`` characters whose words are separated by single spaces.
+
+    Two texts with an edit similarity of ``min_similarity`` are certain to share a key if neither
+    has over 14 characters, or if all their differences lie in one stretch of at most a fifth of
+    the longer one. Others are likely to if they have most words in common. Every key draws on much
+    of its text, so that a stock phrase alone does not make texts meet.
+    """
+
+    def among(least: int, greatest: int, keys: Column) -> Column:
+        takes_part = length.between(least * min_similarity - _ROUNDING, greatest)
+        return F.when(takes_part, keys).otherwise(F.array().cast("array<long>"))
+
+    words = F.split(text, " ")
+    long_words = F.filter(words, lambda word: F.octet_length(word) > 3)
+    keys = F.concat(
+        among(1, _TINY, _remainders(text, min_similarity)),
+        *[among(start, end - 1, _ends(text, start // 5)) for start, end in pairwise(_CLASSES)],
+        among(_TINY + 1, _SHORT, _samples(words, 4)),
+        among(_SHORT + 1, _CLASSES[-1], _samples(long_words, 5)),
+    )
+    return F.array_distinct(keys)
+
+
+def _remainders(text: Column, min_similarity: float) -> Column:
+    """Every subsequence that is long enough to be all that a similar text has in common."""
+
+    def shortened(variant: Column) -> Column:
+        # The place beyond the end leaves the variant as it is.
+        places = F.sequence(F.lit(1), F.length(variant) + 1)
+        return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, 1))
+
+    def step(variants: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(variants, shortened)))
+
+    deletions = F.floor(F.length(text) * (1 - min_similarity) + _ROUNDING).cast("int")
+    return _hashed(F.aggregate(F.array_repeat(F.lit(0), deletions), F.array(text), step))
+
+
+def _ends(text: Column, step: int) -> Column:
+    """The beginning and the end together, with three steps divided between them in every way."""
+    ends = [(F.left(text, F.lit(n * step)), F.right(text, F.lit((3 - n) * step))) for n in range(4)]
+    return F.array(*[F.xxhash64(head, tail) for head, tail in ends])
+
+
+def _samples(words: Column, size: int) -> Column:
+    """The first and the last ``size`` distinct words in each of several hashed orders."""
+
+    def extremes(order: Column) -> Column:
+        return F.array(*[F.xxhash64(F.slice(order, start, size)) for start in (1, -size)])
+
+    def sampled(hashes: Column) -> Column:
+        def order(seed: int) -> Column:
+            return F.sort_array(F.transform(hashes, lambda word: F.xxhash64(word, F.lit(seed))))
+
+        keys = F.flatten(F.transform(F.array(*map(order, range(_SAMPLE_SEEDS))), extremes))
+        return F.when(F.size(hashes) >= size, keys).otherwise(F.array().cast("array<long>"))
+
+    # The array of one binds the hashes to a variable, so that they are computed once.
+    return F.transform(F.array(F.array_distinct(_hashed(words))), sampled)[0]
+
+
+def _hashed(parts: Column) -> Column:
+    return F.transform(parts, lambda part: F.xxhash64(part))
