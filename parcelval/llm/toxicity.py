@@ -21,6 +21,9 @@ _SEPARATORS = r"[^\p{L}\p{M}\p{N} ]+"
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, toxic: int>>"
 _BLOCK_EXAMPLES = 64
 _SKETCH_HASHES = 6
+_SKETCH_WORDS = 3
+_COPY_WORDS = 5
+_COPY_SIMILARITY = 0.8
 # The weight of an imagined harmless neighbour, so that a few distant ones decide nothing.
 _PRIOR_WEIGHT = 0.5
 # For each input of the curve, the penalty on the square of its coefficient.
@@ -106,24 +109,50 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Leave out the examples that resemble an earlier one; toxic ones are first, then small ids.
 
-    Otherwise every word of a much copied toxic text would look significant. Texts resemble each
-    other if two of their smallest shingle hashes follow each other in both.
+    Otherwise every word of a much copied toxic text would look significant. Texts are compared if
+    two of their smallest shingle hashes follow each other in both, and resemble each other if their
+    five-word shingles have a Jaccard similarity of 0.8. Each is first compared with the earliest
+    text of such a pair of hashes, which settles a crowd of copies in linear time.
     """
     split = on_all_cores(examples).select("doc_id", "toxic", words(F.lower("text")).alias("words"))
-    shingles = F.transform(
-        "words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
-    )
-    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_HASHES)
+    sketch = F.slice(F.sort_array(F.array_distinct(_shingles(_SKETCH_WORDS))), 1, _SKETCH_HASHES)
     pairs = F.transform(
         F.slice("sketch", 1, _SKETCH_HASHES - 1), lambda x, i: F.xxhash64(x, F.get("sketch", i + 1))
     )
-    rank = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("toxic"), "doc_id"))
-    ranked = (
+    sharing = Window.partitionBy("pair")
+    in_order = sharing.orderBy(F.desc("toxic"), "doc_id")
+    matched = stored(
         split.withColumn("sketch", sketch)
         .select("doc_id", "toxic", F.explode_outer(pairs).alias("pair"))
-        .withColumn("rank", rank)
+        .fillna(0, ["pair"])
+        .withColumn("rank", F.row_number().over(in_order))
+        .withColumn("sharers", F.count("*").over(sharing))
+        .where("sharers > 1")
+        .select("doc_id", "pair", "rank")
+    )
+    whole = F.greatest(F.size("words") - _COPY_WORDS + 1, F.lit(1))
+    own = F.array_distinct(F.slice(_shingles(_COPY_WORDS), 1, whole)).alias("own")
+    shingles = stored(lookup(split, matched, "doc_id", "semi").select("doc_id", own))
+
+    def copies(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        met = later.join(earlier.toDF("other_id", "pair", "other_rank"), "pair")
+        met = stored(met.where("rank > other_rank").select("doc_id", "other_id").distinct())
+        met = lookup(on_all_cores(met), shingles, "doc_id", "inner")
+        met = lookup(met, shingles.toDF("other_id", "other"), "other_id", "inner")
+        union = F.size(F.array_union("own", "other"))
+        similar = F.size("own") + F.size("other") >= (1 + _COPY_SIMILARITY) * union - 1e-6
+        return stored(met.where(similar).select("doc_id").distinct())
+
+    of_first = copies(matched, matched.where("rank = 1"))
+    of_others = copies(lookup(matched, of_first, "doc_id", "anti"), matched.where("rank > 1"))
+    return lookup(examples, of_first.union(of_others), "doc_id", "anti")
+
+
+def _shingles(size: int) -> Column:
+    """For each of the ``words``, the hash of the up to ``size`` words that begin with it."""
+    return F.transform(
+        "words", lambda _, at: F.xxhash64(*[F.get("words", at + i) for i in range(size)])
     )
-    return lookup(examples, stored(ranked.where("rank > 1").select("doc_id")), "doc_id", "anti")
 
 
 def _split(texts: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ import pytest
 
 from parcelval.llm import recipe
 from parcelval.llm.block_max import build_index, nearest
-from parcelval.llm.toxicity import ToxicityModel
+from parcelval.llm.toxicity import ToxicityModel, _without_near_copies
 from parcelval.sources.tables import small_table
 from tests.comparing import by_key
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -108,6 +108,16 @@ def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
     assert sorted(model.vocabulary) == sorted(INSULTS)
 
 
+def test_examples_that_share_only_a_passage_all_count(spark):
+    chance = random.Random(2)
+    passage = prose(chance, 100)
+    texts = [f"{passage} {prose(chance, 20)}" for _ in range(30)]
+    texts += [f"{text} again" for text in texts] + ["", None]
+    rows = [(i, int(i == 35), text) for i, text in enumerate(texts)]
+    kept = _without_near_copies(small_table(spark, rows, f"{LABEL_DDL}, text string"))
+    assert {row.doc_id for row in kept.collect()} == {*range(30), 35, 60} - {5}
+
+
 def test_without_examples_of_both_kinds_every_text_gets_the_prior(spark):
     table = documents(spark, TEXTS[:8])
     for labels, prior in (([], 0.5), ([(i, 0) for i in range(8)], 0.1)):
