@@ -46,16 +46,15 @@ class ToxicityModel:
         labels: DataFrame,
         neighbours: int = 25,
         max_examples: int = 20_000,
-        max_terms: int = 2048,
         false_discoveries: float = 0.1,
     ) -> "ToxicityModel":
         """Learn from the ``documents`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
         The examples are a hashed sample of at most ``max_examples`` labelled documents. Over all
         words, cosine measures topic and language, and a few insults do not move it. The vectors
-        therefore have only the terms that are significantly more common in toxic examples: at most
-        ``max_terms``, of which the share ``false_discoveries`` may be due to chance. The two bounds
-        limit the index, which is broadcast. Document frequencies are counted over all
+        therefore have only the terms that are significantly more common in toxic examples: all such
+        terms, of which the share ``false_discoveries`` may be due to chance. The index is broadcast
+        and has at most one entry per word of an example. Document frequencies are counted over all
         ``documents``. The curve is fitted to the votes that the examples get from each other.
 
         Labels that are null, lack a document or have a null id are ignored. Copies and near copies
@@ -64,7 +63,7 @@ class ToxicityModel:
         """
         use_small_arrow_batches(documents.sparkSession)
         examples = on_all_cores(stored(_examples(documents, labels, max_examples)))
-        vocabulary = _telling_terms(examples, max_terms, false_discoveries)
+        vocabulary = _telling_terms(examples, false_discoveries)
         idf = _inverse_frequencies(on_all_cores(documents), vocabulary)
         bags = stored(examples.select("doc_id", "toxic", _bag(vocabulary).alias("bag")))
         vectors = bags.select("doc_id", "toxic", "bag.terms").toArrow()
@@ -161,7 +160,7 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced)
 
 
-def _telling_terms(examples: DataFrame, most: int, false_discoveries: float) -> list[str]:
+def _telling_terms(examples: DataFrame, false_discoveries: float) -> list[str]:
     """The terms with too many toxic examples for chance: Chernoff bounds, Benjamini-Hochberg."""
     share = examples.agg(F.avg("toxic")).first()[0]
     if share in (None, 0, 1):
@@ -182,7 +181,9 @@ def _telling_terms(examples: DataFrame, most: int, false_discoveries: float) ->
     # A term of a single example is no candidate, and so does not raise the bar for the others.
     candidates = counts.where(n > 1)
     leaning = candidates.where(toxic > n * share).select("term", surprise.alias("surprise"))
-    best = leaning.orderBy(F.desc("surprise"), "term").limit(most).toArrow()
+    # A term that is likelier than this by chance passes at no rank.
+    possible = leaning.where(F.exp(-F.col("surprise")) <= false_discoveries)
+    best = possible.toArrow().sort_by([("surprise", "descending"), ("term", "ascending")])
     expected_by_chance = np.exp(-best["surprise"].to_numpy()) * candidates.count()
     ranks = 1 + np.arange(len(best))
     accepted = ranks[expected_by_chance <= false_discoveries * ranks].max(initial=0)

@@ -95,9 +95,20 @@ def test_the_sample_is_bounded_and_odd_labels_are_ignored(spark):
     labels = [*enumerate(TOXIC), (0, 0), (None, 1), (900, None), (901, 7), (5000, 1)]
     table = with_clashing_columns(documents(spark, [*TEXTS, None, ""]))
     labels = with_clashing_columns(small_table(spark, labels, LABEL_DDL))
-    model = ToxicityModel.fit(table, labels, max_examples=300, max_terms=4)
+    model = ToxicityModel.fit(table, labels, max_examples=300)
     assert len(model.index.value["doc_ids"]) == 300
-    assert len(model.vocabulary) == 4 and set(model.vocabulary) < set(INSULTS)
+    assert model.vocabulary == sorted(INSULTS)
+
+
+def test_every_significant_term_is_kept(spark):
+    chance, insults = random.Random(3), [f"blarg{i:04}" for i in range(2500)]
+    texts = [" ".join(chance.sample(insults, len(insults))) for _ in range(12)]
+    texts += [prose(chance, 30) for _ in range(48)]
+    labels = small_table(spark, [(i, int(i < 12)) for i in range(len(texts))], LABEL_DDL)
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    assert model.vocabulary == insults
+    evidence = model.score(documents(spark, [" ".join(insults[-400:])])).first().evidence
+    assert [example.toxic for example in evidence] == [1] * 12
 
 
 def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
