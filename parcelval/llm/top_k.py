@@ -1,5 +1,7 @@
 """Exact top-k inner-product search with Fagin's threshold algorithm."""
 
+from math import floor
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +13,9 @@ from parcelval.llm.frames import identified, stored
 from parcelval.operators.joins import lookup
 
 _FIRST_DEPTH = 4
+_LONGEST = 2**63 - 1
+# A score is the nearest long, and the excess over that, which is nearly always 0.
+_FOUND = "query_id long, vec_id long, score long, excess binary"
 
 
 def top_inner_products(
@@ -25,20 +30,21 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``. Components become floor(scale * x), so scores
     are exact integers. Ranks count from 1, ties go to the smaller id, and a query never finds the
-    candidate with its own id.
+    candidate with its own id. Ranks are exact for components of any size; a ``score`` that does
+    not fit a long is shown as null.
 
     Candidates are dealt into shards of about ``shard_rows`` and queries into blocks of about
     ``block_rows``. A task holds one of each and returns k rows per query. Nothing is broadcast
     unchecked, and neither size affects the result.
 
     Only vectors of equal length meet, and a query with fewer than k of them gets them all. A vector
-    takes no part if it is null or empty, has a null or non-finite component, or has one so large
-    that a score could exceed 62 bits. Rows without an id are left out, rows that share one count
-    once (see ``identified``), other columns are ignored, and an empty table gives an empty result.
+    takes no part if it is null or empty, or has a null or non-finite component. Rows without an id
+    are left out, rows that share one count once (see ``identified``), other columns are ignored,
+    and an empty table gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = stored(_quantized(queries, scale)), stored(_quantized(candidates, scale))
+    queries, candidates = stored(_finite(queries)), stored(_finite(candidates))
 
     def parts(vectors: DataFrame, rows: int, name: str) -> DataFrame:
         return vectors.groupBy("size").agg(F.ceil(F.count("*") / rows).alias(name))
@@ -55,40 +61,57 @@ def top_inner_products(
     found = (
         dealt(queries, "block", "shard")
         .cogroup(dealt(candidates, "shard", "block"))
-        .applyInArrow(
-            lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long"
-        )
+        .applyInArrow(lambda block, shard: _search(block, shard, k, scale), _FOUND)
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    score = F.when(F.col("excess") == F.lit(_sortable(0)), F.col("score")).alias("score")
+    return found.select("query_id", rank, "vec_id", score).where(F.col("rank") <= k)
 
 
-def _quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    def integer(x: Column) -> Column:
-        return F.floor(x * scale)
-
+def _finite(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
-    largest = F.greatest(F.array_max(embedding), -F.array_min(embedding)) * scale + 1
-    fits = largest * largest * F.size(embedding) < 2.0**62
     return (
         identified(vectors.select("vec_id", "embedding"), "vec_id")
-        .where(is_finite_vector(embedding) & fits)
+        .where(is_finite_vector(embedding))
         .select(
             F.col("vec_id").cast("long"),
             F.size(embedding).alias("size"),
-            F.transform(embedding, integer).alias("vector"),
+            embedding.alias("vector"),
         )
     )
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
+def _quantized(values: np.ndarray, scale: int) -> np.ndarray:
+    """floor(scale * x) as longs, or as Python's unbounded integers if any is too large."""
+    if np.abs(values).max() < 2**62 / scale:
+        return np.floor(values * scale).astype(np.int64)
+    exact = np.frompyfunc(lambda x: int(x) * scale if x.is_integer() else floor(x * scale), 1, 1)
+    return exact(values)
+
+
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as the integers do: the signed length, then the digits."""
+    size = (number.bit_length() + 7) // 8
+    length = 2**15 + (size if number > 0 else -size)
+    return length.to_bytes(2, "big") + (number % 256**size).to_bytes(size, "big")
+
+
+def _search(block: pa.Table, shard: pa.Table, k: int, scale: int) -> pa.Table:
+    found, excess = [np.zeros((3, 0), np.int64)], []
     if len(block) and len(shard):
-        lists = SortedLists(shard["vec_id"].to_numpy(), matrix(shard["vector"]))
-        for query_id, query in zip(block["vec_id"].to_numpy(), matrix(block["vector"])):
-            ids, scores, _ = lists.top(query, k, query_id)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
+        shard_ids, vectors = shard["vec_id"].to_numpy(), matrix(shard["vector"])
+        # Large vectors get lists of their own, so that the others keep their fast arithmetic.
+        large = np.abs(vectors).max(axis=1) >= 2**31 / scale
+        for part in filter(np.any, (~large, large)):
+            lists = SortedLists(shard_ids[part], _quantized(vectors[part], scale))
+            for query_id, query in zip(block["vec_id"].to_numpy(), matrix(block["vector"])):
+                ids, scores, _ = lists.top(_quantized(query, scale), k, query_id)
+                held = scores.clip(-_LONGEST - 1, _LONGEST).astype(np.int64)
+                found.append(np.stack([np.full(len(ids), query_id), ids, held]))
+                excess += map(_sortable, (scores - held).tolist())
+    columns = [*np.concatenate(found, axis=1), pa.array(excess, pa.binary())]
+    return pa.table(columns, names=["query_id", "vec_id", "score", "excess"])
 
 
 class SortedLists:
@@ -97,6 +120,7 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.lists = np.argsort(vectors.T, axis=1)
+        self.largest = int(np.abs(vectors).max())
 
     def top(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids, their scores, and how many vectors had to be looked at.
@@ -106,6 +130,8 @@ class SortedLists:
         with the components last read. The search stops once that is below the kth score; at
         equality an unseen vector could still win by its id.
         """
+        if int(np.abs(query).max()) * self.largest * len(query) > _LONGEST:
+            query = query.astype(object)
         count = len(self.ids)
         dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, np.int64)
         from_top = query[dimensions, None] > 0

@@ -1,4 +1,5 @@
 import math
+from fractions import Fraction
 
 import numpy as np
 
@@ -30,8 +31,24 @@ def test_shards_and_blocks_give_the_brute_force_ranking(spark, as_if_large):
     assert sorted(found.collect()) == expected
 
 
+def test_finite_vectors_of_any_size_are_ranked_exactly(spark):
+    vectors = np.random.default_rng(2).normal(size=(12, 2)).tolist() + [[0.0, 0.0]]
+    vectors += [[sign * x, 1.0] for x in (3e6, 1e12, 1e17, 1e300, 1.7e308) for sign in (1, -1)]
+    vectors += [[1e300, 1.001], [1e300, -1e300], [1e300, 1e300]]
+    whole = [[math.floor(1024 * Fraction(x)) for x in vector] for vector in vectors]
+    table = embeddings(spark, [(i, vector, None) for i, vector in enumerate(vectors)])
+    for k in (3, len(vectors)):
+        expected = []
+        for query, (x, y) in enumerate(whole):
+            ranked = sorted((-x * a - y * b, i) for i, (a, b) in enumerate(whole) if i != query)
+            for rank, (negated, i) in enumerate(ranked[:k], 1):
+                fits = -(2**63) <= -negated < 2**63
+                expected.append((query, rank, i, -negated if fits else None))
+        assert sorted(top_inner_products(table, table, k, shard_rows=14).collect()) == expected
+
+
 def test_odd_vectors_take_no_part(spark):
-    odd = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 1.0], [1.0]]
+    odd = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
     rows = [(10 + i, vector, 0) for i, vector in enumerate(odd)] + [(None, [1.0, 1.0], 0)]
     rows += [(1, [1.0, -1e-9], 0), (2, [0.0, 0.0], None), (3, [0.0, 2.0], 0), (3, [0.0, 2.0], 0)]
     table = with_clashing_columns(embeddings(spark, rows))
