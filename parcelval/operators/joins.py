@@ -5,7 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.operators.partitions import stored_bytes, task_count
+from parcelval.operators.partitions import is_plain_read, stored_bytes, task_count
+from parcelval.sources.workspace import materialize
 
 # Stored bytes. In memory a table takes several times as many.
 BROADCAST_BYTES = 16 * 2**20
@@ -14,11 +15,19 @@ _SMALLEST_HOT_SHARE = 0.001
 _PUSHED_RANGES = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` with a stored ``table`` of few rows per ``key``: left, inner, semi or anti.
 
     A table whose size is within ``BROADCAST_BYTES`` is broadcast. Beyond that the join shuffles,
     with the rows of frequent keys dealt out to all tasks and only those keys' entries repeated.
+    These keys are looked for in ``keys_like``, a stored table that has them about as often as
+    ``rows``. Without it, rows that take more than reading are stored first, to be computed once.
     A stream cannot be asked for its frequent keys and gets a plain join instead, so streams look
     up in tables that can grow batch by batch.
     """
@@ -26,8 +35,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
         return rows.join(table, key, how)
+    if keys_like is None:
+        rows = keys_like = rows if is_plain_read(rows.select(key)) else materialize(rows)
     salts = task_count(rows.sparkSession)
-    frequent = rows.freqItems([key], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
+    frequent = keys_like.freqItems([key], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
     hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
     content = F.hash(F.to_json(F.struct("*")))
     own_salt = F.when(hot, F.pmod(content, F.lit(salts))).otherwise(0)

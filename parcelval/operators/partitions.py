@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark reports the largest long for a frame of whose size it knows nothing.
 _UNKNOWN_SIZE = 2**60
 _SMALLEST_SPLIT = 4 * 2**20
+_READING_STEPS = {"Project", "Filter", "Union", "Repartition"}
 
 
 def task_count(spark: SparkSession) -> int:
@@ -21,6 +22,17 @@ def stored_bytes(table: DataFrame) -> float:
     return size if size < _UNKNOWN_SIZE else math.inf
 
 
+def is_plain_read(table: DataFrame) -> bool:
+    """Whether rows are only read and selected, with no join, aggregate, generator or Python."""
+    steps = [table._jdf.queryExecution().optimizedPlan()]
+    for step in steps:
+        children = step.children()
+        if children.nonEmpty() and step.nodeName() not in _READING_STEPS:
+            return False
+        steps += map(children.apply, range(children.size()))
+    return True
+
+
 def tasks_for(table: DataFrame, bytes_per_task: int) -> int:
     """How many tasks should share work that costs far more than reading the stored ``table``.
 

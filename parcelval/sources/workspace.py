@@ -18,6 +18,9 @@ from parcelval.sources.location import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 STORE_SETTING = "spark.parcelval.store"
 
+# A reader holds a whole row group at once if that has but few rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
+
 _short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
 
 
@@ -73,19 +76,19 @@ def output_folder(spark: SparkSession, out: str | None) -> Location:
     return Location(spark, out) if out else scratch(spark)
 
 
-def write_rows(rows: DataFrame, target: Location) -> DataFrame:
-    """Write a new Parquet table and return it, read back."""
-    rows.write.parquet(target.path)
+def write_rows(rows: DataFrame, target: Location, large_rows: bool = False) -> DataFrame:
+    """Write a new Parquet table and return it, read back. ``large_rows`` may have megabytes."""
+    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(target.path)
     return target.spark.read.schema(rows.schema).parquet(target.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into the workspace, where the loss of executors cannot touch them.
 
     The table is removed when this process ends, or with the ``short_lived_scratch`` around it.
     """
     folder = scratch(rows.sparkSession)
-    table = write_rows(rows, folder)
+    table = write_rows(rows, folder, large_rows)
     # Looking at the folder connects to its file system, which then outlasts the session.
     if _short_lived.get(None) is None and folder.exists():
         atexit.register(_remove_if_reachable, folder)

@@ -90,3 +90,19 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     rows = spark.range(3000).selectExpr(key, "id")
     table = spark.range(0, 400).selectExpr("id AS key", "-id AS found")
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
+
+
+def test_a_large_lookup_computes_its_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    keys = spark.range(3000).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    rows, table = keys.mapInArrow(counting, keys.schema), spark.range(400).toDF("key")
+    assert len(lookup(rows, table, "key").collect()) == computed.value == 3000
+    assert len(lookup(rows, table, "key", keys_like=keys).collect()) == 3000
+    assert computed.value == 6000
