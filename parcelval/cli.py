@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelval.catalog import jobs
 from parcelval.errors import NothingPublished, UnusableListings
+from parcelval.plans.deliveries import load_deliveries, read_deliveries
 from parcelval.plans.listings import clean_export
 from parcelval.plans.release import Release, refresh
 from parcelval.schema import TABLES
@@ -50,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("source", help="CSV file of listings, or a folder of them")
     clean.set_defaults(command=_clean)
 
+    load = commands.add_parser("load", help="take in delivered CSV files, and refuse damaged ones")
+    load.add_argument("inbox", help="folder of delivered files")
+    load.add_argument("out", help="folder for the listings, the quarantine and the verdicts")
+    load.set_defaults(command=_load)
+
     renew = commands.add_parser("refresh", help="refit and republish if CSV listings have changed")
     renew.add_argument("source", help="CSV file of listings, or a folder of them")
     renew.add_argument("releases", help="folder to publish models and report in")
@@ -63,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, clean, quote):
         command.add_argument("--out", help="folder to publish the result in")
-    for command in (run, show, clean, quote):
+    for command in (run, show, clean, load, quote):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     for command in (renew, quote):
         command.add_argument("--districts", help="Parquet table that replaces the standard ones")
@@ -93,6 +99,11 @@ def _clean(arguments: argparse.Namespace) -> int:
     return _print(clean_export(start_session(), arguments.source, arguments.out), arguments)
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    deliveries = read_deliveries(Location(start_session(), arguments.inbox))
+    return _print(load_deliveries(deliveries, arguments.out), arguments)
+
+
 def _refresh(arguments: argparse.Namespace) -> int:
     spark = start_session()
     options = {"districts": _districts(spark, arguments), "compare_sizes": arguments.compare_sizes}

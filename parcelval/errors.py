@@ -16,10 +16,7 @@ class MissingColumns(UnusableListings):
 
 
 class MalformedFile(UnusableListings):
-    """A CSV file has a record with more fields than its header."""
-
-    def __init__(self, path: str, record: int):
-        super().__init__(f"Record {record} of {path} has more fields than the header")
+    """A CSV file is not UTF-8, ends inside quotes, or has a record longer than its header."""
 
 
 class TooFewRows(UnusableListings):

@@ -1,50 +1,28 @@
 """Listings as a CSV file or a folder of them, plain or compressed.
 
-Quoted cells may hold line breaks, so each file is read by one task: a large export should come as
-many files, as it does when Spark writes it. Spark's own CSV reader cannot be used. It binds all
-files to one header by position, and either insists on one line end or rewrites those inside cells.
+Spark's own CSV reader cannot be used. It binds all files to one header by position, reads a file
+with line breaks in cells by one task, and either insists on one line end or rewrites those inside
+cells. Its text reader divides plain files among tasks, and ``CsvFiles`` makes sense of the parts.
 """
 
-import csv
-import io
-import re
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelval.errors import MalformedFile, MissingColumns
 from parcelval.functions.cells import null_if_missing
 from parcelval.functions.periods import TO_THE_MICROSECOND
 from parcelval.schema import REQUIRED_COLUMNS, require_columns
+from parcelval.sources.csv_files import CsvFiles
 from parcelval.sources.location import Location
-from parcelval.sources.workspace import scratch, write_rows
 
 _TYPES = dict.fromkeys(("property_type", *REQUIRED_COLUMNS, "ward", "description"), "string") | {
     "listing_id": "bigint",
     "seller_id": "bigint",
     "posted_at": "timestamp_ntz",
 }
-# After its records, each file gives one row in which only ``file`` is filled.
-_FILE = [("path", pa.string()), ("names", pa.list_(pa.string())), ("too_long", pa.int64())]
-_PARSED = pa.schema(
-    [
-        *((name, pa.string()) for name in _TYPES),
-        ("has_property_type", pa.bool_()),
-        ("file", pa.struct(_FILE)),
-    ]
-)
-_RECORDS_PER_BATCH = 10_000
-_LONE_RETURN = re.compile(r"\r(?!\n)")
-_HEADER_ENDING_IN_RETURN = re.compile(r'(?:[^"\r\n]|"[^"]*")*\r(?!\n)')
-# Stands in for a lone carriage return while parsing. No decoded text has such a surrogate.
-_HIDDEN_RETURN = "\udc0d"
+_DAMAGES = {"invalid_utf8": "invalid UTF-8", "unclosed_quote": "a quote that is never closed"}
 
 
 def write_listing_export(listings: DataFrame, target: Location, compression: str = "none") -> None:
@@ -71,23 +49,28 @@ def read_listing_export(source: Location) -> DataFrame:
     Records end in LF or CRLF, in any mix, or in CR if the header does. Columns that listings do not
     have are ignored, and cells that a short record lacks are null.
 
-    The files are read once, into the workspace. One that lacks required columns, has a record
-    longer than its header or cannot be decompressed is an error that names it.
+    The files are read once, into the workspace. One that is not UTF-8, ends inside quotes, lacks
+    required columns, has a record longer than its header or cannot be decompressed is an error
+    that names it. Files without any record are skipped.
     """
-    parsed = _lines(source).mapInArrow(_parse_files, from_arrow_schema(_PARSED))
-    parsed = write_rows(parsed, scratch(source.spark))
-    complete = F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "file.names")) == 0
+    reader = source.spark.read.option("ignoreCorruptFiles", False)
+    lines = reader.text(source.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "concat(binary(value), x'0A') AS text",
+    )
+    files = CsvFiles.of(lines, list(_TYPES), REQUIRED_COLUMNS)
     unfit, *present = (
-        parsed.where("file IS NOT NULL")
+        files.verdicts()
+        .where("records > 0 OR damage_offset IS NOT NULL")
         .agg(
-            F.min(F.when(~complete | F.isnotnull("file.too_long"), F.col("file"))),
-            *[F.bool_or(F.array_contains("file.names", name)) for name in _TYPES],
+            F.min(F.when(F.col("status") != "ok", F.struct("*"))),
+            *[F.bool_or(F.array_contains("names", name)) for name in _TYPES],
         )
         .first()
     )
     if unfit:
-        require_columns(unfit.names, unquote(unfit.path))
-        raise MalformedFile(unquote(unfit.path), unfit.too_long)
+        _refuse(unfit)
     if not any(present):
         raise MissingColumns(REQUIRED_COLUMNS, source.path)
     columns = [
@@ -95,67 +78,13 @@ def read_listing_export(source: Location) -> DataFrame:
         for (name, kind), found in zip(_TYPES.items(), present, strict=True)
         if found
     ]
-    return parsed.where("has_property_type IS NOT NULL").select(*columns, "has_property_type")
-
-
-def _lines(source: Location) -> DataFrame:
-    """The lines of every file, in order, from a session of their own that splits no file."""
-    session = source.spark.newSession()
-    for name, value in source.spark.conf.getAll.items():
-        # Options of the file system, such as credentials.
-        if not name.startswith("spark."):
-            session.conf.set(name, value)
-    for name in ("maxPartitionBytes", "openCostInBytes"):
-        session.conf.set(f"spark.sql.files.{name}", 2**40)
-    reader = session.read.option("ignoreCorruptFiles", False)
-    lines = reader.text(source.path, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr("_metadata.file_path AS path", "CAST(value AS binary) AS line")
-
-
-def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stretches() -> Iterator[tuple[str, str]]:
-        for batch in batches:
-            for path in batch["path"].unique():
-                lines = batch["line"].filter(pc.equal(batch["path"], path))
-                text = b"\n".join([*lines.to_numpy(zero_copy_only=False), b""])
-                yield path.as_py(), text.decode(errors="replace")
-
-    csv.field_size_limit(2**31 - 1)
-    for path, own in groupby(stretches(), itemgetter(0)):
-        yield from _parse_file(path, _records(text for _, text in own))
-
-
-def _records(stretches: Iterator[str]) -> Iterator[list[str]]:
-    """The fields of each record in a file's text, which comes in stretches of whole lines."""
-    first, hidden = next(stretches), 0
-    returns_end_lines = _HEADER_ENDING_IN_RETURN.match(first)
-
-    def lines() -> Iterator[str]:
-        nonlocal hidden
-        for text in chain([first], stretches):
-            if not returns_end_lines:
-                text, count = _LONE_RETURN.subn(_HIDDEN_RETURN, text)
-                hidden += count
-            yield from io.StringIO(text, newline="")
-
-    for fields in filter(None, csv.reader(lines())):
-        yield [field.replace(_HIDDEN_RETURN, "\r") for field in fields] if hidden else fields
+    typed = F.array_contains("names", "property_type").alias("has_property_type")
+    return files.cells(typed).select(*columns, "has_property_type")
 
 
-def _parse_file(path: str, records: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
-    if not (header := next(records, None)):
-        return
-    places = {name: header.index(name) for name in _TYPES if name in header}
-    count, too_long = 0, None
-    while not too_long and (some := list(islice(records, _RECORDS_PER_BATCH))):
-        for count, fields in enumerate(some, count + 1):
-            if len(fields) < len(header):
-                fields += [None] * (len(header) - len(fields))
-            elif len(fields) > len(header):
-                too_long = too_long or count
-        cells = list(zip(*some))
-        columns = [cells[places[name]] if name in places else [None] * len(some) for name in _TYPES]
-        flags = pa.repeat("property_type" in places, len(some))
-        yield pa.record_batch([*columns, flags, pa.nulls(len(some), pa.struct(_FILE))], _PARSED)
-    file = {"path": path, "names": list(places), "too_long": too_long}
-    yield pa.RecordBatch.from_pylist([{"file": file}], _PARSED)
+def _refuse(verdict: Row) -> None:
+    path = unquote(verdict.path)
+    if damage := _DAMAGES.get(verdict.status):
+        raise MalformedFile(f"{path} has {damage}, {verdict.damage_offset} bytes into its text")
+    require_columns(verdict.names, path)
+    raise MalformedFile(f"Record {verdict.long_record} of {path} has more fields than the header")

@@ -1,9 +1,12 @@
-"""The models computed the slow and obvious way, row by row."""
+"""Models and CSV files worked through in the slow and obvious way."""
 
+from codecs import BOM_UTF8
 from itertools import count, takewhile
 
 import numpy as np
 
+from parcelval.schema import REQUIRED_COLUMNS
+
 
 def descend(x: np.ndarray, y: np.ndarray, epochs: int = 3000, rate: float = 0.003) -> np.ndarray:
     """The weights after each step, from zero, on standardized rows whose first column is 1."""
@@ -56,3 +59,45 @@ def errors(actual: np.ndarray, predicted: np.ndarray) -> dict[str, float]:
     mse = float(misses @ misses / len(misses))
     r2 = 1 - mse / actual.var() if np.ptp(actual) else 0
     return {"mae": float(abs(misses).mean()), "mse": mse, "rmse": mse**0.5, "r2": float(r2)}
+
+
+def csv_records(content: bytes, returns_end_lines: bool = True) -> tuple[list, int | None]:
+    """The records, read byte by byte, and the offset of a quote that is never closed."""
+    records, fields, field, state, opened_at = [], [], bytearray(), "line", None
+    content += b"\n"
+    for at in range(3 * content.startswith(BOM_UTF8), len(content)):
+        byte = content[at : at + 1]
+        ends_line = content.startswith((b"\n", b"\r" if returns_end_lines else b"\r\n"), at)
+        if byte == b'"' and state in ("line", "field"):
+            state, opened_at = "quoted", at
+        elif byte == b'"' and state == "quoted":
+            state = "closed"
+        elif state == "quoted" or (byte == b'"' and state == "closed"):
+            field += byte
+            state = "quoted"
+        elif byte == b"," or (ends_line and state != "line"):
+            fields.append(field.decode())
+            field, state = bytearray(), "field"
+            if ends_line:
+                records.append(fields)
+                fields, state = [], "line"
+        elif not ends_line:
+            field += byte
+            state = "text"
+    return records, opened_at if state == "quoted" else None
+
+
+def delivery_verdict(content: bytes) -> tuple[str, int | None, int]:
+    """The status, the offset of the damage and the number of records that are accepted."""
+    try:
+        content.decode()
+    except UnicodeDecodeError as error:
+        return "invalid_utf8", error.start, 0
+    records, unclosed_at = csv_records(content)
+    if unclosed_at is not None:
+        return "unclosed_quote", unclosed_at, 0
+    if not records or set(REQUIRED_COLUMNS) - set(records[0]):
+        return "missing_columns", None, 0
+    if max(map(len, records)) > len(records[0]):
+        return "malformed", None, 0
+    return "ok", None, len(records) - 1

@@ -4,15 +4,19 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelval.errors import MalformedFile, MissingColumns, TooFewRows
 from parcelval.operators.cleaning import in_range_listings
 from parcelval.plans.listings import clean_export
 from parcelval.plans.statistics import dataset_summary, district_report
 from parcelval.schema import REQUIRED_COLUMNS
+from parcelval.sources import csv_files
+from parcelval.sources.csv_bytes import Scan
 from parcelval.sources.csv_export import read_listing_export, write_listing_export
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_listings
+from tests import brute_force
 from tests.building import csv_content, frame, listing, varied_listings
 from tests.comparing import assert_same_rows, by_key
 
@@ -122,3 +126,70 @@ def test_an_empty_folder_lacks_every_column(folder):
     with pytest.raises(MissingColumns) as failure:
         read_listing_export(folder)
     assert failure.value.missing == REQUIRED_COLUMNS
+
+
+@pytest.mark.parametrize("returns_end_lines", [False, True])
+def test_any_bytes_are_cut_as_if_read_one_by_one(returns_end_lines):
+    chance = random.Random(3)
+    for length in [*range(30)] * 60:
+        text = "".join(chance.choices('""",\n\raé', k=length)).encode()
+        expected, unclosed_at = brute_force.csv_records(text, returns_end_lines)
+        scan = Scan(text + b"\n", returns_end_lines)
+        columns = [column.to_pylist() for column in scan.columns(range(length + 1))]
+        assert [[x for x in record if x is not None] for record in zip(*columns)] == expected
+        reading = scan.reading([])
+        assert (reading["opened_at"] if reading["ends_quoted"] else None) == unclosed_at
+
+
+def awkward_file(line_ends: list[str]) -> bytes:
+    """Quoted breaks, literal quotes, and cells whose lines look like records."""
+    chance = random.Random(4)
+    lookalike = '"' + "7,100,5,7.5,Cam Le,6,3000,30,x\n" * 12 + '"'
+    cells = ['5" pipe', '"a\n""b"",\r\n\n"c"', '"\n"', '""', "ệ😀", lookalike, '",\n,"', "plain"]
+    lines = ['\ufeff"odd\n\n\nname",' + ",".join(COLUMNS)]
+    for i in range(40):
+        lines.append(f",{i},100,5,7.5,{chance.choice(cells)},6,9,3,{chance.choice(cells)}")
+    return "".join(line + chance.choice(line_ends) for line in lines).encode()
+
+
+@pytest.mark.parametrize(("split_bytes", "stretch_bytes"), [(331, 2**20), (1500, 1), (2**20, 200)])
+def test_a_file_gives_the_same_rows_at_any_split_size(
+    tmp_path, folder, set_option, monkeypatch, split_bytes, stretch_bytes
+):
+    set_option("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    monkeypatch.setattr(csv_files, "STRETCH_BYTES", stretch_bytes)
+    expected = []
+    for name, line_ends in {"feeds.csv": ["\n", "\r\n", "\n\n"], "returns.csv": ["\r"]}.items():
+        (tmp_path / name).write_bytes(awkward_file(line_ends))
+        records, _ = brute_force.csv_records(awkward_file(line_ends))
+        expected += [(int(x[1]), x[5] or None, x[9] or None) for x in records[1:]]
+    found = read_listing_export(folder).select("listing_id", "district", "description").collect()
+    assert len(found) == 80
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_one_plain_file_is_shared_by_many_tasks(tmp_path, folder, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "40000")
+    rows = [row | {"description": "two\nlines"} for row in varied_listings(5000)]
+    (tmp_path / "all.csv").write_text(csv_content(rows, COLUMNS))
+    shares = read_listing_export(folder).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in shares) == 5000
+    assert max(count for _, count in shares) < 1000
+
+
+@pytest.mark.parametrize(
+    ("record", "damage", "message"),
+    [
+        (3, b'"', r"plots\.csv has a quote that is never closed, {offset} bytes"),
+        (77, b"\xe9", r"plots\.csv has invalid UTF-8, {offset} bytes"),
+        (60, b'"' + b"far\n" * 500 + b'",', r"Record 60 of .*plots\.csv"),
+    ],
+    ids=["quote", "byte", "long record"],
+)
+def test_damage_in_any_split_fails_the_read(tmp_path, folder, set_option, record, damage, message):
+    set_option("spark.sql.files.maxPartitionBytes", "700")
+    lines = csv_content([listing(1)] * 100).encode().splitlines(keepends=True)
+    sound = b"".join(lines[:record])
+    (tmp_path / "plots.csv").write_bytes(sound + damage + b"".join(lines[record:]))
+    with pytest.raises(MalformedFile, match=message.format(offset=len(sound))):
+        read_listing_export(folder)

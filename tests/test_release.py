@@ -5,7 +5,7 @@ import os
 import pytest
 
 from parcelval import cli
-from parcelval.errors import MissingColumns, TooFewRows
+from parcelval.errors import MalformedFile, MissingColumns, TooFewRows
 from parcelval.plans import market, quotes, release
 from parcelval.plans.release import Release, refresh
 from parcelval.plans.training import train_and_compare_models
@@ -61,6 +61,13 @@ def test_a_release_follows_the_modification_time_of_its_source(spark, tmp_path,
         outcome = refresh(spark, str(source), out)
         assert (outcome.action, type(outcome.error)) == ("failed", MissingColumns)
 
+    for damage in (b'"', b"\xff"):
+        source.write_bytes(csv_content(varied_listings(150)).encode() + damage)
+        outcome = refresh(spark, str(source), out)
+        assert (outcome.action, type(outcome.error)) == ("failed", MalformedFile)
+        assert "plots.csv" in str(outcome.error)
+        assert Release.current(spark, out) == first
+
     deliver(REQUIRED_COLUMNS, modified=1000)
     with monkeypatch.context() as stopping_late:
         stopping_late.delattr(release, "chart_document")
