@@ -1,7 +1,8 @@
 """Fitting a random forest in a fixed number of passes, whatever its depth and number of trees.
 
-1. Pilot trees on a hashed sample find the thresholds worth having (see ``thresholds``). Binned by
-   them, all training rows are at most ``max_cells`` different plots, the cells.
+1. Pilot trees on a hashed sample find the thresholds worth having (see ``thresholds``), and all
+   rows then say exactly where the steps in price lie (see ``steps``). Binned by these thresholds,
+   the training rows are a bounded number of different plots, the cells.
 2. Rows are range-partitioned by cell, which also divides a cell that holds very many of them. Each
    task draws every tree's resample and reduces it to a count and a label sum per cell.
 3. These tallies, whose size no longer depends on the number of rows, are shuffled by block of
@@ -14,6 +15,7 @@ the same to the last bit under any partitioning and after any retry, which MLlib
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
@@ -27,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.models.forest import Forest, with_cell
-from parcelval.models.thresholds import PILOT_TREES, choose_thresholds
+from parcelval.models.steps import STEPS_DDL, place_steps, placed_thresholds, surroundings
+from parcelval.models.thresholds import PILOT_TREES, Pilot
 from parcelval.models.trees import Trees, grow
 from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS, Settings
@@ -83,12 +86,12 @@ def in_pilot(luck: Column | np.ndarray, rows: Column | int, settings: Settings):
     return (luck % rows + rows) % rows < settings.pilot_rows
 
 
-def pilot_thresholds(pilot: pa.Table, settings: Settings) -> list[np.ndarray]:
-    """Each feature's thresholds, from the measures and ``luck`` of the rows ``in_pilot``."""
+def grow_pilot(pilot: pa.Table, settings: Settings) -> Pilot:
+    """The pilot trees, from the measures and ``luck`` of the rows ``in_pilot``."""
     pilot = pilot.sort_by([(name, "ascending") for name in ("luck", *MEASURES)])
     features = np.array([pilot[name].to_numpy() for name in FEATURES])
     draws = _draws(pilot["luck"].to_numpy(), np.arange(PILOT_TREES), settings.seed)
-    return choose_thresholds(features, pilot[UNIT_PRICE].to_numpy(), draws, settings)
+    return Pilot.grow(features, pilot[UNIT_PRICE].to_numpy(), draws, settings.min_leaf_rows)
 
 
 def fit_forest(
@@ -97,17 +100,21 @@ def fit_forest(
     """Fit trees of unit price on the unscaled features; every split considers all of them.
 
     Each tree draws each row a Poisson number of times with mean one, which is drawing with
-    replacement without having to know the other rows. ``train`` is read four times.
+    replacement without having to know the other rows. ``train`` is read up to five times.
     """
     train = train.select(*MEASURES, luck(id_column, settings))
     extent = train.agg(*label_extent()).first()
     scale, rows = LabelScale.of(*extent), extent["rows"]
-    pilot = train.where(in_pilot(F.col("luck"), rows, settings))
-    thresholds = pilot_thresholds(pilot.toArrow(), settings)
+    pilot = grow_pilot(train.where(in_pilot(F.col("luck"), rows, settings)).toArrow(), settings)
 
-    binned = with_cell(train, thresholds, CELL_SHAPE).select(
-        F.expr("0L AS dataset"), "cell", "luck", label_steps(scale.lowest, scale.step)
-    )
+    train = train.select("*", F.expr("0L AS dataset"), label_steps(scale.lowest, scale.step))
+    placed = {}
+    if rows > settings.pilot_rows and pilot.steps():
+        steps = F.from_json(F.lit(json.dumps(surroundings(pilot.steps())[0].as_py())), STEPS_DDL)
+        placed = placed_thresholds(place_steps(train.withColumn("steps", steps)).toArrow())
+    thresholds = pilot.thresholds(placed, rows, settings)
+
+    binned = with_cell(train, thresholds, CELL_SHAPE).select("dataset", "cell", "luck", "label")
     cells = math.prod(len(values) + 1 for values in thresholds)
     trees = assemble(grow_nodes(binned, rows, cells, settings).toArrow(), settings)
     trees.mean[:] = scale.prices(trees.mean)
@@ -231,7 +238,8 @@ class _Bagging:
 def _grown_nodes(tally: _Tally, numbers: np.ndarray, settings: Settings) -> pa.Table:
     bins = np.array(np.unravel_index(tally.cells, CELL_SHAPE), np.int16)
     limits = settings.max_depth, settings.min_leaf_rows
-    at_once = max(1, _TALLIES_AT_ONCE // len(tally.cells))
+    open_nodes = min(2**settings.max_depth, len(tally.cells) // max(1, settings.min_leaf_rows)) // 2
+    at_once = max(1, _TALLIES_AT_ONCE // max(len(tally.cells), open_nodes * int(bins.max())))
     nodes = []
     for first in range(0, len(numbers), at_once):
         some = slice(first, first + at_once)

@@ -1,29 +1,37 @@
-"""The benchmark model: a random forest of unit price, saved as tables and applied by a join.
+"""The benchmark model: a random forest of unit price, saved as tables and applied in the JVM.
 
-All trees cut along the same few thresholds, so the forest gives one price to each combination of
-bins. Those prices are worked out once, when the forest is saved. Scoring a plot then takes four
-binary searches and a lookup in the JVM, instead of a walk through hundreds of trees.
+All trees cut along the same thresholds, so the forest gives one price to each combination of bins.
+Where these are few enough to broadcast, they are worked out when the forest is saved, and scoring
+a plot takes four binary searches and a lookup. A forest with more thresholds is scored by walking
+its trees. Both ways give the same prices, without a shuffle and without Python.
 """
 
 from __future__ import annotations
 
-import io
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelval.models.ensemble import save_ensemble, walk_trees
 from parcelval.models.trees import LEAF, Trees
 from parcelval.operators.joins import lookup
 from parcelval.schema import FEATURES
 from parcelval.sources.location import Location
+from parcelval.sources.workspace import scratch
+
+MOST_LISTED_PRICES = 2**20
 
 _THRESHOLDS, _NODES, _PRICES = "thresholds.json", "nodes.parquet", "prices.parquet"
+_ENSEMBLE = "ensemble"
 _NODE_DDL = """
     tree int, node int, feature string, threshold double, row_count long, mean_label double"""
 # One row per combination of all bins but the last feature's, with a price for each of those.
@@ -68,18 +76,17 @@ class Forest:
         """Write the forest into a new folder and return the model that scores from there."""
         thresholds = [values.tolist() for values in self.thresholds]
         (folder / _THRESHOLDS).write_json(thresholds)
-        for name, table in ((_NODES, self._nodes()), (_PRICES, self._prices())):
-            content = io.BytesIO()
-            pq.write_table(table, content)
-            (folder / name).write_bytes(content.getvalue())
+        (folder / _NODES).write_table(self._nodes())
+        if math.prod(len(values) + 1 for values in thresholds) <= MOST_LISTED_PRICES:
+            (folder / _PRICES).write_table(self._prices())
+        else:
+            save_ensemble(self.trees, self.thresholds, folder / _ENSEMBLE)
         return ForestModel(folder, thresholds)
 
     def _nodes(self) -> pa.Table:
         at = tree, node = np.nonzero(self.trees.count)
         feature, leaf = self.trees.feature[at], self.trees.feature[at] == LEAF
-        threshold = np.zeros(len(node))
-        for index, values in enumerate(self.thresholds):
-            threshold[feature == index] = values[self.trees.cut[at][feature == index]]
+        threshold = self.trees.cut_values(self.thresholds)[at]
         return pa.table(
             {
                 "tree": tree.astype(np.int32),
@@ -114,6 +121,8 @@ class ForestModel:
 
     def transform(self, plots: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the mean prediction of the trees as column ``name``; null if a feature is null."""
+        if self._ensemble is not None:
+            return walk_trees(self._ensemble, plots, name)
         shape = [len(values) + 1 for values in self.thresholds]
         row = F.expr(f"cell div {shape[-1]}")
         cells = with_cell(plots, self.thresholds, shape).withColumn("row", row)
@@ -123,6 +132,35 @@ class ForestModel:
             .drop("cell", "row", "prices")
         )
 
+    @cached_property
+    def _ensemble(self) -> RandomForestRegressionModel | None:
+        folder = self.folder / _ENSEMBLE
+        return RandomForestRegressionModel.load(folder.path) if folder.exists() else None
+
+    def explain(self, plots: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add under ``names`` the parts of the prediction: the roots' mean, then each feature's.
+
+        Every step from a node to its child credits the change in mean to the node's feature.
+        """
+        forest = self._forest()
+        roots = forest.trees.mean[forest.trees.count[:, 1] > 0, 1]
+        plots = plots.withColumn(names[0], F.lit(float(roots.mean())))
+        for feature, name in enumerate(names[1:]):
+            credits = replace(forest, trees=forest.trees.credited_to(feature))
+            plots = credits.save(scratch(self.folder.spark)).transform(plots, name)
+        return plots
+
+    def _forest(self) -> Forest:
+        nodes = (self.folder / _NODES).read_table()
+        at = tree, node = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+        trees = Trees.blank(tree.max() + 1, int(node.max()).bit_length() - 1)
+        trees.count[at], trees.mean[at] = nodes["row_count"], nodes["mean_label"]
+        trees.feature[at] = pc.index_in(nodes["feature"], pa.array(FEATURES)).fill_null(LEAF)
+        thresholds = [np.array(values) for values in self.thresholds]
+        cuts = np.array([own.searchsorted(nodes["threshold"].fill_null(0)) for own in thresholds])
+        trees.cut[at] = cuts[trees.feature[at], np.arange(len(node))]
+        return Forest(trees, thresholds)
+
     def nodes(self) -> DataFrame:
         """One row per node. Node k sends values up to its threshold to 2k, others to 2k + 1."""
         return self._read(_NODES, _NODE_DDL)

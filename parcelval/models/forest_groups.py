@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from parcelval.models import bagging
 from parcelval.models.bagging import CELL_SHAPE, LabelScale
+from parcelval.models.steps import STEPS_DDL, place_steps, placed_thresholds, surroundings
+from parcelval.models.thresholds import MOST_OCCUPIED_CELLS
 from parcelval.models.trees import Trees
 from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import tasks_for
@@ -23,8 +25,7 @@ _PLOT_COLUMNS = ["file_id", "row_no", *MEASURES]
 _RESULT_DDL = ", ".join(
     ["file_id long", "row_no long", *(f"{name} double" for name in (*MEASURES, "predicted"))]
 )
-_PLAN_DDL = """
-    file_id long, thresholds array<array<double>>, lowest double, highest double, step double"""
+_OUTLINE_DDL = f"file_id long, steps {STEPS_DDL}, lowest double, highest double, step double"
 
 
 def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,10 +34,10 @@ def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     ``plots`` is a stored table with ``file_id``, ``row_no``, ``is_test``, the measures and the
     file's number of ``clean_rows``. Each forest is the one that ``fit_forest`` would give. Size
     only decides where it grows: ordinary files side by side inside tasks, and those beyond
-    ``IN_TASK_ROWS`` all together in one distributed fit.
+    ``IN_TASK_ROWS`` or the pilot sample all together in one distributed fit.
     """
     plots = plots.select(*_PLOT_COLUMNS, "is_test", "clean_rows", bagging.luck("row_no", settings))
-    ordinary = F.col("clean_rows") <= IN_TASK_ROWS
+    ordinary = F.col("clean_rows") <= min(IN_TASK_ROWS, settings.pilot_rows)
     predictions = (
         plots.where(ordinary)
         .repartition(tasks_for(plots, _BYTES_PER_TASK), "file_id")
@@ -52,8 +53,7 @@ def _fit_and_predict(rows: pa.Table, settings: Settings) -> pa.Table:
     is_test = rows["is_test"].to_numpy()
     train = rows.filter(~is_test)
     labels, luck = train[UNIT_PRICE].to_numpy(), train["luck"].to_numpy()
-    pilot = train.filter(bagging.in_pilot(luck, len(train), settings))
-    thresholds = bagging.pilot_thresholds(pilot, settings)
+    thresholds = bagging.grow_pilot(train, settings).thresholds({}, len(train), settings)
     bins = [own.searchsorted(rows[name].to_numpy()) for own, name in zip(thresholds, FEATURES)]
     cells = np.ravel_multi_index(bins, CELL_SHAPE)
 
@@ -93,7 +93,7 @@ def _fit_across_tasks(plots: DataFrame, row_count: int, settings: Settings) -> D
     )
     test = binned.where("is_test")
     predictions = (
-        bagging.grow_nodes(train, row_count, settings.max_cells, settings)
+        bagging.grow_nodes(train, row_count, MOST_OCCUPIED_CELLS, settings)
         .groupBy("dataset")
         .cogroup(test.select("file_id", "cell").distinct().groupBy("file_id"))
         .applyInArrow(predict, "file_id long, cell long, steps double")
@@ -109,19 +109,29 @@ def _fit_across_tasks(plots: DataFrame, row_count: int, settings: Settings) -> D
 def _plans(train: DataFrame, settings: Settings) -> DataFrame:
     """For each file, the thresholds of its features and the scale of its labels."""
 
-    def plan(pilot: pa.Table) -> pa.Table:
+    def outline(pilot: pa.Table) -> pa.Table:
         (own,) = pilot.slice(0, 1).to_pylist()
         scale = LabelScale.of(own["lowest"], own["highest"], own["rows"])
-        thresholds = [values.tolist() for values in bagging.pilot_thresholds(pilot, settings)]
-        return pa.table(
-            {
-                "file_id": [own["file_id"]],
-                "thresholds": pa.array([thresholds], pa.list_(pa.list_(pa.float64()))),
-                **{name: [value] for name, value in vars(scale).items()},
-            }
-        )
+        is_sample = own["rows"] > settings.pilot_rows
+        steps = surroundings(bagging.grow_pilot(pilot, settings).steps() if is_sample else [])
+        scaling = {name: [value] for name, value in vars(scale).items()}
+        return pa.table({"file_id": [own["file_id"]], "steps": steps, **scaling})
+
+    def choose(pilot: pa.Table, places: pa.Table) -> pa.Table:
+        placed, rows = placed_thresholds(places), pilot["rows"][0].as_py()
+        chosen = bagging.grow_pilot(pilot, settings).thresholds(placed, rows, settings)
+        thresholds = pa.array([chosen], pa.list_(pa.list_(pa.float64())))
+        return pa.table({"file_id": pilot["file_id"][:1], "thresholds": thresholds})
 
     extents = train.groupBy("file_id").agg(*bagging.label_extent())
     sized = lookup(train, materialize(extents), "file_id")
     pilots = sized.where(bagging.in_pilot(F.col("luck"), F.col("rows"), settings))
-    return materialize(pilots.groupBy("file_id").applyInArrow(plan, _PLAN_DDL))
+    pilots = materialize(pilots).groupBy("file_id")
+    outlines = materialize(pilots.applyInArrow(outline, _OUTLINE_DDL))
+    label = bagging.label_steps(F.col("lowest"), F.col("step"))
+    rows = lookup(train, outlines, "file_id").withColumnRenamed("file_id", "dataset")
+    places = place_steps(rows.select("dataset", *FEATURES, label, "steps")).groupBy("dataset")
+    chosen = pilots.cogroup(places).applyInArrow(
+        choose, "file_id long, thresholds array<array<double>>"
+    )
+    return materialize(chosen.join(outlines.drop("steps"), "file_id"))

@@ -52,6 +52,12 @@ class LinearModel:
         """Add the predicted unit price as column ``name``."""
         return plots.withColumn(name, self.prediction())
 
+    def explain(self, plots: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add under ``names`` the parts of the prediction: the mean price, then each feature's."""
+        terms = zip(self.features, self.coefficients[1:], self.means[:-1], strict=True)
+        parts = [F.lit(self.means[-1]), *(slope * (F.col(x) - mean) for x, slope, mean in terms)]
+        return plots.withColumns(dict(zip(names, parts, strict=True)))
+
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per term with its standardized ``weight`` and its ``coefficient``."""
         rows = zip(["intercept", *self.features], self.weights, self.coefficients, strict=True)

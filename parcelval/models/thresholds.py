@@ -1,13 +1,16 @@
 """Choosing the thresholds at which a forest may cut, by where cutting pays.
 
-A few pilot trees try every threshold. Their cuts are admitted in the order of their gain, so a step
-in prices gets a threshold exactly where it lies, even if it shows only among some of the plots, and
-a feature that matters much gets many. Evenly spaced thresholds fill the room that is left.
+A few pilot trees try every threshold on a sample, and show what accuracy needs: a threshold exactly
+at every step in price, and bins that are the narrower, the more a feature explains and the less
+noise is left. These are always provided. The pilot's other cuts fill whatever room remains.
 """
 
+from __future__ import annotations
+
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -15,37 +18,118 @@ import numpy as np
 from parcelval.settings import Settings
 
 PILOT_TREES = 12
+# A task must hold the occupied cells of one tree.
+MOST_OCCUPIED_CELLS = 2**23
+
 # Fixed, so that forests of different depths have the same thresholds.
 _PILOT_DEPTH = 9
-_COARSEST_BINS = 4
+_COARSEST_BINS, _FINEST_BINS = 4, 4096
+# What the bins of one feature may add to the squared error, as a share of the noise.
+_BINNING_LOSS = 0.0025
+# In units of the noise: the gain beyond which a cut is no accident, and a step's squared height.
+_REAL_GAIN, _STEEP = 50, 4
+# A step's height is measured, and its place sought, within so many pilot rows on either side.
+_NEAR_ROWS = 16
+# Enough for every cut of two pilot trees. The other trees find the same steps again.
+_MOST_STEPS = 2 * 2**_PILOT_DEPTH
 
-_Cut = tuple[int, float]
+Threshold = tuple[int, float]
 
 
-def choose_thresholds(
-    features: np.ndarray, labels: np.ndarray, draws: np.ndarray, settings: Settings
-) -> list[np.ndarray]:
-    """Each feature's thresholds, which together make at most ``settings.max_cells`` cells.
+@dataclass(frozen=True)
+class Cut:
+    """A split in a pilot tree, its fall in squared error, and how much prices ``jump`` there.
 
-    ``features`` has one row per feature, and ``draws`` one per pilot tree.
+    The node's plots near the cut are those above ``low`` and up to ``high`` in every feature.
     """
-    gains: Counter[_Cut] = Counter()
-    for counts in draws:
-        drawn = features.repeat(counts, axis=1), labels.repeat(counts)
-        for cut, gain in _exact_cuts(*drawn, _PILOT_DEPTH, settings.min_leaf_rows):
-            gains[cut] += gain
-    spreads = [np.unique(values, return_counts=True) for values in features]
-
-    def even(bins: int) -> list[_Cut]:
-        return [(i, x) for i, spread in enumerate(spreads) for x in even_thresholds(*spread, bins)]
 
-    chosen: list[set[float]] = [set() for _ in features]
-    finer = (even(_COARSEST_BINS * factor) for factor in (2, 4, 8, 16))
-    for feature, value in chain(even(_COARSEST_BINS), _by_promise(gains, features), *finer):
-        chosen[feature].add(value)
-        if math.prod(len(values) + 1 for values in chosen) > settings.max_cells:
-            chosen[feature].remove(value)
-    return [np.array(sorted(values)) for values in chosen]
+    feature: int
+    value: float
+    gain: float
+    jump: float
+    low: np.ndarray
+    high: np.ndarray
+
+
+@dataclass(frozen=True)
+class Pilot:
+    """The cuts of all pilot trees, their ``drawn`` rows, and the variance that they leave."""
+
+    features: np.ndarray
+    cuts: list[Cut]
+    drawn: int
+    noise: float
+
+    @classmethod
+    def grow(
+        cls, features: np.ndarray, labels: np.ndarray, draws: np.ndarray, min_leaf_rows: int
+    ) -> Pilot:
+        """``features`` has one row per feature, and ``draws`` one per pilot tree."""
+        cuts, squares, drawn = [], 0.0, max(1, int(draws.sum()))
+        for counts in filter(np.any, draws):
+            own = labels.repeat(counts)
+            squares += own.var() * len(own)
+            cuts += _exact_cuts(features.repeat(counts, axis=1), own, min_leaf_rows)
+        unexplained = max(squares - sum(cut.gain for cut in cuts), squares * 1e-12)
+        return cls(features, cuts, drawn, unexplained / drawn)
+
+    def _real_cuts(self) -> list[Cut]:
+        return [cut for cut in self.cuts if cut.gain > _REAL_GAIN * self.noise]
+
+    def steps(self) -> list[Cut]:
+        """The cuts at which prices jump by so much that a few misplaced rows would show."""
+        steep = [cut for cut in self._real_cuts() if cut.jump**2 > _STEEP * self.noise]
+        return sorted(steep[:_MOST_STEPS], key=lambda cut: -cut.gain)
+
+    def thresholds(
+        self, placed: dict[int, float], rows: int, settings: Settings
+    ) -> list[np.ndarray]:
+        """Each feature's thresholds. ``placed`` has better values for ``steps``, by their index."""
+        spreads = [np.unique(values, return_counts=True) for values in self.features]
+        chosen: list[set[float]] = [set() for _ in spreads]
+
+        def even(bins: np.ndarray | int) -> Iterator[Threshold]:
+            for feature, count in enumerate(np.broadcast_to(bins, len(spreads))):
+                yield from ((feature, x) for x in even_thresholds(*spreads[feature], count))
+
+        steps = [(cut.feature, placed.get(i, cut.value)) for i, cut in enumerate(self.steps())]
+        bins = self._needed_bins()
+        halvings = reversed(range(int(bins.max()).bit_length()))
+        most = MOST_OCCUPIED_CELLS if rows > MOST_OCCUPIED_CELLS else math.inf
+        needed = chain(even(_COARSEST_BINS), steps, *(even(bins >> n) for n in halvings))
+        _admit(chosen, needed, most)
+        finer = (even(_COARSEST_BINS * factor) for factor in (2, 4, 8, 16))
+        _admit(chosen, chain(self._by_promise(), *finer), settings.max_cells)
+        return [np.array(sorted(values)) for values in chosen]
+
+    def _needed_bins(self) -> np.ndarray:
+        """Of a slope's variance, b even bins lose the b²-th part. Powers of two nest."""
+        signal = np.zeros(len(self.features))
+        for cut in self._real_cuts():
+            signal[cut.feature] += cut.gain / self.drawn / self.noise
+        bins = np.sqrt(signal / _BINNING_LOSS).clip(1, _FINEST_BINS)
+        return 2 ** np.ceil(np.log2(bins)).astype(int)
+
+    def _by_promise(self) -> Iterator[Threshold]:
+        """The cuts, each time the one that promises most for the cells that it costs.
+
+        Trees put their first cuts in nearly the same place, so a gain counts by the rows that part
+        its cut from the earlier ones. A cut is the cheaper, the more bins its feature has already.
+        """
+        gains: Counter[Threshold] = Counter()
+        for cut in self.cuts:
+            gains[cut.feature, cut.value] += cut.gain
+        cuts, in_order = list(gains), np.sort(self.features)
+        gain, along = np.array([*gains.values()]), np.array([feature for feature, _ in cuts])
+        rank = np.array([in_order[feature].searchsorted(value) for feature, value in cuts])
+        promise, bins = gain * in_order.shape[1], np.full(len(in_order), _COARSEST_BINS)
+        for _ in cuts:
+            best = (promise * bins[along]).argmax()
+            yield cuts[best]
+            apart = abs(rank - rank[best]) + 1
+            np.minimum(promise, gain * apart, out=promise, where=along == along[best])
+            promise[best] = -1
+            bins[along[best]] += 1
 
 
 def even_thresholds(values: np.ndarray, count: np.ndarray, bins: int) -> np.ndarray:
@@ -59,47 +143,53 @@ def even_thresholds(values: np.ndarray, count: np.ndarray, bins: int) -> np.ndar
         mass = np.sqrt(count).cumsum()
         middles = (mass - np.sqrt(count) / 2) / mass[-1]
         gaps = np.flatnonzero(np.diff(np.floor(middles * bins)))
-    return _between(values[gaps], values[gaps + 1])
+    return between(values[gaps], values[gaps + 1])
 
 
-def _by_promise(gains: Counter[_Cut], features: np.ndarray) -> Iterator[_Cut]:
-    """The cuts, each time the one that promises most for the cells that it costs.
-
-    Trees put their first cuts in nearly the same place, so a gain counts by the rows that part its
-    cut from the earlier ones. A cut is the cheaper, the more bins its feature has already.
-    """
-    cuts, in_order = list(gains), np.sort(features)
-    gain, along = np.array([*gains.values()]), np.array([feature for feature, _ in cuts])
-    rank = np.array([in_order[feature].searchsorted(value) for feature, value in cuts])
-    promise, bins = gain * features.shape[1], np.full(len(features), _COARSEST_BINS)
-    for _ in cuts:
-        best = (promise * bins[along]).argmax()
-        yield cuts[best]
-        apart = abs(rank - rank[best]) + 1
-        np.minimum(promise, gain * apart, out=promise, where=along == along[best])
-        promise[best] = -1
-        bins[along[best]] += 1
-
-
-def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+def between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Thresholds that part each two values."""
     # Rounded, so that the same middle of different pairs is one threshold and not several.
     halfway = ((lower + upper) / 2).round(9)
     return np.where((lower <= halfway) & (halfway < upper), halfway, lower)
 
 
-def _exact_cuts(
-    features: np.ndarray, labels: np.ndarray, depth: int, min_leaf_rows: int
-) -> Iterator[tuple[_Cut, float]]:
-    """The cuts of one tree that tries every threshold, each with its fall in squared error."""
-    rows = len(labels)
-    if not depth or rows < max(2, 2 * min_leaf_rows) or not np.ptp(labels):
-        return
-    order = np.argsort(features, axis=1, kind="stable")
-    values, left = np.take_along_axis(features, order, axis=1), np.arange(1, rows)
-    gain = (labels - labels.mean())[order].cumsum(axis=1)[:, :-1] ** 2 * rows / (left * left[::-1])
-    gain *= (np.diff(values) > 0) & (np.minimum(left, left[::-1]) >= min_leaf_rows)
-    feature, at = divmod(int(gain.argmax()), rows - 1)
-    if gain[feature, at] > 0:
-        yield (feature, float(_between(*values[feature, at : at + 2]))), gain[feature, at]
-        for side in np.split(order[feature], [at + 1]):
-            yield from _exact_cuts(features[:, side], labels[side], depth - 1, min_leaf_rows)
+def _admit(chosen: list[set[float]], offers: Iterable[Threshold], most_cells: float) -> None:
+    """Add thresholds in their order, as far as the product of all bin counts allows."""
+    full = set()
+    for feature, value in offers:
+        if feature not in full and value not in chosen[feature]:
+            chosen[feature].add(value)
+            if math.prod(len(values) + 1 for values in chosen) > most_cells:
+                chosen[feature].remove(value)
+                full.add(feature)
+        if len(full) == len(chosen):
+            return
+
+
+def _exact_cuts(features: np.ndarray, labels: np.ndarray, min_leaf_rows: int) -> Iterator[Cut]:
+    """The cuts of one tree that tries every threshold, from the root downwards."""
+    unbounded, axes = np.full(len(features), np.inf), np.arange(len(features))
+    nodes = [(np.argsort(features, axis=1, kind="stable"), -unbounded, unbounded, _PILOT_DEPTH)]
+    for order, low, high, depth in nodes:
+        rows, own = order.shape[1], labels[order]
+        if rows < max(2, 2 * min_leaf_rows) or not np.ptp(own[0]):
+            continue
+        values, left = features[axes[:, None], order], np.arange(1, rows)
+        gain = (own - own[0].mean()).cumsum(axis=1)[:, :-1] ** 2 * (rows / (left * left[::-1]))
+        gain *= (values[:, 1:] > values[:, :-1]) & (np.minimum(left, left[::-1]) >= min_leaf_rows)
+        feature, at = divmod(int(gain.argmax()), rows - 1)
+        if gain[feature, at] <= 0:
+            continue
+        along, values, own = axes == feature, values[feature], own[feature]
+        value = float(between(*values[at : at + 2]))
+        below = slice(max(0, at + 1 - _NEAR_ROWS), at + 1)
+        above = slice(at + 1, at + 1 + _NEAR_ROWS)
+        start = np.where(along, np.nextafter(values[below][0], -np.inf), low)
+        end = np.where(along, values[above][-1], high)
+        jump = own[above].mean() - own[below].mean()
+        yield Cut(feature, value, gain[feature, at], jump, start, end)
+        if depth > 1:
+            first = features[feature, order] <= value
+            sides = (order[side].reshape(len(axes), -1) for side in (first, ~first))
+            nodes.append((next(sides), low, np.where(along, value, high), depth - 1))
+            nodes.append((next(sides), np.where(along, value, low), high, depth - 1))

@@ -7,7 +7,7 @@ of bins, and ``bins`` arrays have one row per feature and one column per cell.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -41,6 +41,23 @@ class Trees:
         top.feature[:, 2**max_depth :] = LEAF
         return top
 
+    def cut_values(self, thresholds: Sequence[np.ndarray]) -> np.ndarray:
+        """The threshold of each node that splits, and 0 for the others."""
+        values = np.zeros(self.cut.shape)
+        for feature, own in enumerate(thresholds):
+            values[self.feature == feature] = own[self.cut[self.feature == feature]]
+        return values
+
+    def credited_to(self, feature: int) -> Trees:
+        """The same trees, whose means are what the splits on ``feature`` have added on the way."""
+        credit = np.zeros_like(self.mean)
+        for level in range(1, self.mean.shape[1].bit_length() - 1):
+            nodes = np.arange(2**level, 2 ** (level + 1))
+            change = self.mean[:, nodes] - self.mean[:, nodes // 2]
+            is_own = self.feature[:, nodes // 2] == feature
+            credit[:, nodes] = credit[:, nodes // 2] + change * is_own
+        return replace(self, mean=credit)
+
     def leaf_means(self, bins: np.ndarray) -> np.ndarray:
         """What each tree predicts for each of the given cells."""
         tree, cell = np.indices((len(self.feature), bins.shape[1]))

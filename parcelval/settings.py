@@ -28,8 +28,8 @@ class Settings:
     trees: int = 400
     max_depth: int = 6
     min_leaf_rows: int = 10
-    # All training rows grow the trees. About this many of them propose the thresholds, which
-    # divide the plots into at most so many cells.
+    # About this many training rows propose the thresholds; all of them place the steps in price
+    # and grow the trees. Thresholds that accuracy does not need are added up to so many cells.
     pilot_rows: int = 16_000
     max_cells: int = 2**18
 
@@ -39,7 +39,7 @@ class Settings:
             raise ValueError("trim_quantiles must be two ascending fractions")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must leave both training and test rows")
-        # These two bound the size of a forest and of its table of prices.
+        # These two bound the size of a forest and of the tallies that it grows from.
         if not (0 <= self.max_depth <= 12 and 1 <= self.max_cells <= 2**24):
             raise ValueError("max_depth may be 0 to 12, and max_cells 1 to 2**24")
 

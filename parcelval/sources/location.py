@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -65,6 +67,15 @@ class Location:
         """Create the file as strict UTF-8 JSON; NaN and infinities are refused."""
         self.write_bytes(json.dumps(document, ensure_ascii=False, allow_nan=False).encode())
 
+    def read_table(self) -> pa.Table:
+        return pq.read_table(pa.BufferReader(self.read_bytes()))
+
+    def write_table(self, table: pa.Table) -> None:
+        """Create the file as Parquet."""
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content)
+        self.write_bytes(content.getvalue().to_pybytes())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
