@@ -17,3 +17,9 @@ def hour_start(name: str) -> Column:
 def month_start(name: str) -> Column:
     """First day of the calendar month."""
     return F.trunc(F.col(name).cast("date"), "month")
+
+
+def microseconds(name: str) -> Column:
+    """The time since 1970 began. ``unix_micros`` would pass through the session's time zone."""
+    since = f"`{name}` - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"({since}) div INTERVAL '0.000001' SECOND")

@@ -34,12 +34,11 @@ def _keep_newest(entries: DataFrame, *tie_breaks: Column) -> DataFrame:
     return numbered.where(F.col("position") <= HISTORY_LENGTH)
 
 
-def recent_history(validated: DataFrame, linear: PriceModel) -> DataFrame:
-    """Each session's newest accepted linear requests, priced and rounded for display."""
-    quotes = quote(_keep_newest(accepted(validated, LINEAR)), {LINEAR: linear})
-    return quotes.select(
+def history_entries(requests: DataFrame, linear: PriceModel, *carried: str) -> DataFrame:
+    """Accepted linear requests as a history shows them: priced, rounded and labelled."""
+    return quote(requests, {LINEAR: linear}).select(
         "session_id",
-        "position",
+        *carried,
         "request_id",
         "ts",
         *[round_exact(size, 1) for size in SIZES],
@@ -49,6 +48,11 @@ def recent_history(validated: DataFrame, linear: PriceModel) -> DataFrame:
     )
 
 
+def recent_history(validated: DataFrame, linear: PriceModel) -> DataFrame:
+    """The entries of each session's newest accepted linear requests, with their ``position``."""
+    return history_entries(_keep_newest(accepted(validated, LINEAR)), linear, "position")
+
+
 def saved_history(saved_sessions: DataFrame) -> DataFrame:
     """The stored lists as rows like those of ``recent_history``, their null entries skipped."""
     entries = F.slice(F.array_compact("recent"), 1, HISTORY_LENGTH)

@@ -62,7 +62,7 @@ def stream_latest_quote(spark: SparkSession, data_dir: str, out: str | None = No
     """Keep each session's last quote per model up to date as requests arrive."""
     log = table_location(spark, data_dir, "quote_requests")
     fixed = read_districts(spark, data_dir), Market.open(spark, data_dir).models
-    return PublishedTable(_run(requests.keep_last_quotes, log, out, *fixed)).read().drop("outcome")
+    return PublishedTable(_run(requests.keep_last_quotes, log, out, *fixed)).read()
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

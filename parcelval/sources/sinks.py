@@ -142,7 +142,7 @@ class KeyedTable(PublishedTable):
     """A table in which the few rows of each ``key`` are replaced together.
 
     A change writes only the keys that it touches, as a new part, and readers take each key from
-    the last part that has it. So its cost does not grow with the table.
+    the last part that has it. ``merge`` also reads the ranges in which those keys lie.
     """
 
     _FINAL_BYTES = math.inf

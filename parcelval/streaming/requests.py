@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelval.functions.periods import hour_start
 from parcelval.operators import sessions
-from parcelval.operators.pricing import PriceModel, quotes_and_rejections
-from parcelval.operators.requests import validate
+from parcelval.operators.pricing import PriceModel, quote, quotes_and_rejections
+from parcelval.operators.requests import accepted, validate
+from parcelval.schema import FORM_FIELDS, LINEAR, QUOTE_PRICES
 from parcelval.sources.location import Location
 from parcelval.sources.sinks import KeyedTable, Table
 from parcelval.streaming.batches import for_each_batch, upserting
+from parcelval.streaming.histories import changed_histories
 
 
 def answer_requests(
@@ -32,30 +34,34 @@ def keep_histories(
 ) -> DataStreamWriter:
     """Keep each session's eight newest linear quotes in the table in ``out``.
 
-    That table is the only state. A repeated request is either still in it or too old to return.
-    Each batch is cut to eight rows per session before it is shuffled, where a stateful operator
-    would bring all rows of a busy session to one task.
+    The state store holds those quotes and nothing else. A changed history replaces the session's
+    rows in the table, which is never read for that.
     """
-    store = KeyedTable(out, "session_id")
-
-    def merge(batch: DataFrame, _: int) -> None:
-        history = sessions.recent_history(validate(batch, districts), linear)
-        store.merge(history, sessions.merge_history)
-
-    return for_each_batch(requests, out, merge)
+    asked = accepted(validate(requests, districts, once=False), LINEAR)
+    changed = changed_histories(sessions.history_entries(asked, linear))
+    return upserting(changed, KeyedTable(out, "session_id"), ["session_id"])
 
 
 def keep_last_quotes(
     requests: DataFrame, districts: DataFrame, models: Mapping[str, PriceModel], out: Location
 ) -> DataStreamWriter:
-    """Keep each session's last quote per model in the table in ``out``; older ones never win."""
-    store = KeyedTable(out, "session_id")
+    """Keep each session's last quote per model in the table in ``out``; older ones never win.
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        quotes = sessions.last_quotes(batch, models).withColumn("outcome", F.lit("inserted"))
-        store.merge(quotes, sessions.merge_last_quotes)
-
-    return for_each_batch(validate(requests, districts, once=False), out, upsert)
+    A session's state is one maximum per model, so every task reduces its own rows first. Of two
+    deliveries of a request the first stays, even if the job has other models by the second.
+    """
+    quotes = quote(accepted(validate(requests, districts, once=False)), models)
+    quotes = quotes.withColumn("earliness", -F.unix_micros(F.current_timestamp()))
+    shown = (*FORM_FIELDS, "algorithm", *QUOTE_PRICES)
+    entry = F.struct("ts", "request_id", "earliness", "model", *shown)
+    newest = [F.max(F.when(F.col("model") == key, entry)) for key in sorted(models)]
+    changed = (
+        quotes.groupBy("session_id")
+        .agg(F.array_compact(F.array(*newest)).alias("newest"))
+        .select("session_id", F.inline("newest"))
+        .select(*sessions.LAST_QUOTE_KEY, "request_id", "ts", *shown)
+    )
+    return upserting(changed, KeyedTable(out, "session_id"), ["session_id"])
 
 
 def count_outcomes(requests: DataFrame, districts: DataFrame, out: Location) -> DataStreamWriter:

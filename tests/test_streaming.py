@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from parcelval.schema import FOREST, LINEAR, TABLES
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable, Table
 from parcelval.sources.tables import small_table, standard_districts
-from parcelval.streaming import arrivals, branches, listings, requests
+from parcelval.streaming import arrivals, batches, branches, histories, listings, requests
 from parcelval.streaming.ledger import Ledger
 from tests.building import (
     arrow_table,
@@ -140,6 +141,47 @@ def test_a_late_quote_never_displaces_a_newer(spark, tmp_path, districts, out, b
     assert stored(out, "model", "request_id") == [(LINEAR, 9), (FOREST, 13)]
 
 
+@pytest.mark.parametrize(
+    ("job", "models"),
+    [(requests.keep_histories, MODELS[LINEAR]), (requests.keep_last_quotes, MODELS)],
+)
+def test_a_batch_reads_only_its_own_sessions_however_many_are_stored(
+    spark, tmp_path, districts, out, job, models
+):
+    def rows_read() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(60)
+        return {x.stageId(): x.inputRecords() for x in map(stages.apply, range(stages.size()))}
+
+    inbox, known, costs = Inbox(spark, tmp_path, "quote_requests"), 0, []
+    writer = job(inbox.stream, districts, models, out).trigger(availableNow=True)
+    for size in (300, 3000):
+        inbox.deliver(*(request(i, session_id=i) for i in range(known, size)))
+        catch_up(writer)
+        inbox.deliver(*(request(9 * size + i, session_id=i) for i in range(0, size, size // 100)))
+        before, query = rows_read(), batches.start(spark, writer)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsTotal == (known := size)
+        scanned = sum(rows for stage, rows in rows_read().items() if stage not in before)
+        costs.append((scanned, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]))
+    assert costs[0] == costs[1]
+    assert costs[0][:2] == (100, 100)
+    assert len(stored(out, "session_id")) in (3000, 3200)
+
+
+def test_a_task_hands_on_only_the_newest_of_a_busy_session(monkeypatch):
+    monkeypatch.setattr(histories, "_ROWS_HELD", 50)
+    ages = random.Random(0).choices(range(2000), k=9000)
+    rows = [{"session_id": 7, "entry": f"{age:032} quote"} for age in ages]
+    rows += [{"session_id": 8, "entry": f"{max(ages):032} quote"}]
+    thinned = histories._thinned(pa.Table.from_pylist(rows).to_batches(40))
+    handed = [(row["session_id"], int(row["entry"][:32])) for x in thinned for row in x.to_pylist()]
+    assert handed == [(7, age) for age in sorted(set(ages))[:-9:-1]] + [(8, max(ages))]
+
+
 def test_late_requests_correct_their_hours(spark, tmp_path, districts, out, break_off):
     inbox = Inbox(spark, tmp_path, "quote_requests")
     feed_requests(inbox, requests.count_outcomes(inbox.stream, districts, out), break_off)
