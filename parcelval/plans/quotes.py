@@ -1,13 +1,16 @@
 """Jobs that check and price requests, from the request log and from the raw page log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelval.models.linear import SHORT_NAMES
 from parcelval.operators import pages
+from parcelval.operators.comparables import with_comparables
 from parcelval.operators.pricing import PriceModel, quote, quotes_and_rejections
 from parcelval.operators.requests import accepted
 from parcelval.plans.inputs import validated_requests
 from parcelval.plans.market import Market
-from parcelval.schema import FOREST, FORM_FIELDS, LINEAR, QUOTE_PRICES
+from parcelval.schema import FEATURES, FOREST, FORM_FIELDS, LINEAR, QUOTE_PRICES, UNIT_PRICE
 from parcelval.sources.sinks import Table
 from parcelval.sources.tables import read_districts, read_table
 from parcelval.sources.workspace import output_folder
@@ -38,6 +41,39 @@ def linear_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.select("request_id", "session_id", "ts", *QUOTE_PRICES)
 
 
+def explain_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What area, frontage, road and district add to each requested plot's price in both models.
+
+    A model's base and four parts sum to its unit price before that is floored at zero.
+    """
+    market = Market.open(spark, data_dir)
+    requests = accepted(validated_requests(spark, data_dir))
+    explained = requests.select("request_id", "model", *FEATURES)
+    parts = ("base", *(SHORT_NAMES[name] for name in FEATURES))
+    for prefix, model in (("linear", market.linear), ("forest", market.forest)):
+        explained = model.explain(explained, [f"{prefix}_{part}" for part in parts])
+    return explained.drop(*FEATURES)
+
+
+def comparable_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each requested plot by the five clean listings of its district most like it in size."""
+    market = Market.open(spark, data_dir)
+    deviations = dict(zip(FEATURES, market.linear.deviations[:-1], strict=True))
+    requests = accepted(validated_requests(spark, data_dir)).select("request_id", *FORM_FIELDS)
+    prices = F.col("comparables")[UNIT_PRICE]
+    total = F.aggregate(prices, F.lit(0.0), lambda so_far, price: so_far + price)
+    mean = F.try_divide(total, F.size(prices))
+    return with_comparables(requests, market.clean, deviations).select(
+        "request_id",
+        F.col("comparables.listing_id").alias("listing_ids"),
+        F.array_max("comparables.distance").alias("max_distance"),
+        F.array_min(prices).alias("low_unit_price"),
+        mean.alias("mean_unit_price"),
+        F.array_max(prices).alias("high_unit_price"),
+        (mean * F.col("area_m2")).alias("price_million_vnd"),
+    )
+
+
 def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price requests in the raw page log, decoded and validated."""
     hits, districts = read_table(spark, data_dir, "page_hits"), read_districts(spark, data_dir)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelval.operators import page_sessions, pages, sessions
+from parcelval.operators import lifetimes, page_sessions, pages, sessions
 from parcelval.plans.inputs import validated_requests
 from parcelval.plans.market import Market
 from parcelval.schema import FORM_FIELDS, TOTAL_PRICE, UNIT_PRICE
-from parcelval.sources.sinks import KeyedTable
+from parcelval.sources.sinks import KeyedTable, Table
 from parcelval.sources.tables import read_districts, read_table
-from parcelval.sources.workspace import output_folder
+from parcelval.sources.workspace import materialize, output_folder
 
 
 def _new_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,15 @@ def page_view_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))
     models = Market.open(spark, data_dir).models
     return page_sessions.view_prices(hits, saved, read_districts(spark, data_dir), models)
+
+
+def expire_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find every lifetime of every session, and purge the lapsed sessions from the store.
+
+    A session lapses two weeks after its last change. The table in ``out`` is left with just those
+    that are alive when the page log ends, each with its expiry.
+    """
+    hits, saved = (read_table(spark, data_dir, name) for name in ("page_hits", "saved_sessions"))
+    found = materialize(lifetimes.session_lifetimes(hits, saved, read_districts(spark, data_dir)))
+    Table(output_folder(spark, out)).replace(lifetimes.living_sessions(found, saved))
+    return found

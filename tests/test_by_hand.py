@@ -1,5 +1,9 @@
 """Audits and valuations on markets so simple that every figure can be worked out by hand."""
 
+import hashlib
+from collections import Counter
+from datetime import date, datetime
+
 import pytest
 
 from parcelval.plans import demand, experiments, statistics, valuation
@@ -106,3 +110,38 @@ def test_the_twenty_cheapest_of_equal_plots_are_the_bargains(spark, tmp_path):
     assert 30 < mean < 40
     discounts = [1 - 10 / mean] * 6 + [1 - 20 / mean] * 14
     assert [row.discount for row in found] == pytest.approx(discounts)
+
+
+def test_only_area_and_price_are_correlated_and_they_fully(spark, data):
+    table = {row.measure: row[2:] for row in statistics.correlation_pivot(spark, data).collect()}
+    assert table.pop("area_m2") == (1, 0, 0, 0, -1)
+    assert table.pop("price_per_m2_million") == (-1, 0, 0, 0, 1)
+    assert list(table.values()) == [(0,) * 5] * 3
+
+
+def test_each_fold_of_equal_plots_is_priced_at_the_mean_of_the_others(spark, tmp_path):
+    prices = [10, 30, 30] * 20
+    listings = [listing(i, price_per_m2_million=str(price)) for i, price in enumerate(prices)]
+    keys = [hashlib.md5(f"split:42:{i}".encode()).hexdigest() for i in range(60)]
+    found = experiments.linear_cross_validation(spark, write_tables(tmp_path, listings=listings))
+    rows = found.collect()
+    assert Counter(row.fold for row in rows) == Counter(range(5))
+    for row in rows:
+        inside = [price for price, key in zip(prices, keys) if int(key[:8], 16) % 5 == row.fold]
+        mean = (sum(prices) - sum(inside)) / (60 - len(inside))
+        assert (row.train_count, row.test_count) == (60 - len(inside), len(inside))
+        assert row.mae == pytest.approx(100 * sum(abs(x - mean) for x in inside) / len(inside))
+
+
+def test_each_month_of_equal_plots_is_priced_at_the_mean_of_those_before(spark, tmp_path):
+    months = {1: [10] * 10, 2: [30] * 10, 3: [30, 50] * 10, 5: [30] * 4}
+    dated = [(month, price) for month, prices in months.items() for price in prices]
+    listings = [
+        listing(i, price_per_m2_million=str(price), posted_at=datetime(2025, month, 9))
+        for i, (month, price) in enumerate(dated)
+    ]
+    data = write_tables(tmp_path, listings=[*listings, listing(99, posted_at=None)])
+    march, may = sorted(experiments.monthly_refit_backtest(spark, data).collect())
+    assert (march[:3], may[:3]) == ((date(2025, 3, 1), 20, 20), (date(2025, 5, 1), 40, 4))
+    assert march[3:] == pytest.approx((2000, 5e6**0.5, -4))
+    assert may[3:] == pytest.approx((0, 0, 0), abs=1e-6)

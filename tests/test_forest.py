@@ -1,7 +1,9 @@
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -10,13 +12,13 @@ from parcelval.models.bagging import fit_forest
 from parcelval.models.forest import ForestModel
 from parcelval.models.thresholds import even_thresholds
 from parcelval.models.trees import grow
-from parcelval.plans import experiments, training
+from parcelval.plans import experiments, quotes, training
 from parcelval.plans.market import Market
 from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
 from parcelval.settings import DEFAULTS
 from parcelval.sources.tables import small_table
 from tests import brute_force
-from tests.comparing import by_key, records
+from tests.comparing import assert_same_rows, by_key, records
 
 FEW_TREES = replace(DEFAULTS, trees=12)
 PLOT_DDL = "listing_id long, " + ", ".join(f"{name} double" for name in MEASURES)
@@ -138,6 +140,86 @@ def test_the_forest_follows_prices_with_little_noise(spark, folder, price, noise
         assert error < 1.05 * exact_error
 
 
+def error_ratio(spark, folder, price, noise, rows, settings, seed):
+    """The forest's error on new plots, over that of a forest that tries every threshold."""
+    chance, tested = np.random.default_rng(seed), max(5000, rows // 2)
+    sizes = chance.uniform([40, 3, 2], [400, 20, 30], (rows + tested, 3)).round(2)
+    x = np.column_stack([sizes, chance.integers(1, 8, len(sizes))])
+    y = price(*x.T) * chance.normal(1, noise, len(x))
+    table = pa.table([np.arange(len(x)), *x.T, y], ["listing_id", *MEASURES])
+    for name, part in (("train", table[:rows]), ("test", table[rows:])):
+        (folder / name).write_table(part)
+    train, test = (spark.read.parquet((folder / name).path) for name in ("train", "test"))
+    scored = fit_forest(train, settings).save(folder / "forest").transform(test)
+    found = scored.toPandas().sort_values("listing_id").predicted.to_numpy()
+    shape = settings.max_depth, settings.trees
+    exact = brute_force.forest_predictions(x[:rows], y[:rows], x[rows:], *shape)
+    return brute_force.errors(y[rows:], found)["rmse"] / brute_force.errors(y[rows:], exact)["rmse"]
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_steps_are_placed_from_all_rows_and_not_from_the_pilot_alone(spark, folder, seed):
+    def price(area, frontage, road, code):
+        return 30 + 30 * (area < 40 + 43.3 * code) + 5 * code
+
+    assert error_ratio(spark, folder, price, 0.005, 200_000, FEW_TREES, seed) < 1.05
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_a_slope_almost_free_of_noise_gets_all_the_thresholds_it_needs(spark, folder, seed):
+    deep = replace(DEFAULTS, max_depth=9)
+    ratio = error_ratio(spark, folder, lambda area, *_: 20 + area / 5, 0.001, 2160, deep, seed)
+    assert ratio < 1.05
+
+
+def test_no_table_of_prices_limits_the_thresholds(spark, folder):
+    def price(area, frontage, road, code):
+        return np.select([code <= 2, code <= 4], [20 + area / 10, 100 + 2 * frontage], 200 + road)
+
+    deep = replace(DEFAULTS, trees=24, max_depth=9)
+    assert error_ratio(spark, folder, price, 0.0005, 40_000, deep, seed=0) < 1.05
+    bins = [len(values) + 1 for values in ForestModel.load(folder / "forest").thresholds]
+    assert np.prod(bins) > 100 * DEFAULTS.max_cells
+
+
+def test_walking_the_trees_in_the_jvm_gives_the_listed_prices(spark, market, folder, monkeypatch):
+    forest = fit_forest(market.train, FEW_TREES)
+    listed = forest.save(folder / "listed")
+    monkeypatch.setattr("parcelval.models.forest.MOST_LISTED_PRICES", 0)
+    forest.save(folder / "walked")
+    walked = ForestModel.load(folder / "walked")
+    plots = [(0, *(x[i % len(x)] for x in listed.thresholds), 0) for i in range(60)]
+    plots += [(1, None, 5, 7.5, 6, 0), (2, 1e308, 0, -0.0, 7, 0)]
+    table = market.split.select("listing_id", *MEASURES).union(small_table(spark, plots, PLOT_DDL))
+    scored = walked.transform(table)
+    assert not re.search("Python|Arrow|Exchange", scored._jdf.queryExecution().toString())
+    assert_same_rows(scored, listed.transform(table))
+    assert_same_rows(walked.explain(table, "abcde"), listed.explain(table, "abcde"))
+
+
+def test_explanations_follow_the_trees_and_add_up_to_the_quotes(spark, small_data_dir, nodes):
+    explained = by_key(quotes.explain_quotes(spark, small_data_dir), "request_id")
+    priced = quotes.price_quotes(spark, small_data_dir).where("error IS NULL")
+    answers = by_key(priced, "request_id")
+    assert explained.keys() == answers.keys()
+    for request_id, row in explained.items():
+        own = "linear_" if row["model"] == "linear" else "forest_"
+        total = sum(value for name, value in row.items() if name.startswith(own))
+        assert max(total, 0) == pytest.approx(answers[request_id][UNIT_PRICE])
+
+    for plot in quotes.request_validation(spark, small_data_dir).where("error IS NULL").take(25):
+        credits = Counter()
+        for tree in range(400):
+            node = nodes[tree, 1]
+            credits["base"] += node["mean_label"]
+            while feature := node["feature"]:
+                child = nodes[tree, 2 * node["node"] + (plot[feature] > node["threshold"])]
+                credits[feature] += child["mean_label"] - node["mean_label"]
+                node = child
+        expected = [credits[part] / 400 for part in ("base", *FEATURES)]
+        assert list(explained[plot.request_id].values())[-5:] == pytest.approx(expected, abs=1e-9)
+
+
 def test_all_rows_grow_the_trees_when_few_propose_the_thresholds(market):
     forest = fit_forest(market.train, replace(FEW_TREES, pilot_rows=100, max_cells=500))
     assert forest.trees.count[:, 1].mean() == pytest.approx(market.train_count, rel=0.03)
