@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 _BATCH_BYTES = 4 * 2**20
 
@@ -52,6 +53,36 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def addressed(addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``address`` that occurs, with the bytes of its ``records``."""
+    order = addresses.argsort()
+    starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+    data = records.view(f"V{records.itemsize}")[order]
+    runs = binary_runs(data, np.r_[starts, len(order)])
+    return pa.record_batch({"address": addresses[order[starts]], "records": runs})
+
+
+def records_of(messages: Iterable[pa.RecordBatch], record: np.dtype) -> np.ndarray:
+    """All records in rows that ``addressed`` has made."""
+    data = bytearray()
+    for batch in messages:
+        data += flat_bytes(batch["records"])[0].data
+    return np.frombuffer(data, record)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers byte plane by byte plane, which makes leading zeros free."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers in each value that ``pack`` has made."""
+    inflate = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(inflate(packed), np.uint8) for packed in column.to_pylist())
+    return [np.ascontiguousarray(own.reshape(8, -1).T).view("<i8").ravel() for own in planes]
+
+
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

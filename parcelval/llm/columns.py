@@ -19,6 +19,18 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines whose numbers, from 0, are in ``removed``; null removes none."""
+
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+
+    # The array of one binds the split text to a variable, so that it is split once.
+    rebuilt = F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    return F.when(F.size(removed) > 0, rebuilt).otherwise(text)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document, which does not change as the corpus grows."""
     return F.crc32(doc_id.cast("string")) % folds

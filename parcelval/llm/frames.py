@@ -23,17 +23,17 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Write ``rows`` to the shared workspace, and free the shuffle files that led to them.
 
     A session that has its own setting for freeing shuffle files keeps to it.
     """
     settings = rows.sparkSession.conf
     if settings.get(_RELEASE_SHUFFLES, None) is not None:
-        return materialize(rows)
+        return materialize(rows, large_rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, large_rows)
     finally:
         settings.unset(_RELEASE_SHUFFLES)
 
