@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelval.llm import recipe
+from parcelval.llm.collocations import best_collocations, mine_collocations
 from parcelval.llm.columns import fold
 from parcelval.llm.language_model import score_documents
 from parcelval.llm.line_dedup import dedup_lines
 from parcelval.llm.near_duplicates import near_duplicate_groups
 from parcelval.llm.recipe import read
 from parcelval.llm.records import TokenRecords
+from parcelval.llm.text_statistics import COUNTS
 from parcelval.llm.top_k import top_inner_products
 from parcelval.llm.url_filter import judge_urls
 from parcelval.llm.vector_dedup import link_vectors
@@ -87,3 +89,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= recipe.TOXIC_FROM).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is long, varied and free enough of boilerplate to be kept."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    judged = recipe.line_model(documents, read(spark, data_dir, "labels")).judge(documents)
+    verdict = "base_failed", "kept", "content_share", "boilerplate_lines"
+    return judged.select("doc_id", *COUNTS, *verdict)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    mined = mine_collocations(read(spark, data_dir, "documents"))
+    return best_collocations(mined, recipe.PHRASES_PER_LANGUAGE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelval.llm.columns import fold
 from parcelval.llm.mixing import cyclic_weights, plan_mix
 from parcelval.llm.packing import Capacity, pack_documents
+from parcelval.llm.quality import LineModel, spliced_pages
 from parcelval.llm.tokens import Vocabulary
 from parcelval.llm.toxicity import ToxicityModel
 from parcelval.sources.tables import table_location
@@ -28,6 +29,7 @@ MAX_BIT_DISTANCE = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 TOXIC_FROM = 0.7
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,13 @@ def is_toxicity_holdout() -> Column:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model of the labels outside the holdout."""
     return ToxicityModel.fit(documents, labels.where(~is_toxicity_holdout()))
+
+
+def is_quality_holdout() -> Column:
+    """Whether a document's label is kept from the line model, to measure it with."""
+    return fold(F.col("doc_id"), 5).eqNullSafe(0)
+
+
+def line_model(documents: DataFrame, labels: DataFrame) -> LineModel:
+    """The model of content and boilerplate, from the quality labels outside the holdout."""
+    return LineModel.fit(spliced_pages(documents, labels.where(~is_quality_holdout())))

@@ -29,12 +29,13 @@ DOCUMENT_DDL = "doc_id long, text string, lang string, source string, n_chars lo
         (queries.url_verdicts, sql.URL_VERDICTS_SQL),
         (queries.embedding_groups, sql.EMBEDDING_GROUPS_SQL),
         (queries.nearest_vectors, sql.NEAREST_VECTORS_SQL),
+        (queries.collocations, sql.COLLOCATIONS_SQL),
     ],
-    ids=["urls", "embeddings", "search"],
+    ids=["urls", "embeddings", "search", "collocations"],
 )
 def test_a_query_equals_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
-        for name in ("pages", "embeddings"):
+        for name in ("pages", "embeddings", "documents"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, data_dir), connection.sql(statement).to_arrow_table())
 
@@ -59,11 +60,20 @@ def test_held_out_documents_are_judged_well(spark, data_dir):
     assert scores.agg(F.sum("score") > F.sum("base_score")).first()[0]
 
 
+def test_held_out_documents_are_kept_by_their_quality(spark, data_dir):
+    judged = queries.quality_verdicts(spark, data_dir).where("NOT base_failed")
+    held_out = recipe.read(spark, data_dir, "labels").where(recipe.is_quality_holdout())
+    outcomes = Counter(judged.join(held_out, "doc_id").select("quality", "kept").collect())
+    assert outcomes[1, False] <= outcomes[1, True] / 50
+    assert outcomes[0, False] > 2 * outcomes[0, True]
+
+
 def test_each_stage_takes_effect(spark, folder):
     chance = random.Random(1)
     texts, toxic = map(list, zip(*labelled_texts(300)))
     article, passage = prose(chance, 1500), prose(chance, 60)
     texts += [article, textwrap.fill(article, 300), f"own\n{passage}", f"{passage}\nmore", None]
+    texts += ["", prose(chance, 60_000)]
     sources = ["a", "a", "a", "b", None, "a", "a"]
     rows = [(i, text, None, sources[i % 7], 0) for i, text in enumerate(texts)]
     rows += [rows[1], (None, "no id", None, "a", 0)]
@@ -82,9 +92,9 @@ def test_each_stage_takes_effect(spark, folder):
     assert [(lines[i]["text"], lines[i]["n_chars"]) for i in (1, 302, 303, 304)] == [
         (text, text and len(text)) for text in (texts[1], texts[302], "more", None)
     ]
-    assert lines.keys() - by_key(distinct, "doc_id").keys() == {301}
+    assert lines.keys() - by_key(distinct, "doc_id").keys() == {301, 305}
     copies = Counter(row.doc_id for row in mixed.collect())
-    assert max(copies.values()) > 1 and len(copies) < len(lines) - 2
+    assert max(copies.values()) > 1 and len(copies) < len(lines) - 3
     packed = Counter((row.doc_id, i) for row in pieces.collect() for i in unpacked(row.ids))
     assert packed == Counter(
         (doc_id, i) for doc_id in copies.elements() for i in token_ids(lines[doc_id]["text"])
