@@ -1,7 +1,10 @@
+import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from parcelval.llm import recipe
@@ -57,6 +60,30 @@ def test_sources_come_near_their_capped_targets_in_whole_epochs(plan):
         assert {row["copies"] for row in rows if row["size"]} <= {epochs, min(epochs + 1, 3)}
 
 
+def test_the_selection_equals_sorting_each_source_by_its_keys(plan):
+    seed = xxhash.xxh64_intdigest(struct.pack("<i", 42), 42)
+
+    def key(doc_id, text):
+        size = len(ascii_words(text))
+        flaws = (size < 50) + (not 4 <= len(text.encode()) / size <= 12)
+        uniform = ((xxhash.xxh64_intdigest(struct.pack("<q", doc_id), seed) >> 12) + 0.5) / 2**52
+        return -math.log(uniform) * 2**flaws
+
+    before = Counter()
+    for _, doc_id in sorted((key(i, text), i) for i, text, _ in corpus() if ascii_words(text)):
+        row = plan[doc_id]
+        epochs, remainder = divmod(row["target"], row["source_size"])
+        assert row["copies"] == epochs + (before[row["source"]] + row["size"] / 2 < remainder)
+        before[row["source"]] += row["size"]
+
+
+def test_equal_keys_go_by_id(spark):
+    rows = spark.range(100).selectExpr("99 - id AS doc_id", "'s' AS source")
+    weights = small_table(spark, [("s", 1.0)], "source string, weight double")
+    plan = plan_mix(rows, weights, size=F.lit(1), quality=F.lit(0), budget_share=0.25)
+    assert sorted(row.doc_id for row in plan.where("copies > 0").collect()) == [*range(25)]
+
+
 def test_order_repeats_and_other_columns_change_nothing(spark, plan, as_if_large):
     rows = [*corpus()[::-1], *corpus()[:5], (None, "no id", "b")]
     table = with_clashing_columns(small_table(spark, rows, DDL).repartition(5))

@@ -29,6 +29,24 @@ def test_a_piece_goes_where_it_leaves_the_least_weighted_room():
     assert places([8, 3, 3, 1], documents=3, weights=(0, 1, 0))[-1] == (1, 6)
 
 
+@pytest.mark.parametrize("weights", [(1, 0, 0), (1, 0.5, 0.25), (0, 0, 1)])
+def test_placement_equals_trying_every_sequence(weights):
+    capacity, limits = Capacity(64, 4, 0.5, weights), (64, 4, 2048)
+    sequences, plain = OpenSequences(capacity), []
+    for length in random.Random(2).choices([*range(1, 30), *range(1, 65)], k=500):
+        offers = []
+        for number, lengths in enumerate(plain):
+            used = [sum(x**power for x in [*lengths, length]) for power in (1, 0, 2)]
+            room = [1 - x / limit for x, limit in zip(used, limits)]
+            if min(room) >= 0:
+                offers.append((sum(weight * x**2 for weight, x in zip(weights, room)), number))
+        if not offers:
+            plain.append([])
+        _, best = min(offers, default=(0, len(plain) - 1))
+        assert sequences.add(length) == (best, sum(plain[best]))
+        plain[best].append(length)
+
+
 @pytest.mark.parametrize("capacity", [Capacity(64), Capacity(64, documents=3, attention=0.5)])
 def test_every_token_is_placed_once_within_all_capacities(spark, vocabulary, capacity):
     chance = random.Random(0)
