@@ -1,84 +1,81 @@
 """An exact test of edit similarity that spares most pairs the quadratic distance."""
 
-from pyspark.sql import Column, DataFrame
+from os.path import commonprefix
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to so many allowed edits, the distance costs less than the attempts to avoid it.
-_FEW_EDITS = 16
+_ANCHOR_LENGTH = 12
+_COLUMNS_PER_LOOK = 16
 
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose ``text_a`` and ``text_b`` are similar enough.
 
-    Similarity is 1 less the Levenshtein distance over the longer length, in characters. Any edit
-    script that is short enough settles the matter: first that of replacing words in place, then
-    that found by one walk along the words. Otherwise the distance is computed, for the part between
-    the texts' common beginning and end.
+    Similarity is 1 less the Levenshtein distance over the longer length, in characters.
     """
-    lengths = F.length("text_a"), F.length("text_b")
-    allowed = F.floor(F.greatest(*lengths) * (1 - min_similarity) + 1e-9).cast("int")
-    split = pairs.where(F.abs(lengths[0] - lengths[1]) <= allowed).select(
-        "a",
-        "b",
-        "text_a",
-        "text_b",
-        allowed.alias("allowed"),
-        F.split("text_a", " ").alias("left"),
-        F.split("text_b", " ").alias("right"),
-    )
-    left, right = F.col("left"), F.col("right")
-    head = _common_words(left, right)
-    rest = F.least(F.size(left), F.size(right)) - head
-    tail = F.least(_common_words(F.reverse(left), F.reverse(right)), rest)
-
-    def middle(side: Column) -> Column:
-        differing = F.slice(side, head + 1, F.size(side) - head - tail)
-        return F.array_join(F.array_append(differing, ""), " ")
 
-    distance = F.call_function("levenshtein", middle(left), middle(right), F.col("allowed"))
-    direct = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), F.col("allowed"))
-    similar = (
-        F.when(F.col("allowed") <= _FEW_EDITS, direct >= 0)
-        .when(_replacement_cost(left, right) <= F.col("allowed"), True)
-        .when(_script_cost(left, right) <= F.col("allowed"), True)
-        .otherwise(distance >= 0)
-    )
-    # A filter would be pushed below the splits and redo them for every word; a generator is not.
-    return split.select("a", F.explode(F.when(similar, F.array("b"))).alias("b"))
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts = zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False))
+        return pa.array([is_similar(a, b, min_similarity) for a, b in texts], pa.bool_())
 
+    return pairs.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
-def _common_words(left: Column, right: Column) -> Column:
-    agree = F.array_append(F.zip_with(left, right, lambda x, y: x.eqNullSafe(y)), False)
-    return F.array_position(agree, False).cast("int") - 1
 
+def is_similar(a: str, b: str, min_similarity: float) -> bool:
+    """Any edit script that is short enough settles it, such as one that mends just the gaps."""
+    allowed = int(max(len(a), len(b)) * (1 - min_similarity) + 1e-9)
+    gaps = _gaps(a, b)
+    if sum(max(map(len, gap)) for gap in gaps) <= allowed:
+        return True
+    left = allowed
+    for gap in gaps:
+        left -= _distance(*gap, left)
+        if left < 0:
+            return len(gaps) > 1 and _distance(a, b, allowed) <= allowed
+    return True
 
-def _replacement_cost(left: Column, right: Column) -> Column:
-    """An upper bound of the distance of texts with equally many words; null for others."""
-    costs = F.zip_with(
-        left, right, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)))
-    )
-    total = F.aggregate(costs, F.lit(0), lambda so_far, cost: so_far + cost)
-    return F.when(F.size(left) == F.size(right), total)
 
+def _gaps(a: str, b: str) -> list[tuple[str, str]]:
+    """What lies between the pieces of ``a`` that ``b`` has in order and near their place."""
+    gaps, i, j = [], 0, 0
+    for at in range(0, len(a) - _ANCHOR_LENGTH + 1, _ANCHOR_LENGTH):
+        found = b.find(a[at : at + _ANCHOR_LENGTH], j, j + 2 * (at - i) + 3 * _ANCHOR_LENGTH)
+        if found >= 0:
+            if at > i or found > j:
+                gaps.append((a[i:at], b[j:found]))
+            i, j = at + _ANCHOR_LENGTH, found + _ANCHOR_LENGTH
+    return [*gaps, (a[i:], b[j:])] if a[i:] != b[j:] else gaps
 
-def _script_cost(left: Column, right: Column) -> Column:
-    """An upper bound of the distance: keep, drop, insert or replace words, looking one ahead."""
 
-    def place(i: Column, j: Column, cost: Column) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), cost.alias("cost"))
+def _distance(a: str, b: str, limit: int) -> int:
+    """The Levenshtein distance, or any number above ``limit`` if it is.
 
-    def step(at: Column, _: Column) -> Column:
-        i, j, cost = at["i"], at["j"], at["cost"]
-        x, next_x = F.get(left, i), F.get(left, i + 1)
-        y, next_y = F.get(right, j), F.get(right, j + 1)
-        shifted = ~next_x.eqNullSafe(next_y)
-        return (
-            F.when(x == y, place(i + 1, j + 1, cost))
-            .when(x.isNull() & y.isNull(), at)
-            .when(y.isNull() | (shifted & (next_x == y)), place(i + 1, j, cost + F.length(x) + 1))
-            .when(x.isNull() | (shifted & (x == next_y)), place(i, j + 1, cost + F.length(y) + 1))
-            .otherwise(place(i + 1, j + 1, cost + F.greatest(F.length(x), F.length(y))))
-        )
-
-    steps = F.array_repeat(F.lit(0), F.size(left) + F.size(right))
-    return F.aggregate(steps, place(F.lit(0), F.lit(0), F.lit(0)), step)["cost"]
+    Two integers hold the rises and falls down a column of the usual table (Myers, "A fast
+    bit-vector algorithm for approximate string matching"). Its last cell's diagonal never falls.
+    """
+    for _ in range(2):
+        common = len(commonprefix([a, b]))
+        a, b = a[common:][::-1], b[common:][::-1]
+    b, a = sorted((a, b), key=len)
+    distance = excess = len(a) - len(b)
+    if not b or excess > limit:
+        return excess
+    places: dict[str, int] = {}
+    for row, character in enumerate(a):
+        places[character] = places.get(character, 0) | 1 << row
+    rises = rows = (1 << len(a)) - 1
+    falls = 0
+    for column, character in enumerate(b, 1):
+        equal = places.get(character, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        grows = (falls | (rows ^ (level | rises))) << 1 | 1
+        rises = ((rises & level) << 1 | (rows ^ (level | grows))) & rows
+        falls = grows & level & rows
+        if column % _COLUMNS_PER_LOOK == 0 or column == len(b):
+            above = (1 << column + excess) - 1
+            distance = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if distance > limit:
+                break
+    return distance

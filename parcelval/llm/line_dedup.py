@@ -1,48 +1,31 @@
-"""Removal of lines that repeat, exactly or nearly, anywhere in a corpus. No Python in tasks."""
+"""Removal of lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from parcelval.llm.arrays import small_batches
+from parcelval.llm.columns import without_lines
 from parcelval.llm.components import connected_components
 from parcelval.llm.edit_similarity import similar_pairs
-from parcelval.llm.frames import identified, stored
-from parcelval.llm.simhash import buckets, most_features, simhash
-from parcelval.llm.text_keys import text_keys
-from parcelval.operators.joins import fetch, lookup
+from parcelval.llm.frames import identified, stored, use_small_arrow_batches
+from parcelval.llm.line_buckets import LineMatching, first_partners, pairs_across
+from parcelval.llm.line_prints import Lines
+from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
 
-# Anything but letters, marks, numbers and symbols. A table lookup rules out most characters first.
-_SEPARATOR = r"[[^abcdefghijklmnopqrstuvwxyz ]&&[^\p{L}\p{M}\p{N}\p{S}]]"
-_SHORT_WORD_BYTES = 4
-_WORDS_PER_ROW = 4
-
-
-@dataclass(frozen=True)
-class LineMatching:
-    """When two different normalised lines link: at an edit similarity of ``min_similarity``.
-
-    Lines are compared if they share one of their ``text_keys``, whatever their fingerprints. They
-    are also compared if their fingerprints agree in ``key_blocks`` of ``blocks`` blocks, as is
-    certain if at most ``blocks - key_blocks`` bits differ, unless over ``max_distance`` differing
-    bits show that agreement to be chance. Beyond some ten billion distinct lines, 3 of 6 blocks
-    keep those buckets small.
-    """
-
-    min_similarity: float = 0.8
-    blocks: int = 5
-    key_blocks: int = 2
-    max_distance: int = 12
-
 
 def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Keep one occurrence of each connected group of equal or similar lines.
 
     Lines end at line feeds and are compared in lower case, with each run of punctuation and white
     space as one space. Normalised lines with the same 64-bit hash count as equal. The occurrence
-    that stays is the first one in the document with the smallest id.
+    that stays is the first one in the document with the smallest id. Every link is verified, but
+    as with any SimHash search a few pairs with many scattered edits are missed.
 
     Returns the documents with ``text`` rebuilt from their remaining lines, and with
     ``removed_lines``, the numbers of the others, from 0. A column of that name is replaced, and
@@ -51,182 +34,93 @@ def dedup_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -
     Rows without an id are left out, rows that share one count once (see ``identified``), and an
     empty table gives an empty result.
     """
+    use_small_arrow_batches(documents.sparkSession)
     documents = identified(documents.drop("removed_lines"), "doc_id")
-    occurrences = _occurrences(documents)
-    lines = stored(
-        occurrences.groupBy("line").agg(
-            F.min("fingerprint").alias("fingerprint"),
-            F.count("*").alias("uses"),
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("number", "doc_id").alias("number"),
-        )
-    )
-    repeated = (
-        lookup(lines, _similar_groups(documents, lines, matching), "line")
-        .where("uses > 1 OR component IS NOT NULL")
-        .select("line", F.coalesce("component", "line").alias("component"))
-    )
-    return _without(documents, _surplus(occurrences, stored(repeated)))
-
-
-def _normal_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SEPARATOR, " "), " "), "")
-
-
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """Place, hash and fingerprint of every line with words. The text goes through no shuffle.
-
-    Narrow counters are faster. The rare document with a line beyond them is done again.
-    """
-    usual = stored(_fingerprinted(on_all_cores(documents), lanes=4))
-    overlong = usual.where("fingerprint IS NULL").select("doc_id")
-    if overlong.isEmpty():
-        return usual
-    overlong = stored(overlong)
-    again = _fingerprinted(fetch(documents, overlong, "doc_id"), lanes=2)
-    return stored(lookup(usual, overlong, "doc_id", "anti").unionByName(again))
-
-
-def _split(documents: DataFrame) -> DataFrame:
-    """The place, the normalised ``words`` and their hash, ``line``, of every line."""
-    return (
-        documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw"))
-        .select("doc_id", "number", _normal_words(F.col("raw")).alias("words"))
-        .withColumn("line", F.xxhash64("words"))
+    occurrences = stored(_occurrences(documents, matching))
+    groups = _similar_groups(documents, occurrences, matching)
+    copied = occurrences.groupBy("line").count().where("count > 1").select("line", "line")
+    repeated = groups.union(copied).groupBy("line").agg(F.min("component").alias("component"))
+    removed = F.col("removed_lines")
+    return lookup(documents, _surplus(occurrences, stored(repeated)), "doc_id").withColumns(
+        {
+            "text": without_lines(F.col("text"), removed),
+            "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
+        }
     )
 
 
-def _fingerprinted(documents: DataFrame, lanes: int) -> DataFrame:
-    counted = F.least(F.size("words"), F.lit(most_features(lanes)))
-    starts = F.when(counted > 0, F.sequence(F.lit(0), counted - 1, F.lit(_WORDS_PER_ROW)))
-    window = {f"word_{i}": F.get("words", F.col("start") + i) for i in range(_WORDS_PER_ROW + 1)}
-    rows = _split(documents).withColumn("start", F.explode(starts)).withColumns(window)
-    features = [_feature(word, successor) for word, successor in pairwise(map(F.col, window))]
-    return simhash(rows, ["doc_id", "number", "line"], features, lanes)
-
+def _occurrences(documents: DataFrame, matching: LineMatching) -> DataFrame:
+    """Place, hash, length and fingerprints of every line with words. The text is not shuffled."""
 
-def _feature(word: Column, successor: Column) -> Column:
-    """Short words count together with their successor, or they would make all long lines alike."""
-    companion = F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, successor)
-    return F.when(word.isNotNull(), F.xxhash64(word, companion))
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            lines = Lines(batch["text"].fill_null("").to_numpy(zero_copy_only=False))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(lines.rows),
+                    "number": lines.numbers.astype(np.int32),
+                    "line": lines.hashes(),
+                    "length": lines.lengths.astype(np.int32),
+                    "prints": lines.fingerprints(matching.blocks, matching.min_similarity),
+                }
+            )
 
-
-def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``line`` and its ``fingerprint`` in every ``bucket`` where a close one lies too."""
-    bucket = F.explode(buckets("fingerprint", matching.blocks, matching.key_blocks))
-    filed = lines.select("line", "fingerprint", bucket.alias("bucket"))
-    partners = F.expr("own.bucket = other.bucket AND own.line != other.line")
-    close = F.expr("bit_count(own.fingerprint ^ other.fingerprint)") <= matching.max_distance
-    # With no column renamed or reordered, both sides of the join read the same shuffle.
-    return filed.alias("own").join(filed.alias("other"), partners & close, "semi")
-
-
-def _key_members(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``line`` and its ``length`` under every text key, ``bucket``, that a partner has too."""
-    place = F.struct("doc_id", "number")
-    repeated = stored(lines.where("uses > 1").select("line", place.alias("chosen")))
-    keys = text_keys(F.col("text"), F.col("length"), matching.min_similarity)
-    once = F.when(F.col("chosen").isNull() | (F.col("chosen") == place), keys)
-    filed = (
-        lookup(_split(on_all_cores(documents)), repeated, "line")
-        .withColumn("text", F.array_join("words", " "))
-        .withColumn("length", F.coalesce(F.length("text"), F.lit(0)))
-        .select("line", "length", F.explode(once).alias("bucket"))
-    )
-    partners = F.expr("own.bucket = other.bucket AND own.line != other.line")
-    alike = _lengths_allow(F.col("own.length"), F.col("other.length"), matching)
-    return filed.alias("own").join(filed.alias("other"), partners & alike, "semi")
-
-
-def _lengths_allow(one: Column, other: Column, matching: LineMatching) -> Column:
-    """Whether lines of these lengths can be similar at all."""
-    return F.least(one, other) >= F.greatest(one, other) * matching.min_similarity - 1e-6
+    described = StructType.fromDDL("number int, line long, length int, prints binary")
+    schema = StructType([documents.schema["doc_id"], *described])
+    return on_all_cores(documents).select("doc_id", "text").mapInArrow(describe, schema)
 
 
 def _similar_groups(documents: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``component`` of every distinct ``line`` that links with another.
 
-    Each member of a bucket is first compared with the bucket's most used line alone, which ties a
-    crowd of variants together in linear time. Only members that this leaves outside the leader's
-    component are then compared with the rest of the bucket, so no link between components is lost.
+    Each line is first compared with one of its candidates alone, which ties a crowd of variants
+    together in linear time. The lines that have candidates are then joined once more, for all the
+    pairs that could still link two components.
     """
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint_b")))
-    alike = _lengths_allow(F.col("length"), F.col("length_b"), matching)
-    # The members of a bucket have either fingerprints or lengths, by the kind of the bucket.
-    plausible = F.coalesce(close <= matching.max_distance, alike)
-    candidates = (F.col("line") != F.col("line_b")) & plausible
-    same_bucket = F.col("bucket") == F.col("bucket_b")
-
-    def as_partners(rows: DataFrame) -> DataFrame:
-        return rows.toDF(*[f"{name}_b" for name in rows.columns])
-
-    by_blocks = stored(_bucket_members(lines, matching))
-    by_text = stored(_key_members(documents, lines, matching))
-    members = by_blocks.unionByName(by_text, allowMissingColumns=True)
-    suspects = stored(lookup(lines, stored(members.select("line").distinct()), "line", "semi"))
+    partners = first_partners(lines, matching)
+    facts = F.min(F.struct("doc_id", "number", "length", "prints")).alias("facts")
+    suspects = lookup(lines, partners.selectExpr("a AS line"), "line", "semi")
+    suspects = stored(suspects.groupBy("line").agg(facts).select("line", "facts.*"))
     texts = stored(_texts(documents, suspects))
 
-    weighed = lookup(members, suspects.select("line", "uses"), "line")
-    leader = F.max(F.struct("uses", "line", "fingerprint", "length"))
-    leaders = stored(
-        weighed.groupBy("bucket").agg(
-            *[leader[name].alias(f"{name}_b") for name in ("line", "fingerprint", "length")]
-        )
-    )
-    led = lookup(members, leaders, "bucket").where(candidates)
-    known = connected_components(_verified(led, texts, matching)).toDF("line", "component")
-
-    placed = lookup(members, known, "line").withColumn("component", F.coalesce("component", "line"))
-    outsiders = (
-        lookup(lookup(placed, leaders, "bucket"), as_partners(known), "line_b")
-        .where(F.col("component") != F.coalesce("component_b", "line_b"))
-        .select(placed.columns)
-    )
-    apart = F.col("component") != F.col("component_b")
-    rest = placed.join(as_partners(outsiders), same_bucket & candidates & apart)
-    links = known.union(_verified(rest, texts, matching))
+    tried = stored(_undirected(partners))
+    known = connected_components(_verified(tried, texts, matching)).toDF("line", "component")
+    component = F.coalesce("component", "line")
+    placed = lookup(suspects, known, "line").withColumn("component", component)
+    rest = _undirected(pairs_across(stored(placed), matching)).join(tried, ["a", "b"], "anti")
+    links = known.union(_verified(stored(rest), texts, matching))
     return connected_components(links).toDF("line", "component")
 
 
 def _texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The normalised ``text`` of each of these lines, from one document that has it."""
+
+    def normalised(raw: pa.Array) -> pa.Array:
+        return pa.array(Lines(raw.to_numpy(zero_copy_only=False)).texts(), pa.string())
+
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
     holders = lookup(documents.select("doc_id", "text"), stored(wanted), "doc_id", "inner")
     split = holders.select("wanted", F.split("text", "\n").alias("raw"))
-    text = F.array_join(_normal_words(F.get("raw", F.col("number"))), " ")
+    text = F.arrow_udf(normalised, "string")(F.get("raw", F.col("number")))
     return split.select("raw", F.inline("wanted")).select("line", text.alias("text"))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    ends = F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b")
-    pairs = on_all_cores(stored(candidates.select(*ends).distinct()))
+def _undirected(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    compared = on_all_cores(pairs)
     for end in "ab":
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, "inner")
-    return similar_pairs(pairs, matching.min_similarity)
+        compared = lookup(compared, texts.toDF(end, f"text_{end}"), end, "inner", keys_like=pairs)
+    return similar_pairs(compared, matching.min_similarity)
 
 
 def _surplus(occurrences: DataFrame, repeated: DataFrame) -> DataFrame:
     """For each document that has any, the lines which are not the first of their component."""
     place = F.struct("doc_id", "number")
-    grouped = lookup(occurrences, repeated, "line", "inner")
+    grouped = lookup(occurrences.select("doc_id", "number", "line"), repeated, "line", "inner")
     firsts = stored(grouped.groupBy("component").agg(F.min(place).alias("first")))
     later = lookup(grouped, firsts, "component").where(place != F.col("first"))
     numbers = F.sort_array(F.collect_list("number"))
     return stored(later.groupBy("doc_id").agg(numbers.alias("removed_lines")))
-
-
-def _without(documents: DataFrame, surplus: DataFrame) -> DataFrame:
-    removed = F.col("removed_lines")
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
-
-    # The array of one binds the split text to a variable, so that it is split once.
-    rebuilt = F.transform(F.array(F.split("text", "\n")), remaining)[0]
-    return lookup(documents, surplus, "doc_id").withColumns(
-        {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(rebuilt),
-            "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
-        }
-    )
