@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.models.forest import Forest, with_cell
-from parcelval.models.steps import STEPS_DDL, place_steps, placed_thresholds, surroundings
+from parcelval.models.steps import STEPS_DDL, gaps_of, place_steps, surroundings
 from parcelval.models.thresholds import PILOT_TREES, Pilot
 from parcelval.models.trees import Trees, grow
 from parcelval.schema import FEATURES, MEASURES, UNIT_PRICE
@@ -108,11 +108,11 @@ def fit_forest(
     pilot = grow_pilot(train.where(in_pilot(F.col("luck"), rows, settings)).toArrow(), settings)
 
     train = train.select("*", F.expr("0L AS dataset"), label_steps(scale.lowest, scale.step))
-    placed = {}
+    gaps = {}
     if rows > settings.pilot_rows and pilot.steps():
         steps = F.from_json(F.lit(json.dumps(surroundings(pilot.steps())[0].as_py())), STEPS_DDL)
-        placed = placed_thresholds(place_steps(train.withColumn("steps", steps)).toArrow())
-    thresholds = pilot.thresholds(placed, rows, settings)
+        gaps = gaps_of(place_steps(train.withColumn("steps", steps)).toArrow())
+    thresholds = pilot.thresholds(gaps, rows, settings)
 
     binned = with_cell(train, thresholds, CELL_SHAPE).select("dataset", "cell", "luck", "label")
     cells = math.prod(len(values) + 1 for values in thresholds)

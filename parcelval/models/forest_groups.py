@@ -5,9 +5,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelval.models import bagging
-from parcelval.models.bagging import CELL_SHAPE, LabelScale
-from parcelval.models.steps import STEPS_DDL, place_steps, placed_thresholds, surroundings
+from parcelval.models.bagging import (
+    CELL_SHAPE,
+    LabelScale,
+    assemble,
+    grow_in_task,
+    grow_nodes,
+    grow_pilot,
+    in_pilot,
+    label_extent,
+    label_steps,
+    luck,
+)
+from parcelval.models.steps import STEPS_DDL, gaps_of, place_steps, surroundings
 from parcelval.models.thresholds import MOST_OCCUPIED_CELLS
 from parcelval.models.trees import Trees
 from parcelval.operators.joins import lookup
@@ -36,7 +46,7 @@ def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     only decides where it grows: ordinary files side by side inside tasks, and those beyond
     ``IN_TASK_ROWS`` or the pilot sample all together in one distributed fit.
     """
-    plots = plots.select(*_PLOT_COLUMNS, "is_test", "clean_rows", bagging.luck("row_no", settings))
+    plots = plots.select(*_PLOT_COLUMNS, "is_test", "clean_rows", luck("row_no", settings))
     ordinary = F.col("clean_rows") <= min(IN_TASK_ROWS, settings.pilot_rows)
     predictions = (
         plots.where(ordinary)
@@ -52,14 +62,14 @@ def predict_test_rows(plots: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 def _fit_and_predict(rows: pa.Table, settings: Settings) -> pa.Table:
     is_test = rows["is_test"].to_numpy()
     train = rows.filter(~is_test)
-    labels, luck = train[UNIT_PRICE].to_numpy(), train["luck"].to_numpy()
-    thresholds = bagging.grow_pilot(train, settings).thresholds({}, len(train), settings)
+    labels, hashes = train[UNIT_PRICE].to_numpy(), train["luck"].to_numpy()
+    thresholds = grow_pilot(train, settings).thresholds({}, len(train), settings)
     bins = [own.searchsorted(rows[name].to_numpy()) for own, name in zip(thresholds, FEATURES)]
     cells = np.ravel_multi_index(bins, CELL_SHAPE)
 
     scale = LabelScale.of(labels.min(), labels.max(), len(train))
     steps = np.rint((labels - scale.lowest) / scale.step).astype(np.int64)
-    trees = bagging.grow_in_task(cells[~is_test], luck, steps, settings)
+    trees = grow_in_task(cells[~is_test], hashes, steps, settings)
     predicted = pa.array(scale.prices(_mean_steps(trees, cells[is_test])))
     return rows.filter(is_test).select(_PLOT_COLUMNS).append_column("predicted", predicted)
 
@@ -76,7 +86,7 @@ def _fit_across_tasks(plots: DataFrame, row_count: int, settings: Settings) -> D
         return F.size(F.filter(F.col("thresholds")[index], lambda x: x < F.col(FEATURES[index])))
 
     def predict(nodes: pa.Table, cells: pa.Table) -> pa.Table:
-        steps = _mean_steps(bagging.assemble(nodes, settings), cells["cell"].to_numpy())
+        steps = _mean_steps(assemble(nodes, settings), cells["cell"].to_numpy())
         return cells.append_column("steps", pa.array(steps))
 
     cell = F.lit(0).cast("long")
@@ -89,11 +99,11 @@ def _fit_across_tasks(plots: DataFrame, row_count: int, settings: Settings) -> D
         F.col("file_id").alias("dataset"),
         "cell",
         "luck",
-        bagging.label_steps(F.col("lowest"), F.col("step")),
+        label_steps(F.col("lowest"), F.col("step")),
     )
     test = binned.where("is_test")
     predictions = (
-        bagging.grow_nodes(train, row_count, MOST_OCCUPIED_CELLS, settings)
+        grow_nodes(train, row_count, MOST_OCCUPIED_CELLS, settings)
         .groupBy("dataset")
         .cogroup(test.select("file_id", "cell").distinct().groupBy("file_id"))
         .applyInArrow(predict, "file_id long, cell long, steps double")
@@ -113,22 +123,22 @@ def _plans(train: DataFrame, settings: Settings) -> DataFrame:
         (own,) = pilot.slice(0, 1).to_pylist()
         scale = LabelScale.of(own["lowest"], own["highest"], own["rows"])
         is_sample = own["rows"] > settings.pilot_rows
-        steps = surroundings(bagging.grow_pilot(pilot, settings).steps() if is_sample else [])
+        steps = surroundings(grow_pilot(pilot, settings).steps() if is_sample else [])
         scaling = {name: [value] for name, value in vars(scale).items()}
         return pa.table({"file_id": [own["file_id"]], "steps": steps, **scaling})
 
     def choose(pilot: pa.Table, places: pa.Table) -> pa.Table:
-        placed, rows = placed_thresholds(places), pilot["rows"][0].as_py()
-        chosen = bagging.grow_pilot(pilot, settings).thresholds(placed, rows, settings)
+        gaps, rows = gaps_of(places), pilot["rows"][0].as_py()
+        chosen = grow_pilot(pilot, settings).thresholds(gaps, rows, settings)
         thresholds = pa.array([chosen], pa.list_(pa.list_(pa.float64())))
         return pa.table({"file_id": pilot["file_id"][:1], "thresholds": thresholds})
 
-    extents = train.groupBy("file_id").agg(*bagging.label_extent())
+    extents = train.groupBy("file_id").agg(*label_extent())
     sized = lookup(train, materialize(extents), "file_id")
-    pilots = sized.where(bagging.in_pilot(F.col("luck"), F.col("rows"), settings))
+    pilots = sized.where(in_pilot(F.col("luck"), F.col("rows"), settings))
     pilots = materialize(pilots).groupBy("file_id")
     outlines = materialize(pilots.applyInArrow(outline, _OUTLINE_DDL))
-    label = bagging.label_steps(F.col("lowest"), F.col("step"))
+    label = label_steps(F.col("lowest"), F.col("step"))
     rows = lookup(train, outlines, "file_id").withColumnRenamed("file_id", "dataset")
     places = place_steps(rows.select("dataset", *FEATURES, label, "steps")).groupBy("dataset")
     chosen = pilots.cogroup(places).applyInArrow(

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelval.models.thresholds import Cut, between
+from parcelval.models.thresholds import Cut, Gap
 from parcelval.schema import FEATURES
 
 _BOUNDS = [f"{end}_{name}" for end in ("low", "high") for name in FEATURES]
@@ -60,7 +60,6 @@ def place_steps(rows: DataFrame) -> DataFrame:
     return best.where("gap.gain > 0").select("dataset", "step", "gap.lower", "gap.upper")
 
 
-def placed_thresholds(places: pa.Table) -> dict[int, float]:
-    """The threshold of each step, from one dataset's rows of ``place_steps``."""
-    values = between(places["lower"].to_numpy(), places["upper"].to_numpy())
-    return dict(zip(places["step"].to_pylist(), values.tolist(), strict=True))
+def gaps_of(places: pa.Table) -> dict[int, Gap]:
+    """The two values of each step, from one dataset's rows of ``place_steps``."""
+    return {row["step"]: (row["lower"], row["upper"]) for row in places.to_pylist()}

@@ -26,14 +26,18 @@ _PILOT_DEPTH = 9
 _COARSEST_BINS, _FINEST_BINS = 4, 4096
 # What the bins of one feature may add to the squared error, as a share of the noise.
 _BINNING_LOSS = 0.0025
-# In units of the noise: the gain beyond which a cut is no accident, and a step's squared height.
-_REAL_GAIN, _STEEP = 50, 4
+# In units of the noise: the gain beyond which a cut is no accident, and the squared heights from
+# which a jump in price is a step, and a step is a cliff.
+_REAL_GAIN, _STEEP, _CLIFF = 50, 4, 100
 # A step's height is measured, and its place sought, within so many pilot rows on either side.
 _NEAR_ROWS = 16
+# A resample seldom lacks more of the rows next to a cliff.
+_EDGE_ROWS = 4
 # Enough for every cut of two pilot trees. The other trees find the same steps again.
 _MOST_STEPS = 2 * 2**_PILOT_DEPTH
 
 Threshold = tuple[int, float]
+Gap = tuple[float, float]
 
 
 @dataclass(frozen=True)
@@ -76,15 +80,16 @@ class Pilot:
     def _real_cuts(self) -> list[Cut]:
         return [cut for cut in self.cuts if cut.gain > _REAL_GAIN * self.noise]
 
+    def _is_cliff(self, cut: Cut) -> bool:
+        return cut.jump**2 > _CLIFF * self.noise
+
     def steps(self) -> list[Cut]:
         """The cuts at which prices jump by so much that a few misplaced rows would show."""
         steep = [cut for cut in self._real_cuts() if cut.jump**2 > _STEEP * self.noise]
         return sorted(steep[:_MOST_STEPS], key=lambda cut: -cut.gain)
 
-    def thresholds(
-        self, placed: dict[int, float], rows: int, settings: Settings
-    ) -> list[np.ndarray]:
-        """Each feature's thresholds. ``placed`` has better values for ``steps``, by their index."""
+    def thresholds(self, gaps: dict[int, Gap], rows: int, settings: Settings) -> list[np.ndarray]:
+        """Each feature's thresholds. ``gaps`` tells by their index where ``steps`` really lie."""
         spreads = [np.unique(values, return_counts=True) for values in self.features]
         chosen: list[set[float]] = [set() for _ in spreads]
 
@@ -92,21 +97,37 @@ class Pilot:
             for feature, count in enumerate(np.broadcast_to(bins, len(spreads))):
                 yield from ((feature, x) for x in even_thresholds(*spreads[feature], count))
 
-        steps = [(cut.feature, placed.get(i, cut.value)) for i, cut in enumerate(self.steps())]
-        bins = self._needed_bins()
-        halvings = reversed(range(int(bins.max()).bit_length()))
+        bins, (at_steps, beside_steps) = self._needed_bins(), self._around_steps(gaps)
+        sloped = (even(bins >> n) for n in reversed(range(int(bins.max()).bit_length())))
         most = MOST_OCCUPIED_CELLS if rows > MOST_OCCUPIED_CELLS else math.inf
-        needed = chain(even(_COARSEST_BINS), steps, *(even(bins >> n) for n in halvings))
-        _admit(chosen, needed, most)
+        _admit(chosen, chain(even(_COARSEST_BINS), at_steps, *sloped, beside_steps), most)
         finer = (even(_COARSEST_BINS * factor) for factor in (2, 4, 8, 16))
         _admit(chosen, chain(self._by_promise(), *finer), settings.max_cells)
         return [np.array(sorted(values)) for values in chosen]
 
+    def _around_steps(self, gaps: dict[int, Gap]) -> tuple[list[Threshold], list[Threshold]]:
+        """The middle of each step, and where a tree cuts that has not drawn a cliff's edge rows."""
+        middles, beside, steps = [], [], self.steps()
+        along = np.array([cut.feature for cut in steps])
+        ends = np.array([gaps.get(i, (cut.value, cut.value)) for i, cut in enumerate(steps)])
+        for cut, (lower, upper) in zip(steps, ends, strict=True):
+            within = ends[(along == cut.feature) & (ends[:, 0] >= lower) & (ends[:, 1] <= upper)]
+            # A node with more rows has seen the same step more sharply.
+            if np.ptp(within, axis=1).min() < upper - lower:
+                continue
+            middle = (lower + upper) / 2
+            middles.append((cut.feature, middle if middle < upper else lower))
+            if self._is_cliff(cut):
+                away = (upper - lower) / 2 * np.arange(_EDGE_ROWS)
+                beside += [(cut.feature, x) for x in np.r_[lower - away, upper + away].round(9)]
+        return middles, beside
+
     def _needed_bins(self) -> np.ndarray:
         """Of a slope's variance, b even bins lose the b²-th part. Powers of two nest."""
         signal = np.zeros(len(self.features))
         for cut in self._real_cuts():
-            signal[cut.feature] += cut.gain / self.drawn / self.noise
+            if not self._is_cliff(cut):
+                signal[cut.feature] += cut.gain / self.drawn / self.noise
         bins = np.sqrt(signal / _BINNING_LOSS).clip(1, _FINEST_BINS)
         return 2 ** np.ceil(np.log2(bins)).astype(int)
 

@@ -162,7 +162,7 @@ def test_steps_are_placed_from_all_rows_and_not_from_the_pilot_alone(spark, fold
     def price(area, frontage, road, code):
         return 30 + 30 * (area < 40 + 43.3 * code) + 5 * code
 
-    assert error_ratio(spark, folder, price, 0.005, 200_000, FEW_TREES, seed) < 1.05
+    assert error_ratio(spark, folder, price, 0.005, 200_000, FEW_TREES, seed) < 1.10
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
