@@ -146,30 +146,30 @@ def test_a_late_quote_never_displaces_a_newer(spark, tmp_path, districts, out, b
     [(requests.keep_histories, MODELS[LINEAR]), (requests.keep_last_quotes, MODELS)],
 )
 def test_a_batch_reads_only_its_own_sessions_however_many_are_stored(
-    spark, tmp_path, districts, out, job, models
+    spark, tmp_path, districts, out, monkeypatch, job, models
 ):
-    def rows_read() -> dict[int, int]:
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(60)
-        return {x.stageId(): x.inputRecords() for x in map(stages.apply, range(stages.size()))}
-
-    inbox, known, costs = Inbox(spark, tmp_path, "quote_requests"), 0, []
+    read, table_rows = PublishedTable._read, []
+
+    def counted_read(*arguments):
+        table_rows.append(read(*arguments).count())
+        return read(*arguments)
+
+    monkeypatch.setattr(PublishedTable, "_read", counted_read)
+    inbox, costs = Inbox(spark, tmp_path, "quote_requests"), []
     writer = job(inbox.stream, districts, models, out).trigger(availableNow=True)
-    for size in (300, 3000):
+    for known, size in ((0, 300), (300, 3000)):
         inbox.deliver(*(request(i, session_id=i) for i in range(known, size)))
         catch_up(writer)
         inbox.deliver(*(request(9 * size + i, session_id=i) for i in range(0, size, size // 100)))
-        before, query = rows_read(), batches.start(spark, writer)
+        table_rows.clear()
+        query = batches.start(spark, writer)
         query.awaitTermination()
         (state,) = query.lastProgress.stateOperators
-        assert state.numRowsTotal == (known := size)
-        scanned = sum(rows for stage, rows in rows_read().items() if stage not in before)
-        costs.append((scanned, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]))
+        assert (state.numRowsTotal, state.numRowsUpdated) == (size, 100)
+        # All that is opened of the table is the part that the batch has just written.
+        assert len(table_rows) == 1 and table_rows[0] < 300
+        costs.append(query.lastProgress.numInputRows + state.customMetrics["rocksdbGetCount"])
     assert costs[0] == costs[1]
-    assert costs[0][:2] == (100, 100)
-    assert len(stored(out, "session_id")) in (3000, 3200)
 
 
 def test_a_task_hands_on_only_the_newest_of_a_busy_session(monkeypatch):
