@@ -1,18 +1,24 @@
 """Exact top-k inner-product search with Fagin's threshold algorithm."""
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from math import floor
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelval.llm.arrays import matrix
 from parcelval.llm.columns import is_finite_vector
 from parcelval.llm.frames import identified, stored
 from parcelval.operators.joins import lookup
+from parcelval.operators.partitions import task_count
 
 _FIRST_DEPTH = 4
+# Up to this limit, Spark picks the first rows of a window in every task before the shuffle.
+_LEADERS = 1000
 _LONGEST = 2**63 - 1
 # A score is the nearest long, and the excess over that, which is nearly always 0.
 _FOUND = "query_id long, vec_id long, score long, excess binary"
@@ -33,9 +39,10 @@ def top_inner_products(
     candidate with its own id. Ranks are exact for components of any size; a ``score`` that does
     not fit a long is shown as null.
 
-    Candidates are dealt into shards of about ``shard_rows`` and queries into blocks of about
-    ``block_rows``. A task holds one of each and returns k rows per query. Nothing is broadcast
-    unchecked, and neither size affects the result.
+    Blocks of about ``block_rows`` queries first search the longest candidates, for a kth score that
+    the result must reach. All candidates are then dealt into shards of about ``shard_rows``. Each
+    is shuffled and sorted once, and the queries stream past it with that score, below which a
+    search stops and returns nothing. Neither size affects the result.
 
     Only vectors of equal length meet, and a query with fewer than k of them gets them all. A vector
     takes no part if it is null or empty, or has a null or non-finite component. Rows without an id
@@ -49,19 +56,22 @@ def top_inner_products(
     def parts(vectors: DataFrame, rows: int, name: str) -> DataFrame:
         return vectors.groupBy("size").agg(F.ceil(F.count("*") / rows).alias(name))
 
-    def dealt(vectors: DataFrame, own: str, every: str):
-        placed = lookup(vectors, grid, "size", "inner")
-        placed = placed.withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-        placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        return placed.drop("shards", "blocks").groupBy("size", "shard", "block")
-
     grid = stored(
         parts(candidates, shard_rows, "shards").join(parts(queries, block_rows, "blocks"), "size")
     )
+    queries, candidates = (lookup(side, grid, "size", "inner") for side in (queries, candidates))
+    queries = stored(_with_least_scores(queries, candidates, k, scale))
+    tasks = max(task_count(grid.sparkSession), grid.agg(F.sum("shards")).first()[0] or 0)
     found = (
-        dealt(queries, "block", "shard")
-        .cogroup(dealt(candidates, "shard", "block"))
-        .applyInArrow(lambda block, shard: _search(block, shard, k, scale), _FOUND)
+        candidates.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), "shards"), "asks": F.lit(0)})
+        .unionByName(
+            queries.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard", "1 AS asks"),
+            allowMissingColumns=True,
+        )
+        .drop("shards", "blocks")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(size) + shard, {tasks}))"))
+        .sortWithinPartitions("size", "shard", "asks")
+        .mapInArrow(lambda batches: _search(batches, k, scale), _FOUND)
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("excess"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
@@ -97,21 +107,73 @@ def _sortable(number: int) -> bytes:
     return length.to_bytes(2, "big") + (number % 256**size).to_bytes(size, "big")
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, scale: int) -> pa.Table:
-    found, excess = [np.zeros((3, 0), np.int64)], []
-    if len(block) and len(shard):
-        shard_ids, vectors = shard["vec_id"].to_numpy(), matrix(shard["vector"])
-        # Large vectors get lists of their own, so that the others keep their fast arithmetic.
-        large = np.abs(vectors).max(axis=1) >= 2**31 / scale
-        for part in filter(np.any, (~large, large)):
-            lists = SortedLists(shard_ids[part], _quantized(vectors[part], scale))
-            for query_id, query in zip(block["vec_id"].to_numpy(), matrix(block["vector"])):
-                ids, scores, _ = lists.top(_quantized(query, scale), k, query_id)
+def _with_least_scores(queries: DataFrame, candidates: DataFrame, k: int, scale: int) -> DataFrame:
+    """Add ``least``: the kth score among the longest candidates, if it has one that fits a long."""
+
+    def search(block: pa.Table, leaders: pa.Table) -> pa.Table:
+        least: dict[int, int] = {}
+        for query_id, _, scores in _searches(_sorted_lists(leaders, scale), block, k, scale):
+            if len(scores) == k and abs(kth := int(scores[-1])) <= _LONGEST:
+                least[query_id] = max(kth, least.get(query_id, kth))
+        scores = pa.array(map(least.get, block["vec_id"].to_pylist()), pa.int64())
+        return block.drop_columns(["block", "least"]).append_column("least", scores)
+
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    longest_first = Window.partitionBy("size").orderBy(F.desc("squares"), F.xxhash64("vec_id"))
+    measured = candidates.withColumn("squares", squares)
+    ranked = measured.withColumn("n", F.row_number().over(longest_first))
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    leaders = stored(ranked.where(F.col("n") <= _LEADERS))
+    asking = queries.withColumn("least", F.lit(None).cast("long"))
+    return (
+        asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        .groupBy("size", "block")
+        .cogroup(leaders.selectExpr("*", every_block).groupBy("size", "block"))
+        .applyInArrow(search, asking.schema)
+    )
+
+
+def _search(batches: Iterable[pa.RecordBatch], k: int, scale: int) -> Iterator[pa.RecordBatch]:
+    """Each shard's candidates come first, and then all the queries."""
+    lists: list[SortedLists] = []
+    for (*_, asks), runs in groupby(_runs(batches), itemgetter(0)):
+        if not asks:
+            lists = _sorted_lists(pa.Table.from_batches([run for _, run in runs]), scale)
+            continue
+        for _, queries in runs:
+            found, excess = [], []
+            for query_id, ids, scores in _searches(lists, pa.table(queries), k, scale):
                 held = scores.clip(-_LONGEST - 1, _LONGEST).astype(np.int64)
                 found.append(np.stack([np.full(len(ids), query_id), ids, held]))
                 excess += map(_sortable, (scores - held).tolist())
-    columns = [*np.concatenate(found, axis=1), pa.array(excess, pa.binary())]
-    return pa.table(columns, names=["query_id", "vec_id", "score", "excess"])
+            columns = [*np.concatenate(found, axis=1), pa.array(excess, pa.binary())]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score", "excess"])
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in ("size", "shard", "asks")])
+        changes = 1 + np.flatnonzero(np.diff(keys, axis=0).any(axis=1))
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _sorted_lists(candidates: pa.Table, scale: int) -> list["SortedLists"]:
+    """Large vectors get lists of their own, so that the others keep their fast arithmetic."""
+    ids, vectors = candidates["vec_id"].to_numpy(), matrix(candidates["vector"])
+    large = np.abs(vectors).max(axis=1) >= 2**31 / scale
+    parts = filter(np.any, (~large, large))
+    return [SortedLists(ids[part], _quantized(vectors[part], scale)) for part in parts]
+
+
+def _searches(
+    lists: list["SortedLists"], queries: pa.Table, k: int, scale: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's id, with the best ids and their scores from each of the lists."""
+    ids, floors = queries["vec_id"].to_pylist(), queries["least"].to_pylist()
+    for query_id, query, least in zip(ids, matrix(queries["vector"]), floors, strict=True):
+        for own in lists:
+            yield query_id, *own.top(_quantized(query, scale), k, query_id, least)[:2]
 
 
 class SortedLists:
@@ -122,8 +184,10 @@ class SortedLists:
         self.lists = np.argsort(vectors.T, axis=1)
         self.largest = int(np.abs(vectors).max())
 
-    def top(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and how many vectors had to be looked at.
+    def top(
+        self, query: np.ndarray, k: int, own_id: int, least: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best ids that score at ``least`` so much, their scores, and how many were looked at.
 
         All lists are read in step, each from the end that suits the sign of the query's component,
         and every vector met is scored in full. No unseen vector can beat the product of the query
@@ -147,10 +211,12 @@ class SortedLists:
             seen |= met
             ids = np.concatenate([ids, self.ids[fresh]])
             scores = np.concatenate([scores, self.vectors[fresh] @ query])
+            if least is not None:
+                ids, scores = ids[scores >= least], scores[scores >= least]
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             bound = query[dimensions] @ self.vectors[rows[:, -1], dimensions]
-            if len(scores) == k and bound < scores[-1]:
+            if len(scores) == k and bound < scores[-1] or least is not None and bound < least:
                 break
             depth += len(places)
         return ids, scores, int(seen.sum())

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 
+from parcelval.llm import top_k
 from parcelval.llm.top_k import SortedLists, top_inner_products
 from tests.llm.corpus import embeddings, with_clashing_columns
 
@@ -31,6 +32,28 @@ def test_shards_and_blocks_give_the_brute_force_ranking(spark, as_if_large):
     assert sorted(found.collect()) == expected
 
 
+def test_each_shard_is_sorted_once_and_returns_only_what_can_still_rank(spark, monkeypatch):
+    sorted_rows, returned = (spark.sparkContext.accumulator(0) for _ in range(2))
+    search = top_k._search
+
+    def counting(batches, k, scale):
+        batches = list(batches)
+        sorted_rows.add(sum(batch["asks"].to_pylist().count(0) for batch in batches))
+        for found in search(batches, k, scale):
+            returned.add(len(found))
+            yield found
+
+    monkeypatch.setattr(top_k, "_search", counting)
+    vectors = np.random.default_rng(3).normal(size=(4000, 3))
+    whole = np.floor(1024 * vectors).astype(int)
+    table = embeddings(spark, [(i, vector, None) for i, vector in enumerate(vectors.tolist())])
+    found = top_inner_products(table.where("vec_id % 100 = 0"), table, shard_rows=200, block_rows=5)
+    for query, rank, vec_id, _ in found.collect():
+        ranked = np.argsort(-whole @ whole[query], kind="stable")
+        assert vec_id == ranked[ranked != query][rank - 1]
+    assert sorted_rows.value == 4000 and 400 <= returned.value < 500
+
+
 def test_finite_vectors_of_any_size_are_ranked_exactly(spark):
     vectors = np.random.default_rng(2).normal(size=(12, 2)).tolist() + [[0.0, 0.0]]
     vectors += [[sign * x, 1.0] for x in (3e6, 1e12, 1e17, 1e300, 1.7e308) for sign in (1, -1)]
