@@ -2,17 +2,21 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.llm.arrays import matrix, unite
 from parcelval.llm.columns import is_finite_vector
 from parcelval.llm.components import connected_components
-from parcelval.llm.frames import identified, stored, tiled
+from parcelval.llm.frames import identified, stored
 from parcelval.operators.joins import lookup
 
-_CELL_SCHEMA = "cell string, vec_id long, copies long, vector array<double>, at_home boolean"
-_MOST_PIVOTS = 256
+# ``above`` is the number of vectors at home in the cell from which a row's cell was split.
+_CELL_SCHEMA = (
+    "cell string, vec_id long, copies long, vector array<double>, above long, at_home boolean"
+)
+# A cell that keeps more than this share of the one above is too tight for pivots to part.
+_LEAST_PROGRESS = 0.9
 _ROWS_AT_ONCE = 256
 # Added to the radius, so that rounding can only cause a needless visit and never a missed one.
 _SLACK = 1e-6
@@ -24,6 +28,7 @@ def link_vectors(
     within: str | None = None,
     cell_rows: int = 2048,
     slice_rows: int = 4096,
+    max_pivots: int = 256,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -32,8 +37,10 @@ def link_vectors(
 
     Equal vectors are merged first. Each distinct one is at home in the cell of its nearest pivot,
     with a pivot for about ``cell_rows`` vectors, and visits the cells that the triangle inequality
-    cannot rule out. Cells are joined independently, in tiles once they exceed ``slice_rows``. Tasks
-    return counts and a spanning forest, not pairs. Neither size affects the result.
+    cannot rule out. No vector is measured against over ``max_pivots`` pivots at once: a cell that
+    is left with over twice ``cell_rows`` is split again by pivots of its own. Cells are joined
+    independently, in tiles once they exceed ``slice_rows``. Tasks return counts and a spanning
+    forest, not pairs. None of the three sizes affects the result.
 
     Only vectors of equal length, and equal in column ``within`` if one is named, are compared. A
     vector links with nothing if that column is null, or if it is null, empty, zero or has a null
@@ -52,9 +59,9 @@ def link_vectors(
             F.first("vector").alias("vector"),
         )
     )
-    cells = _cells(distinct, (2 - 2 * min_cosine) ** 0.5 + _SLACK, cell_rows)
+    cells = _cells(distinct, (2 - 2 * min_cosine) ** 0.5 + _SLACK, cell_rows, max_pivots)
     found = stored(
-        tiled(cells, "cell", "vec_id", slice_rows)
+        _tiles(cells, slice_rows)
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda tile: _join(tile, min_cosine), "vec_id long, root long, links long")
     )
@@ -93,29 +100,68 @@ def _digested(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _cells(distinct: DataFrame, radius: float, cell_rows: int) -> DataFrame:
-    """Deal each space into chunks, draw pivots from them, and show every chunk all pivots."""
-    sizes = distinct.groupBy("space").agg(F.ceil(F.count("*") / cell_rows).alias("chunks"))
-    chunked = lookup(distinct.drop("digest"), stored(sizes), "space")
-    chunk = F.pmod(F.xxhash64("vec_id"), "chunks")
+def _cells(distinct: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """Every vector in its home cell and in those that it visits. Each space starts as one cell."""
+    level = distinct.selectExpr(
+        "space AS cell", "vec_id", "copies", "vector", "bigint(NULL) AS above", "true AS at_home"
+    )
+    settled, residents = level.limit(0), F.col("residents")
+    shrinks = F.coalesce(residents <= _LEAST_PROGRESS * F.col("above"), F.lit(True))
+    while True:
+        sizes = level.groupBy("cell", "above").agg(
+            F.count_if("at_home").alias("residents"),
+            F.ceil(F.count("*") / cell_rows).alias("chunks"),
+        )
+        large = stored(sizes.where((residents > 2 * cell_rows) & shrinks).drop("above"))
+        if large.isEmpty():
+            return settled.union(level)
+        settled = settled.union(lookup(level, large, "cell", "anti"))
+        crowded = lookup(level, large, "cell", "inner").withColumn("above", residents)
+        count = F.least(F.ceil(residents / cell_rows), F.lit(max_pivots))
+        level = stored(_split(crowded, count, radius))
+
+
+def _split(rows: DataFrame, pivot_count: Column, radius: float) -> DataFrame:
+    """Draw pivots from those at home in each cell, and show them to every chunk of its rows."""
+    luck = F.xxhash64("cell", "vec_id")
     pivots = (
-        chunked.groupBy("space", "chunks", (chunk % _MOST_PIVOTS).alias("number"))
-        .agg(F.min_by("vector", F.xxhash64("vec_id")).alias("pivot"))
+        rows.where("at_home")
+        .groupBy("cell", "chunks", F.pmod(luck, pivot_count).alias("number"))
+        .agg(F.min_by("vector", luck).alias("pivot"))
         .select(
-            F.col("space").alias("pivot_space"),
+            F.col("cell").alias("pivot_cell"),
             F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("pivot_chunk"),
             "number",
             "pivot",
         )
     )
     return (
-        chunked.withColumn("chunk", chunk)
-        .groupBy("space", "chunk")
-        .cogroup(pivots.groupBy("pivot_space", "pivot_chunk"))
+        rows.withColumn("chunk", F.pmod(luck, "chunks"))
+        .groupBy("cell", "chunk")
+        .cogroup(pivots.groupBy("pivot_cell", "pivot_chunk"))
         .applyInArrow(lambda rows, pivots: _assign(rows, pivots, radius), _CELL_SCHEMA)
     )
 
 
+def _tiles(cells: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut residents and visitors into slices, and pair every slice of residents with every slice.
+
+    A tile is named by its ``low`` and ``high`` slice. Visitors have no need to meet each other.
+    """
+    slices = (F.ceil(F.count_if(who) / slice_rows) for who in (F.col("at_home"), ~F.col("at_home")))
+    sizes = cells.groupBy("cell").agg(next(slices).alias("hosts"), next(slices).alias("guests"))
+    several = stored(sizes.where("hosts > 1 OR guests > 1"))
+    own = "IF(at_home, pmod(hash(vec_id), hosts), hosts + pmod(hash(vec_id), guests))"
+    partners = "sequence(0, ifnull(hosts + IF(at_home, guests, 0), 1) - 1)"
+    return (
+        lookup(cells, several, "cell")
+        .withColumn("slice", F.zeroifnull(F.expr(own)))
+        .withColumn("other", F.explode(F.expr(partners)))
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .drop("above", "hosts", "guests", "other")
+    )
+
+
 def _scaled(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and norms after scaling by a power of two, which is exact and prevents overflow."""
     values = matrix(vectors)
@@ -129,21 +175,20 @@ def _assign(rows: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
     A partner at home with pivot p is no farther from p than from this vector's own pivot h. By the
     triangle inequality this vector is then at most two radii farther from p than from h. It is
     also within one radius of the plane halfway between the two, which rules out more. Visiting
-    earlier cells only makes every pair meet exactly once.
+    earlier cells only makes every pair meet exactly once. A vector that was itself only a visitor
+    is at home nowhere, and visits every cell in reach.
     """
-    row = cell = home = np.zeros(0, np.int64)
-    if len(rows):
-        units = np.divide(*_scaled(rows["vector"]))
-        centres = np.divide(*_scaled(pivots.sort_by("number")["pivot"]))
-        distances = np.sqrt(np.maximum(2 - 2 * units @ centres.T, 0))
-        home = distances.argmin(axis=1)
-        own = distances.min(axis=1, keepdims=True)
-        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        in_reach = distances <= own + 2 * radius
-        in_reach &= distances**2 - own**2 <= 2 * radius * apart + _SLACK
-        row, cell = np.nonzero(in_reach & (np.arange(len(centres)) <= home[:, None]))
-    names = pa.array([f"{i} {space}" for i, space in enumerate(pivots["pivot_space"].to_pylist())])
-    placed = rows.select(["vec_id", "copies", "vector"]).take(row)
+    units = np.divide(*_scaled(rows["vector"]))
+    centres = np.divide(*_scaled(pivots.sort_by("number")["pivot"]))
+    distances = np.sqrt(np.maximum(2 - 2 * units @ centres.T, 0))
+    own = distances.min(axis=1, keepdims=True)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[distances.argmin(axis=1)] @ centres.T, 0))
+    in_reach = distances <= own + 2 * radius
+    in_reach &= distances**2 - own**2 <= 2 * radius * apart + _SLACK
+    home = np.where(rows["at_home"].to_numpy(), distances.argmin(axis=1), len(centres))
+    row, cell = np.nonzero(in_reach & (np.arange(len(centres)) <= home[:, None]))
+    names = pa.array([f"{i} {name}" for i, name in enumerate(pivots["pivot_cell"].to_pylist())])
+    placed = rows.select(["vec_id", "copies", "vector", "above"]).take(row)
     placed = placed.add_column(0, "cell", names.take(cell))
     return placed.append_column("at_home", pa.array(home[row] == cell))
 

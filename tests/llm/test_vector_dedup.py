@@ -9,8 +9,12 @@ from parcelval.llm.vector_dedup import link_vectors
 from tests.llm.corpus import components, embeddings, with_clashing_columns
 
 
-@pytest.mark.parametrize(("dimensions", "cell_rows", "slice_rows"), [(4, 12, 4096), (24, 90, 15)])
-def test_links_equal_those_of_all_pairs(spark, dimensions, cell_rows, slice_rows):
+@pytest.mark.parametrize(
+    ("dimensions", "sizes"),
+    [(4, (12, 4096)), (24, (90, 15)), (5, (10, 16, 4))],
+    ids=["pivots", "tiles", "cells within cells"],
+)
+def test_links_equal_those_of_all_pairs(spark, dimensions, sizes):
     chance = np.random.default_rng(dimensions)
     centres = chance.normal(size=(60, dimensions))[np.r_[chance.integers(60, size=200), [0] * 100]]
     vectors = (centres + chance.normal(size=centres.shape) / 4) * chance.uniform(0.1, 9, (300, 1))
@@ -21,7 +25,7 @@ def test_links_equal_those_of_all_pairs(spark, dimensions, cell_rows, slice_rows
     group = components(range(len(vectors)), np.argwhere(linked).tolist())
 
     table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = link_vectors(table, 0.93, "label", cell_rows, slice_rows)
+    found = link_vectors(table, 0.93, "label", *sizes)
     assert sorted(found.collect()) == [
         (i, linked[i].sum() - 1, group[i], group[i] == i) for i in range(len(vectors))
     ]
@@ -30,8 +34,9 @@ def test_links_equal_those_of_all_pairs(spark, dimensions, cell_rows, slice_rows
 def test_only_vectors_near_a_border_visit_another_cell():
     angles = [0.0, 0.7, 0.9, 1.5]
     vectors = [[math.cos(angle), math.sin(angle)] for angle in angles]
-    rows = pa.table({"vec_id": range(4), "copies": [1] * 4, "vector": vectors})
-    pivots = pa.table({"pivot_space": ["", ""], "number": [0, 1], "pivot": [[1.0, 0], [0, 1.0]]})
+    residents = {"copies": [1] * 4, "above": [4] * 4, "at_home": [True] * 4}
+    rows = pa.table({"vec_id": range(4), "vector": vectors} | residents)
+    pivots = pa.table({"pivot_cell": ["", ""], "number": [0, 1], "pivot": [[1.0, 0], [0, 1.0]]})
     placed = vector_dedup._assign(rows, pivots, radius=0.2)
     assert placed.select(["vec_id", "at_home"]).to_pydict() == {
         "vec_id": [0, 1, 2, 2, 3],
@@ -39,6 +44,18 @@ def test_only_vectors_near_a_border_visit_another_cell():
     }
 
 
+def test_cells_stay_small_where_one_round_of_pivots_is_not_enough(spark, folder):
+    chance = np.random.default_rng(1)
+    vectors = chance.normal(chance.normal(size=(2000, 3)).repeat(20, axis=0), 0.002)
+    folder = folder / "vectors"
+    folder.write_table(pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()}))
+    distinct = spark.read.parquet(folder.path).selectExpr("*", "'' AS space", "1L AS copies")
+    cells = vector_dedup._cells(distinct, radius=0.002, cell_rows=50, max_pivots=256)
+    sizes = [count for _, count in cells.where("at_home").groupBy("cell").count().collect()]
+    assert sum(sizes) == len(vectors) and len(sizes) > 2 * 256
+    assert np.quantile(sizes, 0.99) <= 100 and cells.count() < 1.3 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark, as_if_large):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(10 + i, vector, 1) for i, vector in enumerate(odd)]
