@@ -7,21 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.llm.arrays import offsets_of, text_spans
 from parcelval.llm.block_max import build_index, nearest
 from parcelval.llm.columns import words
 from parcelval.llm.frames import stored, use_small_arrow_batches
+from parcelval.llm.set_join import later_copies
 from parcelval.operators.joins import lookup
 from parcelval.operators.partitions import on_all_cores
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N} ]+"
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, toxic: int>>"
 _BLOCK_EXAMPLES = 64
-_SKETCH_HASHES = 6
-_SKETCH_WORDS = 3
+# A posting in the index, with the run that it may have to itself.
+_POSTING_BYTES = 48
 _COPY_WORDS = 5
 _COPY_SIMILARITY = 0.8
 # The weight of an imagined harmless neighbour, so that a few distant ones decide nothing.
@@ -47,15 +48,17 @@ class ToxicityModel:
         neighbours: int = 25,
         max_examples: int = 20_000,
         false_discoveries: float = 0.1,
+        max_index_bytes: int = 256 * 2**20,
     ) -> "ToxicityModel":
         """Learn from the ``documents`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
         The examples are a hashed sample of at most ``max_examples`` labelled documents. Over all
         words, cosine measures topic and language, and a few insults do not move it. The vectors
         therefore have only the terms that are significantly more common in toxic examples: all such
-        terms, of which the share ``false_discoveries`` may be due to chance. The index is broadcast
-        and has at most one entry per word of an example. Document frequencies are counted over all
-        ``documents``. The curve is fitted to the votes that the examples get from each other.
+        terms, of which the share ``false_discoveries`` may be due to chance. The index is
+        broadcast, so its size is worked out first, and the sample is halved until that is within
+        ``max_index_bytes``. Document frequencies are counted over all ``documents``. The curve is
+        fitted to the votes that the examples get from each other.
 
         Labels that are null, lack a document or have a null id are ignored. Copies and near copies
         are one example, and where labels contradict each other toxic wins. Without any example
@@ -63,7 +66,10 @@ class ToxicityModel:
         """
         use_small_arrow_batches(documents.sparkSession)
         examples = on_all_cores(stored(_examples(documents, labels, max_examples)))
-        vocabulary = _telling_terms(examples, false_discoveries)
+        while (vocabulary := _telling_terms(examples, false_discoveries, max_index_bytes)) is None:
+            ids = examples.select("doc_id").orderBy(F.xxhash64("doc_id"))
+            half = ids.limit(examples.count() // 2)
+            examples = stored(lookup(examples, stored(half), "doc_id", "semi"))
         idf = _inverse_frequencies(on_all_cores(documents), vocabulary)
         bags = stored(examples.select("doc_id", "toxic", _bag(vocabulary).alias("bag")))
         vectors = bags.select("doc_id", "toxic", "bag.terms").toArrow()
@@ -79,10 +85,10 @@ class ToxicityModel:
         """Add the probability that the whole ``text`` is toxic, ``score``, and the ``evidence``.
 
         The evidence lists ``doc_id``, ``similarity`` and ``toxic`` of exactly the nearest examples,
-        nearest first; ties are broken the same way on every run. Each votes with the square of its
-        similarity. A text with none of the model's terms, a null or empty one too, has no evidence
-        and gets the score of a vote of 0. Every row stays, whatever its id, with its columns; the
-        two named above are replaced.
+        nearest first. Equally near ones go by their heaviest term in the alphabet, then by its
+        greater weight, then by id. Each votes with the square of its similarity. A text with none
+        of the model's terms, a null or empty one too, has no evidence and gets the score of a vote
+        of 0. Every row stays, whatever its id, with its columns; the two named above are replaced.
         """
         # A result column holds the intermediate value, so that no other name is taken.
         found = F.col("score")
@@ -108,50 +114,17 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Leave out the examples that resemble an earlier one; toxic ones are first, then small ids.
 
-    Otherwise every word of a much copied toxic text would look significant. Texts are compared if
-    two of their smallest shingle hashes follow each other in both, and resemble each other if their
-    five-word shingles have a Jaccard similarity of 0.8. Each is first compared with the earliest
-    text of such a pair of hashes, which settles a crowd of copies in linear time.
+    Otherwise every word of a much copied toxic text would look significant. Texts resemble each
+    other if their five-word shingles have a Jaccard similarity of 0.8. A shorter text is one.
     """
-    split = on_all_cores(examples).select("doc_id", "toxic", words(F.lower("text")).alias("words"))
-    sketch = F.slice(F.sort_array(F.array_distinct(_shingles(_SKETCH_WORDS))), 1, _SKETCH_HASHES)
-    pairs = F.transform(
-        F.slice("sketch", 1, _SKETCH_HASHES - 1), lambda x, i: F.xxhash64(x, F.get("sketch", i + 1))
-    )
-    sharing = Window.partitionBy("pair")
-    in_order = sharing.orderBy(F.desc("toxic"), "doc_id")
-    matched = stored(
-        split.withColumn("sketch", sketch)
-        .select("doc_id", "toxic", F.explode_outer(pairs).alias("pair"))
-        .fillna(0, ["pair"])
-        .withColumn("rank", F.row_number().over(in_order))
-        .withColumn("sharers", F.count("*").over(sharing))
-        .where("sharers > 1")
-        .select("doc_id", "pair", "rank")
-    )
-    whole = F.greatest(F.size("words") - _COPY_WORDS + 1, F.lit(1))
-    own = F.array_distinct(F.slice(_shingles(_COPY_WORDS), 1, whole)).alias("own")
-    shingles = stored(lookup(split, matched, "doc_id", "semi").select("doc_id", own))
-
-    def copies(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        met = later.join(earlier.toDF("other_id", "pair", "other_rank"), "pair")
-        met = stored(met.where("rank > other_rank").select("doc_id", "other_id").distinct())
-        met = lookup(on_all_cores(met), shingles, "doc_id", "inner")
-        met = lookup(met, shingles.toDF("other_id", "other"), "other_id", "inner")
-        union = F.size(F.array_union("own", "other"))
-        similar = F.size("own") + F.size("other") >= (1 + _COPY_SIMILARITY) * union - 1e-6
-        return stored(met.where(similar).select("doc_id").distinct())
-
-    of_first = copies(matched, matched.where("rank = 1"))
-    of_others = copies(lookup(matched, of_first, "doc_id", "anti"), matched.where("rank > 1"))
-    return lookup(examples, of_first.union(of_others), "doc_id", "anti")
-
-
-def _shingles(size: int) -> Column:
-    """For each of the ``words``, the hash of the up to ``size`` words that begin with it."""
-    return F.transform(
-        "words", lambda _, at: F.xxhash64(*[F.get("words", at + i) for i in range(size)])
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - _COPY_WORDS, F.lit(0)))
+    shingles = F.transform(
+        starts, lambda at: F.xxhash64(*[F.get("words", at + i) for i in range(_COPY_WORDS)])
     )
+    turn = F.struct((1 - F.col("toxic")).alias("harmless"), "doc_id").alias("turn")
+    split = on_all_cores(examples).withColumn("words", words(F.lower("text")))
+    sets = stored(split.select("doc_id", turn, F.array_distinct(shingles).alias("elements")))
+    return lookup(examples, later_copies(sets, _COPY_SIMILARITY), "doc_id", "anti")
 
 
 def _split(texts: pa.Array) -> pa.Array:
@@ -160,8 +133,13 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced)
 
 
-def _telling_terms(examples: DataFrame, false_discoveries: float) -> list[str]:
-    """The terms with too many toxic examples for chance: Chernoff bounds, Benjamini-Hochberg."""
+def _telling_terms(
+    examples: DataFrame, false_discoveries: float, max_bytes: int
+) -> list[str] | None:
+    """The terms with too many toxic examples for chance: Chernoff bounds, Benjamini-Hochberg.
+
+    Returns None, without fetching them, if they and their postings would exceed ``max_bytes``.
+    """
     share = examples.agg(F.avg("toxic")).first()[0]
     if share in (None, 0, 1):
         return []
@@ -180,14 +158,16 @@ def _telling_terms(examples: DataFrame, false_discoveries: float) -> list[str]:
     surprise = divergence(toxic, n * share) + divergence(n - toxic, n * (1 - share))
     # A term of a single example is no candidate, and so does not raise the bar for the others.
     candidates = counts.where(n > 1)
-    leaning = candidates.where(toxic > n * share).select("term", surprise.alias("surprise"))
-    # A term that is likelier than this by chance passes at no rank.
-    possible = leaning.where(F.exp(-F.col("surprise")) <= false_discoveries)
-    best = possible.toArrow().sort_by([("surprise", "descending"), ("term", "ascending")])
-    expected_by_chance = np.exp(-best["surprise"].to_numpy()) * candidates.count()
-    ranks = 1 + np.arange(len(best))
-    accepted = ranks[expected_by_chance <= false_discoveries * ranks].max(initial=0)
-    return sorted(best["term"][:accepted].to_pylist())
+    leaning = candidates.where(toxic > n * share).withColumn("surprise", surprise)
+    # One row per pair of counts, however many terms there are.
+    levels = leaning.groupBy("surprise").count().toArrow().sort_by([("surprise", "descending")])
+    surprises, ranks = levels["surprise"].to_numpy(), levels["count"].to_numpy().cumsum()
+    passing = surprises[np.exp(-surprises) * candidates.count() <= false_discoveries * ranks]
+    telling = leaning.where(F.col("surprise") >= float(passing.min(initial=np.inf)))
+    size = telling.agg(F.sum(n * _POSTING_BYTES + F.octet_length("term"))).first()[0] or 0
+    if size > max_bytes:
+        return None
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _bag(vocabulary: list[str]) -> Column:

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from parcelval.llm import recipe
+from parcelval.llm import recipe, set_join
 from parcelval.llm.block_max import build_index, nearest
+from parcelval.llm.frames import stored
 from parcelval.llm.toxicity import ToxicityModel, _without_near_copies
 from parcelval.sources.tables import small_table
 from tests.comparing import by_key
@@ -81,6 +82,25 @@ def test_the_evidence_is_the_nearest_by_brute_force(spark, model):
             assert math.isclose(similarity, cosines[doc_id])
 
 
+def test_scores_follow_from_the_votes_of_the_evidence(spark, model):
+    for row in model.score(documents(spark, TEXTS)).collect():
+        words = row.text.split()
+        weights = [(example.similarity**2, example.toxic) for example in row.evidence]
+        vote = sum(weight * toxic for weight, toxic in weights) / (0.5 + sum(x for x, _ in weights))
+        terms = max(1, len(set(words) & set(model.vocabulary)))
+        inputs = 1, vote, vote * math.log(terms), vote * math.log(terms / len(words))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-np.dot(model.curve, inputs))))
+
+
+def test_equally_near_examples_go_by_their_heaviest_term_and_then_by_id(spark):
+    chance = random.Random(4)
+    texts = [f"{prose(chance, 30)} {['snorf', 'blarg', '', ''][i % 4]}" for i in range(80)]
+    labels = small_table(spark, [(i, int(i % 4 < 2)) for i in range(80)], LABEL_DDL)
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    evidence = model.score(documents(spark, ["snorf blarg"])).first().evidence
+    assert [example.doc_id for example in evidence] == [*range(1, 80, 4), *range(0, 20, 4)]
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     ending = f"{'calm ' * 900_000}BLARG,snorf—grulk!"
     rows = [*ODD_TEXTS, (50, ending), (None, TEXTS[0]), (51, TEXTS[0]), (51, TEXTS[0])]
@@ -100,6 +120,13 @@ def test_the_sample_is_bounded_and_odd_labels_are_ignored(spark):
     assert model.vocabulary == sorted(INSULTS)
 
 
+def test_the_sample_is_halved_until_the_index_fits(spark):
+    labels = small_table(spark, enumerate(TOXIC), LABEL_DDL)
+    index = ToxicityModel.fit(documents(spark, TEXTS), labels, max_index_bytes=20_000).index.value
+    assert len(index["doc_ids"]) == 450
+    assert sum(array.nbytes for array in index.values()) <= 20_000
+
+
 def test_every_significant_term_is_kept(spark):
     chance, insults = random.Random(3), [f"blarg{i:04}" for i in range(2500)]
     texts = [" ".join(chance.sample(insults, len(insults))) for _ in range(12)]
@@ -129,6 +156,42 @@ def test_examples_that_share_only_a_passage_all_count(spark):
     assert {row.doc_id for row in kept.collect()} == {*range(30), 35, 60} - {5}
 
 
+def stored_sets(spark, sets):
+    table = small_table(spark, enumerate(map(list, sets)), "doc_id long, elements array<long>")
+    return stored(table.selectExpr("*", "struct(doc_id) AS turn"))
+
+
+def test_the_set_join_equals_comparing_all_pairs(spark):
+    chance = random.Random(5)
+    pool = [chance.getrandbits(63) for _ in range(3000)]
+    sets = [set(chance.sample(pool, size)) for size in (1, 4, 5, 20, 60, 300, 2000)]
+    for _ in range(500):
+        parent = chance.choice(sets)
+        lost, gained = (chance.randint(0, 1 + len(parent) // 7) for _ in range(2))
+        new = {chance.choice([chance.getrandbits(63), chance.choice(pool)]) for _ in range(gained)}
+        sets.append(parent - set(chance.sample(sorted(parent), lost)) | new or parent)
+    chance.shuffle(sets)
+    expected = {
+        i for i, a in enumerate(sets) if any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i])
+    }
+    found = set_join.later_copies(stored_sets(spark, sets), 0.8)
+    assert {row.doc_id for row in found.collect()} == expected
+    assert 100 < len(expected) < 400
+
+
+def test_sets_that_share_only_a_passage_never_meet(spark, monkeypatch):
+    sets = [{*range(96), *range(1000 * i, 1000 * i + 20)} for i in range(1, 1000)]
+    meetings, sides = set_join._meetings, []
+
+    def counting(later, earlier, min_similarity):
+        sides.append(later.count() * earlier.count())
+        return meetings(later, earlier, min_similarity)
+
+    monkeypatch.setattr(set_join, "_meetings", counting)
+    assert set_join.later_copies(stored_sets(spark, sets), 0.8).isEmpty()
+    assert sides == [0, 0]
+
+
 def test_without_examples_of_both_kinds_every_text_gets_the_prior(spark):
     table = documents(spark, TEXTS[:8])
     for labels, prior in (([], 0.5), ([(i, 0) for i in range(8)], 0.1)):
