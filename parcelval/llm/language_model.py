@@ -3,17 +3,15 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelval.llm.automaton import BackoffAutomaton, NGrams, Smoothing
-from parcelval.llm.frames import identified, stored
+from parcelval.llm.count_exchange import REQUEST_DDL, CountExchange, answer, answered_counts
+from parcelval.llm.frames import identified
 from parcelval.operators.partitions import task_count
 
-_ANSWERS = "shard long, asker long, counts binary, tokens long, words long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -26,6 +24,7 @@ def score_documents(
     order: int = 2,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 * 2**20,
+    fan_out: int = 256,
 ) -> DataFrame:
     """Learn an n-gram model from the documents that are not ``held_out``, and score them all.
 
@@ -35,10 +34,11 @@ def score_documents(
     unigrams, ``base_score``, and under the model, ``score``.
 
     Documents are hashed into blocks of about ``block_bytes``. Each block sends its distinct n-grams
-    with their counts to shards, which add them up and answer with the totals. From those a block
-    builds just the states and arcs that its texts can reach, and traverses them. Nothing is pruned
-    or broadcast, and the most frequent word costs one entry per block. N-grams are told apart by
-    63-bit hashes. A task needs some 40 times ``block_bytes`` of memory; larger blocks shuffle less.
+    with their counts in at most ``fan_out`` messages, and gets back their totals (see
+    ``count_exchange``). From those it builds just the states and arcs that its texts can reach, and
+    traverses them. Nothing is pruned or broadcast, and the most frequent word costs one entry per
+    block. N-grams are told apart by 63-bit hashes. A task needs some 40 times ``block_bytes`` of
+    memory; larger blocks shuffle less. Neither size affects the result.
 
     A null text is an empty one, and a null ``held_out`` is false. Without training documents every
     score is 0. Rows without an id are left out, rows that share one count once (see
@@ -50,75 +50,26 @@ def score_documents(
     rows = identified(documents.select(F.col("doc_id").cast("long"), held_out, "text"), "doc_id")
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
     parts = max(math.ceil(size / block_bytes), task_count(documents.sparkSession))
+    exchange = CountExchange(parts, fan_out)
 
-    def grouped(table: DataFrame, key: str):
-        return table.repartition(parts, key).groupBy(key)
-
-    blocks = grouped(rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts))), "block")
-    requests = blocks.applyInArrow(
-        lambda block: _requests(block, order, parts),
-        "shard long, asker long, keys binary, counts binary",
-    )
-    answers = stored(grouped(requests, "shard").applyInArrow(_answers, _ANSWERS))
-    tokens, words = answers.agg(F.sum("tokens"), F.sum("words")).first()
-    return blocks.cogroup(grouped(answers, "asker")).applyInArrow(
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    blocks = exchange.grouped(numbered, "block")
+    requests = blocks.applyInArrow(lambda block: _requests(block, order, exchange), REQUEST_DDL)
+    answers, tokens, words = answer(requests, exchange)
+    return blocks.cogroup(exchange.grouped(answers, "asker")).applyInArrow(
         lambda block, answers: _scores(block, answers, tokens, words, order, smoothing), _SCORES
     )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, which makes leading zeros free."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    inflate = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(inflate(packed), np.uint8) for packed in column.to_pylist())
-    return [np.ascontiguousarray(own.reshape(8, -1).T).view("<i8").ravel() for own in planes]
-
-
 def _by_key(grams: NGrams) -> np.ndarray:
     return 1 + np.argsort(grams.key[1:])
 
 
-def _requests(block: pa.Table, order: int, shards: int) -> pa.Table:
-    """One message per shard, with the gaps between the block's sorted keys in the shard's range."""
+def _requests(block: pa.Table, order: int, exchange: CountExchange) -> pa.Table:
     grams = NGrams(block["text"], order)
     nodes = _by_key(grams)
-    keys, counts = grams.key[nodes], grams.counts(~block["held_out"].to_numpy())[nodes]
-    owners = (keys >> np.uint64(32)).astype(np.int64) * shards >> 32
-    cuts = 1 + np.flatnonzero(np.diff(owners))
-    return pa.table(
-        {
-            "shard": owners[np.concatenate([[0], cuts])],
-            "asker": pa.repeat(block["block"][0], len(cuts) + 1),
-            "keys": [_pack(np.ediff1d(own, to_begin=own[:1])) for own in np.split(keys, cuts)],
-            "counts": [_pack(own) for own in np.split(counts, cuts)],
-        }
-    )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """The corpus-wide counts, in the order in which they were asked for and so without keys.
-
-    The first answer also tells how many training ``tokens`` and distinct ``words`` the shard has.
-    """
-    keys = [np.cumsum(gaps) for gaps in _unpack(requests["keys"])]
-    codes, distinct = pd.factorize(np.concatenate(keys))
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, codes, np.concatenate(_unpack(requests["counts"])))
-    cuts = np.cumsum([len(own) for own in keys])[:-1]
-    of_words, is_first = totals[distinct & 1 == 1], np.arange(len(keys)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "asker": requests["asker"],
-            "counts": [_pack(own) for own in np.split(totals[codes], cuts)],
-            "tokens": is_first * of_words.sum(),
-            "words": is_first * np.count_nonzero(of_words),
-        }
-    )
+    counts = grams.counts(~block["held_out"].to_numpy())[nodes]
+    return exchange.requests(block["block"][0].as_py(), grams.key[nodes], counts)
 
 
 def _scores(
@@ -126,7 +77,7 @@ def _scores(
 ) -> pa.Table:
     grams = NGrams(block["text"], order)
     counts = np.zeros(len(grams.key), np.int64)
-    counts[_by_key(grams)] = np.concatenate(_unpack(answers.sort_by("shard")["counts"]))
+    counts[_by_key(grams)] = answered_counts(answers)
     # One more than the vocabulary, for all unknown words together.
     root_mass = tokens + words + 1
     weights = BackoffAutomaton(grams, counts, root_mass, smoothing).traverse()

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from parcelval.llm.arrays import unpack
 from parcelval.llm.automaton import BackoffAutomaton, NGrams, Smoothing
+from parcelval.llm.count_exchange import CountExchange
 from parcelval.llm.language_model import score_documents
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, ascii_words, documents, prose, with_clashing_columns
@@ -45,21 +47,35 @@ def by_the_formula(texts: list, order: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_the_traversal_equals_the_interpolation_formula(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (2, 256), (3, 3), (4, 256)])
+def test_the_traversal_equals_the_interpolation_formula(spark, order, fan_out):
     chance = random.Random(order)
     phrases = [prose(chance, chance.randint(1, 5)) for _ in range(40)]
     lengths = (*range(60), 5000)
     texts = [" ".join([*chance.choices(phrases, k=k), prose(chance, 2)]) for k in lengths]
     texts += ODD_TEXTS * 2 + [None]
     table = with_clashing_columns(documents(spark, [*texts, (1, texts[1]), (None, "no id")]))
-    found = score_documents(table, F.col("doc_id") % 3 == 0, order, block_bytes=10_000)
+    held_out = F.col("doc_id") % 3 == 0
+    found = score_documents(table, held_out, order, block_bytes=10_000, fan_out=fan_out)
     expected = by_the_formula(texts, order)
     assert_same_rows(found, expected)
     gain = sum(row["score"] - row["base_score"] for row in expected if row["held_out"])
     assert (gain > 0) == (order > 1)
 
 
+@pytest.mark.parametrize(("blocks", "levels"), [(8, 1), (60, 2), (512, 3)])
+def test_messages_grow_with_the_blocks_and_not_with_their_square(blocks, levels):
+    exchange, messages = CountExchange(blocks, fan_out=8), 0
+    everywhere = np.sort(np.random.PCG64(0).random_raw(8000))
+    senders = dict.fromkeys(range(blocks), everywhere)
+    for level in range(len(exchange.fans)):
+        sent = pa.concat_tables(exchange.requests(i, x, x * 0, level) for i, x in senders.items())
+        keys = (gaps.cumsum().view(np.uint64) for gaps in unpack(sent["keys"]))
+        senders, messages = dict(zip(sent["node"].to_pylist(), keys)), messages + len(sent)
+    assert messages <= 1.1 * blocks * 8 * levels
+    assert sorted(np.concatenate([*senders.values()])) == everywhere.tolist()
+
+
 def test_the_probabilities_of_every_state_sum_to_one():
     texts = pa.chunked_array([["a b a b c", "b c c a", "", "a b unknown"]])
     grams = NGrams(texts, order=3)
