@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelval.errors import TooFewRows
@@ -46,6 +46,23 @@ def split_band(settings: Settings = DEFAULTS) -> Column:
     return (F.signum(beyond) * F.ceil(F.log2(1 + F.abs(beyond)))).cast("int")
 
 
+def holdout_size(row_count: int, settings: Settings = DEFAULTS) -> int:
+    """The test share of so many rows, rounded down. It is an error if that leaves none."""
+    test_count = math.floor(row_count * settings.test_share)
+    if not test_count:
+        raise TooFewRows(row_count, math.ceil(1 / settings.test_share))
+    return test_count
+
+
+def divide_band(rows: DataFrame, test_count: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``is_test`` to the rows of one ``band``: its first ``test_count`` in split order.
+
+    One task sorts the band, so this is for the narrow one in which the holdout ends.
+    """
+    order = Window.partitionBy("band").orderBy(shuffle_key("split", settings.seed), "listing_id")
+    return rows.withColumn("is_test", F.row_number().over(order) <= test_count)
+
+
 @dataclass(frozen=True)
 class Holdout:
     """The first ``test_count`` rows in split order: by ``split_key``, then by ``listing_id``."""
@@ -56,23 +73,18 @@ class Holdout:
     last_id: int
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, row_count: int, settings: Settings = DEFAULTS, skipped: int = 0
-    ) -> Holdout:
+    def find(cls, rows: DataFrame, row_count: int, settings: Settings = DEFAULTS) -> Holdout:
         """Hold out exactly the test share, rounded down, of ``row_count`` rows with a prefix.
 
         Nothing is sorted but the few rows that have the same prefix as the last test row.
-        ``rows`` may be just a range of prefixes that holds that row, with ``skipped`` rows before.
         """
-        test_count = math.floor(row_count * settings.test_share)
-        if not test_count:
-            raise TooFewRows(row_count, math.ceil(1 / settings.test_share))
-        ties = value_at_rank(rows, "split_prefix", test_count - 1 - skipped)
+        test_count = holdout_size(row_count, settings)
+        ties = value_at_rank(rows, "split_prefix", test_count - 1)
         last = (
             rows.where(F.col("split_prefix") == int(ties.low))
             .select(shuffle_key("split", settings.seed).alias("split_key"), "listing_id")
             .orderBy("split_key", "listing_id")
-            .offset(test_count - 1 - skipped - ties.below)
+            .offset(test_count - 1 - ties.below)
             .first()
         )
         return cls(settings.seed, test_count, *last)

@@ -16,6 +16,8 @@ from parcelval.sources.sinks import Table
 
 # Buckets per unit of the logarithm of the price, so that each is about 1.6% wide.
 _RESOLUTION = 64
+# Readers pool the moments anyway, so a cell may have this many rows before they are merged.
+_ROWS_PER_CELL = 4
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,10 @@ class Ledger:
             keys = [self._key, "bucket"]
             bucketed = added.withColumn("bucket", log_bucket(F.col(UNIT_PRICE), _RESOLUTION))
             cells = aggregate_moments(bucketed, keys, self._measures)
-            if self._cells.version():
-                cells = pool_moments(cells.union(self._cells.read()), keys, len(self._measures))
+            if earlier := self._cells.version():
+                cells = cells.union(self._cells.read())
+                if earlier % _ROWS_PER_CELL == 0:
+                    cells = pool_moments(cells, keys, len(self._measures))
             self._cells.replace(cells, batch=batch)
         return not added.isEmpty()
 

@@ -1,7 +1,6 @@
 """Jobs on a stream of raw listings."""
 
 import logging
-import math
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +98,11 @@ def _split_moments(ledger: Ledger, clean: Trimmed, settings: Settings) -> SplitM
     """Pool the bands on either side of the split, and open only the one that it runs through."""
     cells = clean.cells.toArrow().sort_by("band")
     bands, counts = cells["band"].to_numpy(), cells["count"].to_numpy()
-    test_count = math.floor(clean.trim.kept * settings.test_share)
+    test_count = sampling.holdout_size(clean.trim.kept, settings)
     divided = int(bands[np.searchsorted(counts.cumsum(), test_count)])
 
     rows = ledger.rows().where((F.col("band") == divided) & clean.trim.keeps())
-    skipped = int(counts[bands < divided].sum())
-    split = sampling.Holdout.find(rows, clean.trim.kept, settings, skipped).mark(rows)
+    split = sampling.divide_band(rows, test_count - int(counts[bands < divided].sum()), settings)
     halves = aggregate_moments(split, ["is_test"], MEASURES).toArrow()
     whole = cells.set_column(0, "is_test", pa.array(bands < divided)).filter(bands != divided)
     parts = pa.concat_tables([whole, halves.cast(whole.schema)])

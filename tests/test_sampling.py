@@ -36,6 +36,18 @@ def test_the_holdout_is_exact_when_many_rows_share_a_prefix(spark, monkeypatch):
     assert held_out(ids(spark, 1003), 1003) == first_fifth(1003)
 
 
+@pytest.mark.parametrize("count", [5, 24, 30_004])
+def test_dividing_one_narrow_band_completes_the_holdout(spark, count):
+    banded = with_split_prefix(ids(spark, count)).withColumn("band", sampling.split_band())
+    bands = {row.listing_id: row.band for row in banded.collect()}
+    divided = sorted(bands.values())[count // 5]
+    before = {listing for listing, band in bands.items() if band < divided}
+    inside = banded.where(banded.band == divided)
+    marked = sampling.divide_band(inside, count // 5 - len(before)).collect()
+    assert before | {row.listing_id for row in marked if row.is_test} == first_fifth(count)
+    assert len(marked) <= 2 * count**0.5
+
+
 def test_four_rows_leave_nothing_to_hold_out(spark):
     with pytest.raises(TooFewRows):
         held_out(ids(spark, 4), 4)

@@ -15,7 +15,8 @@ from parcelval.operators import refresh_rule
 from parcelval.operators.cleaning import Trim
 from parcelval.plans import quotes, sessions, statistics, streams, training
 from parcelval.plans.sql import statement
-from parcelval.schema import FOREST, LINEAR, TABLES
+from parcelval.schema import FOREST, LINEAR, TABLES, UNIT_PRICE
+from parcelval.settings import DEFAULTS
 from parcelval.sources.publication import Publication
 from parcelval.sources.sinks import PublishedTable, Table
 from parcelval.sources.tables import small_table, standard_districts
@@ -240,6 +241,18 @@ def test_the_model_is_republished_only_for_new_rows(spark, tmp_path, out, break_
     assert_same_rows(model.terms(spark), training.linear_fit(spark, str(tmp_path)))
 
 
+def test_the_ledger_stays_small_and_exact_when_batches_are_repeated(spark, out):
+    ledger = Ledger(out, "district", [UNIT_PRICE])
+    batch = spark.range(1, 22).selectExpr("'Cam Le' AS district", f"double(id) AS {UNIT_PRICE}")
+    for number in (0, 1, 1, 2, 3, 4, 4, 5):
+        ledger.add(batch, number)
+    clean = ledger.trimmed(DEFAULTS)
+    cells = clean.cells.collect()
+    assert clean.trim == Trim(2.0, 20.0, 6 * 19)
+    assert sum(cell["count"] * cell.mean[0] for cell in cells) == 6 * sum(range(2, 21))
+    assert len(cells) == 2 * 19
+
+
 @pytest.mark.parametrize("job", ["report", "model"])
 def test_only_rows_near_the_bounds_are_reread(spark, tmp_path, districts, out, monkeypatch, job):
     opened, all_rows = [], Ledger.rows
