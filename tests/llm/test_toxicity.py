@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -82,16 +83,38 @@ def test_the_evidence_is_the_nearest_by_brute_force(spark, model):
             assert math.isclose(similarity, cosines[doc_id])
 
 
+def curve_inputs(model, text, evidence):
+    words = text.split()
+    weights = [(example.similarity**2, example.toxic) for example in evidence]
+    vote = sum(weight * toxic for weight, toxic in weights) / (0.5 + sum(x for x, _ in weights))
+    terms = max(1, len(set(words) & set(model.vocabulary)))
+    return np.array([1, vote, vote * math.log(terms), vote * math.log(terms / len(words))])
+
+
 def test_scores_follow_from_the_votes_of_the_evidence(spark, model):
     for row in model.score(documents(spark, TEXTS)).collect():
-        words = row.text.split()
-        weights = [(example.similarity**2, example.toxic) for example in row.evidence]
-        vote = sum(weight * toxic for weight, toxic in weights) / (0.5 + sum(x for x, _ in weights))
-        terms = max(1, len(set(words) & set(model.vocabulary)))
-        inputs = 1, vote, vote * math.log(terms), vote * math.log(terms / len(words))
+        inputs = curve_inputs(model, row.text, row.evidence)
         assert row.score == pytest.approx(1 / (1 + math.exp(-np.dot(model.curve, inputs))))
 
 
+def test_no_nearby_curve_fits_the_examples_votes_from_each_other_better(spark, model):
+    examples = documents(spark, TEXTS).where(~recipe.is_toxicity_holdout())
+    inputs, toxic = [], []
+    for row in replace(model, neighbours=model.neighbours + 1).score(examples).collect():
+        others = [example for example in row.evidence if example.doc_id != row.doc_id]
+        inputs.append(curve_inputs(model, row.text, others[: model.neighbours]))
+        toxic.append(TOXIC[row.doc_id])
+    targets = np.where(toxic, (sum(toxic) + 1) / (sum(toxic) + 2), 1 / (toxic.count(0) + 2))
+
+    def loss(curve):
+        log_odds = np.dot(inputs, curve)
+        penalty = np.dot([1e-6, 1e-3, 0.1, 0.1], np.square(curve)) / 2
+        return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalty
+
+    nudges = np.random.default_rng(0).normal(0, 0.001, (200, 4))
+    assert loss(model.curve) < min(loss(model.curve + nudge) for nudge in nudges)
+
+
 def test_equally_near_examples_go_by_their_heaviest_term_and_then_by_id(spark):
     chance = random.Random(4)
     texts = [f"{prose(chance, 30)} {['snorf', 'blarg', '', ''][i % 4]}" for i in range(80)]
