@@ -52,11 +52,12 @@ def nearest(
         opened = is_open[run_blocks]
         lengths = index["run_lengths"][runs[opened]]
         postings = ranges(index["run_starts"][runs[opened]], lengths)
-        met, owners = np.unique(index["examples"][postings], return_inverse=True)
         shares = np.repeat(run_weights[opened], lengths) * index["weights"][postings]
+        sums = np.bincount(index["examples"][postings], shares)
+        met = np.flatnonzero(sums >= products[-1] if len(best) == k else sums > 0)
 
         best = np.concatenate([best, met])
-        products = np.concatenate([products, np.bincount(owners, shares)])
+        products = np.concatenate([products, sums[met]])
         top = np.lexsort((best, -products))[:k]
         best, products = best[top], products[top]
         waiting, at_once, read = waiting[at_once:], 4 * at_once, read + len(postings)

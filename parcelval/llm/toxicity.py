@@ -236,13 +236,17 @@ def _search(shared_index: Broadcast, k: int, bag: Column) -> Column:
 
 
 def _evidence(index: dict[str, np.ndarray], k: int, bags: pa.Array) -> pa.Array:
+    """Many texts have just one or two known terms, so equal vectors of a batch share a search."""
     rows, terms, weights = _unit_vectors(bags, index["idf"])
     offsets = np.searchsorted(rows, np.arange(len(bags) + 1))
     found, similarities = [np.zeros(0, np.int64)], [np.zeros(0)]
-    counts = np.zeros(len(bags), np.int64)
+    counts, searched = np.zeros(len(bags), np.int64), {}
     for row in np.unique(rows):
         own = slice(offsets[row], offsets[row + 1])
-        examples, products, _ = nearest(index, terms[own], weights[own], k)
+        vector = terms[own].tobytes(), weights[own].tobytes()
+        if vector not in searched:
+            searched[vector] = nearest(index, terms[own], weights[own], k)
+        examples, products, _ = searched[vector]
         found.append(examples)
         similarities.append(products)
         counts[row] = len(examples)
