@@ -7,7 +7,8 @@ A task that gets lines from the middle of a file cannot know whether they begin
 3. The few records that cross a border are sewn together. Now every piece begins with a record.
 4. A second window finds each file's header and verdict, and numbers the records.
 
-After that any task can cut any piece into cells.
+After that any task can cut any piece into cells. The middle of a stretch, which holds no part of a
+torn record by any reading, has a column of its own, and is not read again until then.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ STRETCH_BYTES = 2**20
 _LONE_RETURN = re.compile(rb"\r(?!\n)")
 # ``readings`` are from outside and inside quoting, first with lone returns as text, then as ends.
 _STRETCH_DDL = f"""
-    path string, split long, number long, size long, text binary, invalid_at long,
-    return_first boolean, readings array<{READING_DDL}>"""
+    path string, split long, number long, size long, head binary, middle binary, tail binary,
+    invalid_at long, return_first boolean, readings array<{READING_DDL}>"""
+_PARTS = ("head", "middle", "tail")
 _DAMAGE = ("invalid_at", "unclosed_at")
 
 
@@ -66,10 +68,11 @@ class CsvFiles:
         stretches = lines.mapInArrow(lambda batches: _stretches(batches, names, schema), declared)
         key = F.concat_ws(" ", "split", "number", "path")
         stretches = materialize(stretches.withColumn("piece", key), large_rows=True)
-        texts = stretches.select("piece", "text")
+        texts = stretches.select("piece", F.concat(*_PARTS).alias("text"))
+        edges = stretches.select("piece", "size", F.concat("head", "tail").alias("edges"))
 
-        placed = materialize(_with_true_reading(stretches.drop("text"), returns_end_lines))
-        seams = _seams(texts, placed, names, schema.field("readings").type.value_type)
+        placed = materialize(_with_true_reading(stretches.drop(*_PARTS), returns_end_lines))
+        seams = _seams(edges, placed, names, schema.field("readings").type.value_type)
         bodies = placed.withColumn("start", F.col("offset") + F.col("reading.first"))
         pieces = bodies.unionByName(seams, allowMissingColumns=True)
         return cls(names, texts, materialize(_with_verdicts(pieces, names, required)))
@@ -145,13 +148,18 @@ def _describe(text: bytes, names: Sequence[str], opens_file: bool) -> dict:
     with_returns = scans(True)
     as_ends = both_readings(with_returns)
     as_text = both_readings(scans(False)) if _LONE_RETURN.search(text) else as_ends
+    readings = as_text + as_ends
+    start = max(reading["first"] for reading in readings)
+    end = max(start, min(reading["last"] for reading in readings))
     return {
         "size": len(text),
-        "text": text,
+        "head": text[:start],
+        "middle": text[start:end],
+        "tail": text[end:],
         "invalid_at": invalid_at,
         # A later stretch can hold the end of the first line only if it begins inside quoting.
         "return_first": with_returns[-1].first_break_is_return(),
-        "readings": as_text + as_ends,
+        "readings": readings,
     }
 
 
@@ -188,7 +196,7 @@ def _with_true_reading(stretches: DataFrame, returns_end_lines: bool) -> DataFra
 
 
 def _seams(
-    texts: DataFrame, placed: DataFrame, names: Sequence[str], reading_type: pa.DataType
+    edges: DataFrame, placed: DataFrame, names: Sequence[str], reading_type: pa.DataType
 ) -> DataFrame:
     """Each record of an undamaged file that lies in several stretches, as a piece of its own."""
 
@@ -198,11 +206,11 @@ def _seams(
 
     torn = placed.where(F.isnull(F.coalesce(*_DAMAGE)))
     torn = torn.where("reading.first > 0 OR reading.ends_quoted")
-    ends = """stack(2, begun_at, substring(text, 1, int(reading.first)),
-        offset + reading.last, substring(text, int(reading.last) + 1)) AS (start, part)"""
+    ends = """stack(2, begun_at, substring(edges, 1, int(reading.first)), offset + reading.last,
+        substring(edges, int(length(edges) - (size - reading.last)) + 1)) AS (start, part)"""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.expr("string(part) AS part"))))
     return (
-        lookup(texts, torn, "piece", "inner")
+        lookup(edges, torn, "piece", "inner")
         .selectExpr("path", "returns", "offset", ends)
         .where("length(part) > 0")
         .groupBy("path", "returns", "start")

@@ -168,6 +168,14 @@ def test_a_file_gives_the_same_rows_at_any_split_size(
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_only_the_outer_records_of_a_stretch_are_read_for_sewing():
+    record = b'"7","Cam Le","two\nlines"\n'
+    text = b'lines"\n' + record * 1000 + b'"8","Cam Le","two\n'
+    stretch = csv_files._describe(text, COLUMNS, opens_file=False)
+    assert (stretch["head"], stretch["tail"]) == (b'lines"\n', b'"8","Cam Le","two\n')
+    assert stretch["middle"] == record * 1000
+
+
 def test_one_plain_file_is_shared_by_many_tasks(tmp_path, folder, set_option):
     set_option("spark.sql.files.maxPartitionBytes", "40000")
     rows = [row | {"description": "two\nlines"} for row in varied_listings(5000)]
