@@ -21,14 +21,6 @@ from parcelval.sources.workspace import materialize
 _BOX_PARTS = 32
 _DECIMALS = 6
 _CURVE_BITS = 21
-# Shifts and masks that move 21 bits to every third place.
-_SPREADING = (
-    (32, 0x001F_0000_0000_FFFF),
-    (16, 0x001F_0000_FF00_00FF),
-    (8, 0x100F_00F0_0F00_F00F),
-    (4, 0x10C3_0C30_C30C_30C3),
-    (2, 0x1249_2492_4924_9249),
-)
 _ENDS = {f"{end}_{name}": name for end in ("low", "high") for name in SIZES}
 
 
@@ -133,7 +125,8 @@ class _Boxes:
             / self.deviations[name]
             for name, size in zip(SIZES, map(F.col, SIZES), strict=True)
         )
-        return F.sqrt(sum(gap * gap for gap in gaps))
+        # Within a lambda, Spark would work out both factors of a product separately.
+        return F.sqrt(sum(gap**2 for gap in gaps))
 
 
 def _box(number: Column) -> Column:
@@ -157,11 +150,10 @@ def _packed(parts: DataFrame) -> DataFrame:
 
 def _on_curve(rows: DataFrame, deviations: Mapping[str, float], extent: float) -> DataFrame:
     """Add ``curve``, the interleaved bits of the sizes, on a scale that ends at ``extent``."""
-    rows = rows.withColumn("curve", F.lit(0).cast("long"))
+    curve = F.lit(0)
     for name in SIZES:
         share = F.greatest(F.least(F.col(name) / (deviations[name] * extent), F.lit(1)), F.lit(0))
-        rows = rows.withColumn("bits", (share * (2**_CURVE_BITS - 1)).cast("long"))
-        for shift, mask in _SPREADING:
-            rows = rows.withColumn("bits", F.expr(f"(bits | shiftleft(bits, {shift})) & {mask}L"))
-        rows = rows.withColumn("curve", F.expr("shiftleft(curve, 1) | bits"))
-    return rows.drop("bits")
+        digits = F.bin((share * (2**_CURVE_BITS - 1)).cast("long"))
+        # Binary digits that are read as octal ones move to every third place.
+        curve = 2 * curve + F.conv(digits, 8, 10).cast("long")
+    return rows.withColumn("curve", curve)
