@@ -1,27 +1,37 @@
 """The listings of a district that are nearest to a plot in size: an exact nearest-neighbour join.
 
-Listings are ordered along a Z-curve and packed into boxes, and these into larger boxes, each level
-a table. A plot follows single paths down to learn a radius that holds enough listings, and then
-opens just the boxes within that radius. So it meets some hundred listings, however many there are.
+A sample divides each district into boxes whose listings fit a task. A plot first meets those of its
+own box, which gives a radius that holds enough listings. Only if this reaches over the box's edge
+does the plot visit others too. A visit hands on just the nearest listings, so the rows that are
+shuffled are a fixed multiple of the input, however densely the listings lie.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from parcelval.functions.rounding import round_exact
 from parcelval.operators.joins import lookup
-from parcelval.operators.partitions import on_all_cores
-from parcelval.operators.timeline import Timeline
+from parcelval.operators.partitions import tasks_for
+from parcelval.operators.size_trees import Region, nearest
 from parcelval.schema import SIZES, UNIT_PRICE
 from parcelval.sources.workspace import materialize
 
-_BOX_PARTS = 32
-_DECIMALS = 6
-_CURVE_BITS = 21
-_ENDS = {f"{end}_{name}": name for end in ("low", "high") for name in SIZES}
+_BOX_LISTINGS = 100_000
+_PROBES_PER_BOX = 64
+# A box that more plots visit is searched by several tasks.
+_PLOTS_AT_ONCE = 100_000
+_BYTES_PER_TASK = 8 * 2**20
+
+# A row is a listing at its ``distance``, or else a ``box`` to search within that distance.
+_FOUND = pa.schema(
+    {"plot": pa.string(), "district": pa.string(), "box": pa.int32(), "listing_id": pa.int64()}
+    | dict.fromkeys((*SIZES, "distance", UNIT_PRICE), pa.float64())
+)
 
 
 def with_comparables(
@@ -34,13 +44,12 @@ def with_comparables(
     only if the plot's ``district`` has no more listings. Equal plots are looked up once.
     """
     plots = materialize(plots.withColumn("plot", F.concat_ws(" ", *SIZES, "district")))
-    distinct = on_all_cores(materialize(plots.select("plot", "district", *SIZES).distinct()))
+    distinct = plots.select("plot", "district", *SIZES).distinct()
     near = _Boxes.of(listings, deviations, count).candidates(distinct)
     nearest_first = Window.partitionBy("plot").orderBy("distance", F.desc("listing_id"))
     entry = F.struct("position", "distance", "listing_id", UNIT_PRICE)
     found = (
-        near.withColumn("distance", round_exact("distance", _DECIMALS))
-        .withColumn("position", F.row_number().over(nearest_first))
+        near.withColumn("position", F.row_number().over(nearest_first))
         .where(F.col("position") <= count)
         .groupBy("plot")
         .agg(F.sort_array(F.collect_list(entry)).alias("comparables"))
@@ -51,12 +60,10 @@ def with_comparables(
 
 @dataclass(frozen=True)
 class _Boxes:
-    """For each level from the top, every ``box`` with its ``parts``: smaller boxes, or listings."""
+    """The stored ``listings``, and the ``layout`` of the boxes in which they lie."""
 
-    levels: list[DataFrame]
-    deviations: Mapping[str, float]
-    extent: float
-    count: int
+    listings: DataFrame
+    layout: "_Layout"
 
     @classmethod
     def of(cls, listings: DataFrame, deviations: Mapping[str, float], count: int) -> "_Boxes":
@@ -64,96 +71,90 @@ class _Boxes:
         listings = listings.select("district", *SIZES, "listing_id", UNIT_PRICE)
         listings = listings.withColumn("twin", F.row_number().over(twins))
         listings = materialize(listings.where(F.col("twin") <= count).drop("twin"))
-        reach = F.max(F.greatest(*[F.col(name) / deviations[name] for name in SIZES]))
-        districts = listings.groupBy("district").agg(F.count("*").alias("n"), reach.alias("reach"))
-        most, extent = (x or 1 for x in districts.agg(F.max("n"), F.max("reach")).first())
-
-        curved = _on_curve(listings, deviations, extent)
-        ordered = Timeline.of(curved, ["district"], ["curve", "listing_id"])
-        ends = {end: F.col(name) for end, name in _ENDS.items()}
-        parts = ordered.with_rank("number").rows.withColumns(ends | {"listings": F.lit(1)})
-        parts, levels = parts.drop("slice", *SIZES), []
-        while not levels or _BOX_PARTS ** len(levels) < most:
-            parts = materialize(_packed(parts))
-            levels.insert(0, parts.select(_box(F.col("number")), "parts"))
-            parts = parts.drop("parts")
-        return cls(levels, deviations, extent, count)
+
+        is_probe = F.xxhash64(*listings.columns) % (_BOX_LISTINGS // _PROBES_PER_BOX) == 0
+        probes = listings.where(is_probe).select("district", *SIZES).toArrow()
+        sizes, scales = _sizes(probes), np.array([[deviations[name]] for name in SIZES])
+        regions = {
+            district: Region.of(sizes[:, own], scales, _PROBES_PER_BOX)
+            for district, own in _by_district(probes)
+        }
+        return cls(listings, _Layout(regions, scales, count))
 
     def candidates(self, plots: DataFrame) -> DataFrame:
         """For each ``plot``, the listings that may be among its nearest, and their ``distance``."""
-
-        def curve_gap(part: Column) -> Column:
-            ahead = part["curve"] > F.col("curve")
-            return F.struct(ahead, F.abs(F.col("curve") - part["curve"]))
-
-        plots = _on_curve(plots, self.deviations, self.extent)
-        plots = plots.withColumn("radius", F.lit(float("inf")))
-        reached = self._narrowed(self._narrowed(plots, curve_gap), self._distance)
-        reached = materialize(reached).withColumn("box", _box(F.lit(0)))
-        # Listings a little beyond the radius may still tie once distances are rounded.
-        in_reach = F.col("distance") <= F.col("radius") + 2 / 10**_DECIMALS
-        for level in self.levels:
-            opened = lookup(reached, level, "box", "inner")
-            reached = (
-                opened.select(*plots.columns, F.explode("parts").alias("part"))
-                .withColumn("distance", self._distance(F.col("part")))
-                .where(in_reach)
-                .withColumn("box", _box(F.col("part.number")))
-            )
-        return reached.select("plot", "distance", "part.listing_id", f"part.{UNIT_PRICE}")
-
-    def _narrowed(self, plots: DataFrame, gap: Callable[[Column], Column]) -> DataFrame:
-        """Lower the ``radius`` by the listings to which always taking the least ``gap`` leads."""
-
-        def merit(part: Column) -> Column:
-            too_few = part["listings"] < self.count
-            return F.struct(too_few, gap(part), part["number"].alias("number"))
-
-        path = plots.withColumn("box", _box(F.lit(0)))
-        for level in self.levels[:-1]:
-            best = F.array_min(F.transform("parts", merit))["number"]
-            path = lookup(path, level, "box", "inner").select(*plots.columns, _box(best))
-        distances = F.sort_array(F.transform("parts", lambda part: self._distance(part)))
-        radius = F.least("radius", F.get(distances, self.count - 1))
-        met = lookup(path, self.levels[-1], "box", "inner")
-        return met.withColumn("radius", radius).select(plots.columns)
-
-    def _distance(self, part: Column) -> Column:
-        """From the row's plot to the nearest point of a box. A listing is a box without extent."""
-        gaps = (
-            F.greatest(part[f"low_{name}"] - size, size - part[f"high_{name}"], F.lit(0))
-            / self.deviations[name]
-            for name, size in zip(SIZES, map(F.col, SIZES), strict=True)
+        at_home = self.layout.placed(plots).withColumn("distance", F.lit(float("inf")))
+        found = materialize(self._searched(materialize(at_home), goes_on=True))
+        elsewhere = self._searched(found.where("box IS NOT NULL"), goes_on=False)
+        met = found.where("box IS NULL").union(elsewhere)
+        return met.select("plot", "distance", "listing_id", UNIT_PRICE)
+
+    def _searched(self, visits: DataFrame, goes_on: bool) -> DataFrame:
+        """Bring stored ``visits`` and the listings of their boxes together, in bounded groups."""
+        tasks = max(tasks_for(rows, _BYTES_PER_TASK) for rows in (visits, self.listings))
+        layout, key = self.layout, F.concat_ws(" ", "box", "district").alias("key")
+        visits = visits.select(key, "plot", "district", *SIZES, "box", "distance")
+        shares = F.ceil(F.count("*") / _PLOTS_AT_ONCE).cast("int").alias("shares")
+        shares = materialize(visits.groupBy("key").agg(shares))
+        visits = lookup(visits, shares, "key").withColumn("share", F.pmod(F.hash("plot"), "shares"))
+        listings = layout.placed(self.listings).select(key, *SIZES, "listing_id", UNIT_PRICE)
+        every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+        listings = lookup(listings, shares, "key", "inner").withColumn("share", every_share)
+        visits, listings = (
+            rows.drop("shares").repartition(tasks, "key", "share").groupBy("key", "share")
+            for rows in (visits, listings)
+        )
+        return visits.cogroup(listings).applyInArrow(
+            lambda plots, offered: layout.search(plots, offered, goes_on), from_arrow_schema(_FOUND)
         )
-        # Within a lambda, Spark would work out both factors of a product separately.
-        return F.sqrt(sum(gap**2 for gap in gaps))
-
-
-def _box(number: Column) -> Column:
-    return F.concat_ws(" ", number, "district").alias("box")
 
 
-def _packed(parts: DataFrame) -> DataFrame:
-    """One box for each run of parts, with the same columns that describe a part."""
-    part = F.struct(*parts.drop("district").columns)
-    return (
-        parts.groupBy("district", F.expr(f"number div {_BOX_PARTS}").alias("run"))
-        .agg(
-            F.collect_list(part).alias("parts"),
-            F.min("curve").alias("curve"),
-            F.sum("listings").alias("listings"),
-            *[(F.min if end.startswith("low") else F.max)(end).alias(end) for end in _ENDS],
-        )
-        .withColumnRenamed("run", "number")
-    )
+@dataclass(frozen=True)
+class _Layout:
+    """What tasks know of the boxes. A district without an entry in ``regions`` is a single one."""
 
+    regions: Mapping[str | None, Region]
+    scales: np.ndarray
+    count: int
 
-def _on_curve(rows: DataFrame, deviations: Mapping[str, float], extent: float) -> DataFrame:
-    """Add ``curve``, the interleaved bits of the sizes, on a scale that ends at ``extent``."""
-    curve = F.lit(0)
-    for name in SIZES:
-        share = F.greatest(F.least(F.col(name) / (deviations[name] * extent), F.lit(1)), F.lit(0))
-        digits = F.bin((share * (2**_CURVE_BITS - 1)).cast("long"))
-        # Binary digits that are read as octal ones move to every third place.
-        curve = 2 * curve + F.conv(digits, 8, 10).cast("long")
-    return rows.withColumn("curve", curve)
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``box`` of its district in which a row lies."""
+
+        def homes(*columns: pa.Array) -> pa.Array:
+            batch = pa.table(list(columns), ["district", *SIZES])
+            sizes, boxes = _sizes(batch), np.zeros(len(batch), np.int32)
+            for district, own in _by_district(batch):
+                boxes[own] = self.regions.get(district, Region()).homes(sizes[:, own])
+            return pa.array(boxes)
+
+        return rows.withColumn("box", F.arrow_udf(homes, "int")("district", *SIZES))
+
+    def search(self, plots: pa.Table, listings: pa.Table, goes_on: bool) -> pa.Table:
+        """The nearest listings of one box and, if the search ``goes_on``, the boxes to visit."""
+        sizes, radii, parts = _sizes(plots), plots["distance"].to_numpy().copy(), []
+        if len(listings):
+            listings = listings.sort_by([("listing_id", "descending")])
+            plot, near, distance = nearest(sizes, _sizes(listings), self.scales, radii, self.count)
+            found = {name: listings[name].take(near) for name in ("listing_id", UNIT_PRICE)}
+            parts.append(pa.table(found | {"plot": plots["plot"].take(plot), "distance": distance}))
+            is_last = np.arange(len(plot)) - plot.searchsorted(plot) == self.count - 1
+            radii[plot[is_last]] = distance[is_last]
+        if goes_on:
+            region = self.regions.get(plots["district"][0].as_py(), Region())
+            reached = region.reached(sizes, self.scales, radii)
+            plot, box = reached[:, reached[1] != plots["box"][0].as_py()]
+            onward = {name: plots[name].take(plot) for name in ("plot", "district", *SIZES)}
+            parts.append(pa.table(onward | {"box": box, "distance": radii[plot]}))
+        found = pa.concat_tables([_FOUND.empty_table(), *parts], promote_options="permissive")
+        return found.cast(_FOUND)
+
+
+def _sizes(rows: pa.Table) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in SIZES], float)
+
+
+def _by_district(rows: pa.Table) -> Iterator[tuple[str | None, np.ndarray]]:
+    """Each ``district`` with the numbers of its rows."""
+    numbered = pa.table({"district": rows["district"], "row": np.arange(len(rows))})
+    groups = numbered.group_by("district", use_threads=False).aggregate([("row", "list")])
+    return zip(groups["district"].to_pylist(), groups["row_list"].to_numpy(), strict=True)

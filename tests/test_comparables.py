@@ -41,6 +41,20 @@ def test_the_boxes_lose_no_neighbour(spark):
         assert [(x.distance, -x.listing_id) for x in row.comparables] == sorted(own)[:5]
 
 
+def test_neighbours_are_found_across_the_edges_of_many_boxes(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "_BOX_LISTINGS", 128)
+    monkeypatch.setattr(comparables, "_PLOTS_AT_ONCE", 8)
+    test_the_boxes_lose_no_neighbour(spark)
+
+
+def test_a_plot_hands_on_no_more_rows_where_listings_lie_densely(spark):
+    offered = [(i, 1, "large", 100 + i * 1e-7, 5, 7.5) for i in range(2000)]
+    asked = [(str(i), "large", 100, 6 + i, 7.5) for i in range(20)]
+    boxes = comparables._Boxes.of(small_table(spark, offered, LISTING_DDL), DEVIATIONS, count=5)
+    plots = small_table(spark, asked, f"plot string, {PLOT_DDL}")
+    assert boxes.candidates(plots).count() == 20 * 5
+
+
 def test_a_plot_meets_few_listings(spark):
     chance = random.Random(1)
     offered = [(i, 1, *plot) for i, plot in enumerate(random_plots(chance, 15_000))]
