@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelval.llm import line_buckets
-from parcelval.llm.edit_similarity import is_similar, similar_pairs
+from parcelval.llm import line_buckets, line_crowds
+from parcelval.llm.edit_similarity import are_similar, is_similar, similar_pairs
 from parcelval.llm.frames import stored
 from parcelval.llm.line_buckets import pairs_across
 from parcelval.llm.line_dedup import LineMatching, _occurrences, dedup_lines
@@ -234,6 +234,38 @@ def test_the_nearest_fingerprint_is_that_of_trying_all_in_reach(monkeypatch):
     assert dict(zip(*line_buckets._nearest(buckets, groups, prints, matching))) == expected
 
 
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(line_crowds, "_SLICE_LINES", 60)
+    chance, matching = random.Random(9), LineMatching(part_lines=2, reach=1)
+    stock = prose(chance, 20)[:60]
+    crowd = [f"{stock} {prose(chance, 6)}" for _ in range(500)]
+    texts = crowd + [garbled(chance, line, len(line) // 12) for line in crowd[:200]]
+    prints = Lines(texts).fingerprints(matching.blocks, matching.min_similarity).to_pylist()
+    owners = np.repeat(np.arange(len(texts)), [len(x) // (4 * matching.blocks) for x in prints])
+    prints = np.frombuffer(b"".join(prints), np.uint32).reshape(-1, matching.blocks)
+    bits = np.bitwise_count(prints[:, None] ^ prints)
+    meet = (bits == 0).any(axis=2) & (bits.mean(axis=2) <= 32 * matching.max_distance)
+    lines, pairs = [*map(normalised, texts)], owners[np.argwhere(np.triu(meet, 1))].tolist()
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b], matching.min_similarity)]
+    group = components(range(len(texts)), links)
+    firsts = {group[doc_id]: doc_id for doc_id in reversed(range(len(texts)))}
+    kept = dedup_lines(documents(spark, texts), matching).where("text != ''").collect()
+    assert sorted(row.doc_id for row in kept) == sorted(firsts.values())
+    assert 100 < len(kept) < 550
+
+
+def test_many_pairs_at_once_are_judged_like_each_alone():
+    chance, pairs = random.Random(10), [("", ""), ("a", ""), ("", "a")]
+    for _ in range(600):
+        line = prose(chance, chance.randint(1, 80))
+        cut = chance.randint(0, len(line) // 4)
+        others = garbled(chance, line, cut), line[cut:], line[cut // 2 :] + line[: cut // 2]
+        pairs += [pair for other in others for pair in ((line, other), (other, line))]
+    for limit in (0.5, 0.8, 1):
+        expected = [is_similar(*pair, limit) for pair in pairs]
+        assert are_similar(*np.array(pairs, object).T, limit).tolist() == expected
+
+
 def test_a_crowd_of_variants_is_spread_over_tasks_and_still_one_group(spark):
     line = prose(random.Random(6), 300)
     table = documents(spark, [f"{line} {number}" for number in range(3000)])
