@@ -4,6 +4,7 @@ import random
 import textwrap
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import duckdb
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from parcelval.llm import queries, recipe, sql
 from parcelval.llm.frames import stored
+from parcelval.llm.line_dedup import LineMatching, dedup_lines
 from parcelval.sources.tables import small_table
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpus import prose, token_ids, unpacked, with_clashing_columns
+from tests.llm.test_line_dedup import garbled
 from tests.llm.test_near_duplicates import fingerprint
 from tests.llm.test_toxicity import LABEL_DDL, labelled_texts
 
@@ -105,3 +108,17 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
     for name, ddl in (("documents", DOCUMENT_DDL), ("labels", LABEL_DDL)):
         small_table(spark, [], ddl).write.parquet(f"{folder.path}/{name}.parquet")
     assert corpus_pipeline.run(spark, folder.path).isEmpty()
+
+
+def test_the_line_stage_keeps_the_same_lines_however_few_neighbours_meet_first(spark, monkeypatch):
+    chance = random.Random(11)
+    stock = prose(chance, 20)[:60]
+    crowd = [f"{stock} {prose(chance, 8)}" for _ in range(300)]
+    texts = crowd + [garbled(chance, line, len(line) // 12) for line in crowd]
+    docs = small_table(spark, [*enumerate(texts)], "doc_id long, text string")
+
+    def kept(matching):
+        monkeypatch.setattr(corpus_pipeline, "dedup_lines", partial(dedup_lines, matching=matching))
+        return dict(corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
+
+    assert kept(LineMatching(part_lines=2, reach=1)) == kept(LineMatching())
