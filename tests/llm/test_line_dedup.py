@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 import unicodedata
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,20 @@ def test_lines_are_normalised_and_keep_their_places():
     ]
 
 
+def test_fingerprinting_a_batch_takes_little_memory(spark, monkeypatch):
+    table, tasks = documents(spark, []), []
+    monkeypatch.setattr(type(table), "mapInArrow", lambda _, task, schema: tasks.append(task))
+    _occurrences(table, LineMatching())
+    texts = [prose(random.Random(12), 50)] * 10_000
+    batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, tasks[0]([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_similarity_test_is_exact(spark):
     chance = random.Random(0)
     lines = [prose(chance, chance.randint(5, 14)) for _ in range(400)]
