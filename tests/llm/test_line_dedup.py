@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from parcelval.llm import line_buckets, line_crowds
+from parcelval.llm import edit_similarity, line_buckets, line_crowds
+from parcelval.llm.components import connected_components, extended_components
 from parcelval.llm.edit_similarity import are_similar, is_similar, similar_pairs
 from parcelval.llm.frames import stored
 from parcelval.llm.line_buckets import pairs_across
@@ -270,6 +271,51 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     assert 100 < len(kept) < 550
 
 
+def test_a_bucket_with_few_pairs_lists_them_all_and_only_a_dense_one_is_left_to_tiles(spark):
+    # Made-up fingerprints. Buckets of 60 hold triples that differ in one bit of every later block.
+    chance, matching = np.random.default_rng(1), LineMatching()
+    lines = np.arange(6000)
+    families = np.where(lines < 60, 0, lines // 3)
+    prints = chance.integers(2**32, size=(len(lines), matching.blocks), dtype=np.uint32)[families]
+    prints ^= (1 << 31 - lines % 3).astype(np.uint32)[:, None]
+    prints[:, 0] = chance.integers(2**32, size=100, dtype=np.uint32)[lines // 60]
+    rows = [(line, line, 50, prints[line].tobytes()) for line in lines.tolist()]
+    table = small_table(spark, rows, "line long, component long, length int, prints binary")
+    pairs = [sorted(row) for row in pairs_across(table, matching).select("a", "b").collect()]
+    triples = [[*pair] for at in range(60, 6000, 3) for pair in combinations(range(at, at + 3), 2)]
+    assert sorted(pair for pair in pairs if pair[0] >= 60) == triples
+    assert {a // 60 for a, b in pairs if a == b} == {0}
+
+
+def test_a_crowd_that_fits_one_slice_is_not_copied(spark):
+    members = spark.range(500).selectExpr("id AS line", "id AS component", "id % 2 AS bucket")
+    crowds = line_crowds._crowds(members, LineMatching().part_lines)
+    assert line_crowds._tiled(members.join(crowds, "bucket")).count() == 500
+
+
+def test_extended_components_equal_those_of_all_links(spark):
+    chance = random.Random(13)
+    links = [chance.sample(range(60), 2) for _ in range(36)]
+    early, late = (small_table(spark, some, "a long, b long") for some in (links[:20], links[20:]))
+    found = extended_components(connected_components(early).toDF("line", "group"), late)
+    expected = components({node for link in links for node in link}, links)
+    assert sorted(found.select("line", "group").collect()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("columns", [1, 5, 128])
+def test_a_moving_band_gives_the_exact_distance_up_to_the_limit(monkeypatch, columns):
+    monkeypatch.setattr(edit_similarity, "_COLUMNS_PER_MOVE", columns)
+    chance = random.Random(columns)
+    for _ in range(60):
+        line = prose(chance, chance.randint(3, 70))
+        cut = chance.randint(1, len(line) // 2)
+        for other in (line[cut:] + line[:cut], edited(chance, f"{line} a b c d", 4), line[::-2]):
+            exact = round((1 - similarity(line, other)) * max(len(line), len(other)))
+            for pair in ((line, other), (other, line)):
+                assert edit_similarity._distance(*pair, exact) == exact
+                assert edit_similarity._distance(*pair, exact - 1) >= exact
+
+
 def test_many_pairs_at_once_are_judged_like_each_alone():
     chance, pairs = random.Random(10), [("", ""), ("a", ""), ("", "a")]
     for _ in range(600):
