@@ -19,7 +19,7 @@ from parcelval.llm.line_dedup import LineMatching, dedup_lines
 from parcelval.sources.tables import small_table
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpus import prose, token_ids, unpacked, with_clashing_columns
-from tests.llm.test_line_dedup import garbled
+from tests.llm.test_line_dedup import garbled, python_steps
 from tests.llm.test_near_duplicates import fingerprint
 from tests.llm.test_toxicity import LABEL_DDL, labelled_texts
 
@@ -122,3 +122,13 @@ def test_the_line_stage_keeps_the_same_lines_however_few_neighbours_meet_first(s
         return dict(corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
 
     assert kept(LineMatching(part_lines=2, reach=1)) == kept(LineMatching())
+
+
+def test_the_line_stage_runs_no_python_in_tasks_and_keeps_the_settings(spark, monkeypatch):
+    chance = random.Random(16)
+    stock = prose(chance, 20)[:60]
+    rows = [(doc_id, f"{stock} {prose(chance, 6)}") for doc_id in range(200)]
+    docs, settings = small_table(spark, rows, "doc_id long, text string"), spark.conf.getAll
+    stage = partial(corpus_pipeline.drop_repeated_lines, spark, docs, "")
+    assert not python_steps(monkeypatch, stage)
+    assert spark.conf.getAll == settings
