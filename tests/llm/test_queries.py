@@ -132,3 +132,10 @@ def test_the_line_stage_runs_no_python_in_tasks_and_keeps_the_settings(spark, mo
     stage = partial(corpus_pipeline.drop_repeated_lines, spark, docs, "")
     assert not python_steps(monkeypatch, stage)
     assert spark.conf.getAll == settings
+
+
+def test_the_line_query_runs_no_python_in_tasks(spark, folder, monkeypatch):
+    rows = [(1, "one line\nanother"), (2, "One line!")]
+    docs = small_table(spark, rows, "doc_id long, text string")
+    docs.write.parquet(f"{folder.path}/documents.parquet")
+    assert not python_steps(monkeypatch, partial(queries.deduplicated_lines, spark, folder.path))
