@@ -3,7 +3,7 @@ import re
 import tracemalloc
 import unicodedata
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,13 +14,14 @@ from parcelval.llm import edit_similarity, frames, line_buckets, line_crowds, li
 from parcelval.llm.components import connected_components, extended_components
 from parcelval.llm.edit_similarity import similar_pairs
 from parcelval.llm.frames import stored
+from parcelval.llm.letter_tallies import least_edits, tally
 from parcelval.llm.line_buckets import pairs_across
 from parcelval.llm.line_dedup import LineMatching, _occurrences, _texts, dedup_lines
 from parcelval.llm.simhash import most_features, simhash
 from parcelval.sources.tables import small_table
 from tests.comparing import by_key
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_clashing_columns
-from tests.llm.line_oracle import Lines, is_similar
+from tests.llm.line_oracle import Lines, distance, is_similar
 
 
 def similarity(a: str, b: str) -> float:
@@ -415,6 +416,43 @@ def test_very_long_lines_with_errors_throughout_are_compared_exactly(spark):
         assert judged(spark, [(short, other)], exact + 1e-6) == [False]
 
 
+def test_tallies_never_claim_more_edits_than_there_are(spark):
+    chance = random.Random(16)
+    short = ["".join(x) for length in range(1, 6) for x in product("a 😀", repeat=length)]
+    pairs = [tuple(chance.sample(short, 2)) for _ in range(3000)]
+    for _ in range(200):
+        line = prose(chance, chance.randint(5, 40)).replace("e", chance.choice("eéж語"))
+        cut = chance.randint(1, 9)
+        others = line[cut:], line[cut:] + line[:cut], "é" * cut + line, garbled(chance, line, cut)
+        pairs += [(line, other) for other in others if other]
+    pairs += [("aaaabbbb", "bbbbaaaa")]
+    table = small_table(spark, pairs, "a string, b string")
+    found = table.select("a", "b", least_edits(tally(table.a), tally(table.b))).collect()
+    assert all(least <= distance(a, b) for a, b, least in found)
+    assert ("aaaabbbb", "bbbbaaaa", 8) in found
+
+
+@pytest.mark.parametrize("part_lines", [2, 1000])
+def test_unlike_lines_of_a_few_repeated_words_need_no_distance(spark, monkeypatch, part_lines):
+    # Made-up spam: the same words in runs of other lengths, so all fingerprints are close.
+    runs = [x for x in product(range(1, 8), repeat=3) if sum(x) == 9]
+    spam = ["".join(word * 9 * n for word, n in zip(["abc ", "def ", "ghi "], x)) for x in runs]
+    spam += [line.replace("ghi", "ghj", 2) for line in spam[:5]]
+    matching = LineMatching(min_similarity=0.95, part_lines=part_lines)
+
+    def only_if_near(a, b, limit):
+        is_far = F.levenshtein(a, b) > limit
+        return F.when(is_far, F.raise_error("Unlike lines were compared")).otherwise(True)
+
+    def after_first_partners(*arguments):
+        monkeypatch.setattr(edit_similarity, "_is_within", only_if_near)
+        return pairs_across(*arguments)
+
+    monkeypatch.setattr("parcelval.llm.line_dedup.pairs_across", after_first_partners)
+    kept = dedup_lines(documents(spark, spam), matching).where("text != ''").collect()
+    assert sorted(row.doc_id for row in kept) == [*range(len(runs))]
+
+
 def test_odd_rows_by_hand(spark):
     long_line = prose(random.Random(2), 40_000)
     rows = [
